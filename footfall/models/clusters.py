@@ -47,7 +47,7 @@ def user_behaviour_clusters(activity: DataFrame, as_of: date, clusters: int = 5,
         .sortWithinPartitions(*BEHAVIOURS)
         .select(array_to_vector(F.array(*_coordinates())).alias("features"), "users")
     )
-    centres = _fit_centres(points, clusters, attempts) if counts["users"] else [[0.0] * len(BEHAVIOURS)]
+    centres = _fit_centres(points, clusters, attempts) or [[0.0] * len(BEHAVIOURS)]
     distances = F.array(*[_squared_distance(centre) for centre in centres])
     return users.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
@@ -60,13 +60,14 @@ def cluster_centres(clustered: DataFrame) -> DataFrame:
 
 def _fit_centres(points: DataFrame, clusters: int, attempts: int) -> list[list[float]]:
     with cached(points):
-        models = [
-            KMeans(k=clusters, weightCol="users", seed=seed, maxIter=50, tol=0.01).fit(points)
-            for seed in range(attempts)
-        ]
-    # Sums of doubles differ in their last bits from run to run; a few decimals do not.
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
-    return sorted((centre.round(6).tolist() for centre in best.clusterCenters()), key=sum)
+        # MLlib fails on fewer points than clusters; each of them is then its own centre.
+        centres = [row.features.toArray() for row in points.take(clusters + 1)]
+        if len(centres) > clusters:
+            k_means = KMeans(k=clusters, weightCol="users", maxIter=50, tol=0.01)
+            models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
+            # Sums of doubles differ in their last bits from run to run; their first digits do not.
+            centres = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}")).clusterCenters()
+    return sorted((centre.round(6).tolist() for centre in centres), key=sum)
 
 
 def _coordinates() -> list[Column]:

@@ -1,11 +1,11 @@
 """Running the daily report, from the logs or from saved state."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class Retries:
                 return step()
             except Exception:
                 logger.warning("%s failed; trying again in %s", description, self.pause, exc_info=True)
-                time.sleep(self.pause.total_seconds())
+                sleep(self.pause.total_seconds())
         return step()
 
 

@@ -6,9 +6,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.defaults import REPORT_DATE
+from footfall.functions.json_fields import PARSER_SETTINGS
 from footfall.functions.periods import day_of
 from footfall.operators import warehouse
 from footfall.plans.warehouse.tables import LandedLines, UserRegistry, event_table, user_days_table
+from footfall.session import session_settings
 from footfall.sinks.scratch import Scratch, output_folder
 from footfall.sources.activity import read_activity, split_into_loads
 from footfall.sources.landing import landed_events, parse_lines
@@ -44,8 +46,9 @@ def merge_landed_events(
 
     scratch = Scratch(spark, "merge")
     before = scratch.save(warehouse.events_per_date(table.read()))
-    lines = parse_lines(LANDING_LINES.read_in(spark, data_dir))
-    landed = scratch.save(landed_events(lines).withColumn("event_date", day_of()))
+    with session_settings(spark, PARSER_SETTINGS):
+        lines = parse_lines(LANDING_LINES.read_in(spark, data_dir))
+        landed = scratch.save(landed_events(lines).withColumn("event_date", day_of()))
     for _ in range(deliveries):
         table.append_missing(landed.distinct(), EVENT_KEY)
     return warehouse.merge_summary(before, warehouse.events_per_date(landed), warehouse.events_per_date(table.read()))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.events import FEED, MESSAGES
+from footfall.functions.json_fields import PARSER_SETTINGS
 from footfall.functions.periods import day_of
 from footfall.operators.warehouse import merge_registry_entries, merge_user_days, registry_entries
+from footfall.session import session_settings
 from footfall.sinks.dated import DatedTable, UpsertTable
 from footfall.sinks.files import Location
-from footfall.sinks.scratch import cached
+from footfall.sinks.scratch import Scratch
 from footfall.sinks.snapshots import Snapshots
 from footfall.sources.landing import LOADED, is_loaded, parse_lines
 from footfall.sources.tables import EVENT_FIELDS, LANDING_LINES
@@ -51,9 +53,12 @@ class LandedLines:
 
     def load(self, lines: DataFrame) -> None:
         """Parse lines once and append each to its table, unless its ``line_id`` is there already."""
-        with cached(parse_lines(lines)) as parsed:
-            for table, rows in self.routes(parsed).values():
-                table.append_missing(rows, key=["line_id"])
+        scratch = Scratch(self.location.spark, "landing")
+        with session_settings(self.location.spark, PARSER_SETTINGS):
+            parsed = scratch.save(parse_lines(lines).withColumn("payload", F.when(~is_loaded(), F.col("payload"))))
+        for table, rows in self.routes(parsed).values():
+            table.append_missing(rows, key=["line_id"])
+        scratch.keep_only()
 
     def read(self) -> DataFrame:
         """Every stored line with its service and status, and its event fields if it was loaded."""

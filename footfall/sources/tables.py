@@ -31,7 +31,7 @@ class InputTable:
         """
         rows = spark.read.schema(self.schema).parquet(path)
         require_columns(_stored_columns(rows), self.schema.names, f"{self.name} at {path}")
-        return rows
+        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
     def read_in(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds all inputs."""

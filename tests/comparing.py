@@ -16,7 +16,8 @@ def run_sql(data_dir, sql):
     """The typed columns and the rows of SQL over the tables in a folder. The SQL may include definitions."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.read_parquet(str(Path(data_dir) / f"{table}.parquet")).create_view(table)
+            if (path := Path(data_dir) / f"{table}.parquet").exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         result = connection.sql(expand_includes(sql))
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
