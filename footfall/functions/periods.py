@@ -1,19 +1,20 @@
 """Days, weeks and ranges of dates.
 
-Every filter here compares the raw ``time`` column with a literal, because that form reaches the Parquet
-scan and a comparison of truncated dates does not.
+Every filter here compares the raw ``time`` column with a literal, which Spark applies right at the scan. It
+does not use Parquet's statistics on times without a zone, though, so only date folders let it skip files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import moment
+from footfall.functions.clock import midnight_of, moment
 
 
 def monday_of(day: date) -> date:
@@ -67,10 +68,6 @@ class DateRange:
         """The same range, starting so many days sooner."""
         return DateRange(self.first - timedelta(days=days), self.last)
 
-    def covers_time(self) -> Column:
-        """Whether a row's time lies on one of the dates."""
-        return ~before(self.first) & before(self.last + timedelta(days=1))
-
     def covers(self, day: str) -> Column:
         """Whether a date column holds one of the dates."""
         return F.col(day).between(self.first, self.last)
@@ -86,3 +83,30 @@ class DateRange:
     def to_frame(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per date, for series that must show days without activity."""
         return spark.range(0, len(self), numPartitions=1).select(self.date_at(F.col("id")).alias(name))
+
+
+def during(rows: DataFrame, dates: DateRange) -> DataFrame:
+    """The log rows whose time lies on one of the dates. Other ``event_date`` folders are not read."""
+    return _between(rows, "time", "event_date", dates.first, dates.last + timedelta(days=1))
+
+
+def received_between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The rows received from one moment to before another. Other ``received_date`` folders are not read."""
+    return _between(rows, "received_at", "received_date", start, end)
+
+
+def split_into_loads(rows: DataFrame, cuts: Sequence[date]) -> dict[int, DataFrame]:
+    """All rows, cut by their arrival at the given moments into loads numbered from 1."""
+    bounds = pairwise([None, *sorted(cuts), None])
+    return {load: received_between(rows, start, end) for load, (start, end) in enumerate(bounds, start=1)}
+
+
+def _between(rows: DataFrame, time: str, folder: str, start: date | None, end: date | None) -> DataFrame:
+    """Filter on a time, and on the date folder that it implies. Either end may be open."""
+    # The folder is null for a log that has none, also in a union with one that has.
+    day = F.col(folder) if folder in rows.columns else F.lit(None).cast("date")
+    if start is not None:
+        rows = rows.where((F.col(time) >= moment(start)) & (day.isNull() | (day >= day_of(moment(start)))))
+    if end is not None:
+        rows = rows.where((F.col(time) < moment(end)) & (day.isNull() | (midnight_of(day) < moment(end))))
+    return rows

@@ -1,8 +1,8 @@
 """Communities, by greedy growth of modularity."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,31 +41,28 @@ def messenger_communities(messages: DataFrame, as_of: date, min_gain: float = 0.
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be positive, but is {min_gain}")
-    scratch = Scratch(messages.sparkSession, "communities")
-    users = _measured(scratch, (), user_graph(messages, as_of))
-
-    def merge_communities(division: _Division) -> _Division:
-        merger = scratch.save(_merger_with_partners(division))
-        return _measured(scratch, (*division.mergers, merger), contract(division.graph, merger))
-
-    def move_users(division: _Division) -> _Division:
-        membership = scratch.save(trace(users.graph, division.mergers))
-        moved = scratch.save(_best_communities(users, division, membership))
-        return _measured(scratch, (moved,), contract(users.graph, moved))
-
-    def climb(best: _Division, step: Callable[[_Division], _Division]) -> _Division:
-        gain = min_gain
-        while best.link_ends and gain >= min_gain:
-            candidate = step(best)
-            gain = candidate.modularity - best.modularity
-            best = candidate if gain > 0 else best
-            scratch.keep_only(*users.tables, *best.tables)
-        return best
-
-    communities = climb(climb(users, merge_communities), move_users)
-    membership = scratch.save(trace(users.graph, communities.mergers))
-    scratch.keep_only(membership)
-    return named_groups(membership, "community")
+    with Scratch(messages.sparkSession, "communities") as scratch:
+        users = best = _measured(scratch, (), user_graph(messages, as_of))
+        for step in (partial(_merge_communities, scratch), partial(_move_users, scratch, users)):
+            gain = min_gain
+            while best.link_ends and gain >= min_gain:
+                candidate = step(best)
+                gain = candidate.modularity - best.modularity
+                best = candidate if gain > 0 else best
+                scratch.keep_only(*users.tables, *best.tables)
+        membership = scratch.save(trace(users.volumes, best.mergers))
+        return named_groups(scratch.result(membership), "community")
+
+
+def _merge_communities(scratch: Scratch, division: _Division) -> _Division:
+    merger = scratch.save(_merger_with_partners(division))
+    return _measured(scratch, (*division.mergers, merger), contract(division.graph, merger))
+
+
+def _move_users(scratch: Scratch, users: _Division, division: _Division) -> _Division:
+    membership = scratch.save(trace(users.volumes, division.mergers))
+    moved = scratch.save(_best_communities(users, division, membership))
+    return _measured(scratch, (moved,), contract(users.graph, moved))
 
 
 def _measured(scratch: Scratch, mergers: tuple[DataFrame, ...], graph: DataFrame) -> _Division:

@@ -16,17 +16,16 @@ def messenger_components(messages: DataFrame, as_of: date) -> DataFrame:
     shrinks the graph by a constant factor whatever its shape, so even a long chain needs only a
     logarithmic number of passes.
     """
-    scratch = Scratch(messages.sparkSession, "components")
-    users, size = scratch.save_and_measure(user_graph(messages, as_of), edges=F.count("*"))
-    graph, mergers = users, []
-    while size["edges"]:
-        mergers.append(scratch.save(_lowest_neighbours(graph, seed=len(mergers))))
-        remaining = contract(graph, mergers[-1]).where(F.col("node") != F.col("neighbour"))
-        graph, size = scratch.save_and_measure(remaining, edges=F.count("*"))
-        scratch.keep_only(users, graph, *mergers)
-    membership = scratch.save(trace(users, mergers))
-    scratch.keep_only(membership)
-    return named_groups(membership, "component")
+    with Scratch(messages.sparkSession, "components") as scratch:
+        users, size = scratch.save_and_measure(user_graph(messages, as_of), edges=F.count("*"))
+        graph, mergers = users, []
+        while size["edges"]:
+            mergers.append(scratch.save(_lowest_neighbours(graph, seed=len(mergers))))
+            remaining = contract(graph, mergers[-1]).where(F.col("node") != F.col("neighbour"))
+            graph, size = scratch.save_and_measure(remaining, edges=F.count("*"))
+            scratch.keep_only(users, graph, *mergers)
+        membership = scratch.save(trace(users, mergers))
+        return named_groups(scratch.result(membership), "component")
 
 
 def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:

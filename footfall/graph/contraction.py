@@ -37,9 +37,9 @@ def contract(graph: DataFrame, merger: DataFrame) -> DataFrame:
     return merged.groupBy("node", "neighbour").agg(F.sum("links").alias("links"))
 
 
-def trace(graph: DataFrame, mergers: Sequence[DataFrame]) -> DataFrame:
-    """The one merger that takes every node of a graph through a series of mergers."""
-    ends = graph.select("node").distinct().withColumn("end", F.col("node"))
+def trace(nodes: DataFrame, mergers: Sequence[DataFrame]) -> DataFrame:
+    """The one merger that takes every ``node`` of a table through a series of mergers."""
+    ends = nodes.select("node").distinct().withColumn("end", F.col("node"))
     for merger in mergers:
         ends = relabel(ends, "end", merger)
     return ends.withColumnRenamed("end", "into")

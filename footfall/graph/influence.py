@@ -11,6 +11,9 @@ from footfall.sinks.scratch import Scratch, cached
 
 # A sender's links are dealt into shards of about this many, so that no task holds all those of a bot.
 LINKS_PER_SHARD = 100_000
+LINKS_PER_PARTITION = 4_000_000
+
+_SHARD_KEY = ["user_id", "shard"]
 
 
 def messenger_influence(
@@ -26,47 +29,50 @@ def messenger_influence(
     inflow plus a base that is the same for everyone. The base is whatever makes the scores sum to 1, which
     also hands on the scores of users who write to nobody.
     """
-    scratch = Scratch(messages.sparkSession, "influence")
-    links = scratch.save(exchanges(messages, as_of).select("user_id", "receiver_id").distinct())
-    ends = links.select(
-        rows_of({"user_id": F.col("receiver_id"), "incoming": True}, {"user_id": F.col("user_id"), "incoming": False})
+    with Scratch(messages.sparkSession, "influence") as scratch:
+        links = scratch.save(exchanges(messages, as_of).select("user_id", "receiver_id").distinct())
+        degrees, size = scratch.save_and_measure(_degrees(links), users=F.count("*"), links=total("receivers"))
+        share = 1 / max(size["users"], 1)
+        users, score = degrees, F.lit(share)
+        shards = F.ceil(F.col("receivers") / links_per_shard)
+        with cached(_sharded(links.join(degrees, "user_id"), shards, size["links"])) as sharded_links:
+            for _ in range(iterations):
+                flows = _with_inflow(users.withColumn("score", score), sharded_links, shards)
+                users, sums = scratch.save_and_measure(flows, inflow=total("inflow"))
+                score = (1 - damping * sums["inflow"]) * share + damping * F.col("inflow")
+                scratch.keep_only(links, degrees, users)
+        return scratch.result(users).select("user_id", "senders", "receivers", score.alias("score"))
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = rows_of({"user": F.col("receiver_id"), "incoming": True}, {"user": F.col("user_id"), "incoming": False})
+    return (
+        links.select(ends)
+        .groupBy(F.col("user").alias("user_id"))
+        .agg(F.count_if("incoming").alias("senders"), F.count_if(~F.col("incoming")).alias("receivers"))
     )
-    degrees = ends.groupBy("user_id").agg(
-        F.count_if("incoming").alias("senders"),
-        F.count_if(~F.col("incoming")).alias("receivers"),
-        F.lit(0.0).alias("inflow"),
+
+
+def _sharded(links: DataFrame, shards: Column, link_count: int) -> DataFrame:
+    partitions = max(links.sparkSession.sparkContext.defaultParallelism, link_count // LINKS_PER_PARTITION)
+    return (
+        links.select("user_id", F.pmod(F.xxhash64("receiver_id"), shards).alias("shard"), "receiver_id")
+        .repartition(partitions, *_SHARD_KEY)
+        .sortWithinPartitions(*_SHARD_KEY)
     )
-    measures = {"users": F.count("*"), "inflow": total("inflow")}
-    first_users, sums = scratch.save_and_measure(degrees, **measures)
 
-    def score(sums: dict[str, float]) -> Column:
-        base = (1 - damping * sums["inflow"]) / max(sums["users"], 1)
-        return base + damping * F.col("inflow")
 
-    shards = F.ceil(F.col("receivers") / links_per_shard)
-    shard_key = ["user_id", "shard"]
-    sharded_links = (
-        links.join(first_users, "user_id")
-        .select("user_id", F.pmod(F.xxhash64("receiver_id"), shards).alias("shard"), "receiver_id")
-        .repartition(*shard_key)
-        .sortWithinPartitions(*shard_key)
+def _with_inflow(users: DataFrame, sharded_links: DataFrame, shards: Column) -> DataFrame:
+    """Each user's degrees, and the sum of what their senders pass on of their scores."""
+    outflow = users.where(F.col("receivers") > 0).select(
+        "user_id",
+        F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+        (F.col("score") / F.col("receivers")).alias("inflow"),
+    )
+    inflow = sharded_links.join(outflow, _SHARD_KEY).select(F.col("receiver_id").alias("user_id"), "inflow")
+    return (
+        users.select("user_id", "senders", "receivers")
+        .unionByName(inflow, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(*[total(name).alias(name) for name in ("senders", "receivers", "inflow")])
     )
-    users = first_users
-    with cached(sharded_links):
-        for _ in range(iterations):
-            outflow = users.where(F.col("receivers") > 0).select(
-                "user_id",
-                F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-                (score(sums) / F.col("receivers")).alias("inflow"),
-            )
-            inflow = sharded_links.join(outflow, shard_key).select(F.col("receiver_id").alias("user_id"), "inflow")
-            updated = (
-                users.drop("inflow")
-                .unionByName(inflow, allowMissingColumns=True)
-                .groupBy("user_id")
-                .agg(*[total(name).alias(name) for name in ("senders", "receivers", "inflow")])
-            )
-            users, sums = scratch.save_and_measure(updated, **measures)
-            scratch.keep_only(links, first_users, users)
-    scratch.keep_only(users)
-    return users.select("user_id", "senders", "receivers", score(sums).alias("score"))

@@ -34,9 +34,8 @@ def invitation_chains(activity: DataFrame, as_of: date) -> DataFrame:
     An inviter always joined sooner, so chains have no cycles. In each pass, every user whose root is not
     known yet takes over what their furthest known ancestor knows. The distance covered doubles each time.
     """
-    scratch = Scratch(activity.sparkSession, "invitations")
     has_inviter = F.col("inviter_id").isNotNull()
-    start = inviters(activity, as_of).select(
+    chains = inviters(activity, as_of).select(
         "user_id",
         "inviter_id",
         F.coalesce("inviter_id", "user_id").alias("root_id"),
@@ -44,16 +43,20 @@ def invitation_chains(activity: DataFrame, as_of: date) -> DataFrame:
         F.when(~has_inviter, F.col("source")).alias("root_source"),
         has_inviter.alias("climbing"),
     )
-    chains, counts = scratch.save_and_measure(start, climbing=F.count_if("climbing"))
-    while counts["climbing"]:
-        climbed = (
-            chains.where("climbing")
-            .select("user_id", "inviter_id", F.col("root_id").alias("ancestor"), F.col("depth").alias("steps"))
-            .join(chains.drop("inviter_id").withColumnRenamed("user_id", "ancestor"), "ancestor")
-            .withColumn("depth", F.col("steps") + F.col("depth"))
-            .select(*chains.columns)
-        )
-        arrived = chains.where(~F.col("climbing"))
-        chains, counts = scratch.save_and_measure(arrived.unionByName(climbed), climbing=F.count_if("climbing"))
-        scratch.keep_only(chains)
-    return chains.drop("climbing")
+    with Scratch(activity.sparkSession, "invitations") as scratch:
+        while True:
+            chains, counts = scratch.save_and_measure(chains, climbing=F.count_if("climbing"))
+            if not counts["climbing"]:
+                return scratch.result(chains).drop("climbing")
+            scratch.keep_only(chains)
+            chains = _climb(chains)
+
+
+def _climb(chains: DataFrame) -> DataFrame:
+    climbed = (
+        chains.where("climbing")
+        .select("user_id", "inviter_id", F.col("root_id").alias("ancestor"), F.col("depth").alias("steps"))
+        .join(chains.drop("inviter_id").withColumnRenamed("user_id", "ancestor"), "ancestor")
+        .withColumn("depth", F.col("steps") + F.col("depth"))
+    )
+    return chains.where(~F.col("climbing")).unionByName(climbed.select(*chains.columns))

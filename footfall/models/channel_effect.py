@@ -36,69 +36,74 @@ def channel_effect_adjusted(
     these traits, and unlike inverse propensities, no weight exceeds 1. The interval takes the weights as
     given. Traits that the logs do not record are not adjusted for.
     """
-    users = Scratch(activity.sparkSession, "channel-effect").save(
+    users = (
         user_timelines(activity, as_of, origin=("source", *PROFILE))
         .where(F.col("source").isin(*channels))
         .withColumns(profile_categories())
-        .withColumn("treated", F.col("source") == channels[0])
-    )
-    counts = day_n_counts(with_propensity(users), as_of, days, ["treated", "propensity"])
-
-    treated, propensity = F.col("treated"), F.col("propensity")
-    weight = F.when(treated, 1 - propensity).otherwise(propensity)
-    sides = dict(zip(channels, (treated, ~treated)))
-    measures = [
-        value.alias(f"{channel}_{name}")
-        for channel, side in sides.items()
-        for name, value in _retention_measures(side, weight).items()
-    ]
-
-    def both(name: str) -> list[Column]:
-        return [F.col(f"{channel}_{name}") for channel in channels]
-
-    raw_gap, adjusted_gap = (first - second for first, second in (both("retention"), both("adjusted_retention")))
-    standard_error = F.sqrt(sum(both("variance")))
-    return (
-        counts.groupBy("n_days")
-        .agg(*measures)
         .select(
-            "n_days",
-            *both("users"),
-            *both("retention"),
-            raw_gap.alias("raw_gap"),
-            *both("adjusted_retention"),
-            adjusted_gap.alias("adjusted_gap"),
-            standard_error.alias("standard_error"),
-            (adjusted_gap - Z_95 * standard_error).alias("gap_low"),
-            (adjusted_gap + Z_95 * standard_error).alias("gap_high"),
-            F.try_divide(adjusted_gap, raw_gap).alias("remaining_share"),
+            "reg_date",
+            "dates",
+            (F.col("source") == channels[0]).alias("treated"),
+            F.array(*[F.xxhash64(F.lit(name), name) for name in (*PROFILE, "reg_date")]).alias("traits"),
         )
     )
-
-
-def with_propensity(users: DataFrame) -> DataFrame:
-    """Add each user's ``propensity`` to be ``treated``, given their profile and sign-up date."""
-    traits = F.array(*[F.xxhash64(F.lit(name), name) for name in (*PROFILE, "reg_date")])
-    described = users.withColumn("traits", traits)
-    cells = described.groupBy("traits", F.col("treated").cast("double").alias("label")).agg(F.count("*").alias("users"))
-    with cached(cells):
-        everyone, treated = cells.agg(total("users"), total("users", where=F.col("label") == 1)).first()
-        if treated in (0, everyone):
-            return users.withColumn("propensity", F.lit(0.5))
-        examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES).transform(cells)
-        # The penalty is a normal prior on each weight; it reins in only the rare categories.
-        model = LogisticRegression(
-            weightCol="users", regParam=1 / everyone, standardization=False, maxIter=100, tol=1e-4
-        ).fit(examples)
+    with Scratch(activity.sparkSession, "channel-effect") as scratch:
+        users = scratch.save(users)
+        weighed = users.withColumn("propensity", _fit_propensity(users, scratch))
+        counts = scratch.save(day_n_counts(weighed, as_of, days, ["treated", "propensity"]))
+        return _retention_gaps(scratch.result(counts), channels)
+
+
+def _fit_propensity(users: DataFrame, scratch: Scratch) -> Column:
+    """The propensity to be ``treated``, as an expression of the hashed ``traits``."""
+    label = F.col("treated").cast("double").alias("label")
+    cells, counts = scratch.save_and_measure(
+        users.groupBy("traits", label).agg(F.count("*").alias("users")),
+        everyone=total("users"),
+        treated=total("users", where=F.col("label") == 1),
+    )
+    if counts["treated"] in (0, counts["everyone"]):
+        return F.lit(0.5)
+    examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES).transform(cells)
+    # The penalty is a normal prior on each weight; it reins in only the rare categories.
+    model = LogisticRegression(
+        weightCol="users", regParam=1 / counts["everyone"], standardization=False, maxIter=100, tol=1e-4
+    ).fit(examples)
 
     # HashingTF places a number by the same hash as Spark SQL, so the model applies as a plain expression.
-    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist())), "array<double>")
+    # The weights go to Spark as one text, which is much quicker than thousands of literals.
+    weights = json.dumps(model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist())
+    weight_at = F.from_json(F.lit(weights), "array<double>")
     score = F.aggregate(
-        traits,
+        "traits",
         F.lit(round(model.intercept, WEIGHT_DECIMALS)),
-        lambda score, trait: score + weights[F.pmod(F.hash(trait), HASHED_FEATURES)],
+        lambda so_far, trait: so_far + weight_at[F.pmod(F.hash(trait), HASHED_FEATURES)],
+    )
+    return logistic(score).cast(f"decimal(9,{PROPENSITY_DECIMALS})")
+
+
+def _retention_gaps(counts: DataFrame, channels: tuple[str, str]) -> DataFrame:
+    treated, propensity = F.col("treated"), F.col("propensity")
+    sides = _retention_measures(treated, 1 - propensity), _retention_measures(~treated, propensity)
+
+    def of_both(measure: str) -> list[Column]:
+        return [side[measure].alias(f"{channel}_{measure}") for channel, side in zip(channels, sides)]
+
+    first, second = sides
+    gap, margin = F.col("adjusted_gap"), Z_95 * F.col("standard_error")
+    return (
+        counts.groupBy("n_days")
+        .agg(
+            *of_both("users"),
+            *of_both("retention"),
+            (first["retention"] - second["retention"]).alias("raw_gap"),
+            *of_both("adjusted_retention"),
+            (first["adjusted_retention"] - second["adjusted_retention"]).alias("adjusted_gap"),
+            F.sqrt(first["variance"] + second["variance"]).alias("standard_error"),
+        )
+        .withColumns({"gap_low": gap - margin, "gap_high": gap + margin})
+        .withColumn("remaining_share", F.try_divide(gap, "raw_gap"))
     )
-    return users.withColumn("propensity", logistic(score).cast(f"decimal(9,{PROPENSITY_DECIMALS})"))
 
 
 def _retention_measures(side: Column, weight: Column) -> dict[str, Column]:
@@ -109,10 +114,10 @@ def _retention_measures(side: Column, weight: Column) -> dict[str, Column]:
 
     users, retained = F.col("users"), F.col("retained")
     rate = F.try_divide(summed(weight * retained), summed(weight * users))
-    squares = summed(weight * weight * retained) * (1 - rate) ** 2 + summed(weight * weight * (users - retained)) * rate**2
+    stayed, left = summed(weight * weight * retained), summed(weight * weight * (users - retained))
     return {
         "users": total(users, where=side),
         "retention": F.try_divide(summed(retained), summed(users)),
         "adjusted_retention": rate,
-        "variance": F.try_divide(squares, summed(weight * users) ** 2),
+        "variance": F.try_divide(stayed * (1 - rate) ** 2 + left * rate**2, summed(weight * users) ** 2),
     }

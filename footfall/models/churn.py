@@ -28,13 +28,11 @@ def churn_prediction(
     """
     held_out = as_of - timedelta(days=days)
     cutoffs = [held_out - timedelta(days=days + 7 * week) for week in range(training_weeks)]
-    examples = Scratch(activity.sparkSession, "churn").save(
-        churn_examples(activity.where(before(as_of)), [held_out, *cutoffs], days)
-    )
-    probability = fit_probability(examples.where(F.col("cutoff") < held_out), "churned", _features())
-    return examples.where(F.col("cutoff") == held_out).select(
-        "user_id", "idle_days", "churned", probability.alias("churn_probability")
-    )
+    with Scratch(activity.sparkSession, "churn") as scratch:
+        examples = scratch.save(churn_examples(activity.where(before(as_of)), [held_out, *cutoffs], days))
+        probability = fit_probability(examples.where(F.col("cutoff") < held_out), "churned", _features())
+        tested = scratch.result(examples).where(F.col("cutoff") == held_out)
+        return tested.select("user_id", "idle_days", "churned", probability.alias("churn_probability"))
 
 
 def churn_examples(activity: DataFrame, cutoffs: Sequence[date], days: int) -> DataFrame:
@@ -71,11 +69,13 @@ def _features() -> dict[str, Column]:
     idle_days, tenure, active_days = F.col("idle_days"), F.col("tenure"), F.col("active_days")
     visit_rate = active_days / (tenure - idle_days + 4)
     return {
-        "idle_days": F.ln(idle_days),
-        "tenure": F.ln(tenure),
-        "active_days": F.ln(active_days),
-        "recent_days": F.ln("recent_days"),
-        "actions_per_day": F.ln(F.col("recent_actions") / F.col("recent_days")),
+        "idle_days": idle_days,
+        "log_idle_days": F.ln(idle_days),
+        "log_tenure": F.ln(tenure),
+        "log_active_days": F.ln(active_days),
+        "log_recent_days": F.ln("recent_days"),
+        "log_visit_rate": F.ln(visit_rate),
+        "log_actions_per_day": F.ln(F.col("recent_actions") / F.col("recent_days")),
         "missed_visits": idle_days * visit_rate,
         "wrote": F.col("wrote"),
         "paid": F.col("paid"),

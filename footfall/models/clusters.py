@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import has_user, in_messages, is_like, is_view
 from footfall.functions.periods import before, day_of
+from footfall.session import side_by_side
 from footfall.sinks.scratch import Scratch, cached
 
 BEHAVIOURS = ("views", "likes", "messages", "active_days")
@@ -36,20 +37,20 @@ def user_behaviour_clusters(activity: DataFrame, as_of: date, clusters: int = 5,
     A user's point is ln(1 + count) of each behaviour. Many users share a point, so the model is fitted on the
     distinct points, weighted by their users. The best of several seeded attempts is kept.
     """
-    users, counts = Scratch(activity.sparkSession, "clusters").save_and_measure(
-        user_behaviour(activity, as_of), users=F.count("*")
-    )
-    # MLlib samples its first centres by position, so the points get an order that depends on them alone.
-    points = (
-        users.groupBy(*BEHAVIOURS)
-        .agg(F.count("*").alias("users"))
-        .repartition(2 + counts["users"] // USERS_PER_PARTITION, *BEHAVIOURS)
-        .sortWithinPartitions(*BEHAVIOURS)
-        .select(array_to_vector(F.array(*_coordinates())).alias("features"), "users")
-    )
-    centres = _fit_centres(points, clusters, attempts) or [[0.0] * len(BEHAVIOURS)]
-    distances = F.array(*[_squared_distance(centre) for centre in centres])
-    return users.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    with Scratch(activity.sparkSession, "clusters") as scratch:
+        users, counts = scratch.save_and_measure(user_behaviour(activity, as_of), users=F.count("*"))
+        # MLlib samples its first centres by position, so the points get an order that depends on them alone.
+        points = (
+            users.groupBy(*BEHAVIOURS)
+            .agg(F.count("*").alias("users"))
+            .repartition(2 + counts["users"] // USERS_PER_PARTITION, *BEHAVIOURS)
+            .sortWithinPartitions(*BEHAVIOURS)
+            .select(array_to_vector(F.array(*_coordinates())).alias("features"), "users")
+        )
+        centres = _fit_centres(points, clusters, attempts) or [[0.0] * len(BEHAVIOURS)]
+        distances = F.array(*[_squared_distance(centre) for centre in centres])
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return scratch.result(users).withColumn("cluster", nearest.cast("int"))
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
@@ -63,8 +64,8 @@ def _fit_centres(points: DataFrame, clusters: int, attempts: int) -> list[list[f
         # MLlib fails on fewer points than clusters; each of them is then its own centre.
         centres = [row.features.toArray() for row in points.take(clusters + 1)]
         if len(centres) > clusters:
-            k_means = KMeans(k=clusters, weightCol="users", maxIter=50, tol=0.01)
-            models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
+            seeded = [KMeans(k=clusters, weightCol="users", maxIter=50, tol=0.01, seed=n) for n in range(attempts)]
+            models = side_by_side(points.sparkSession, lambda k_means: k_means.fit(points), seeded)
             # Sums of doubles differ in their last bits from run to run; their first digits do not.
             centres = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}")).clusterCenters()
     return sorted((centre.round(6).tolist() for centre in centres), key=sum)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import total
 from footfall.functions.events import has_user
-from footfall.functions.periods import DateRange
+from footfall.functions.periods import DateRange, during
 
 WEEK = 7
 
@@ -25,7 +25,8 @@ def active_users_forecast(
     covered = DateRange.preceding(as_of, history_days + WEEK)
     day, users = F.col("day"), F.col("users")
     daily = (
-        activity.where(has_user() & covered.covers_time())
+        during(activity, covered)
+        .where(has_user())
         .groupBy("country", covered.offset_of().alias("day"))
         .agg(F.count_distinct("user_id").alias("users"))
     )

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import one_if, total
 from footfall.functions.clock import moment
 from footfall.functions.events import is_like, is_view
 from footfall.models.logistic import fit_probability, logit
@@ -12,8 +13,8 @@ from footfall.operators.content import reactions
 from footfall.operators.hot_keys import look_up
 from footfall.sinks.scratch import Scratch
 
-# The groups whose past like rates are the features.
-RATE_KEYS = {"user": ["user_id"], "post": ["post_id"], "author": ["author_id"], "topic": ["topic"]}
+# How far the past like rate of each group lifts the odds of a like, on a logarithmic scale.
+FEATURES = ("user_lift", "post_lift", "author_lift", "topic_lift")
 
 # A group's rate is drawn towards the overall rate as if it had this many more views at that rate.
 PRIOR_VIEWS = 20
@@ -29,14 +30,16 @@ def like_prediction(
     """
     held_out = as_of - timedelta(days=held_out_days)
     training = held_out - timedelta(days=training_days)
-    pairs = Scratch(feed.sparkSession, "likes").save(viewed_pairs(feed, posts, as_of))
-    features = {name: F.col(f"{name}_lift") for name in RATE_KEYS}
-    probability = fit_probability(_examples(pairs, training, held_out), "liked", features)
-    return _examples(pairs, held_out, as_of).select("user_id", "post_id", "liked", probability.alias("like_probability"))
+    features = {name: F.col(name) for name in FEATURES}
+    with Scratch(feed.sparkSession, "likes") as scratch:
+        pairs = scratch.save(viewed_pairs(feed, as_of))
+        probability = fit_probability(_examples(pairs, posts, training, held_out), "liked", features)
+        tested = _examples(pairs, posts, held_out, as_of).withColumn("like_probability", probability)
+        return scratch.result(scratch.save(tested.drop(*FEATURES)))
 
 
-def viewed_pairs(feed: DataFrame, posts: DataFrame, as_of: date) -> DataFrame:
-    """One row per user and viewed post: the first view, the first like, and the post's author and topic."""
+def viewed_pairs(feed: DataFrame, as_of: date) -> DataFrame:
+    """One row per user and viewed post, with the times of the first view and the first like."""
     return (
         reactions(feed, as_of)
         .groupBy("user_id", "post_id")
@@ -45,23 +48,34 @@ def viewed_pairs(feed: DataFrame, posts: DataFrame, as_of: date) -> DataFrame:
             F.min(F.when(is_like(), F.col("time"))).alias("liked_at"),
         )
         .where(F.col("viewed_at").isNotNull())
-        .join(posts.select("post_id", "author_id", "topic"), "post_id", "left")
     )
 
 
-def _examples(pairs: DataFrame, start: date, end: date) -> DataFrame:
+def _examples(pairs: DataFrame, posts: DataFrame, start: date, end: date) -> DataFrame:
     """The pairs first viewed from ``start`` to before ``end``, with how each group's earlier rate lifts the odds."""
-    history = pairs.where(F.col("viewed_at") < moment(start))
-    views, likes = F.count("*"), F.count_if(_liked_before(start))
-    overall = history.agg((likes + 1) / (views + 2)).scalar()
-    examples = pairs.where((F.col("viewed_at") >= moment(start)) & (F.col("viewed_at") < moment(end)))
-    for name, keys in RATE_KEYS.items():
-        counts = history.groupBy(*keys).agg(views.alias("views"), likes.alias("likes"))
-        rate = (F.col("likes") + PRIOR_VIEWS * overall) / (F.col("views") + PRIOR_VIEWS)
-        lifts = counts.select(*keys, (logit(rate) - logit(overall)).alias(f"{name}_lift"))
-        examples = look_up(examples, lifts, keys, "left").fillna(0.0, [f"{name}_lift"])
-    return examples.withColumn("liked", _liked_before(end))
-
-
-def _liked_before(day: date) -> Column:
-    return F.coalesce(F.col("liked_at") < moment(day), F.lit(False))
+    viewed_at, liked_at = F.col("viewed_at"), F.col("liked_at")
+    is_known = viewed_at < moment(start)
+    history = pairs.withColumns({"views": one_if(is_known), "likes": one_if(is_known & (liked_at < moment(start)))})
+    # Authors and topics are rated and attached post by post, since there are far fewer posts than pairs.
+    by_post = _counts_by(history, "post_id").join(posts, "post_id", "left")
+    overall = by_post.agg((total("likes") + 1) / (total("views") + 2)).scalar()
+    lift = logit((F.col("likes") + PRIOR_VIEWS * overall) / (F.col("views") + PRIOR_VIEWS)) - logit(overall)
+
+    def lifts_by(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return _counts_by(rows, key).select(key, lift.alias(name))
+
+    post_lifts = by_post.withColumn("post_lift", lift)
+    post_lifts = look_up(post_lifts, lifts_by(by_post, "author_id", "author_lift"), "author_id", "left")
+    post_lifts = look_up(post_lifts, lifts_by(by_post, "topic", "topic_lift"), "topic", "left")
+    examples = pairs.where(~is_known & (viewed_at < moment(end)))
+    examples = look_up(examples, lifts_by(history, "user_id", "user_lift"), "user_id")
+    return look_up(examples, post_lifts, "post_id").select(
+        "user_id",
+        "post_id",
+        F.coalesce(liked_at < moment(end), F.lit(False)).alias("liked"),
+        *[F.zeroifnull(name).alias(name) for name in FEATURES],
+    )
+
+
+def _counts_by(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"))

@@ -9,7 +9,7 @@ from footfall.functions.aggregates import rows_of, total
 from footfall.functions.bitsets import bitset_agg, bitset_count
 from footfall.functions.clock import midnight_of, slot_start, span
 from footfall.functions.events import FEED, MESSAGES, SERVICES, has_user, in_feed, in_messages, is_like, is_view
-from footfall.functions.periods import DateRange, before, day_of
+from footfall.functions.periods import DateRange, before, day_of, during
 
 # The length in days of each rolling window.
 ROLLING_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
@@ -23,7 +23,8 @@ def rolling_active_users(activity: DataFrame, dates: DateRange) -> DataFrame:
     """
     longest = max(ROLLING_WINDOWS.values())
     days = (
-        activity.where(has_user() & dates.extended_back(longest - 1).covers_time())
+        during(activity, dates.extended_back(longest - 1))
+        .where(has_user())
         .groupBy("user_id", day_of().alias("day"))
         .agg(*[F.bool_or(belongs).alias(scope) for scope, belongs in _scopes().items()])
     )
@@ -56,7 +57,8 @@ def active_days_histogram(activity: DataFrame, as_of: date, days: int = 28) -> D
     """How many users were active on exactly, and on at least, each number of the last ``days`` dates."""
     window = DateRange.preceding(as_of, days)
     users = (
-        activity.where(has_user() & window.covers_time())
+        during(activity, window)
+        .where(has_user())
         .withColumn("offset", window.offset_of())
         .groupBy("user_id")
         .agg(*[bitset_agg(F.when(belongs, F.col("offset")), days).alias(s) for s, belongs in _scopes().items()])
@@ -102,7 +104,7 @@ def activity_streaks(activity: DataFrame, as_of: date) -> DataFrame:
 def daily_metric_changes(activity: DataFrame, dates: DateRange) -> DataFrame:
     """Active users, views, likes, messages and posts per date, against the day and the week before."""
     covered = dates.extended_back(7)
-    rows = activity.where(has_user() & covered.covers_time()).withColumn("event_date", day_of())
+    rows = during(activity, covered).where(has_user()).withColumn("event_date", day_of())
     # Two distinct counts in one aggregation would triple every row before it is reduced.
     audience = rows.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("active_users"),
@@ -131,7 +133,8 @@ def hourly_activity_anomalies(activity: DataFrame, dates: DateRange, history_day
     """Each service's users per hour, marked low or high by Tukey's fences on that hour of the days before."""
     covered = dates.extended_back(history_days)
     user_hours = (
-        activity.where(has_user() & covered.covers_time())
+        during(activity, covered)
+        .where(has_user())
         .select("service", slot_start(60).alias("hour_start"), "user_id")
         .distinct()
     )
@@ -169,7 +172,7 @@ def peak_concurrent_users(activity: DataFrame, dates: DateRange, online_minutes:
     A row keeps its user online for ``online_minutes``. The running count of arrivals and departures is
     taken within each minute and then over the minutes of a date, so no task sorts a whole day.
     """
-    stays = _stays_online(activity.where(has_user() & dates.extended_back(1).covers_time()), online_minutes)
+    stays = _stays_online(during(activity, dates.extended_back(1)).where(has_user()), online_minutes)
     come, leave = F.col("come"), F.col("leave")
     next_midnight = midnight_of(F.date_add(day_of(come), 1))
     # Each date counts from zero, so whoever is online at midnight arrives once more.

@@ -136,14 +136,10 @@ def like_attribution(feed: DataFrame, as_of: date) -> DataFrame:
     view, views = F.when(F.col("viewed"), F.col("time")), one_if(F.col("viewed"))
     history = {"view_before": Running.max(view), "views_before": Running.sum(views)}
     view_time = F.coalesce(view, F.col("view_before"))
-    return (
-        with_preceding(moments, pair, F.col("time"), slot_start(60), history)
-        .where("liked")
-        .select(
-            *pair,
-            F.col("time").alias("like_time"),
-            view_time.alias("view_time"),
-            whole_seconds(view_time, F.col("time")).alias("delay_seconds"),
-            (F.col("views_before") + views).alias("earlier_views"),
-        )
+    return with_preceding(moments, pair, F.col("time"), slot_start(60), history, wanted=F.col("liked")).select(
+        *pair,
+        F.col("time").alias("like_time"),
+        view_time.alias("view_time"),
+        whole_seconds(view_time, F.col("time")).alias("delay_seconds"),
+        (F.col("views_before") + views).alias("earlier_views"),
     )

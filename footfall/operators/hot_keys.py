@@ -48,6 +48,7 @@ def with_preceding(
     stretch: Column,
     aggregates: Mapping[str, Running],
     descending: bool = False,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add to each row aggregates over all rows of its key that come before it in ``order``.
 
@@ -55,23 +56,31 @@ def with_preceding(
     coarser form of ``order``, such as the hour of a time. A first window runs within each stretch, and a
     second, over one summary row per stretch, carries in what the earlier stretches hold.
 
-    The keys must not be null, and ``order`` must be unique within a key.
+    The keys must not be null, and ``order`` must be unique within a key. If ``wanted`` is given, only the
+    rows that meet it are returned; the others still count as preceding.
     """
+    wanted = F.lit(True) if wanted is None else wanted
     direction = F.desc if descending else F.asc
     earlier = (Window.unboundedPreceding, -1)
-    within = Window.partitionBy(*keys, "_stretch").orderBy(direction(order)).rowsBetween(*earlier)
+    stretch_key = [*keys, "_stretch"]
+    within = Window.partitionBy(*stretch_key).orderBy(direction(order)).rowsBetween(*earlier)
     across = Window.partitionBy(*keys).orderBy(direction("_stretch")).rowsBetween(*earlier)
-
-    stretched = rows.withColumn("_stretch", stretch)
-    summaries = stretched.groupBy(*keys, "_stretch").agg(
-        *[running.aggregate(running.value).alias(name) for name, running in aggregates.items()]
-    )
+    folded = {name: running.aggregate(running.value) for name, running in aggregates.items()}
     carries = {f"_carried_{name}": running.aggregate(name).over(across) for name, running in aggregates.items()}
-    carried = summaries.withColumns(carries).drop(*aggregates).dropna(how="all", subset=list(carries))
-    local = stretched.withColumns(
-        {name: running.aggregate(running.value).over(within) for name, running in aggregates.items()}
+
+    # The rows and their summaries read one shuffle if both reach it by the same plan. The join would put a
+    # test for null keys below only one of them.
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    stretched = rows.withColumn("_stretch", stretch).repartition(*stretch_key)
+    local = stretched.withColumns({name: value.over(within) for name, value in folded.items()}).where(wanted)
+    carried = (
+        stretched.groupBy(*stretch_key)
+        .agg(F.bool_or(wanted).alias("_wanted"), *[value.alias(name) for name, value in folded.items()])
+        .withColumns(carries)
+        .where("_wanted")
+        .select(*stretch_key, *carries)
+        .dropna(how="all", subset=list(carries))
     )
-    whole = {
-        name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in aggregates.items()
-    }
-    return local.join(carried, [*keys, "_stretch"], "left").withColumns(whole).select(*rows.columns, *aggregates)
+    whole = {name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in aggregates.items()}
+    return local.join(carried, stretch_key, "left").withColumns(whole).select(*rows.columns, *aggregates)

@@ -16,7 +16,7 @@ from footfall.functions.aggregates import one_if
 from footfall.functions.bitsets import bitset_agg, bitset_members
 from footfall.functions.events import has_user, in_messages
 from footfall.functions.labels import date_label
-from footfall.functions.periods import DateRange
+from footfall.functions.periods import DateRange, during
 
 
 def retention_window(as_of: date, lookback_days: int = RETENTION_DAYS) -> DateRange:
@@ -30,8 +30,8 @@ def visits(activity: DataFrame, window: DateRange, sources: Sequence[str]) -> Da
     Visits are numbered from 0, two to a day, so that all of a user's fit into a bit set.
     """
     visit = window.offset_of() * 2 + one_if(in_messages())
-    counted = has_user() & F.col("source").isin(list(sources)) & window.covers_time()
-    return activity.where(counted).select("source", "user_id", visit.alias("visit"))
+    counted = has_user() & F.col("source").isin(list(sources))
+    return during(activity, window).where(counted).select("source", "user_id", visit.alias("visit"))
 
 
 def visit_days(visit_set: Column, window: DateRange) -> Column:
@@ -72,10 +72,11 @@ def cohort_retention(
 
 def retention_matrix(retention: DataFrame, lookback_days: int = RETENTION_DAYS) -> DataFrame:
     """One row per cohort with its rates in ``d0``, ``d1`` and so on. A day without activity is null."""
-    rates = [F.max(F.when(F.col("n_days") == n, F.col("rr"))).alias(f"d{n}") for n in range(lookback_days + 1)]
     return (
-        retention.groupBy("source", "start_date")
-        .agg(date_label(F.col("start_date")).alias("cohort_label"), *rates)
+        retention.withColumn("day", F.concat(F.lit("d"), "n_days"))
+        .groupBy("source", "start_date", date_label(F.col("start_date")).alias("cohort_label"))
+        .pivot("day", [f"d{n}" for n in range(lookback_days + 1)])
+        .agg(F.max("rr"))
         .orderBy("source", "start_date")
     )
 

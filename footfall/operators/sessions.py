@@ -21,8 +21,13 @@ from footfall.operators.hot_keys import Running, with_preceding
 STEPS = ("start", "view", "like", "other", "message", "end")
 _START, _VIEW, _LIKE, _OTHER, _MESSAGE, _END = range(len(STEPS))
 
+# A session's posts are dealt into one shard for so many of its rows, which bounds the set in any shard.
+ROWS_PER_SHARD = 20_000
 
-def user_sessions(activity: DataFrame, as_of: date, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+
+def user_sessions(
+    activity: DataFrame, as_of: date, gap_minutes: int = SESSION_GAP_MINUTES, rows_per_shard: int = ROWS_PER_SHARD
+) -> DataFrame:
     """One row per session: its first and last time, its number, its rows in each log and its distinct posts."""
     rows = activity.where(has_user() & before(as_of)).withColumn("slot", slot_start(gap_minutes))
     by_slot = Window.partitionBy("user_id").orderBy("slot")
@@ -45,12 +50,16 @@ def user_sessions(activity: DataFrame, as_of: date, gap_minutes: int = SESSION_G
         F.sum("feed_rows").alias("feed_rows"),
         F.sum("message_rows").alias("message_rows"),
     )
+    session_rows = F.sum(F.col("feed_rows") + F.col("message_rows")).over(Window.partitionBy(*session))
+    slot_sessions = slots.select("slot", *session, F.ceil(session_rows / rows_per_shard).alias("shards"))
     posts = (
         rows.where(F.col("post_id").isNotNull())
         .select("user_id", "slot", "post_id")
-        .join(slots.select("slot", *session), ["user_id", "slot"])
+        .join(slot_sessions, ["user_id", "slot"])
+        .groupBy(*session, F.pmod(F.xxhash64("post_id"), "shards"))
+        .agg(F.size(F.collect_set("post_id")).alias("posts"))
         .groupBy(*session)
-        .agg(F.count_distinct("post_id").alias("posts"))
+        .agg(F.sum("posts").alias("posts"))
     )
     return sessions.join(posts, session, "left").select(
         "user_id",

@@ -14,7 +14,7 @@ from footfall.functions.aggregates import categories_of, one_if, rows_of, total
 from footfall.functions.clock import midnight_of, span
 from footfall.functions.events import has_user, in_feed, in_messages, is_like, is_view
 from footfall.functions.labels import millions_label
-from footfall.functions.periods import DateRange, before, monday_of, week_of
+from footfall.functions.periods import DateRange, before, during, monday_of, week_of
 from footfall.functions.profile import profile_categories
 from footfall.operators.hot_keys import Running, with_preceding
 
@@ -143,7 +143,8 @@ def weekly_change_drivers(activity: DataFrame, as_of: date) -> DataFrame:
     current_week = DateRange.preceding(monday_of(as_of), 7)
     is_previous = before(current_week.first)
     cells = (
-        activity.where(has_user() & current_week.extended_back(7).covers_time())
+        during(activity, current_week.extended_back(7))
+        .where(has_user())
         .withColumns(profile_categories())
         .groupBy(*CHANGE_DIMENSIONS)
         .agg(F.count_if(is_previous).alias("previous"), F.count_if(~is_previous).alias("current"))

@@ -8,7 +8,8 @@ WITH contacts AS (
 ),
 letters AS (SELECT DISTINCT receiver_id AS author_id, user_id, true AS wrote FROM {{counted_rows}}),
 authors AS (SELECT author_id, count(*) AS posts FROM feed_posts WHERE author_id IS NOT NULL GROUP BY author_id)
-SELECT author_id, posts, CAST(coalesce(sum(views), 0) AS BIGINT) AS views, CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes,
+SELECT author_id, posts, CAST(coalesce(sum(views), 0) AS BIGINT) AS views,
+       CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes,
        count(*) FILTER (posts_viewed >= 1) AS readers, count(*) FILTER (posts_viewed >= 2) AS loyal_readers,
        count(*) FILTER (posts_viewed >= 1 AND wrote) AS messaging_readers
 FROM authors LEFT JOIN contacts USING (author_id) LEFT JOIN letters USING (author_id, user_id)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.defaults import REPORT_DATE
 from footfall.operators import sampling, sketches
-from footfall.sinks.files import Location
+from footfall.sinks.files import Location, write_tables
 from footfall.sinks.scratch import output_folder
 from footfall.sources.activity import combine_activity, read_activity
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -51,11 +51,11 @@ def user_panel_sample(
     The folder ``user_panel`` in the output can itself be given to a job as its ``data_dir``.
     """
     panel_dir = (output_folder(spark, output_dir) / "user_panel").path
-    logs = [
-        Location(spark, log.path_in(panel_dir)).write_table(sampling.user_panel(log.read_in(spark, data_dir), fraction))
+    chosen = {
+        Location(spark, log.path_in(panel_dir)): sampling.user_panel(log.read_in(spark, data_dir), fraction)
         for log in (FEED_ACTIONS, MESSAGE_ACTIONS)
-    ]
-    return sampling.panel_members(combine_activity(*logs), fraction)
+    }
+    return sampling.panel_members(combine_activity(*write_tables(chosen)), fraction)
 
 
 def like_rate_bootstrap(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -7,7 +7,9 @@ invited AS (
     GROUP BY ALL
 ),
 chains AS (
-    SELECT user_id, inviter_id, user_id AS root_id, 0 AS depth, source AS root_source FROM invited WHERE inviter_id IS NULL
+    SELECT user_id, inviter_id, user_id AS root_id, 0 AS depth, source AS root_source
+    FROM invited
+    WHERE inviter_id IS NULL
     UNION ALL
     SELECT invited.user_id, invited.inviter_id, root_id, depth + 1, root_source
     FROM invited JOIN chains ON chains.user_id = invited.inviter_id

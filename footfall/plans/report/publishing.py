@@ -2,24 +2,30 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from time import sleep
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.periods import received_between
 from footfall.operators.retention import retention_window
 from footfall.plans.report.sections import ReportFacts, Section
 from footfall.plans.report.store import ReportStore
+from footfall.session import side_by_side
 from footfall.sinks.files import Location
+from footfall.sinks.scratch import Scratch
 from footfall.sinks.snapshots import Snapshots
-from footfall.sources.activity import combine_activity, received_between
+from footfall.sources.activity import combine_activity
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -28,7 +34,7 @@ class Retries:
     count: int = 2
     pause: timedelta = timedelta(minutes=5)
 
-    def run(self, step: Callable[[], None], description: str) -> None:
+    def run(self, step: Callable[[], Result], description: str) -> Result:
         """Run a step until it succeeds. The error of the last attempt is raised."""
         for _ in range(self.count):
             try:
@@ -52,15 +58,22 @@ def write_report(
     """Publish sections under their report date, in order. Other dates are never touched.
 
     A plain run replaces whatever the date held. With ``resume``, the sections that an earlier run of the
-    date published are left as they are.
+    date published are left as they are. The sections are computed side by side as drafts, so that one's
+    small last stages do not leave the cluster idle, and a table is replaced only once its draft is ready.
     """
     start = store.begin(report_date)
     if not resume:
         store.withdraw(report_date)
     published = store.published_by(report_date)
-    for section in sections:
-        if section.position not in published:
-            retries.run(partial(store.write, report_date, section), f"{section.name} for {report_date}")
+    pending = [section for section in sections if section.position not in published]
+
+    def draft(scratch: Scratch, section: Section) -> Section:
+        rows = retries.run(partial(scratch.save, section.rows), f"computing {section.name} for {report_date}")
+        return replace(section, rows=rows)
+
+    with Scratch(store.location.spark, "report") as scratch:
+        for section in side_by_side(store.location.spark, partial(draft, scratch), pending):
+            retries.run(partial(store.write, report_date, section), f"writing {section.name} for {report_date}")
             store.record(report_date, section, start)
             logger.info("published section %d, %s, for %s", section.position, section.name, report_date)
 

@@ -50,13 +50,17 @@ class ReportFacts:
     def of(cls, activity: DataFrame) -> ReportFacts:
         """The facts in some log rows."""
         return cls(
-            presence=activity.where(F.col("time").isNotNull()).select("service", "user_id", "source", "time"),
+            presence=activity.where(F.col("time").isNotNull()),
             profiles=activity.where(has_user()).select("user_id", *CELL),
             post_weeks=post_weeks(activity),
         )
 
     def __add__(self, other: ReportFacts) -> ReportFacts:
-        return ReportFacts(**{name: rows.unionByName(getattr(other, name)) for name, rows in vars(self).items()})
+        return ReportFacts(
+            self.presence.unionByName(other.presence, allowMissingColumns=True),
+            self.profiles.unionByName(other.profiles),
+            self.post_weeks.unionByName(other.post_weeks),
+        )
 
     def condensed(self, horizon: date) -> ReportFacts:
         """Facts that give the same report whenever its retention window starts on or after ``horizon``.
@@ -75,14 +79,12 @@ class ReportFacts:
 
     def sections(self, as_of: date, channels: Sequence[str] = CHANNELS) -> list[Section]:
         """The report for one date, in order. Nothing is computed yet."""
+        matrix = retention_matrix(cohort_retention(self.presence, as_of, channels))
         parts = [
             ("audience_summary", audience_summary(audience_overlap(self.presence, as_of)), None),
             ("demographic_report", demographic_report(demographic_cells(self.profiles)), None),
             ("weekly_new_users", weekly_new_users(self.presence, as_of), None),
-            *[
-                ("retention_matrix", retention_matrix(cohort_retention(self.presence, as_of, [channel])), channel)
-                for channel in channels
-            ],
+            *[("retention_matrix", matrix.where(F.col("source") == channel), channel) for channel in channels],
             ("weekly_engagement", engagement_of(self.post_weeks.where(F.col("event_week") < monday_of(as_of))), None),
         ]
         return [Section(position, *part) for position, part in enumerate(parts, start=1)]

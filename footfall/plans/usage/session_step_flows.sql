@@ -1,7 +1,8 @@
 -- Each distinct step with the step before it, and the last step of each session with its end.
 WITH steps AS (
     SELECT DISTINCT user_id, time,
-           CASE WHEN service = 'messages' THEN 'message' WHEN action IN ('view', 'like') THEN action ELSE 'other' END AS step
+           CASE WHEN service = 'messages' THEN 'message' WHEN action IN ('view', 'like') THEN action ELSE 'other' END
+               AS step
     FROM {{counted_rows}}
 ),
 linked AS (

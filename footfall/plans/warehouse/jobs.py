@@ -6,14 +6,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.defaults import REPORT_DATE
-from footfall.functions.json_fields import PARSER_SETTINGS
-from footfall.functions.periods import day_of
+from footfall.functions.periods import day_of, split_into_loads
 from footfall.operators import warehouse
-from footfall.plans.warehouse.tables import LandedLines, UserRegistry, event_table, user_days_table
-from footfall.session import session_settings
+from footfall.plans.warehouse.tables import LandedLines, UserRegistry, event_table, save_parsed, user_days_table
 from footfall.sinks.scratch import Scratch, output_folder
-from footfall.sources.activity import read_activity, split_into_loads
-from footfall.sources.landing import landed_events, parse_lines
+from footfall.sources.activity import read_activity
+from footfall.sources.landing import landed_events
 from footfall.sources.tables import EVENT_KEY, LANDING_LINES
 
 # Stored history is taken in three loads by arrival: up to two weeks ago, the week after, and the rest.
@@ -44,14 +42,14 @@ def merge_landed_events(
     table = event_table(output_folder(spark, output_dir) / "merged_events", logged.schema)
     table.append_missing(logged, EVENT_KEY)
 
-    scratch = Scratch(spark, "merge")
-    before = scratch.save(warehouse.events_per_date(table.read()))
-    with session_settings(spark, PARSER_SETTINGS):
-        lines = parse_lines(LANDING_LINES.read_in(spark, data_dir))
-        landed = scratch.save(landed_events(lines).withColumn("event_date", day_of()))
-    for _ in range(deliveries):
-        table.append_missing(landed.distinct(), EVENT_KEY)
-    return warehouse.merge_summary(before, warehouse.events_per_date(landed), warehouse.events_per_date(table.read()))
+    with Scratch(spark, "merge") as scratch:
+        before = scratch.save(warehouse.events_per_date(table.read()))
+        parsed = save_parsed(LANDING_LINES.read_in(spark, data_dir), scratch)
+        landed = landed_events(parsed).withColumn("event_date", day_of())
+        for _ in range(deliveries):
+            table.append_missing(landed.distinct(), EVENT_KEY)
+        offered, after = warehouse.events_per_date(landed), warehouse.events_per_date(table.read())
+        return scratch.result(scratch.save(warehouse.merge_summary(before, offered, after)))
 
 
 def deduplicated_activity_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,8 @@ checked AS (
                WHEN service IS NULL OR service NOT IN ('feed', 'messages') THEN 'bad_service'
                WHEN doc IS NULL THEN 'bad_json'
                WHEN numbers['user_id'] IS NULL THEN 'bad_user'
-               WHEN time IS NULL OR year(time) < 1 OR strftime(time, '%Y-%m-%d %H:%M:%S') <> texts['time'] THEN 'bad_time'
+               WHEN time IS NULL OR year(time) < 1 OR strftime(time, '%Y-%m-%d %H:%M:%S') <> texts['time']
+                   THEN 'bad_time'
                ELSE 'loaded'
            END AS status
     FROM objects JOIN typed USING (line_id)

@@ -33,6 +33,12 @@ _USER_DAYS = (
 )
 
 
+def save_parsed(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Parse lines once for all that reads them afterwards. Only rejected lines keep their payload."""
+    with session_settings(lines.sparkSession, PARSER_SETTINGS):
+        return scratch.save(parse_lines(lines).withColumn("payload", F.when(~is_loaded(), F.col("payload"))))
+
+
 @dataclass(frozen=True)
 class LandedLines:
     """Where the collector's lines end up: a table for each service by event date, and a quarantine."""
@@ -52,13 +58,10 @@ class LandedLines:
         return {**routes, "quarantine": (self._quarantine, rejected.select(*_REJECTED_LINES.names))}
 
     def load(self, lines: DataFrame) -> None:
-        """Parse lines once and append each to its table, unless its ``line_id`` is there already."""
-        scratch = Scratch(self.location.spark, "landing")
-        with session_settings(self.location.spark, PARSER_SETTINGS):
-            parsed = scratch.save(parse_lines(lines).withColumn("payload", F.when(~is_loaded(), F.col("payload"))))
-        for table, rows in self.routes(parsed).values():
-            table.append_missing(rows, key=["line_id"])
-        scratch.keep_only()
+        """Parse lines and append each to its table, unless its ``line_id`` is there already."""
+        with Scratch(self.location.spark, "landing") as scratch:
+            for table, rows in self.routes(save_parsed(lines, scratch)).values():
+                table.append_missing(rows, key=["line_id"])
 
     def read(self) -> DataFrame:
         """Every stored line with its service and status, and its event fields if it was loaded."""

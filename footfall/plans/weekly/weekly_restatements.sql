@@ -19,7 +19,8 @@ figures AS (
     FROM weeks JOIN used ON week = event_week
     GROUP BY event_week
     UNION ALL
-    SELECT event_week, 'new_users', count(*) FILTER (reported_week = event_week), count(*) FILTER (final_week = event_week)
+    SELECT event_week, 'new_users', count(*) FILTER (reported_week = event_week),
+           count(*) FILTER (final_week = event_week)
     FROM weeks LEFT JOIN pairs USING (event_week)
     GROUP BY event_week
 )

@@ -1,9 +1,12 @@
 """Spark sessions with the settings that the jobs are planned for."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,6 +24,9 @@ SETTINGS = {
 
 _SETTINGS_LOCK = threading.RLock()
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one that ``spark-submit`` names is used."""
@@ -43,3 +49,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
                 else:
                     spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> Iterator[Result]:
+    """Run a Spark action for each of a few items at the same time, and yield the results in order."""
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        # Each thread needs a copy of its own of the caller's job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        for future in running:
+            yield future.result()

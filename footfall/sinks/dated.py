@@ -91,9 +91,17 @@ class DatedTable:
 
 
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among the stored ones, where null equals null."""
-    same_key = [F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
-    return rows.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
+    """The rows whose key is not among the stored ones, where null equals null.
+
+    An anti-join would shuffle all stored rows. They are first narrowed by a semi-join, for which Spark
+    broadcasts the offered keys instead as long as their measured size allows it.
+    """
+
+    def matched(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        other = right.select(*[F.col(name).alias(f"other_{name}") for name in key])
+        return left.join(other, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
+
+    return matched(rows, matched(stored, rows, "left_semi"), "left_anti")
 
 
 @dataclass(frozen=True)

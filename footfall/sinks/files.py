@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.session import side_by_side
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table of the given schema without rows."""
@@ -93,6 +96,16 @@ class Location:
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def write_tables(tables: Mapping[Location, DataFrame], partition_by: list[str] | None = None) -> list[DataFrame]:
+    """Write several tables at the same time, and return them as stored."""
+
+    def write(location: Location) -> DataFrame:
+        return location.write_table(tables[location], partition_by)
+
+    locations = list(tables)
+    return list(side_by_side(locations[0].spark, write, locations))
+
+
 @dataclass(frozen=True)
 class Journal:
     """A folder of numbered records that is only ever added to. The last record is the current state."""

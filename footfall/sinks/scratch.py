@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -44,19 +44,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class Scratch:
-    """The intermediate tables of one run.
+    """The intermediate tables of one run. Leaving its ``with`` block removes all but the results.
 
     Writing a table cuts the lineage in a way that outlives any executor. It also tells Spark the table's
     true size, from which Spark decides whether a join may broadcast it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = new_folder(spark, purpose)
+        self._spark, self._purpose = spark, purpose
         self._saved: list[tuple[DataFrame, Location]] = []
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.keep_only()
+
     def save(self, rows: DataFrame) -> DataFrame:
-        """Write rows and return them as stored."""
-        location = self._folder / uuid.uuid4().hex
+        """Write rows into a new folder and return them as stored."""
+        location = new_folder(self._spark, self._purpose)
         stored = location.write_table(rows)
         self._saved.append((stored, location))
         return stored
@@ -67,6 +73,11 @@ class Scratch:
         stored = self.save(rows.observe(observation, *[value.alias(name) for name, value in measures.items()]))
         return stored, observation.get
 
+    def result(self, table: DataFrame) -> DataFrame:
+        """Leave a saved table in place for good, because the caller's result reads it."""
+        self._saved = [(stored, location) for stored, location in self._saved if stored is not table]
+        return table
+
     def keep_only(self, *needed: DataFrame) -> None:
         """Remove the tables that this object wrote, except those that are still needed."""
         kept = []

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from footfall.sinks.files import Journal, Location
+from footfall.sinks.files import Journal, Location, write_tables
 
 # Snapshots take turns in this many folders: the one being written, the current one and the one before,
 # which a slow reader may still hold.
@@ -41,8 +41,7 @@ class Snapshots:
     def publish(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
         """Write the next snapshot, which may be computed from the current one, and then switch to it."""
         slot = (self._journal.last_number() + 1) % SLOTS
-        for name, rows in tables.items():
-            (self._slot(slot) / name).write_table(rows)
+        write_tables({self._slot(slot) / name: rows for name, rows in tables.items()})
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._journal.append({"slot": slot, "schemas": schemas, "notes": notes})
 

@@ -1,13 +1,8 @@
 """Both logs as one activity table, which is what most operators take."""
 
-from collections.abc import Sequence
-from datetime import date
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import moment
 from footfall.functions.events import FEED, MESSAGES
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, SHARED_COLUMNS, require_columns
 
@@ -27,18 +22,3 @@ def combine_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table of the two logs in a folder."""
     return combine_activity(FEED_ACTIONS.read_in(spark, data_dir), MESSAGE_ACTIONS.read_in(spark, data_dir))
-
-
-def received_between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """The rows received from one moment to before another. Either end may be open."""
-    if start is not None:
-        rows = rows.where(F.col("received_at") >= moment(start))
-    if end is not None:
-        rows = rows.where(F.col("received_at") < moment(end))
-    return rows
-
-
-def split_into_loads(rows: DataFrame, cuts: Sequence[date]) -> dict[int, DataFrame]:
-    """All rows, cut by their arrival at the given ascending moments into loads numbered from 1."""
-    bounds = pairwise([None, *cuts, None])
-    return {load: received_between(rows, start, end) for load, (start, end) in enumerate(bounds, start=1)}

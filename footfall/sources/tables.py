@@ -7,6 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# A large input should lie in folders by the date of ``time``, of ``received_at`` or both, under these names.
+# Jobs over recent days or new arrivals then read only those folders.
+DATE_FOLDERS = ("event_date", "received_date")
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its table declares."""
@@ -24,14 +28,15 @@ class InputTable:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the declared columns, in whatever order they are stored.
+        """Read the declared columns, in whatever order they are stored, and any ``DATE_FOLDERS``.
 
         Spark would fill a missing column with nulls and so yield a plausible but wrong report. The stored
         columns are therefore checked first.
         """
         rows = spark.read.schema(self.schema).parquet(path)
         require_columns(_stored_columns(rows), self.schema.names, f"{self.name} at {path}")
-        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
+        columns = [*self.schema.names, *(name for name in DATE_FOLDERS if name in rows.columns)]
+        return rows if rows.columns == columns else rows.select(*columns)
 
     def read_in(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds all inputs."""

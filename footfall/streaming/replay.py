@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import one_if
 from footfall.functions.clock import moment
-from footfall.sinks.files import Location
+from footfall.sinks.files import Location, write_tables
 from footfall.streaming.live_table import LiveTable
 
 # A replay gives its state one partition for this much input, and at least one for each core.
 BYTES_PER_STATE_PARTITION = 1024**3
 
+_REQUEST = "replay.json"
+
 
 def inbox_streams(table: LiveTable, inbox: Location, **options: str) -> list[DataFrame]:
     """The streams of a live table's inputs, whose files arrive in one folder per input within ``inbox``."""
@@ -21,32 +23,41 @@ def inbox_streams(table: LiveTable, inbox: Location, **options: str) -> list[Dat
 
 
 def replay(table: LiveTable, data_dir: str, batches: int) -> DataFrame:
-    """Deliver all stored rows to a new live table in order of arrival, and return its result.
+    """Deliver all stored rows to a live table in order of arrival, and return its result.
 
     The rows are cut into ``batches`` deliveries of about equal size. The table stops after each and starts
-    again from its saved progress, as it does when a scheduler runs it. Files that are later put into the
-    table's ``inbox`` continue the same streams.
+    again from its saved progress, as it does when a scheduler runs it. Repeating a replay makes only the
+    deliveries that are still waiting. Files that are later put into the table's ``inbox`` continue it.
     """
-    spark, inbox, waiting = table.location.spark, table.location / "inbox", table.location / "_waiting"
-    if inbox.exists():
-        raise FileExistsError(f"{table.location.path} already has a history; replay into a new folder")
-    stored = {source.name: source.read_in(spark, data_dir) for source in table.inputs}
-    cuts = _arrival_cuts(list(stored.values()), batches)
-    delivery = sum((one_if(F.col("received_at") > moment(cut)) for cut in cuts), F.lit(0))
-    for name, rows in stored.items():
-        (waiting / name).write_table(rows.withColumn("delivery", delivery), partition_by=["delivery"])
-        (inbox / name).make_folder()
+    if batches < 1:
+        raise ValueError(f"a replay needs at least one batch, but got {batches}")
+    spark, inbox, waiting = table.location.spark, table.location / "inbox", table.location / "waiting"
+    request = {"data_dir": data_dir, "batches": batches}
+    if not (waiting / _REQUEST).exists():
+        _cut_into_deliveries({waiting / log.name: log.read_in(spark, data_dir) for log in table.inputs}, batches)
+        waiting.write_record(_REQUEST, request)
+    elif waiting.read_record(_REQUEST) != request:
+        raise FileExistsError(f"{table.location.path} holds another replay; use a new folder")
 
+    for log in table.inputs:
+        (inbox / log.name).make_folder()
     partitions = max(spark.sparkContext.defaultParallelism, waiting.size_in_bytes() // BYTES_PER_STATE_PARTITION)
     streams = inbox_streams(table, inbox)
     for number in range(batches):
-        for name in stored:
-            if (files := waiting / name / f"delivery={number}").exists():
-                files.move_to(inbox / name / f"replay-{number}")
+        for log in table.inputs:
+            if (files := waiting / log.name / f"delivery={number}").exists():
+                files.move_to(inbox / log.name / f"replay-{number}")
         table.catch_up(*streams, state_partitions=partitions)
     return table.read()
 
 
+def _cut_into_deliveries(tables: dict[Location, DataFrame], batches: int) -> None:
+    """Copy each table into one folder per delivery, cutting all of them at the same moments."""
+    cuts = _arrival_cuts(list(tables.values()), batches)
+    delivery = sum((one_if(F.col("received_at") > moment(cut)) for cut in cuts), F.lit(0))
+    write_tables({folder: rows.withColumn("delivery", delivery) for folder, rows in tables.items()}, ["delivery"])
+
+
 def _arrival_cuts(tables: list[DataFrame], batches: int) -> list[datetime]:
     """The moments that cut the rows of all tables into so many parts of about equal size."""
     if batches < 2:

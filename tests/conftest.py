@@ -9,6 +9,7 @@ from footfall.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",

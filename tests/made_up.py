@@ -141,3 +141,25 @@ def awkward_tables(seed=0, bursts=420):
         for run_id in range(50)
     ]
     return {"feed": feed, "messages": messages, "posts": posts, "lines": lines, "runs": runs}
+
+
+def population(seed=0, users=900):
+    """The awkward tables, plus users whose loyalty and readiness to like differ in ways that a model can learn."""
+    draw, tables = random.Random(seed), awkward_tables(seed, bursts=60)
+    appeal = {"pets": 1.5, "food": 0.6, None: 1.0}
+    topics = {post_id: draw.choice(list(appeal)) for post_id in range(1000, 1500)}
+    tables["posts"] += [{"post_id": post, "author_id": post % 40, "topic": topic} for post, topic in topics.items()]
+    for user in range(1000, 1000 + users):
+        first_day, lifetime = draw.randrange(85), int(draw.expovariate(1 / 40))
+        visit_rate, like_rate = draw.betavariate(1.2, 3), draw.betavariate(2, 8)
+        profile = {"source": draw.choice(["ads", "organic"]), "country": draw.choice("AAAABBCDEF")}
+        for day in range(first_day, min(first_day + lifetime + 1, 92)):
+            if day == first_day or draw.random() < visit_rate:
+                time = datetime(2023, 11, 1, draw.randrange(24)) + timedelta(days=day)
+                for post in draw.sample(range(1000 + 5 * day, 1030 + 5 * day), draw.randint(1, 6)):
+                    tables["feed"].append(view(user, time, post, **profile))
+                    if draw.random() < like_rate * appeal[topics[post]]:
+                        tables["feed"].append(like(user, time, post, **profile))
+                if user % 3 == 0:
+                    tables["messages"].append(message(user, time, **profile))
+    return tables

@@ -1,116 +1,121 @@
 """The models: their accuracy on held-out days, and that those days never reach a prediction."""
 
 import random
-from datetime import date
+from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from footfall.functions.periods import before
 from footfall.plans.predictions import jobs
-from footfall.sources.tables import FEED_ACTIONS, FEED_POSTS, MESSAGE_ACTIONS
+from footfall.session import side_by_side
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows, sql_rows
-from tests.made_up import view, write_tables
+from tests.made_up import at, population, view, write_tables
 
 
 @pytest.fixture
-def data_dir(sample_dir):
-    return sample_dir("sf0.01")
+def run_thrice(spark, sample_dir, tmp_path):
+    """Run a job on a made-up population, on the sample, and on that population with another future.
 
+    The other future lacks every second row from a given day on, and its rows lie in reverse order. Each run
+    gives its data folder, its output folder and its rows.
+    """
 
-@pytest.fixture
-def other_future(spark, data_dir, tmp_path):
-    """A copy of the sample, stored in another order, that lacks half the rows from a given day on."""
+    def run(job, future_starts):
+        tables = population()
+        other = {
+            log: [row for n, row in enumerate(tables[log]) if n % 2 or (row["time"] or datetime.min) < future_starts]
+            for log in ("feed", "messages")
+        }
+        data_dirs = {
+            "made_up": write_tables(tmp_path / "made_up", **tables),
+            "sample": sample_dir("sf0.01"),
+            "other": write_tables(tmp_path / "other", other["feed"][::-1], other["messages"], tables["posts"]),
+        }
+
+        def run_on(name):
+            output = tmp_path / f"{name}_output"
+            return data_dirs[name], output, rows(job(spark, data_dirs[name], output_dir=str(output)))
 
-    def write(day):
-        folder = str(tmp_path / "other_future")
-        FEED_POSTS.read_in(spark, data_dir).write.parquet(FEED_POSTS.path_in(folder))
-        for log in (FEED_ACTIONS, MESSAGE_ACTIONS):
-            kept = log.read_in(spark, data_dir).where(before(day) | (F.xxhash64("time") > 0))
-            kept.repartition(3).write.parquet(log.path_in(folder))
-        return folder
+        return list(side_by_side(spark, run_on, list(data_dirs)))
 
-    return write
+    return run
 
 
 def stored(spark, folder, key):
     return {row[key]: row for row in spark.read.parquet(str(folder)).collect()}
 
 
-def test_churn_model_beats_idle_days_without_seeing_the_future(spark, data_dir, other_future, tmp_path):
-    result = jobs.churn_prediction(spark, data_dir, output_dir=str(tmp_path))
+def without_truth(run):
+    """The rows of a run without their third column, which holds what really happened."""
+    return {row[:2] + row[3:] for row in run[-1]}
+
+
+def test_churn_model_beats_idle_days_without_seeing_the_future(spark, run_thrice):
+    made_up, sample, other_future = run_thrice(jobs.churn_prediction, at("2024-01-17"))
+    assert without_truth(other_future) == without_truth(made_up)
     facts = """SELECT user_id, DATE '2024-01-17' - max(day) FILTER (day < DATE '2024-01-17') AS idle_days,
                       max(day) < DATE '2024-01-17'
                FROM {{counted_rows}} GROUP BY user_id HAVING idle_days <= 14"""
-    assert_same_rows(rows(result.drop("churn_probability")), sql_rows(data_dir, facts))
-
-    _, idle_days, churned, probabilities = zip(*rows(result))
-    area = brute_force.area_under_roc(churned, probabilities)
-    assert area > brute_force.area_under_roc(churned, idle_days) + 0.03
-    assert abs(np.mean(probabilities) - np.mean(churned)) < 0.1
-    reported = stored(spark, tmp_path / "churn_quality", "score")["churn_probability"]
-    assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
-
-    changed = jobs.churn_prediction(spark, other_future(date(2024, 1, 17)))
-    assert sorted(rows(changed.drop("churned"))) == sorted(rows(result.drop("churned")))
-
-
-def test_like_model_ranks_and_is_calibrated_without_seeing_the_future(spark, data_dir, other_future, tmp_path):
-    result = jobs.like_prediction(spark, data_dir, output_dir=str(tmp_path))
+    # In the made-up population, even the true probabilities gain only 0.02 on idle days.
+    for (data_dir, output, result), least_gain in ((made_up, 0), (sample, 0.03)):
+        assert_same_rows([row[:3] for row in result], sql_rows(data_dir, facts))
+        _, idle_days, churned, probabilities = zip(*result)
+        area = brute_force.area_under_roc(churned, probabilities)
+        assert area > brute_force.area_under_roc(churned, idle_days) + least_gain
+        assert abs(np.mean(probabilities) - np.mean(churned)) < 0.1
+        reported = stored(spark, output / "churn_quality", "score")["churn_probability"]
+        assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
+
+
+def test_like_model_ranks_and_is_calibrated_without_seeing_the_future(spark, run_thrice):
+    made_up, sample, other_future = run_thrice(jobs.like_prediction, at("2024-01-24"))
+    assert set() < without_truth(other_future) < without_truth(made_up)
     facts = """SELECT user_id, post_id, count(*) FILTER (action = 'like') > 0
                FROM {{counted_rows}} WHERE post_id IS NOT NULL GROUP BY ALL
                HAVING min(day) FILTER (action = 'view') >= DATE '2024-01-24'"""
-    assert_same_rows(rows(result.drop("like_probability")), sql_rows(data_dir, facts))
-
-    _, _, liked, probabilities = zip(*rows(result))
-    area = brute_force.area_under_roc(liked, probabilities)
-    assert area >= 0.57
-    assert abs(np.mean(probabilities) - np.mean(liked)) < 0.05
-    reported = stored(spark, tmp_path / "like_quality", "score")["like_probability"]
-    assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
-
-    changed = set(rows(jobs.like_prediction(spark, other_future(date(2024, 1, 24))).drop("liked")))
-    assert changed and changed < set(rows(result.drop("liked")))
-
-
-def test_forecast_beats_last_week_without_seeing_the_future(spark, data_dir, other_future, tmp_path):
-    result = jobs.active_users_forecast(spark, data_dir, output_dir=str(tmp_path))
+    for data_dir, output, result in (made_up, sample):
+        assert_same_rows([row[:3] for row in result], sql_rows(data_dir, facts))
+        _, _, liked, probabilities = zip(*result)
+        area = brute_force.area_under_roc(liked, probabilities)
+        assert area >= 0.57
+        assert abs(np.mean(probabilities) - np.mean(liked)) < 0.05
+        reported = stored(spark, output / "like_quality", "score")["like_probability"]
+        assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
+
+
+def test_forecast_beats_last_week_without_seeing_the_future(spark, run_thrice):
+    made_up, sample, other_future = run_thrice(jobs.active_users_forecast, at("2024-01-24"))
+    assert without_truth(other_future) == without_truth(made_up)
     facts = """SELECT country, event_date, count(DISTINCT user_id) FILTER (day = event_date),
                       count(DISTINCT user_id) FILTER (day = event_date - 7)
                FROM (SELECT *, DATE '2024-01-24' + unnest(range(7))::INTEGER AS event_date FROM {{counted_rows}})
                GROUP BY ALL HAVING bool_or(day BETWEEN DATE '2023-12-27' AND DATE '2024-01-23')"""
-    assert_same_rows(rows(result.drop("forecast_users")), sql_rows(data_dir, facts))
-
-    actual, week_before, forecast = np.array([row[2:] for row in rows(result)]).T
-    assert forecast.min() >= 0
-    assert np.abs(forecast - actual).sum() < np.abs(week_before - actual).sum()
-    reported = stored(spark, tmp_path / "forecast_errors", "method")["forecast_users"]
-    assert reported.absolute_error == pytest.approx(np.abs(forecast - actual).sum())
-
-    changed = jobs.active_users_forecast(spark, other_future(date(2024, 1, 24)))
-    assert set(rows(changed.drop("actual_users"))) == set(rows(result.drop("actual_users")))
-
-
-def test_clusters_are_compact_and_repeatable(spark, data_dir, other_future, tmp_path):
-    result = rows(jobs.user_behaviour_clusters(spark, data_dir, output_dir=str(tmp_path)))
+    for data_dir, output, result in (made_up, sample):
+        assert_same_rows([row[:4] for row in result], sql_rows(data_dir, facts))
+        actual, week_before, forecast = np.array([row[2:] for row in result]).T
+        assert forecast.min() >= 0
+        assert np.abs(forecast - actual).sum() < np.abs(week_before - actual).sum()
+        reported = stored(spark, output / "forecast_errors", "method")["forecast_users"]
+        assert reported.absolute_error == pytest.approx(np.abs(forecast - actual).sum())
+
+
+def test_clusters_are_compact_and_repeatable(spark, run_thrice):
+    made_up, sample, reordered = run_thrice(jobs.user_behaviour_clusters, at("2024-01-31"))
+    assert_same_rows(reordered[-1], made_up[-1])
     facts = """SELECT user_id, count(*) FILTER (action = 'view'), count(*) FILTER (action = 'like'),
                       count(*) FILTER (service = 'messages'), count(DISTINCT day)
                FROM {{counted_rows}} GROUP BY user_id"""
-    assert_same_rows([row[:5] for row in result], sql_rows(data_dir, facts))
-
-    points, assigned = np.log1p([row[1:5] for row in result]), np.array([row[5] for row in result])
-    assert set(assigned) == set(range(5))
-    centres = np.array([points[assigned == cluster].mean(axis=0) for cluster in range(5)])
-    distances = brute_force.squared_distances(points, centres)
-    assert np.mean(distances.argmin(axis=1) == assigned) >= 0.95
-    assert distances[np.arange(len(points)), assigned].sum() <= 1.1 * brute_force.least_k_means_cost(points, 5)
-    for cluster, row in stored(spark, tmp_path / "behaviour_clusters", "cluster").items():
-        assert row.users == np.sum(assigned == cluster) and row[2:6] == pytest.approx(centres[cluster])
-
-    reordered = other_future(date(2024, 1, 31))
-    assert_same_rows(rows(jobs.user_behaviour_clusters(spark, reordered)), result)
+    for data_dir, output, result in (made_up, sample):
+        assert_same_rows([row[:5] for row in result], sql_rows(data_dir, facts))
+        points, assigned = np.log1p([row[1:5] for row in result]), np.array([row[5] for row in result])
+        assert set(assigned) == set(range(5))
+        centres = np.array([points[assigned == cluster].mean(axis=0) for cluster in range(5)])
+        distances = brute_force.squared_distances(points, centres)
+        assert np.mean(distances.argmin(axis=1) == assigned) >= 0.95
+        assert distances[np.arange(len(points)), assigned].sum() <= 1.1 * brute_force.least_k_means_cost(points, 5)
+        for cluster, row in stored(spark, output / "behaviour_clusters", "cluster").items():
+            assert row.users == np.sum(assigned == cluster) and row[2:6] == pytest.approx(centres[cluster])
 
 
 def test_fewer_points_than_clusters(spark, tmp_path):

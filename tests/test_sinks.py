@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from footfall.functions.periods import split_into_loads
 from footfall.operators.warehouse import user_days
 from footfall.plans.audience.jobs import audience_backfill
 from footfall.plans.retention.jobs import retention_backfill
@@ -13,9 +14,9 @@ from footfall.plans.warehouse import jobs
 from footfall.plans.warehouse.tables import UserRegistry, user_days_table
 from footfall.sinks.dated import DatedTable
 from footfall.sinks.files import Journal, Location
-from footfall.sinks.scratch import Scratch, shared_folder
+from footfall.sinks.scratch import Scratch, new_folder, shared_folder
 from footfall.sinks.snapshots import SLOTS, Snapshots
-from footfall.sources.activity import read_activity, split_into_loads
+from footfall.sources.activity import read_activity
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
 from tests.made_up import line, message, view, write_tables
 from tests.stopping import data_files, stopping
@@ -147,11 +148,11 @@ def test_a_record_is_never_replaced(spark, output):
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_their_own_are_removed(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    scratch, other = Scratch(spark, "tidy"), Scratch(spark, "tidy").save(spark.range(3))
-    scratch.save(spark.range(1))
-    kept = scratch.save(spark.range(2))
-    scratch.keep_only(kept)
-    assert len(list(shared.glob("footfall-tidy-*/*"))) == 2
+    other = new_folder(spark, "tidy").write_table(spark.range(3))
+    with Scratch(spark, "tidy") as scratch:
+        scratch.save(spark.range(1))
+        kept = scratch.result(scratch.save(spark.range(2)))
+    assert len(list(shared.glob("footfall-tidy-*"))) == 2
     assert (kept.count(), other.count()) == (2, 3)
 
 

@@ -1,6 +1,7 @@
 """Live tables batch by batch: corrections, forgetting, and restarts after a stop in mid-batch."""
 
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
 import pytest
@@ -173,10 +174,11 @@ def test_events_pass_once_although_one_log_lags_and_a_clock_runs_ahead(feeder):
     assert live.state_size("events") == 2
 
 
-@pytest.mark.parametrize("job", [jobs.stream_user_sessions, jobs.stream_view_conversion])
-def test_more_batches_give_the_same_result(spark, tmp_path, job):
+def test_a_replay_in_more_batches_that_is_stopped_and_repeated_gives_the_same_result(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **awkward_tables(seed=3))
-    result = job(spark, data_dir, output_dir=str(tmp_path / "output"), batches=7)
-    assert_matches_definition(result, job.__name__, data_dir)
+    replay = partial(jobs.stream_user_sessions, spark, data_dir, output_dir=str(tmp_path / "output"))
+    with stopping(BatchFolders, "write", when=lambda _, sessions, batch: batch == 2, after=True):
+        replay(batches=6)
+    assert_matches_definition(replay(batches=6), "stream_user_sessions", data_dir)
     with pytest.raises(FileExistsError):
-        job(spark, data_dir, output_dir=str(tmp_path / "output"))
+        replay(batches=2)
