@@ -1,26 +1,27 @@
-"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components, by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.graph.contraction import contract, named_groups, trace, user_graph
+from footfall.graph.contraction import contract, follow, named_groups, trace, user_graph
 from footfall.sinks.scratch import Scratch
 
 
 def messenger_components(messages: DataFrame, as_of: date) -> DataFrame:
     """Each user's component, named by its smallest user id, and the component's size.
 
-    In each pass, every node takes the name of whichever of itself and its neighbours hashes lowest. That
-    shrinks the graph by a constant factor whatever its shape, so even a long chain needs only a
-    logarithmic number of passes.
+    In each pass, every node steps twice to whichever of itself and its neighbours hashes lowest, and nodes
+    that end in the same place merge. Hashes order the nodes at random, so even a long chain of consecutive
+    ids loses a large part of its nodes in every pass. The passes go on until no edge is left.
     """
     with Scratch(messages.sparkSession, "components") as scratch:
         users, size = scratch.save_and_measure(user_graph(messages, as_of), edges=F.count("*"))
         graph, mergers = users, []
         while size["edges"]:
-            mergers.append(scratch.save(_lowest_neighbours(graph, seed=len(mergers))))
+            step = scratch.save(_lowest_neighbours(graph))
+            mergers.append(scratch.save(follow(step, [step])))
             remaining = contract(graph, mergers[-1]).where(F.col("node") != F.col("neighbour"))
             graph, size = scratch.save_and_measure(remaining, edges=F.count("*"))
             scratch.keep_only(users, graph, *mergers)
@@ -28,6 +29,6 @@ def messenger_components(messages: DataFrame, as_of: date) -> DataFrame:
         return named_groups(scratch.result(membership), "component")
 
 
-def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
-    own_rank, rank = (F.xxhash64(F.lit(seed), column) for column in ("node", "neighbour"))
-    return graph.where(rank < own_rank).groupBy("node").agg(F.min_by("neighbour", rank).alias("into"))
+def _lowest_neighbours(graph: DataFrame) -> DataFrame:
+    rank = F.xxhash64("neighbour")
+    return graph.where(rank < F.xxhash64("node")).groupBy("node").agg(F.min_by("neighbour", rank).alias("into"))

@@ -37,12 +37,17 @@ def contract(graph: DataFrame, merger: DataFrame) -> DataFrame:
     return merged.groupBy("node", "neighbour").agg(F.sum("links").alias("links"))
 
 
+def follow(merger: DataFrame, later_mergers: Sequence[DataFrame]) -> DataFrame:
+    """A merger that takes the same nodes on through some later mergers."""
+    ends = merger.withColumnRenamed("into", "end")
+    for later in later_mergers:
+        ends = relabel(ends, "end", later)
+    return ends.withColumnRenamed("end", "into")
+
+
 def trace(nodes: DataFrame, mergers: Sequence[DataFrame]) -> DataFrame:
     """The one merger that takes every ``node`` of a table through a series of mergers."""
-    ends = nodes.select("node").distinct().withColumn("end", F.col("node"))
-    for merger in mergers:
-        ends = relabel(ends, "end", merger)
-    return ends.withColumnRenamed("end", "into")
+    return follow(nodes.select("node").distinct().withColumn("into", F.col("node")), mergers)
 
 
 def named_groups(membership: DataFrame, kind: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from footfall.defaults import CHANNELS
 from footfall.functions.aggregates import categories_of, rows_of, total
 from footfall.functions.clock import EPOCH, MICROS_PER_SECOND, epoch_micros, span
-from footfall.functions.events import SERVICES, has_user
+from footfall.functions.events import SERVICES, has_user, is_account
 from footfall.functions.periods import before
 from footfall.functions.text import folded
+from footfall.operators.weekly import complete_weeks
 from footfall.sources.tables import EVENT_KEY
 
 TEXT_DIMENSIONS = ("source", "os", "country", "city")
@@ -127,3 +128,29 @@ def automated_accounts(
     )
     suspect = (F.col("peak_minute_rows") >= minute_rows) | (F.col("peak_day_hours") >= day_hours)
     return users.where(suspect).withColumn("share", F.col("actions") / rows.agg(F.count("*")).scalar())
+
+
+def weekly_action_inflation(activity: DataFrame, as_of: date) -> DataFrame:
+    """Each complete week's reported actions, split into repeats, events of user 0, of bots and of people."""
+    user_weeks = (
+        complete_weeks(activity, as_of)
+        .where(has_user())
+        .groupBy("event_week", *EVENT_KEY)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("event_week", "user_id")
+        .agg(F.sum("copies").alias("rows"), F.count("*").alias("events"))
+    )
+    bots = automated_accounts(activity, as_of).select("user_id", F.lit(True).alias("is_bot"))
+    is_bot = F.col("is_bot").isNotNull()
+    return (
+        user_weeks.join(bots, "user_id", "left")
+        .groupBy("event_week")
+        .agg(
+            F.sum("rows").alias("actions"),
+            F.sum(F.col("rows") - F.col("events")).alias("repeated"),
+            total("events", where=~is_account()).alias("lost_id"),
+            total("events", where=is_account() & is_bot).alias("automated"),
+            total("events", where=is_account() & ~is_bot).alias("genuine"),
+        )
+        .withColumn("genuine_share", F.col("genuine") / F.col("actions"))
+    )

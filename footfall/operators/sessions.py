@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import SESSION_GAP_MINUTES
-from footfall.functions.aggregates import one_if, rows_of
-from footfall.functions.clock import slot_start, span
-from footfall.functions.events import has_user, in_feed, in_messages, is_like, is_view
-from footfall.functions.periods import before
+from footfall.functions.aggregates import from_median_up, one_if, rows_of
+from footfall.functions.clock import slot_start, span, whole_seconds
+from footfall.functions.events import has_user, in_feed, in_messages, is_like, is_view, service_segment
+from footfall.functions.periods import before, day_of, monday_of, week_of
 from footfall.operators.hot_keys import Running, with_preceding
 
 # The steps of a session. Steps at the same time follow one another in this order.
@@ -24,44 +24,27 @@ _START, _VIEW, _LIKE, _OTHER, _MESSAGE, _END = range(len(STEPS))
 # A session's posts are dealt into one shard for so many of its rows, which bounds the set in any shard.
 ROWS_PER_SHARD = 20_000
 
+_SESSION = ["user_id", "session_number"]
+
 
 def user_sessions(
     activity: DataFrame, as_of: date, gap_minutes: int = SESSION_GAP_MINUTES, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:
     """One row per session: its first and last time, its number, its rows in each log and its distinct posts."""
-    rows = activity.where(has_user() & before(as_of)).withColumn("slot", slot_start(gap_minutes))
-    by_slot = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("first_time") - F.lag("last_time").over(by_slot)
-    slots = (
-        rows.groupBy("user_id", "slot")
-        .agg(
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.count_if(in_feed()).alias("feed_rows"),
-            F.count_if(in_messages()).alias("message_rows"),
-        )
-        .withColumn("follows_pause", one_if(pause > span(minutes=gap_minutes)))
-        .withColumn("session_number", 1 + F.sum("follows_pause").over(by_slot))
-    )
-    session = ["user_id", "session_number"]
-    sessions = slots.groupBy(*session).agg(
-        F.min("first_time").alias("session_start"),
-        F.max("last_time").alias("session_end"),
-        F.sum("feed_rows").alias("feed_rows"),
-        F.sum("message_rows").alias("message_rows"),
-    )
-    session_rows = F.sum(F.col("feed_rows") + F.col("message_rows")).over(Window.partitionBy(*session))
-    slot_sessions = slots.select("slot", *session, F.ceil(session_rows / rows_per_shard).alias("shards"))
+    rows = _slotted_rows(activity, as_of, gap_minutes)
+    slots = _numbered_slots(rows, gap_minutes)
+    session_rows = F.sum(F.col("feed_rows") + F.col("message_rows")).over(Window.partitionBy(*_SESSION))
+    slot_sessions = slots.select("slot", *_SESSION, F.ceil(session_rows / rows_per_shard).alias("shards"))
     posts = (
         rows.where(F.col("post_id").isNotNull())
         .select("user_id", "slot", "post_id")
         .join(slot_sessions, ["user_id", "slot"])
-        .groupBy(*session, F.pmod(F.xxhash64("post_id"), "shards"))
+        .groupBy(*_SESSION, F.pmod(F.xxhash64("post_id"), "shards"))
         .agg(F.size(F.collect_set("post_id")).alias("posts"))
-        .groupBy(*session)
+        .groupBy(*_SESSION)
         .agg(F.sum("posts").alias("posts"))
     )
-    return sessions.join(posts, session, "left").select(
+    return _sessions_of(slots).join(posts, _SESSION, "left").select(
         "user_id",
         "session_start",
         "session_end",
@@ -72,6 +55,31 @@ def user_sessions(
     )
 
 
+def weekly_session_summary(activity: DataFrame, as_of: date, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The sessions that start in each complete week, by the services that they use, with their exact median length."""
+    seconds = F.col("seconds")
+    lengths = (
+        _sessions_of(_numbered_slots(_slotted_rows(activity, as_of, gap_minutes), gap_minutes))
+        .where(day_of("session_start") < monday_of(as_of))
+        .groupBy(
+            week_of("session_start").alias("event_week"),
+            service_segment(F.col("feed_rows") > 0, F.col("message_rows") > 0).alias("segment"),
+            whole_seconds(F.col("session_start"), F.col("session_end")).alias("seconds"),
+        )
+        .agg(F.count("*").alias("sessions"), F.sum(F.col("feed_rows") + F.col("message_rows")).alias("actions"))
+    )
+    return (
+        lengths.withColumn("long_seconds", from_median_up(seconds, F.col("sessions"), "event_week", "segment"))
+        .groupBy("event_week", "segment")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.sum("actions").alias("actions"),
+            F.min("long_seconds").alias("median_seconds"),
+        )
+        .withColumn("share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy("event_week")))
+    )
+
+
 def session_step_flows(activity: DataFrame, as_of: date, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """How often each step directly follows each other in a session, counting its start and end as steps."""
     step = F.when(in_messages(), _MESSAGE).when(is_view(), _VIEW).when(is_like(), _LIKE).otherwise(_OTHER)
@@ -98,5 +106,35 @@ def session_step_flows(activity: DataFrame, as_of: date, gap_minutes: int = SESS
     )
 
 
+def _slotted_rows(activity: DataFrame, as_of: date, gap_minutes: int) -> DataFrame:
+    return activity.where(has_user() & before(as_of)).withColumn("slot", slot_start(gap_minutes))
+
+
+def _numbered_slots(rows: DataFrame, gap_minutes: int) -> DataFrame:
+    """One row per user and slot, with the number of the session that it belongs to."""
+    by_slot = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.col("first_time") - F.lag("last_time").over(by_slot)
+    return (
+        rows.groupBy("user_id", "slot")
+        .agg(
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.count_if(in_feed()).alias("feed_rows"),
+            F.count_if(in_messages()).alias("message_rows"),
+        )
+        .withColumn("follows_pause", one_if(pause > span(minutes=gap_minutes)))
+        .withColumn("session_number", 1 + F.sum("follows_pause").over(by_slot))
+    )
+
+
+def _sessions_of(slots: DataFrame) -> DataFrame:
+    return slots.groupBy(*_SESSION).agg(
+        F.min("first_time").alias("session_start"),
+        F.max("last_time").alias("session_end"),
+        F.sum("feed_rows").alias("feed_rows"),
+        F.sum("message_rows").alias("message_rows"),
+    )
+
+
 def _step_name(step: str) -> Column:
     return F.lit(list(STEPS))[F.col(step)]

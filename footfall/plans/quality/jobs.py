@@ -22,3 +22,8 @@ def category_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def automated_accounts(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """List the accounts that act too fast or too constantly for a person, with their share of all actions."""
     return quality.automated_accounts(read_activity(spark, data_dir), report_date)
+
+
+def weekly_action_inflation(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Show how much of the report's weekly actions is left without repeats, lost ids and automated accounts."""
+    return quality.weekly_action_inflation(read_activity(spark, data_dir), report_date)

@@ -20,7 +20,7 @@ from footfall.sinks.files import Location
 from footfall.sinks.scratch import Scratch
 from footfall.sinks.snapshots import Snapshots
 from footfall.sources.activity import combine_activity
-from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
+from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, SHARED_COLUMNS
 
 logger = logging.getLogger(__name__)
 
@@ -88,7 +88,10 @@ def run_daily_report(
     retries: Retries = DEFAULT_RETRIES,
 ) -> DataFrame:
     """Publish the report of one date from the two logs, and return its figures as stored."""
-    activity = combine_activity(FEED_ACTIONS.read(spark, feed_path), MESSAGE_ACTIONS.read(spark, messages_path))
+    activity = combine_activity(
+        FEED_ACTIONS.narrowed(*SHARED_COLUMNS, "post_id").read(spark, feed_path),
+        MESSAGE_ACTIONS.narrowed(*SHARED_COLUMNS).read(spark, messages_path),
+    )
     store = ReportStore(Location(spark, output_dir))
     write_report(ReportFacts.of(activity).sections(report_date), store, report_date, resume, retries)
     return store.figures(report_date)

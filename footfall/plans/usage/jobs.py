@@ -63,6 +63,11 @@ def user_sessions(spark: SparkSession, data_dir: str, report_date: date = REPORT
     return sessions.user_sessions(read_activity(spark, data_dir), report_date)
 
 
+def weekly_session_summary(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Show per week how many visits span both services rather than one, and how long each kind lasts."""
+    return sessions.weekly_session_summary(read_activity(spark, data_dir), report_date)
+
+
 def session_step_flows(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Count how users move between viewing, liking and messaging, and how sessions begin and end."""
     return sessions.session_step_flows(read_activity(spark, data_dir), report_date)

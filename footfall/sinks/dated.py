@@ -1,6 +1,7 @@
 """Plain Parquet tables that are laid out in one folder per date."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.sinks.files import Location
-from footfall.sinks.scratch import cached, output_folder
+from footfall.sinks.scratch import Scratch, output_folder
 
 
 def report_folder(output: Location, table: str, report_date: date) -> Location:
@@ -44,9 +45,12 @@ class DatedTable:
         wanted = day.cast("string").isin([str(value) for value in dates if value is not None])
         return self.read().where(wanted | day.isNull() if None in dates else wanted)
 
-    def dates_of(self, rows: DataFrame) -> list[date | None]:
-        """The dates that some rows belong to."""
-        return [row[0] for row in rows.select(self.date_column).distinct().collect()]
+    @contextmanager
+    def offering(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[date | None]]]:
+        """Compute new rows once, and give them to a block together with the dates that they belong to."""
+        with Scratch(self.location.spark, "offered") as scratch:
+            saved, seen = scratch.save_and_measure(rows, dates=F.collect_set(F.struct(self.date_column)))
+            yield saved, [day for (day,) in seen["dates"]]
 
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the folders for which there are rows, and leave all others as they are."""
@@ -71,9 +75,8 @@ class DatedTable:
         if not self.location.exists():
             self._append(rows)
             return
-        with cached(rows):
-            stored = self.read_dates(self.dates_of(rows))
-            self._append(without_stored(rows, stored, key))
+        with self.offering(rows) as (offered, dates):
+            self._append(without_stored(offered, self.read_dates(dates), key))
 
     def _append(self, rows: DataFrame) -> None:
         self._writer(self._arranged(rows)).mode("append").parquet(self.location.path)
@@ -129,9 +132,8 @@ class UpsertTable:
         self._install_staged()
         if self.has_applied(load):
             return False
-        with cached(rows):
-            dates = self.table.dates_of(rows)
-            self._staged.write_table(self.merge(self.table.read_dates(dates).unionByName(rows)))
+        with self.table.offering(rows) as (offered, dates):
+            self._staged.write_table(self.merge(self.table.read_dates(dates).unionByName(offered)))
         self._staged.write_record("_load.json", {"load": load, "dates": sorted(map(str, dates))})
         self._install_staged()
         return True

@@ -23,6 +23,10 @@ class InputTable:
     name: str
     schema: T.StructType
 
+    def narrowed(self, *columns: str) -> "InputTable":
+        """The same table for a reader who needs, and so requires, only some of its columns."""
+        return InputTable(self.name, T.StructType([self.schema[name] for name in columns]))
+
     def path_in(self, data_dir: str) -> str:
         """Where the table lies in a folder that holds all inputs."""
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import total
 from footfall.functions.clock import MICROS_PER_SECOND, slot_start, to_wall_clock
 from footfall.functions.events import is_like, is_view
 from footfall.functions.periods import week_of
@@ -33,9 +34,15 @@ class LiveActiveUsers(WeeklyTotals):
             "service", F.window("event_time", "1 hour", "15 minutes"), "user_id"
         )
         new_users = first_sightings(rows, "service", "window", "user_id").withColumn("users", F.lit(1))
+        changes = new_users.unionByName(rows.withColumn("actions", F.lit(1)), allowMissingColumns=True)
+        return changes.select("service", "window.start", *self.counts)
+
+    def batch_totals(self, changes: DataFrame) -> DataFrame:
+        # Converting the start once per window costs far less than once per row.
         return (
-            new_users.unionByName(rows.withColumn("actions", F.lit(1)), allowMissingColumns=True)
-            .select("service", to_wall_clock(F.col("window.start")).alias("window_start"), *self.counts)
+            changes.groupBy("service", "start")
+            .agg(*[total(name).alias(name) for name in self.counts])
+            .select("service", to_wall_clock(F.col("start")).alias("window_start"), *self.counts)
             .withColumn("event_week", week_of("window_start"))
         )
 

@@ -32,12 +32,16 @@ class LiveTotals(LiveTable):
 
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         def write(changes: DataFrame, batch: int) -> None:
-            if not self.add(batch, self.summed(changes)):
+            if not self.add(batch, self.batch_totals(changes)):
                 # Spark saves a batch's state only if the batch is read, also when it repeats one.
                 changes.write.format("noop").mode("overwrite").save()
 
         return {"totals": self.changes(*streams).writeStream.outputMode("update").foreachBatch(write)}
 
+    def batch_totals(self, changes: DataFrame) -> DataFrame:
+        """What one batch's changes add to each key."""
+        return self.summed(changes)
+
     def summed(self, rows: DataFrame) -> DataFrame:
         """One row per key that has a count other than 0, or one row in all if there are no keys."""
         sums = rows.groupBy(*self.keys).agg(*[total(name).alias(name) for name in self.counts])
