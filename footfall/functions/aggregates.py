@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,11 @@ def rows_of(*rows: Mapping[str, object]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def literal_rows(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
+    """A few given rows. United with data before it is grouped, they make their keys appear even without data."""
+    return spark.range(0, 1, numPartitions=1).select(rows_of(*rows))
+
+
 def categories_of(*dimensions: str) -> Column:
     """Turn each input row into one ``dimension, category`` row for each of the named text columns."""
     return rows_of(*[{"dimension": name, "category": F.col(name)} for name in dimensions])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import has_user, in_messages, is_like, is_view
 from footfall.functions.periods import before, day_of
-from footfall.session import side_by_side
+from footfall.session import all_at_once
 from footfall.sinks.scratch import Scratch, cached
 
 BEHAVIOURS = ("views", "likes", "messages", "active_days")
@@ -65,7 +65,7 @@ def _fit_centres(points: DataFrame, clusters: int, attempts: int) -> list[list[f
         centres = [row.features.toArray() for row in points.take(clusters + 1)]
         if len(centres) > clusters:
             seeded = [KMeans(k=clusters, weightCol="users", maxIter=50, tol=0.01, seed=n) for n in range(attempts)]
-            models = side_by_side(points.sparkSession, lambda k_means: k_means.fit(points), seeded)
+            models = all_at_once(points.sparkSession, lambda k_means: k_means.fit(points), seeded)
             # Sums of doubles differ in their last bits from run to run; their first digits do not.
             centres = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}")).clusterCenters()
     return sorted((centre.round(6).tolist() for centre in centres), key=sum)

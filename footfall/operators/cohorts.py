@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import CHANNELS, RETENTION_DAYS
-from footfall.functions.aggregates import categories_of, rows_of, total
+from footfall.functions.aggregates import categories_of, literal_rows, rows_of, total
 from footfall.functions.clock import span
 from footfall.functions.events import has_user, in_messages, is_like, is_view
 from footfall.functions.periods import before, day_of, week_of
@@ -228,7 +228,7 @@ def early_behaviour_retention(
         "retained",
         rows_of(*[{**target, "reached": F.col(target["behaviour"]) >= target["threshold"]} for target in targets]),
     )
-    every_target = activity.sparkSession.range(0, 1, numPartitions=1).select(rows_of(*targets))
+    every_target = literal_rows(activity.sparkSession, *targets)
     reached, retained = F.col("reached"), F.col("retained")
     return (
         outcomes.unionByName(every_target, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import CHANNELS
-from footfall.functions.aggregates import categories_of, rows_of, total
+from footfall.functions.aggregates import categories_of, literal_rows, rows_of, total
 from footfall.functions.clock import EPOCH, MICROS_PER_SECOND, epoch_micros, span
 from footfall.functions.events import SERVICES, has_user, is_account
 from footfall.functions.periods import before
@@ -21,8 +21,14 @@ _MINUTE = 60 * MICROS_PER_SECOND
 _HOUR = 60 * _MINUTE
 
 
-def row_rules() -> dict[str, Column]:
-    """The ways in which a single row can break the report's assumptions. A null verdict is a pass."""
+def arrival_rules() -> dict[str, Column]:
+    """The ways in which the arrival of a row can be wrong. A null verdict is a pass."""
+    delay = F.col("received_at") - F.col("time")
+    return {"future_time": F.col("time") > F.col("received_at"), "late": delay > span(hours=24)}
+
+
+def event_rules() -> dict[str, Column]:
+    """The ways in which what a row says can break the report's assumptions. A null verdict is a pass."""
 
     def fails(expectation: Column) -> Column:
         return ~F.coalesce(expectation, F.lit(False))
@@ -32,8 +38,6 @@ def row_rules() -> dict[str, Column]:
         "zero_user": F.col("user_id") == 0,
         "null_time": F.col("time").isNull(),
         "epoch_time": before(EPOCH + timedelta(days=1)),
-        "future_time": F.col("time") > F.col("received_at"),
-        "late": F.col("received_at") - F.col("time") > span(hours=24),
         "unknown_source": fails(F.col("source").isin(*CHANNELS)),
         "odd_gender": fails(F.col("gender").isin(0, 1)),
         "odd_age": fails(F.col("age").between(1, 120)),
@@ -42,26 +46,22 @@ def row_rules() -> dict[str, Column]:
 
 
 def log_quality_audit(activity: DataFrame) -> DataFrame:
-    """Per service and rule, the rows that break it. Besides :func:`row_rules`, repeats of an event are counted."""
-    rules = row_rules()
-    checked = activity.groupBy("service").agg(
-        F.count("*").alias("total_rows"), *[F.count_if(broken).alias(rule) for rule, broken in rules.items()]
-    )
-    events = activity.select(*EVENT_KEY).distinct().groupBy("service").agg(F.count("*").alias("events"))
-    services = activity.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(list(SERVICES))).alias("service")
+    """Per service, the rows that break each arrival or event rule, and those that repeat an event."""
+    on_arrival, on_event = arrival_rules(), event_rules()
+    events = activity.groupBy(*EVENT_KEY).agg(
+        F.count("*").alias("copies"), *[F.count_if(broken).alias(rule) for rule, broken in on_arrival.items()]
     )
+    failed_rows = {
+        **{rule: total(rule) for rule in on_arrival},
+        **{rule: total("copies", where=broken) for rule, broken in on_event.items()},
+        "repeated": total(F.col("copies") - 1),
+    }
+    every_service = literal_rows(activity.sparkSession, *[{"service": service} for service in SERVICES])
     return (
-        checked.unionByName(events, allowMissingColumns=True)
-        .unionByName(services, allowMissingColumns=True)
+        events.unionByName(every_service, allowMissingColumns=True)
         .groupBy("service")
-        .agg(*[total(name).alias(name) for name in ("total_rows", "events", *rules)])
-        .withColumn("repeated", F.col("total_rows") - F.col("events"))
-        .select(
-            "service",
-            rows_of(*[{"rule": rule, "failed_rows": F.col(rule)} for rule in (*rules, "repeated")]),
-            "total_rows",
-        )
+        .agg(total("copies").alias("total_rows"), *[count.alias(rule) for rule, count in failed_rows.items()])
+        .select("service", rows_of(*[{"rule": rule, "failed_rows": F.col(rule)} for rule in failed_rows]), "total_rows")
         .withColumn("share", F.try_divide("failed_rows", "total_rows"))
     )
 

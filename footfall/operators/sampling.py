@@ -55,16 +55,19 @@ def like_rate_bootstrap(
         """Partial sums of each replicate. Replicate 0 is the sample as observed."""
         for batch in batches:
             for (week, source), part in batch.groupby(group):
-                sums = np.zeros((replicates + 1, 3), dtype=np.int64)
+                sums = np.zeros((3, replicates + 1), dtype=np.int64)
                 for profile in part.itertuples():
                     drawn = np.random.default_rng(profile.seed).poisson(profile.users, replicates + 1)
                     drawn[0] = profile.users
-                    sums += np.outer(drawn, (1, profile.views, profile.likes))
-                partial = pd.DataFrame(sums, columns=["users", "views", "likes"])
+                    sums += np.outer((1, profile.views, profile.likes), drawn)
+                partial = pd.DataFrame(sums.T, columns=["users", "views", "likes"])
                 yield partial.assign(event_week=week, source=source, replicate=partial.index)
 
+    # The profiles are few bytes but much work, so they are spread over all cores by group and range of views.
+    cores = feed.sparkSession.sparkContext.defaultParallelism
     samples = (
-        profiles.sortWithinPartitions(*group)
+        profiles.repartition(cores, *group, F.floor(F.sqrt("views") / 16))
+        .sortWithinPartitions(*group)
         .mapInPandas(resample, "event_week date, source string, replicate long, users long, views long, likes long")
         .groupBy(*group, "replicate")
         .agg(F.sum("users").alias("users"), F.try_divide(F.sum("likes"), F.sum("views")).alias("rate"))

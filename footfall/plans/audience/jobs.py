@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.defaults import LAUNCH_DATE, REPORT_DATE
 from footfall.functions.periods import DateRange
 from footfall.operators import audience
-from footfall.sinks.dated import DatedTable, write_dated
+from footfall.sinks.dated import DatedFigures, write_dated
 from footfall.sinks.scratch import output_folder
 from footfall.sources.activity import read_activity
 from footfall.sources.tables import REPORT_RUNS
@@ -43,7 +43,7 @@ def audience_backfill(
     """Rewrite the segment sizes of every report date from ``first_date`` on, as the logs now have them."""
     dates = DateRange(first_date, report_date)
     figures = audience.audience_backfill(read_activity(spark, data_dir), dates)
-    table = DatedTable(output_folder(spark, output_dir) / "audience_history", figures.schema, "report_date")
+    table = DatedFigures(output_folder(spark, output_dir) / "audience_history", figures.schema, "report_date")
     table.overwrite_dates(figures)
     return table.read().where(dates.covers("report_date"))
 
@@ -54,6 +54,6 @@ def scheduled_report_history(spark: SparkSession, data_dir: str, output_dir: str
     A date has the figures of its last successful run. Dates without one stay empty.
     """
     figures = audience.audience_as_published(read_activity(spark, data_dir), REPORT_RUNS.read_in(spark, data_dir))
-    table = DatedTable(output_folder(spark, output_dir) / "audience_as_published", figures.schema, "report_date")
+    table = DatedFigures(output_folder(spark, output_dir) / "audience_as_published", figures.schema, "report_date")
     table.overwrite_dates(figures)
     return table.read()

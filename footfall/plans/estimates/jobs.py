@@ -51,6 +51,8 @@ def user_panel_sample(
     The folder ``user_panel`` in the output can itself be given to a job as its ``data_dir``.
     """
     panel_dir = (output_folder(spark, output_dir) / "user_panel").path
+    if panel_dir == data_dir.rstrip("/"):
+        raise ValueError("a panel cannot replace the logs that it is drawn from")
     chosen = {
         Location(spark, log.path_in(panel_dir)): sampling.user_panel(log.read_in(spark, data_dir), fraction)
         for log in (FEED_ACTIONS, MESSAGE_ACTIONS)

@@ -71,8 +71,9 @@ def write_report(
         rows = retries.run(partial(scratch.save, section.rows), f"computing {section.name} for {report_date}")
         return replace(section, rows=rows)
 
-    with Scratch(store.location.spark, "report") as scratch:
-        for section in side_by_side(store.location.spark, partial(draft, scratch), pending):
+    spark = store.location.spark
+    with Scratch(spark, "report") as scratch, side_by_side(spark, partial(draft, scratch), pending) as drafts:
+        for section in (future.result() for future in drafts):
             retries.run(partial(store.write, report_date, section), f"writing {section.name} for {report_date}")
             store.record(report_date, section, start)
             logger.info("published section %d, %s, for %s", section.position, section.name, report_date)

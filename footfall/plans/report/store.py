@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.defaults import RETENTION_DAYS
-from footfall.functions.aggregates import rows_of
+from footfall.functions.aggregates import literal_rows
 from footfall.functions.events import SEGMENTS
 from footfall.plans.report.sections import Section
 from footfall.sinks.dated import report_folder
@@ -108,7 +108,7 @@ class ReportStore:
         ]
         return (
             self.figures(report_date)
-            .unionByName(self.location.spark.range(0, 1, numPartitions=1).select(rows_of(*listed)), True)
+            .unionByName(literal_rows(self.location.spark, *listed), allowMissingColumns=True)
             .groupBy(F.lit(report_date).alias("report_date"), "position", "section")
             .agg(
                 F.max("published_by").alias("published_by"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.defaults import CHANNELS, REPORT_DATE, RETENTION_DAYS
 from footfall.functions.periods import DateRange
 from footfall.operators import retention
-from footfall.sinks.dated import DatedTable, report_folder
+from footfall.sinks.dated import DatedFigures, report_folder
 from footfall.sinks.scratch import output_folder
 from footfall.sources.activity import read_activity
 
@@ -48,6 +48,6 @@ def retention_backfill(
     """Rewrite the retention triangle of every report date from ``first_date``, by default the month's first."""
     dates = DateRange(first_date or report_date.replace(day=1), report_date)
     triangles = retention.retention_backfill(read_activity(spark, data_dir), dates, channels)
-    table = DatedTable(output_folder(spark, output_dir) / "retention_history", triangles.schema, "report_date")
+    table = DatedFigures(output_folder(spark, output_dir) / "retention_history", triangles.schema, "report_date")
     table.replace_dates(triangles, dates)
     return table.read().where(dates.covers("report_date"))

@@ -11,7 +11,7 @@ from footfall.functions.events import FEED, MESSAGES
 from footfall.functions.json_fields import PARSER_SETTINGS
 from footfall.functions.periods import day_of
 from footfall.operators.warehouse import merge_registry_entries, merge_user_days, registry_entries
-from footfall.session import session_settings
+from footfall.session import all_at_once, session_settings
 from footfall.sinks.dated import DatedTable, UpsertTable
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import Scratch
@@ -59,9 +59,14 @@ class LandedLines:
 
     def load(self, lines: DataFrame) -> None:
         """Parse lines and append each to its table, unless its ``line_id`` is there already."""
+
+        def append(route: tuple[DatedTable, DataFrame]) -> None:
+            table, rows = route
+            table.append_missing(rows, key=["line_id"])
+
         with Scratch(self.location.spark, "landing") as scratch:
-            for table, rows in self.routes(save_parsed(lines, scratch)).values():
-                table.append_missing(rows, key=["line_id"])
+            routes = self.routes(save_parsed(lines, scratch))
+            all_at_once(self.location.spark, append, routes.values())
 
     def read(self) -> DataFrame:
         """Every stored line with its service and status, and its event fields if it was loaded."""

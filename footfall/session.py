@@ -1,8 +1,8 @@
-"""Spark sessions with the settings that the jobs are planned for."""
+"""Starting a Spark session, changing its settings for a while, and running several actions in it at once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -51,10 +51,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> Iterator[Result]:
-    """Run a Spark action for each of a few items at the same time, and yield the results in order."""
+@contextmanager
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> Iterator[list[Future[Result]]]:
+    """Start a Spark action for each of a few items. The block gets their futures, and ends when all have."""
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         # Each thread needs a copy of its own of the caller's job properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        for future in running:
-            yield future.result()
+        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+
+def all_at_once(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
+    """Run a Spark action for each of a few items at the same time, and return the results in order."""
+    with side_by_side(spark, action, items) as running:
+        return [future.result() for future in running]

@@ -93,6 +93,15 @@ class DatedTable:
         return rows.write.partitionBy(*self.outer_columns, self.date_column)
 
 
+class DatedFigures(DatedTable):
+    """A dated table of aggregates, which has few rows for any date however large the logs are."""
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        # Creating the files is all the work here, and rebalancing by size would leave it to one task.
+        tasks = self.location.spark.sparkContext.defaultParallelism
+        return rows.select(*self.schema.names).repartition(tasks, self.date_column)
+
+
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the stored ones, where null equals null.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.session import side_by_side
+from footfall.session import all_at_once
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -102,8 +102,7 @@ def write_tables(tables: Mapping[Location, DataFrame], partition_by: list[str] |
     def write(location: Location) -> DataFrame:
         return location.write_table(tables[location], partition_by)
 
-    locations = list(tables)
-    return list(side_by_side(locations[0].spark, write, locations))
+    return all_at_once(next(iter(tables)).spark, write, tables)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,9 @@ _REQUEST = "replay.json"
 
 def inbox_streams(table: LiveTable, inbox: Location, **options: str) -> list[DataFrame]:
     """The streams of a live table's inputs, whose files arrive in one folder per input within ``inbox``."""
-    return [source.read_stream(inbox.spark, (inbox / source.name).path, **options) for source in table.inputs]
+    for log in table.inputs:
+        (inbox / log.name).make_folder()
+    return [log.read_stream(inbox.spark, (inbox / log.name).path, **options) for log in table.inputs]
 
 
 def replay(table: LiveTable, data_dir: str, batches: int) -> DataFrame:
@@ -39,8 +41,6 @@ def replay(table: LiveTable, data_dir: str, batches: int) -> DataFrame:
     elif waiting.read_record(_REQUEST) != request:
         raise FileExistsError(f"{table.location.path} holds another replay; use a new folder")
 
-    for log in table.inputs:
-        (inbox / log.name).make_folder()
     partitions = max(spark.sparkContext.defaultParallelism, waiting.size_in_bytes() // BYTES_PER_STATE_PARTITION)
     streams = inbox_streams(table, inbox)
     for number in range(batches):

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from footfall.functions.aggregates import total
-from footfall.sinks.dated import DatedTable, UpsertTable
+from footfall.sinks.dated import DatedFigures, UpsertTable
 from footfall.sinks.files import empty_table
 from footfall.sinks.snapshots import Snapshots
 from footfall.streaming.live_table import LiveTable
@@ -85,4 +85,4 @@ class WeeklyTotals(LiveTotals):
 
     @property
     def _table(self) -> UpsertTable:
-        return UpsertTable(DatedTable(self.location / "totals", self.schema, next(iter(self.keys))), self.summed)
+        return UpsertTable(DatedFigures(self.location / "totals", self.schema, next(iter(self.keys))), self.summed)

@@ -6,8 +6,9 @@ import pytest
 
 from footfall.catalog import all_jobs
 from footfall.cli import build_parser, main
+from footfall.sources.tables import FEED_ACTIONS
 from tests.comparing import rows
-from tests.made_up import message, view, write_tables
+from tests.made_up import message, view, write_rows, write_tables
 
 
 @pytest.fixture
@@ -33,3 +34,10 @@ def test_the_report_command_publishes_and_prints(spark, data_dir, tmp_path, caps
     main(["report", *logs, "--output-dir", str(tmp_path / "reports"), "--report-date", "2024-03-05", "--resume"])
     assert (tmp_path / "reports" / "retention_matrix" / "report_date=2024-03-05" / "source=ads").is_dir()
     assert "only_messages" in capsys.readouterr().out
+
+
+def test_the_live_command_takes_in_what_lies_in_the_inbox(spark, tmp_path):
+    write_rows(tmp_path / "inbox" / "feed_actions" / "first.parquet", FEED_ACTIONS, [view(1, "2024-03-01")])
+    folders = ["--inbox", str(tmp_path / "inbox"), "--output-dir", str(tmp_path / "live")]
+    main(["live", "--table", "audience", *folders, "--save-to", str(tmp_path / "saved")])
+    assert rows(spark.read.parquet(str(tmp_path / "saved"))) == [(0, 1, 0, 1)]

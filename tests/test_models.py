@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from footfall.plans.predictions import jobs
-from footfall.session import side_by_side
+from footfall.session import all_at_once
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows, sql_rows
 from tests.made_up import at, population, view, write_tables
@@ -37,7 +37,7 @@ def run_thrice(spark, sample_dir, tmp_path):
             output = tmp_path / f"{name}_output"
             return data_dirs[name], output, rows(job(spark, data_dirs[name], output_dir=str(output)))
 
-        return list(side_by_side(spark, run_on, list(data_dirs)))
+        return all_at_once(spark, run_on, data_dirs)
 
     return run
 
