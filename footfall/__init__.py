@@ -1,3 +1 @@
 """Product analytics on PySpark for an app with a news feed and a messenger."""
-
-__version__ = "0.1.0"

@@ -21,50 +21,42 @@ def active_users_forecast(
     app's level is its last week's mean, moved on by a damped share of its weekly growth and shaped by its
     weekday pattern. Each country gets its share of that, with recent days weighing most.
     """
-    history_days = WEEK * history_weeks
-    covered = DateRange.preceding(as_of, history_days + WEEK)
-    day, users = F.col("day"), F.col("users")
+    ahead = DateRange.preceding(as_of, WEEK)
+    # Days are numbered from the first one to forecast, so the history has negative numbers.
+    day = F.col("day")
     daily = (
-        during(activity, covered)
+        during(activity, ahead.extended_back(WEEK * history_weeks))
         .where(has_user())
-        .groupBy("country", covered.offset_of().alias("day"))
+        .groupBy("country", ahead.offset_of().alias("day"))
         .agg(F.count_distinct("user_id").alias("users"))
+        .withColumn("weight", F.when(day < 0, F.col("users") * F.pow(2, day / half_life_days)))
     )
-    in_history = day < history_days
-    recent_users = total(users * F.pow(0.5, (history_days - day) / half_life_days), where=in_history)
-
-    def week_total(week: int) -> Column:
-        return total(users, where=day.between(WEEK * week, WEEK * week + WEEK - 1))
-
-    last_week = week_total(history_weeks - 1)
-    growth = (last_week - week_total(0)) / max(history_weeks - 1, 1)
-    next_week = F.greatest(last_week + damping * growth, F.lit(0))
-    weekday_shares = [
-        F.try_divide(total(users, where=in_history & (day % WEEK == weekday)), total(users, where=in_history))
-        for weekday in range(WEEK)
-    ]
-    per_recent_user = daily.agg(
-        F.array(*[F.try_divide(next_week * share, recent_users) for share in weekday_shares])
-    ).scalar()
-
-    def week_from(first_day: int) -> Column:
-        return F.array(*[total(users, where=day == first_day + weekday) for weekday in range(WEEK)])
-
-    weekday = F.col("weekday")
+    app_forecast = _app_forecast(history_weeks, damping)
+    users_per_weight = daily.agg(F.array(*[F.try_divide(users, total("weight")) for users in app_forecast])).scalar()
     return (
         daily.groupBy("country")
-        .agg(
-            recent_users.alias("recent_users"),
-            week_from(history_days).alias("actual"),
-            week_from(history_days - WEEK).alias("week_before"),
-        )
-        .where(F.col("recent_users") > 0)
-        .select("*", F.posexplode("actual").alias("weekday", "actual_users"))
+        .agg(total("weight").alias("weight"), _week_from(0).alias("actual"), _week_from(-WEEK).alias("week_before"))
+        .where(F.col("weight") > 0)
+        .select("*", F.posexplode("actual").alias("day", "actual_users"))
         .select(
             "country",
-            covered.date_at(history_days + weekday).alias("event_date"),
+            ahead.date_at(day).alias("event_date"),
             "actual_users",
-            F.col("week_before")[weekday].alias("week_before_users"),
-            F.round(F.col("recent_users") * per_recent_user[weekday], 3).alias("forecast_users"),
+            F.col("week_before")[day].alias("week_before_users"),
+            F.round(F.col("weight") * users_per_weight[day], 3).alias("forecast_users"),
         )
     )
+
+
+def _app_forecast(history_weeks: int, damping: float) -> list[Column]:
+    """Aggregates that give the users of all countries together on each of the seven days ahead."""
+    day = F.col("day")
+    first_week, last_week = (total("users", where=F.floor(day / WEEK) == week) for week in (-history_weeks, -1))
+    growth = (last_week - first_week) / max(history_weeks - 1, 1)
+    next_week = F.greatest(last_week + damping * growth, F.lit(0))
+    on_weekdays = [total("users", where=(day < 0) & (F.pmod(day, WEEK) == weekday)) for weekday in range(WEEK)]
+    return [next_week * F.try_divide(users, total("users", where=day < 0)) for users in on_weekdays]
+
+
+def _week_from(first_day: int) -> Column:
+    return F.array(*[total("users", where=F.col("day") == day) for day in range(first_day, first_day + WEEK)])

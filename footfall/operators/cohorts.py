@@ -4,7 +4,7 @@ A user's first day is their earliest date in all history and their channel that
 ties going to the first name. Each user counts once a day, however many services they use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -191,27 +191,14 @@ def early_behaviour_retention(
     early_days: int = 7,
     retained_days: tuple[int, int] = (14, 20),
 ) -> DataFrame:
-    """Retention of the users who reach each threshold of a behaviour in their first days, and of the rest.
-
-    A date, post or addressee belongs to the first days exactly if its own earliest date does. So the logs
-    reduce to counts of first encounters per day, without being joined to the users' first dates.
-    """
+    """Retention of the users who reach each threshold of a behaviour in their first days, and of the rest."""
     behaviours = {
         "active_days": F.unix_date(day_of()).cast("long"),
         "posts_viewed": F.when(is_view(), F.col("post_id")),
         "posts_liked": F.when(is_like(), F.col("post_id")),
         "people_messaged": F.col("receiver_id"),
     }
-    items = [{"kind": kind, "item": item} for kind, item in enumerate(behaviours.values())]
-    days = (
-        activity.where(has_user() & before(as_of))
-        .select("user_id", "time", rows_of(*items))
-        .where(F.col("item").isNotNull())
-        .groupBy("user_id", "kind", "item")
-        .agg(day_of(F.min("time")).alias("day"))
-        .groupBy("user_id", "day")
-        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(behaviours)])
-    )
+    days = _first_encounters(activity.where(has_user() & before(as_of)), behaviours)
     n_days = F.datediff("day", "reg_date")
     users = (
         days.withColumn("reg_date", F.min("day").over(Window.partitionBy("user_id")))
@@ -272,5 +259,22 @@ def activation_funnel(activity: DataFrame, as_of: date, days: int = 7) -> DataFr
     return first_steps.join(later_steps, "cohort_week", "left").fillna(0)
 
 
+def _first_encounters(rows: DataFrame, items: Mapping[str, Column]) -> DataFrame:
+    """Per user and ``day``, how many items of each kind the user met for the first time.
+
+    Their sum over a user's first days is the number of distinct items in those days. So the logs need not be
+    joined to the users' first dates.
+    """
+    numbered = [{"kind": kind, "item": item} for kind, item in enumerate(items.values())]
+    return (
+        rows.select("user_id", "time", rows_of(*numbered))
+        .where(F.col("item").isNotNull())
+        .groupBy("user_id", "kind", "item")
+        .agg(day_of(F.min("time")).alias("day"))
+        .groupBy("user_id", "day")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(items)])
+    )
+
+
 def _retention() -> Column:
     return F.col("retained") / F.col("users")

@@ -12,6 +12,8 @@ from footfall.defaults import CHANNELS
 from footfall.functions.events import has_user, in_feed, in_messages, is_like, is_view
 from footfall.operators.weekly import complete_weeks
 
+_GROUP = ["event_week", "source"]
+
 
 def user_panel(log: DataFrame, fraction: float, name: str = "panel") -> DataFrame:
     """All rows of a fraction of the users. The same ``name`` picks the same users in every log and run."""
@@ -39,43 +41,20 @@ def like_rate_bootstrap(
     m users with the same views and likes are then drawn Poisson(m) times together. So the resampling works
     on distinct pairs of counts, and its cost hardly grows with the audience.
     """
-    group = ["event_week", "source"]
     profiles = (
         complete_weeks(feed, as_of)
         .where(has_user() & F.col("source").isin(list(sources)))
-        .groupBy(*group, "user_id")
+        .groupBy(*_GROUP, "user_id")
         .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
         .where(F.col("views") > 0)
-        .groupBy(*group, "views", "likes")
+        .groupBy(*_GROUP, "views", "likes")
         .agg(F.count("*").alias("users"))
-        .withColumn("seed", F.shiftrightunsigned(F.xxhash64(*group, "views", "likes"), 1))
-    )
-
-    def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Partial sums of each replicate. Replicate 0 is the sample as observed."""
-        for batch in batches:
-            for (week, source), part in batch.groupby(group):
-                sums = np.zeros((3, replicates + 1), dtype=np.int64)
-                for profile in part.itertuples():
-                    drawn = np.random.default_rng(profile.seed).poisson(profile.users, replicates + 1)
-                    drawn[0] = profile.users
-                    sums += np.outer((1, profile.views, profile.likes), drawn)
-                partial = pd.DataFrame(sums.T, columns=["users", "views", "likes"])
-                yield partial.assign(event_week=week, source=source, replicate=partial.index)
-
-    # The profiles are few bytes but much work, so they are spread over all cores by group and range of views.
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    samples = (
-        profiles.repartition(cores, *group, F.floor(F.sqrt("views") / 16))
-        .sortWithinPartitions(*group)
-        .mapInPandas(resample, "event_week date, source string, replicate long, users long, views long, likes long")
-        .groupBy(*group, "replicate")
-        .agg(F.sum("users").alias("users"), F.try_divide(F.sum("likes"), F.sum("views")).alias("rate"))
     )
     observed, rate = F.col("replicate") == 0, F.col("rate")
     bounds = F.percentile(F.when(~observed, rate), [0.025, 0.975])
     return (
-        samples.groupBy(*group)
+        _resampled(profiles, replicates)
+        .groupBy(*_GROUP)
         .agg(
             F.max(F.when(observed, F.col("users"))).alias("users"),
             F.max(F.when(observed, rate)).alias("like_rate"),
@@ -84,3 +63,29 @@ def like_rate_bootstrap(
         )
         .where(F.col("users") >= min_users)
     )
+
+
+def _resampled(profiles: DataFrame, replicates: int) -> DataFrame:
+    """The ``users`` and the like ``rate`` of each group's replicates. Replicate 0 is the sample as observed."""
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (week, source), part in batch.groupby(_GROUP):
+                sums = np.zeros((3, replicates + 1), dtype=np.int64)
+                for profile in part.itertuples():
+                    drawn = np.random.default_rng(profile.seed).poisson(profile.users, replicates + 1)
+                    drawn[0] = profile.users
+                    sums += np.outer((1, profile.views, profile.likes), drawn)
+                frame = pd.DataFrame(sums.T, columns=["users", "views", "likes"])
+                yield frame.assign(event_week=week, source=source, replicate=frame.index)
+
+    # The profiles are few bytes but much work, so they are spread over all cores by group and range of views.
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    return (
+        profiles.withColumn("seed", F.shiftrightunsigned(F.xxhash64(*_GROUP, "views", "likes"), 1))
+        .repartition(cores, *_GROUP, F.floor(F.sqrt("views") / 16))
+        .sortWithinPartitions(*_GROUP)
+        .mapInPandas(partial_sums, "event_week date, source string, replicate long, users long, views long, likes long")
+        .groupBy(*_GROUP, "replicate")
+        .agg(F.sum("users").alias("users"), F.try_divide(F.sum("likes"), F.sum("views")).alias("rate"))
+    )

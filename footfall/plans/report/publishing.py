@@ -58,7 +58,7 @@ def write_report(
     """Publish sections under their report date, in order. Other dates are never touched.
 
     A plain run replaces whatever the date held. With ``resume``, the sections that an earlier run of the
-    date published are left as they are. The sections are computed side by side as drafts, so that one's
+    date published are left as they are. The tables are computed side by side as drafts, so that one's
     small last stages do not leave the cluster idle, and a table is replaced only once its draft is ready.
     """
     start = store.begin(report_date)
@@ -66,16 +66,18 @@ def write_report(
         store.withdraw(report_date)
     published = store.published_by(report_date)
     pending = [section for section in sections if section.position not in published]
+    tables = {section.table: section.table_rows for section in pending}
 
-    def draft(scratch: Scratch, section: Section) -> Section:
-        rows = retries.run(partial(scratch.save, section.rows), f"computing {section.name} for {report_date}")
-        return replace(section, rows=rows)
+    def draft(scratch: Scratch, table: str) -> DataFrame:
+        return retries.run(partial(scratch.save, tables[table]), f"computing {table} for {report_date}")
 
     spark = store.location.spark
-    with Scratch(spark, "report") as scratch, side_by_side(spark, partial(draft, scratch), pending) as drafts:
-        for section in (future.result() for future in drafts):
-            retries.run(partial(store.write, report_date, section), f"writing {section.name} for {report_date}")
-            store.record(report_date, section, start)
+    with Scratch(spark, "report") as scratch, side_by_side(spark, partial(draft, scratch), tables) as running:
+        drafts = dict(zip(tables, running))
+        for section in pending:
+            ready = replace(section, table_rows=drafts[section.table].result())
+            retries.run(partial(store.write, report_date, ready), f"writing {section.name} for {report_date}")
+            store.record(report_date, ready, start)
             logger.info("published section %d, %s, for %s", section.position, section.name, report_date)
 
 

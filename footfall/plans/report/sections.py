@@ -22,13 +22,18 @@ from footfall.sources.activity import combine_activity
 
 @dataclass(frozen=True)
 class Section:
-    """One part of the report. Sections of the same table differ in their ``channel``."""
+    """One part of the report: a table, or those of its rows that belong to one ``channel``."""
 
     position: int
     table: str
-    rows: DataFrame
+    table_rows: DataFrame
     channel: str | None = None
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of this section."""
+        return self.table_rows if self.channel is None else self.table_rows.where(F.col("source") == self.channel)
+
     @property
     def name(self) -> str:
         """A name that is unique within the report."""
@@ -84,7 +89,7 @@ class ReportFacts:
             ("audience_summary", audience_summary(audience_overlap(self.presence, as_of)), None),
             ("demographic_report", demographic_report(demographic_cells(self.profiles)), None),
             ("weekly_new_users", weekly_new_users(self.presence, as_of), None),
-            *[("retention_matrix", matrix.where(F.col("source") == channel), channel) for channel in channels],
+            *[("retention_matrix", matrix, channel) for channel in channels],
             ("weekly_engagement", engagement_of(self.post_weeks.where(F.col("event_week") < monday_of(as_of))), None),
         ]
         return [Section(position, *part) for position, part in enumerate(parts, start=1)]

@@ -41,11 +41,6 @@ FIGURE_COLUMNS = {
 }
 
 
-def channel_folder(folder: Location, channel: str) -> Location:
-    """The part of a dated table that holds one channel."""
-    return folder / f"source={quote(channel, safe='')}"
-
-
 @dataclass(frozen=True)
 class ReportStore:
     """The published reports in one folder."""
@@ -72,7 +67,7 @@ class ReportStore:
             "position": section.position,
             "table": section.table,
             "channel": section.channel,
-            "schema": section.rows.schema.jsonValue(),
+            "schema": section.table_rows.schema.jsonValue(),
             "start": start,
         }
         self._journal(report_date).append({"sections": [*self._entries(report_date), entry]})
@@ -125,7 +120,7 @@ class ReportStore:
 
     def _folder(self, report_date: date, table: str, channel: str | None) -> Location:
         folder = report_folder(self.location, table, report_date)
-        return folder if channel is None else channel_folder(folder, channel)
+        return folder if channel is None else folder / f"source={quote(channel, safe='')}"
 
 
 def _figures_of(section: Section) -> DataFrame:

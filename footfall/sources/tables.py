@@ -1,6 +1,5 @@
 """The input tables and their declared schemas."""
 
-import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,7 +37,9 @@ class InputTable:
         columns are therefore checked first.
         """
         rows = spark.read.schema(self.schema).parquet(path)
-        require_columns(_stored_columns(rows), self.schema.names, f"{self.name} at {path}")
+        if not set(self.schema.names) <= _columns_of_first_file(rows):
+            # The others may be folder names, which only schema inference can tell.
+            require_columns(spark.read.parquet(path).columns, self.schema.names, f"{self.name} at {path}")
         columns = [*self.schema.names, *(name for name in DATE_FOLDERS if name in rows.columns)]
         return rows if rows.columns == columns else rows.select(*columns)
 
@@ -58,20 +59,19 @@ def require_columns(present: list[str], required: list[str], description: str) -
         raise MissingColumnsError(f"{description} lacks required columns: {', '.join(missing)}")
 
 
-def _stored_columns(rows: DataFrame) -> list[str]:
-    """The columns in the footer and the folder names of a scan's first file; none if it has no files.
+def _columns_of_first_file(rows: DataFrame) -> set[str]:
+    """The columns in the footer of a scan's first file; none if it has no files.
 
     Schema inference would look at the same footer, but only after listing all files again and running a job.
     """
     files = rows._jdf.inputFiles()
     if not len(files):
-        return []
-    context, first = rows.sparkSession.sparkContext, files[0]
+        return set()
+    context = rows.sparkSession.sparkContext
     java = partial(getattr, context._jvm)
-    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(first))
+    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
     footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(context._jsc.hadoopConfiguration(), path)
-    in_file = [field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()]
-    return in_file + re.findall(r"/(\w+)=", first)
+    return {field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()}
 
 
 def _schema(**columns: T.DataType) -> T.StructType:

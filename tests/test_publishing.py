@@ -46,7 +46,8 @@ def sections_of(spark):
 
 def failing(section):
     """The same section, but its computation fails within a task."""
-    return replace(section, rows=section.rows.where(F.assert_true(F.rand() < 0, "stopped by the test").isNull()))
+    fails = F.assert_true(F.rand() < 0, "stopped by the test")
+    return replace(section, table_rows=section.rows.where(fails.isNull()))
 
 
 def values(store, day):
