@@ -90,6 +90,8 @@ def run_live_table(
 
     Only the retention table takes a report date.
     """
+    if (table == "retention") != (report_date is not None):
+        raise SystemExit("--report-date goes with --table retention, and with no other table")
     settings = {"report_date": report_date} if report_date else {}
     live = LIVE_TABLES[table](Location(spark, output_dir) / f"live_{table}", **settings)
     streams = inbox_streams(live, Location(spark, inbox))
@@ -103,7 +105,8 @@ def run_live_table(
 
 def _add_options_of(job: Job, command: argparse.ArgumentParser) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        required = parameter.default is parameter.empty
+        # A scheduled command that forgot its date would otherwise publish the default date for ever.
+        required = parameter.default is parameter.empty or (parameter.name == "report_date" and bool(parameter.default))
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,

@@ -2,8 +2,8 @@
 
 from datetime import date
 
-# The day that a job takes as today unless it is given another. No job reads the wall clock, so any
-# run can be repeated.
+# The day that a job takes as today unless it is given another. No result depends on the wall clock, so
+# any run can be repeated.
 REPORT_DATE = date(2024, 1, 31)
 
 # The hour of the day at which the report is run.

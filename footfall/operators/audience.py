@@ -120,47 +120,47 @@ def publishing_runs(runs: DataFrame) -> DataFrame:
 
 
 def audience_as_published(activity: DataFrame, runs: DataFrame) -> DataFrame:
-    """The overlap that each report date's publishing run saw: only the rows received before it started.
+    """The overlap that each of some :func:`publishing_runs` saw: only the rows received before it started.
 
     The logs are read once for all runs. They are reduced to changes in the audience by day and by moment of
     arrival, with all arrivals between two starts taken as one. The calendar bounds those changes as it
     bounds the runs, and only they are matched with the runs.
     """
-    published = publishing_runs(runs)
     activity = activity.where(F.col("time").isNotNull())
     feed_days = (
         activity.where(in_feed())
         .groupBy(day_of().alias("day"))
         .agg(F.min("received_at").alias("known_at"), F.lit("feed_day").alias("reach"))
     )
-    changes = _audience_changes(activity).unionByName(feed_days, allowMissingColumns=True)
-
-    starts = published.groupBy(day_of("started_at").alias("known_on")).agg(
-        F.collect_set("started_at").alias("starts")
-    )
-    next_start_that_day = F.array_min(F.filter("starts", lambda start: start >= F.col("known_at")))
-    known_by = F.coalesce(next_start_that_day, midnight_of(F.date_add("known_on", 1)))
-    pooled = (
-        changes.withColumn("known_on", day_of("known_at"))
-        .join(F.broadcast(starts), "known_on", "left")  # At most one start per report date.
-        .groupBy("reach", "day", known_by.alias("known_by"))
-        .agg(F.sum("users").alias("users"))
-    )
+    changes = _pooled_between_starts(_audience_changes(activity).unionByName(feed_days, allowMissingColumns=True), runs)
 
     def sees_change(run: Column) -> Column:
         return (F.col("day") < run["report_date"]) & (F.col("known_by") <= run["started_at"])
 
-    schedule = published.agg(F.collect_list(F.struct(*published.columns))).scalar()
-    seen = pooled.withColumn("schedule", schedule).select(
+    schedule = runs.agg(F.collect_list(F.struct(*runs.columns))).scalar()
+    seen = changes.withColumn("schedule", schedule).select(
         "reach", "day", "users", F.inline(F.filter("schedule", sees_change))
     )
     return (
-        seen.unionByName(published, allowMissingColumns=True)
+        seen.unionByName(runs, allowMissingColumns=True)
         .groupBy("report_date", "run_id")
         .agg(*_segment_sizes(), F.max(F.when(F.col("reach") == "feed_day", F.col("day"))).alias("max_date"))
     )
 
 
+def _pooled_between_starts(changes: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sum the changes by ``known_by``, the first start of a run or midnight that is not before their arrival."""
+    starts = runs.groupBy(day_of("started_at").alias("known_on")).agg(F.collect_set("started_at").alias("starts"))
+    next_start_that_day = F.array_min(F.filter("starts", lambda start: start >= F.col("known_at")))
+    known_by = F.coalesce(next_start_that_day, midnight_of(F.date_add("known_on", 1)))
+    return (
+        changes.withColumn("known_on", day_of("known_at"))
+        .join(F.broadcast(starts), "known_on", "left")  # There is at most one start per report date.
+        .groupBy("reach", "day", known_by.alias("known_by"))
+        .agg(F.sum("users").alias("users"))
+    )
+
+
 def _audience_changes(activity: DataFrame) -> DataFrame:
     """Rows of ``reach, day, known_at, users`` that add up to the users known by any day and moment.
 

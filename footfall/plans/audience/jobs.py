@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from footfall.defaults import LAUNCH_DATE, REPORT_DATE
 from footfall.functions.periods import DateRange
@@ -14,6 +15,11 @@ from footfall.sources.tables import REPORT_RUNS
 
 FIRST_REPORT_DATE = LAUNCH_DATE + timedelta(days=1)
 
+_AS_PUBLISHED = (
+    "report_date date, run_id bigint, both_services bigint, only_feed bigint, only_messages bigint, "
+    "all_users bigint, max_date date"
+)
+
 
 def audience_overlap(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Count the users of both services, of the feed only and of the messenger only, through yesterday."""
@@ -51,9 +57,12 @@ def audience_backfill(
 def scheduled_report_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the record of runs to get the audience figures as they were published, before late rows came.
 
-    A date has the figures of its last successful run. Dates without one stay empty.
+    A date has the figures of its last successful run, and dates without one stay empty. Only the dates whose
+    run is not stored yet are written.
     """
-    figures = audience.audience_as_published(read_activity(spark, data_dir), REPORT_RUNS.read_in(spark, data_dir))
-    table = DatedFigures(output_folder(spark, output_dir) / "audience_as_published", figures.schema, "report_date")
-    table.overwrite_dates(figures)
+    table = DatedFigures(
+        output_folder(spark, output_dir) / "audience_as_published", StructType.fromDDL(_AS_PUBLISHED), "report_date"
+    )
+    runs = audience.publishing_runs(REPORT_RUNS.read_in(spark, data_dir)).join(table.read(), "run_id", "left_anti")
+    table.overwrite_dates(audience.audience_as_published(read_activity(spark, data_dir), runs))
     return table.read()

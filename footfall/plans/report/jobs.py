@@ -51,11 +51,13 @@ def daily_report_incremental(
     report_date: date = REPORT_DATE,
     output_dir: str | None = None,
     previous_run: datetime | None = None,
+    received_before: datetime | None = None,
 ) -> DataFrame:
     """Publish the daily report from saved state and the rows received since, and return every figure.
 
     State that is missing or older than ``previous_run``, by default the report's hour three days before, is
-    first brought up to that moment.
+    first brought up to that moment. While rows are still being loaded, give a moment up to which the logs
+    are complete as ``received_before``; without it, all rows are taken.
     """
     activity = read_activity(spark, data_dir)
     output = output_folder(spark, output_dir)
@@ -63,6 +65,6 @@ def daily_report_incremental(
     previous_run = previous_run or datetime.combine(report_date - timedelta(days=3), time(REPORT_HOUR))
 
     state.advance(activity, min(previous_run.date(), report_date), previous_run)
-    state.advance(activity, report_date)
+    state.advance(activity, report_date, received_before)
     write_report(state.sections(report_date), store, report_date)
     return store.figures(report_date)

@@ -1,4 +1,4 @@
-"""Stateful steps that tell what a batch changed, so that a batch costs as much as its rows and no more.
+"""Stateful steps that tell what a batch changed, so that no batch has to recount all users.
 
 All of them reduce rows before the shuffle. They run in the ``update`` output mode.
 """

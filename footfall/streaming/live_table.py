@@ -1,6 +1,7 @@
 """What all live tables have in common: starting, catching up and restarting from saved progress."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -63,11 +64,13 @@ class LiveTable(ABC):
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.location.spark, settings):
-            return [
-                writer.option("checkpointLocation", self.progress(name).path).trigger(**trigger).start()
-                for name, writer in self.writers(*streams).items()
-            ]
+        with session_settings(self.location.spark, settings), ExitStack() as on_failure:
+            queries = []
+            for name, writer in self.writers(*streams).items():
+                queries.append(writer.option("checkpointLocation", self.progress(name).path).trigger(**trigger).start())
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Take in all rows that are waiting, and stop."""

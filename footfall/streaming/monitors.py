@@ -53,8 +53,9 @@ class LiveActiveUsers(WeeklyTotals):
 class LiveViewConversion(WeeklyTotals):
     """Each hour's distinct views, and those that a like of the same user and post followed in time.
 
-    State is kept per user, post and slot of ``CONVERSION_MINUTES``: the slot's views, and the likes of this
-    slot and the next. Views and likes are never paired, and may arrive in either order.
+    State is kept per user, post and slot of ``CONVERSION_MINUTES``: the distinct times of the slot's views,
+    and of the likes in this slot and the next. So the ticks of the devices' clocks bound an entry, even for
+    a bot on a pinned post. Views and likes are never paired, and may arrive in either order.
     """
 
     inputs = (FEED_ACTIONS,)

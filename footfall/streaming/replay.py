@@ -11,7 +11,7 @@ from footfall.functions.clock import moment
 from footfall.sinks.files import Location, write_tables
 from footfall.streaming.live_table import LiveTable
 
-# A replay gives its state one partition for this much input, and at least one for each core.
+# Unless told otherwise, a replay gives its state one partition for this much input, and at least one for each core.
 BYTES_PER_STATE_PARTITION = 1024**3
 
 _REQUEST = "replay.json"
@@ -24,7 +24,7 @@ def inbox_streams(table: LiveTable, inbox: Location, **options: str) -> list[Dat
     return [log.read_stream(inbox.spark, (inbox / log.name).path, **options) for log in table.inputs]
 
 
-def replay(table: LiveTable, data_dir: str, batches: int) -> DataFrame:
+def replay(table: LiveTable, data_dir: str, batches: int, state_partitions: int | None = None) -> DataFrame:
     """Deliver all stored rows to a live table in order of arrival, and return its result.
 
     The rows are cut into ``batches`` deliveries of about equal size. The table stops after each and starts
@@ -47,7 +47,7 @@ def replay(table: LiveTable, data_dir: str, batches: int) -> DataFrame:
         for log in table.inputs:
             if (files := waiting / log.name / f"delivery={number}").exists():
                 files.move_to(inbox / log.name / f"replay-{number}")
-        table.catch_up(*streams, state_partitions=partitions)
+        table.catch_up(*streams, state_partitions=state_partitions or partitions)
     return table.read()
 
 

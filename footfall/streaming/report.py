@@ -31,6 +31,7 @@ class LiveAudienceOverlap(SnapshotTotals):
 
     def changes(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         def batches_in(service: str) -> Column:
+            """The first and last batch with a row of the service, which show if any came before this one."""
             batch = F.when(F.col("service") == service, F.col("batch"))
             return F.array_compact(F.array(F.min(batch), F.max(batch))).alias(service)
 
@@ -81,7 +82,7 @@ class LiveWeeklyEngagement(WeeklyTotals):
 
 
 class LiveCohortRetention(SnapshotTotals):
-    """The retention triangle of one report date. A late row can move a user, with all their days, to another cohort."""
+    """One report date's retention triangle. A late row can move a user and all their days to an earlier cohort."""
 
     keys = {"source": "string", "start_date": "date", "n_days": "bigint"}
     counts = ("users",)
@@ -93,7 +94,8 @@ class LiveCohortRetention(SnapshotTotals):
         channels: Sequence[str] = CHANNELS,
         lookback_days: int = RETENTION_DAYS,
     ) -> None:
-        super().__init__(location)
+        # The state numbers its days from the start of the window, so each report date needs its own.
+        super().__init__(location / str(report_date))
         self.window, self.channels = retention_window(report_date, lookback_days), channels
         if 2 * len(self.window) > WORD_BITS:
             raise ValueError(f"a live triangle can look back {WORD_BITS // 2 - 1} days at most")

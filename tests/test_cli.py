@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 from datetime import date
 
 import pytest
@@ -19,10 +20,17 @@ def data_dir(tmp_path):
 def test_every_job_is_a_command_with_help():
     parser = build_parser()
     for name, job in all_jobs().items():
-        assert parser.parse_args([name, "--data-dir", "somewhere"]).run is job
+        dated = ["--report-date", "2024-03-05"] if "report_date" in inspect.signature(job).parameters else []
+        assert parser.parse_args([name, "--data-dir", "somewhere", *dated]).run is job
         assert name in parser.format_help()
 
 
+def test_a_command_never_falls_back_on_the_default_date(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["daily_report", "--data-dir", "somewhere"])
+    assert "required: --report-date" in capsys.readouterr().err
+
+
 def test_options_reach_the_job(spark, data_dir, tmp_path):
     options = ["--report-date", "2024-03-05", "--channels", "tv", "radio", "--lookback-days", "5"]
     main(["cohort_retention", "--data-dir", data_dir, *options, "--save-to", str(tmp_path / "saved")])

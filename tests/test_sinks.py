@@ -8,7 +8,7 @@ import pytest
 
 from footfall.functions.periods import split_into_loads
 from footfall.operators.warehouse import user_days
-from footfall.plans.audience.jobs import audience_backfill
+from footfall.plans.audience.jobs import audience_backfill, scheduled_report_history
 from footfall.plans.retention.jobs import retention_backfill
 from footfall.plans.warehouse import jobs
 from footfall.plans.warehouse.tables import UserRegistry, user_days_table
@@ -18,7 +18,7 @@ from footfall.sinks.scratch import Scratch, new_folder, shared_folder
 from footfall.sinks.snapshots import SLOTS, Snapshots
 from footfall.sources.activity import read_activity
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
-from tests.made_up import line, message, view, write_tables
+from tests.made_up import at, line, message, view, write_tables
 from tests.stopping import data_files, stopping
 
 # Payloads made up for the test: an event that the feed log has already, and a new one.
@@ -138,6 +138,25 @@ def test_a_backfill_replaces_exactly_its_range(spark, data_dir, output, tmp_path
     assert {row.report_date.day for row in with_figures.collect()} == {20, 23}
 
 
+def test_a_later_successful_run_replaces_only_its_own_date(spark, output, tmp_path):
+    feed = [view(1, "2024-01-10"), view(2, "2024-01-10", received_at="2024-01-13")]
+    attempts = [(11, "2024-01-11 11:00", "success"), (12, "2024-01-12 11:00", "success")]
+
+    def history(name):
+        runs = [
+            {"run_id": run_id, "report_date": date(2024, 1, day), "attempt": 1, "started_at": at(start), "outcome": end}
+            for run_id, (day, start, end) in enumerate(attempts, start=1)
+        ]
+        figures = scheduled_report_history(spark, write_tables(tmp_path / name, feed, runs=runs), str(output))
+        return sorted((row.report_date.day, row.run_id, row.all_users) for row in figures.collect())
+
+    assert history("before") == [(11, 1, 1), (12, 2, 1)]
+    other_date = data_files(output / "audience_as_published" / "report_date=2024-01-12")
+    attempts += [(11, "2024-01-14", "success"), (12, "2024-01-14", "failed"), (14, "2024-01-14 11:00", "failed")]
+    assert history("after") == [(11, 3, 2), (12, 2, 1)]
+    assert data_files(output / "audience_as_published" / "report_date=2024-01-12") == other_date
+
+
 def test_a_record_is_never_replaced(spark, output):
     folder = Location(spark, str(output))
     folder.write_record("note.json", {"city": "Ëlb"})
