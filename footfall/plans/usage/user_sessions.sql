@@ -4,7 +4,8 @@ WITH paused AS (
     FROM {{counted_rows}}
 ),
 numbered AS (
-    SELECT *, 1 + count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY time) AS session_number FROM paused
+    SELECT *, 1 + count(nullif(after_pause, false)) OVER (PARTITION BY user_id ORDER BY time) AS session_number
+    FROM paused
 )
 SELECT user_id, min(time) AS session_start, max(time) AS session_end, session_number,
        count(*) FILTER (service = 'feed') AS feed_rows, count(*) FILTER (service = 'messages') AS message_rows,

@@ -5,5 +5,5 @@ WITH paused AS (
 )
 SELECT user_id, min(time) AS session_start, max(time) AS session_end,
        count(*) FILTER (service = 'feed') AS feed_rows, count(*) FILTER (service = 'messages') AS message_rows
-FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY time) AS pauses FROM paused)
+FROM (SELECT *, count(nullif(after_pause, false)) OVER (PARTITION BY user_id ORDER BY time) AS pauses FROM paused)
 GROUP BY user_id, pauses
