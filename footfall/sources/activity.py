@@ -8,12 +8,14 @@ from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, SHARED_COLUMN
 
 
 def combine_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every row of both logs, tagged with its ``service``. A column that one log lacks is null on its rows.
+    """Every row of both logs, tagged with its ``service``. One service's own columns are null for the other.
 
+    A column that both services have must be given for both or neither, so that it is never filled with nulls.
     Works on batch and on streaming DataFrames. Filters and column choices pass through to both scans.
     """
-    require_columns(feed.columns, [*SHARED_COLUMNS, "post_id"], "the feed log")
-    require_columns(messages.columns, SHARED_COLUMNS, "the message log")
+    shared = [name for name in (*SHARED_COLUMNS, "received_at") if name in feed.columns + messages.columns]
+    require_columns(feed.columns, shared, "the feed log")
+    require_columns(messages.columns, shared, "the message log")
     tagged_feed = feed.select(F.lit(FEED).alias("service"), "*")
     tagged_messages = messages.select(F.lit(MESSAGES).alias("service"), "*")
     return tagged_feed.unionByName(tagged_messages, allowMissingColumns=True)

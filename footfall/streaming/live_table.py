@@ -33,13 +33,20 @@ STREAM_SETTINGS = {
 }
 
 
+def logs_with(*columns: str) -> tuple[InputTable, ...]:
+    """Both logs, narrowed to a row's user, time and arrival, and to those of the given columns that each has."""
+    wanted = {"user_id", "time", "received_at", *columns}
+    logs = (FEED_ACTIONS, MESSAGE_ACTIONS)
+    return tuple(log.narrowed(*[name for name in log.schema.names if name in wanted]) for log in logs)
+
+
 class LiveTable(ABC):
     """A result that streams keep current. Its folder holds the result and the saved progress.
 
     A new object on the same folder goes on where the last one stopped, and loses and doubles nothing.
     """
 
-    # The tables whose streams ``start`` takes, in order.
+    # The tables whose streams ``start`` takes, in order. A replay copies only the columns that they declare.
     inputs: ClassVar[tuple[InputTable, ...]] = (FEED_ACTIONS, MESSAGE_ACTIONS)
 
     def __init__(self, location: Location) -> None:

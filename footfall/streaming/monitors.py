@@ -16,6 +16,7 @@ from footfall.sources.activity import combine_activity
 from footfall.sources.tables import FEED_ACTIONS
 from footfall.streaming.changes import first_sightings, this_batch
 from footfall.streaming.event_time import on_time
+from footfall.streaming.live_table import logs_with
 from footfall.streaming.totals import WeeklyTotals
 
 # A like converts the views of its user and post up to this many minutes before it. It divides an hour.
@@ -26,6 +27,7 @@ _CONVERSION_MICROS = CONVERSION_MINUTES * 60 * MICROS_PER_SECOND
 class LiveActiveUsers(WeeklyTotals):
     """Each service's exact distinct users and its actions in the hour from every quarter of an hour."""
 
+    inputs = logs_with()
     keys = {"event_week": "date", "service": "string", "window_start": "timestamp_ntz"}
     counts = ("users", "actions")
 
@@ -58,7 +60,7 @@ class LiveViewConversion(WeeklyTotals):
     a bot on a pinned post. Views and likes are never paired, and may arrive in either order.
     """
 
-    inputs = (FEED_ACTIONS,)
+    inputs = (FEED_ACTIONS.narrowed("user_id", "time", "post_id", "action", "received_at"),)
     keys = {"event_week": "date", "hour_start": "timestamp_ntz"}
     counts = ("views", "converted_views")
 

@@ -16,6 +16,7 @@ from footfall.operators.retention import cohort_visits, retention_window, visit_
 from footfall.sinks.files import Location
 from footfall.sources.activity import combine_activity
 from footfall.streaming.changes import first_sightings, fold_per_user, this_batch
+from footfall.streaming.live_table import logs_with
 from footfall.streaming.totals import SnapshotTotals, WeeklyTotals
 
 
@@ -26,6 +27,7 @@ def _timed_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
 class LiveAudienceOverlap(SnapshotTotals):
     """The sizes of the three segments. A user who takes up the second service leaves their old segment."""
 
+    inputs = logs_with()
     keys = {}
     counts = (*SEGMENTS, "all_users")
 
@@ -54,6 +56,7 @@ class LiveAudienceOverlap(SnapshotTotals):
 class LiveWeeklyNewUsers(WeeklyTotals):
     """New users per week and channel. A late row of an earlier week moves its user back to that week."""
 
+    inputs = logs_with("source")
     keys = {"reg_week": "date", "source": "string"}
     counts = ("new_users",)
 
@@ -67,6 +70,7 @@ class LiveWeeklyNewUsers(WeeklyTotals):
 class LiveWeeklyEngagement(WeeklyTotals):
     """Actions and exact distinct posts per week, the running week included."""
 
+    inputs = logs_with("post_id")
     keys = {"event_week": "date"}
     # Counting all rows keeps a week in the table whose rows have neither a user nor a post.
     counts = ("actions", "posts", "log_rows")
@@ -84,6 +88,7 @@ class LiveWeeklyEngagement(WeeklyTotals):
 class LiveCohortRetention(SnapshotTotals):
     """One report date's retention triangle. A late row can move a user and all their days to an earlier cohort."""
 
+    inputs = logs_with("source")
     keys = {"source": "string", "start_date": "date", "n_days": "bigint"}
     counts = ("users",)
 

@@ -10,7 +10,7 @@ from footfall.functions.aggregates import one_if
 from footfall.functions.events import in_feed, in_messages
 from footfall.sources.activity import combine_activity
 from footfall.streaming.event_time import on_time
-from footfall.streaming.live_table import BatchFolders, LiveTable
+from footfall.streaming.live_table import BatchFolders, LiveTable, logs_with
 
 _SESSIONS = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, feed_rows bigint, message_rows bigint"
@@ -24,6 +24,8 @@ class LiveSessions(LiveTable):
     lies in the query's saved state, from where :meth:`read` takes it.
     """
 
+    inputs = logs_with()
+
     def writers(self, feed: DataFrame, messages: DataFrame) -> dict[str, DataStreamWriter]:
         sessions = (
             combine_activity(on_time(feed), on_time(messages))

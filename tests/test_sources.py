@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from footfall.plans.warehouse.jobs import load_landing_lines
+from footfall.sources.activity import combine_activity
 from footfall.sources.landing import landed_events, parse_lines
-from footfall.sources.tables import EVENT_FIELDS, FEED_ACTIONS, LANDING_LINES, MissingColumnsError
+from footfall.sources.tables import EVENT_FIELDS, FEED_ACTIONS, LANDING_LINES, MESSAGE_ACTIONS, MissingColumnsError
 from footfall.streaming.jobs import stream_load_landing_lines
 from tests.comparing import assert_same_rows, rows
 from tests.made_up import line, view, write_tables
@@ -118,3 +119,10 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
     pq.write_table(pq.read_table(path).drop_columns(["age", "city"]), path)
     with pytest.raises(MissingColumnsError, match="age, city"):
         FEED_ACTIONS.read(spark, path)
+
+
+@pytest.mark.parametrize("column", ["source", "received_at"])
+def test_a_shared_column_that_only_one_log_has_is_an_error(spark, tmp_path, column):
+    feed, messages = (log.read_in(spark, write_tables(tmp_path)) for log in (FEED_ACTIONS, MESSAGE_ACTIONS))
+    with pytest.raises(MissingColumnsError, match=f"message log lacks required columns: {column}"):
+        combine_activity(feed, messages.drop(column))
