@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,13 @@ def all_jobs() -> dict[str, Job]:
     """The public functions of every ``jobs`` module, topic by topic."""
     topics = [f"plans.{topic.name}" for topic in pkgutil.iter_modules(plans.__path__) if topic.ispkg]
     modules = [importlib.import_module(f"footfall.{topic}.jobs") for topic in (*topics, "streaming")]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,7 +5,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -33,9 +33,9 @@ LIVE_TABLES = {
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] | None = None) -> None:
     """Run one command, then print the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
 
@@ -47,11 +47,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. A job's options are its keyword arguments."""
-    parser = argparse.ArgumentParser(prog="footfall", description="Product analytics over the feed and message logs.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser of some jobs, by default all that read the logs. A job's options are its keyword arguments."""
+    parser = argparse.ArgumentParser(prog="footfall", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, job in {"report": run_report, "live": run_live_table, **all_jobs()}.items():
+    for name, job in (jobs or {"report": run_report, "live": run_live_table, **all_jobs()}).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

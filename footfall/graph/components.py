@@ -10,25 +10,32 @@ from footfall.sinks.scratch import Scratch
 
 
 def messenger_components(messages: DataFrame, as_of: date) -> DataFrame:
-    """Each user's component, named by its smallest user id, and the component's size.
-
-    In each pass, every node steps twice to whichever of itself and its neighbours hashes lowest, and nodes
-    that end in the same place merge. Hashes order the nodes at random, so even a long chain of consecutive
-    ids loses a large part of its nodes in every pass. The passes go on until no edge is left.
-    """
+    """Each user's component, named by its smallest user id, and the component's size."""
     with Scratch(messages.sparkSession, "components") as scratch:
         users, size = scratch.save_and_measure(user_graph(messages, as_of), edges=F.count("*"))
-        graph, mergers = users, []
-        while size["edges"]:
-            step = scratch.save(_lowest_neighbours(graph))
-            mergers.append(scratch.save(follow(step, [step])))
-            remaining = contract(graph, mergers[-1]).where(F.col("node") != F.col("neighbour"))
-            graph, size = scratch.save_and_measure(remaining, edges=F.count("*"))
-            scratch.keep_only(users, graph, *mergers)
+        _, mergers = shrink(users, size["edges"], 0, scratch)
         membership = scratch.save(trace(users, mergers))
         return named_groups(scratch.result(membership), "component")
 
 
+def shrink(whole: DataFrame, edges: int, until: int, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge the neighbours in a graph of so many edges until few enough are left. Return the rest and the mergers.
+
+    In each pass, every node steps twice to whichever of itself and its neighbours hashes lowest, and nodes
+    that end in the same place merge. Hashes order the nodes at random, so even a long chain of consecutive
+    ids loses a large part of its nodes in every pass. Of the scratch tables, only the graph and the results stay.
+    """
+    graph, mergers = whole, []
+    while edges > until:
+        step = scratch.save(_lowest_neighbours(graph))
+        mergers.append(scratch.save(follow(step, [step])))
+        remaining = contract(graph, mergers[-1]).where(F.col("node") != F.col("neighbour"))
+        graph, size = scratch.save_and_measure(remaining, edges=F.count("*"))
+        edges = size["edges"]
+        scratch.keep_only(whole, graph, *mergers)
+    return graph, mergers
+
+
 def _lowest_neighbours(graph: DataFrame) -> DataFrame:
     rank = F.xxhash64("neighbour")
     return graph.where(rank < F.xxhash64("node")).groupBy("node").agg(F.min_by("neighbour", rank).alias("into"))

@@ -8,13 +8,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.session import all_at_once
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if the name has a dot in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table of the given schema without rows."""
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
@@ -58,15 +63,19 @@ class Location:
         if target.exists() or not file_system.rename(path, target.hadoop_path()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def write_record(self, name: str, record: dict[str, Any]) -> None:
-        """Add a JSON file to this folder. It appears whole or not at all, and never replaces another."""
-        draft = self / f"_draft-{uuid.uuid4().hex}"
-        file_system, path = draft.hadoop_path()
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        file_system, path = self.hadoop_path()
         stream = file_system.create(path, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def write_record(self, name: str, record: dict[str, Any]) -> None:
+        """Add a JSON file to this folder. It appears whole or not at all, and never replaces another."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft.write_bytes(json.dumps(record).encode())
         draft.move_to(self / name)
 
     def read_record(self, name: str) -> dict[str, Any]:
@@ -82,13 +91,18 @@ class Location:
         """The Parquet table in this folder; an empty one if nothing was written yet."""
         if not self.exists():
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*map(column_named, schema.names))
 
     def write_table(self, rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the Parquet table in this folder, even with no rows, and return it as stored."""
         rows.write.option("partitionOverwriteMode", "static").parquet(self.path, "overwrite", partition_by)
         return self.read_table(rows.schema)
 
+    def uri(self) -> str:
+        """The path with the scheme of its file system."""
+        file_system, path = self.hadoop_path()
+        return file_system.makeQualified(path).toUri().toString()
+
     def hadoop_path(self) -> tuple[Any, Any]:
         """The Hadoop file system that holds this place, and the path within it."""
         context = self.spark.sparkContext
