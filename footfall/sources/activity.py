@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.events import FEED, MESSAGES
-from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, SHARED_COLUMNS, require_columns
+from footfall.sources.columns import require_columns
+from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, SHARED_COLUMNS
 
 
 def combine_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:

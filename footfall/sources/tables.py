@@ -1,23 +1,25 @@
 """The input tables and their declared schemas."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.sources.columns import failing_on_absence, marking_absence, require_columns, require_columns_in_files
+
 # A large input should lie in folders by the date of ``time``, of ``received_at`` or both, under these names.
 # Jobs over recent days or new arrivals then read only those folders.
 DATE_FOLDERS = ("event_date", "received_date")
 
-
-class MissingColumnsError(ValueError):
-    """An input lacks columns that its table declares."""
+# In place of a path, this and a name stand for a table or view of the session's catalog. In place of a data
+# folder, the name is that of a database, and may be empty for the current one.
+NAMED = "table:"
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet input, which is a file or a folder of files."""
+    """An input, which is a Parquet file, a folder of such files or a named table."""
 
     name: str
     schema: T.StructType
@@ -28,18 +30,22 @@ class InputTable:
 
     def path_in(self, data_dir: str) -> str:
         """Where the table lies in a folder that holds all inputs."""
+        if data_dir.startswith(NAMED):
+            return data_dir + self.name if data_dir == NAMED else f"{data_dir}.{self.name}"
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the declared columns, in whatever order they are stored, and any ``DATE_FOLDERS``.
 
-        Spark would fill a missing column with nulls and so yield a plausible but wrong report. The stored
-        columns are therefore checked first.
+        It fails at once if the table, or any one of its files, lacks a declared column.
         """
-        rows = spark.read.schema(self.schema).parquet(path)
-        if not set(self.schema.names) <= _columns_of_first_file(rows):
-            # The others may be folder names, which only schema inference can tell.
-            require_columns(spark.read.parquet(path).columns, self.schema.names, f"{self.name} at {path}")
+        if path.startswith(NAMED):
+            rows = spark.table(path.removeprefix(NAMED))
+            require_columns(rows.columns, self.schema.names, path)
+            rows = rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in self.schema})
+        else:
+            rows = spark.read.schema(self.schema).parquet(path)
+            require_columns_in_files(rows, path, self.schema.names)
         columns = [*self.schema.names, *(name for name in DATE_FOLDERS if name in rows.columns)]
         return rows if rows.columns == columns else rows.select(*columns)
 
@@ -48,30 +54,12 @@ class InputTable:
         return self.read(spark, self.path_in(data_dir))
 
     def read_stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
-        """Read the files that appear anywhere below a folder as a stream, with options of the file source."""
-        return spark.readStream.schema(self.schema).options(recursiveFileLookup="true", **options).parquet(path)
-
-
-def require_columns(present: list[str], required: list[str], description: str) -> None:
-    """Fail unless all required columns are present."""
-    missing = [name for name in required if name not in present]
-    if missing:
-        raise MissingColumnsError(f"{description} lacks required columns: {', '.join(missing)}")
-
-
-def _columns_of_first_file(rows: DataFrame) -> set[str]:
-    """The columns in the footer of a scan's first file; none if it has no files.
-
-    Schema inference would look at the same footer, but only after listing all files again and running a job.
-    """
-    files = rows._jdf.inputFiles()
-    if not len(files):
-        return set()
-    context = rows.sparkSession.sparkContext
-    java = partial(getattr, context._jvm)
-    path = java("org.apache.hadoop.fs.Path")(java("java.net.URI")(files[0]))
-    footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter(context._jsc.hadoopConfiguration(), path)
-    return {field.getName() for field in footer.getFileMetaData().getSchema().getFields().toArray()}
+        """Read the files that appear anywhere below a folder as a stream, with options of the file source.
+
+        A file that lacks a declared column stops the stream before its batch is stored.
+        """
+        reader = spark.readStream.schema(marking_absence(self.schema)).options(recursiveFileLookup="true", **options)
+        return failing_on_absence(reader.parquet(path), self.schema)
 
 
 def _schema(**columns: T.DataType) -> T.StructType:
