@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.ranges import Ranges
 from footfall.llm.arrays import let, quotient
 from footfall.llm.corpus import document_key, unused_names, whole_text
-from footfall.llm.ordering import Ranges, shuffle_partitions, with_total_before
+from footfall.llm.ordering import shuffle_partitions, with_total_before
 
 # Weights are rounded to this many parts, and none but 0 to less than one.
 WEIGHT_PARTS = 10_000

@@ -1,8 +1,6 @@
 """Running totals along an order that spans the whole table, taken one range of keys at a time."""
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,36 +13,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
-class Ranges:
-    """Consecutive ranges of a 64-bit key, given by the first key of each. They stay fixed when tasks are retried."""
-
-    starts: tuple[int, ...]
-
-    @classmethod
-    def of_keys(cls, rows: DataFrame, key: Column, count: int) -> "Ranges":
-        """Up to ``count`` ranges of about equally many rows. Each starts at a key that occurs."""
-        shares = _array_of([part / count for part in range(count)], "double")
-        lowest, quantiles = rows.agg(F.min(key), F.percentile_approx(key, shares, 20 * count)).first()
-        return cls(tuple(sorted({lowest, *quantiles[1:]})) if quantiles else ())
-
-    @classmethod
-    def of_hashes(cls, count: int) -> "Ranges":
-        """Equal ranges of a uniform hash."""
-        return cls(tuple(2**64 * part // count - 2**63 for part in range(count)))
-
-    def number(self, key: Column) -> Column:
-        """Which range holds a key, counted from 0, by binary search. Null lies in the first."""
-        steps = F.lit([2**power for power in range(len(self.starts).bit_length(), -1, -1)])
-        return F.aggregate(
-            steps, F.lit(0), lambda found, step: F.when(self.start(found + step) <= key, found + step).otherwise(found)
-        )
-
-    def start(self, number: Column) -> Column:
-        """The first key of a range; null if there is no such range."""
-        return F.get(_array_of(self.starts, "long"), number)
-
-
 def with_total_before(
     rows: DataFrame, into: str, value: Column, stretch: Column, order: Sequence[Column], group: Column | None = None
 ) -> DataFrame:
@@ -65,8 +33,3 @@ def with_total_before(
         .withColumn(into, F.zeroifnull(carried) + F.zeroifnull(F.sum(value).over(within)))
         .drop(part, carried)
     )
-
-
-def _array_of(values: Sequence[float], element_type: str) -> Column:
-    """A constant array. As JSON, it reaches the JVM in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.ranges import Ranges
 from footfall.llm.arrays import quotient
 from footfall.llm.corpus import Steps, doc_id
 from footfall.llm.huffman import HuffmanCode, code_lengths
-from footfall.llm.ordering import Ranges, shuffle_partitions, with_total_before
+from footfall.llm.ordering import shuffle_partitions, with_total_before
 from footfall.llm.ragged import Ragged
 from footfall.llm.vocabulary import Vocabulary, encoder_of, token_ids
 from footfall.llm.workers import computed, summed_counts

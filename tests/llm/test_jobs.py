@@ -11,6 +11,7 @@ import corpus_pipeline
 from footfall.catalog import jobs_in
 from footfall.definitions import sql_definition
 from footfall.llm import jobs
+from footfall.llm.corpus import read_conversations, read_documents
 from tests.llm.made_up import ODD_ROWS, edited, in_any_order, prose
 
 JOBS = jobs_in(jobs) | {"pipeline": corpus_pipeline.run}
@@ -33,7 +34,7 @@ def store(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def data_dirs(spark, store, odd_docs, sample_dir):
-    docs, turns = (spark.read.parquet(f"{sample_dir('sf0.01')}/{name}.parquet") for name in ("documents", "conversations"))
+    docs, turns = (read(spark, sample_dir("sf0.01")) for read in (read_documents, read_conversations))
     return {"odd": store(odd_docs, TURNS), "empty": store(odd_docs.limit(0)), "sample": store(docs, turns.collect())}
 
 
@@ -42,7 +43,9 @@ def test_odd_and_empty_tables_give_the_same_columns(spark, data_dirs, name):
     odd, empty = (JOBS[name](spark, data_dirs[tables]) for tables in ("odd", "empty"))
     assert odd.dtypes == empty.dtypes and not empty.collect()
     ids = Counter(row[0] for row in odd.collect())
-    assert ids if name in ("formatted_chats", "packed_pieces", "pipeline") else ids == Counter(row[0] for row in ODD_ROWS)
+    assert ids
+    if name not in ("formatted_chats", "packed_pieces", "pipeline"):
+        assert ids == Counter(row[0] for row in ODD_ROWS)
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])

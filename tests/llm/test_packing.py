@@ -66,18 +66,19 @@ def test_each_id_of_odd_rows_lies_in_one_piece(spark, odd_docs, tokenizer_path,
 
 
 def test_neighbouring_rows_can_be_kept_together(spark, corpus):
-    packer, docs = Packer(64, pool_pieces=20), corpus([(seed, prose(seed, 3)) for seed in range(100)])
+    packer, docs = Packer(64, pool_pieces=20), corpus([(seed, prose(seed, 3)) for seed in range(100)]).coalesce(1)
     members = defaultdict(list)
-    for piece in packer.pack(docs.coalesce(1), Vocabulary.load(spark, TOKENIZER), 1, packer.in_stored_order()).collect():
+    for piece in packer.pack(docs, Vocabulary.load(spark, TOKENIZER), 1, packer.in_stored_order()).collect():
         members[piece.sequence_id].append(piece.doc_id)
-    stretch = {row.doc_id: place // 10 for place, row in enumerate(docs.coalesce(1).collect())}
+    stretch = {row.doc_id: place // 10 for place, row in enumerate(docs.collect())}
     assert all(len({stretch[doc_id] for doc_id in together}) == 1 for together in members.values())
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     pieces = [(0, 1, [6, 7]), (0, 0, [5]), (1, 0, [1, 2, 3, 4])]
     rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in pieces]
-    joined = Packer(8).sequences(spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary"), 9)
+    columns = "sequence_id long, offset long, length long, ids binary"
+    joined = Packer(8).sequences(spark.createDataFrame(rows, columns), 9)
     assert [(row.lengths, np.frombuffer(row.ids, "<u4").tolist()) for row in sorted(joined.collect())] == [
         ([1, 2], [5, 6, 7, 9, 9, 9, 9, 9]),
         ([4], [1, 2, 3, 4]),

@@ -80,4 +80,5 @@ def test_odd_rows_come_back_in_order_whole_or_by_range(spark, corpus, tokenizer_
 
 def test_a_corpus_of_one_id(spark, corpus, tmp_path):
     write_token_files(corpus([(1, None), (2, "")]), f"{tmp_path}/t", Vocabulary.load(spark, "byte_bpe_50k.json"), 2)
-    assert sorted(read_token_files(spark, f"{tmp_path}/t").collect()) == [(1, 0, 1, b"\2\0\0\0"), (2, 1, 1, b"\2\0\0\0")]
+    end = (2).to_bytes(4, "little")
+    assert sorted(read_token_files(spark, f"{tmp_path}/t").collect()) == [(1, 0, 1, end), (2, 1, 1, end)]
