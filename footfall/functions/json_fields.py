@@ -18,8 +18,19 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
+    # Size never makes a text malformed.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
+# No text of up to this many bytes can be too deep or too long for the parser, and no wanted name is longer.
+_HARMLESS_SIZE = 1000
+
+# All up to the next name that is too long, or whose value is nested or an endless number, and then that name.
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_USEFUL_NAME = rf'"{_CHARACTER}{{0,{_HARMLESS_SIZE}}}+"(?!\s*+:\s*+(?:[\[{{]|[-.\d]{{100}}))'
+_TEXT_VALUE = rf'"{_CHARACTER}*+"(?!\s*+:)'
+_NEXT_USELESS_NAME = rf'\G((?:[^"]++|{_USEFUL_NAME}|{_TEXT_VALUE})*+)"{_CHARACTER}*+"'
+
 # yyyy-MM-dd HH:mm:ss. The calendar has no year 0.
 _TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -33,7 +44,7 @@ def json_object(text: Column, names: Sequence[str]) -> Column:
     seal = F.md5(text)
     fields = T.StructType([T.StructField(name, T.VariantType()) for name in names]).add("_seal", "string")
     envelope = T.StructType().add("items", T.ArrayType(fields)).add("malformed", "string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"items":['), _without_useless_names(text), F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
 
     def unseal(parsed: Column) -> Column:
         items = parsed["items"]
@@ -55,3 +66,13 @@ def json_value(field: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampNTZType):
         return F.regexp_extract(text, _TIME_SHAPE, 0).try_cast(data_type)
     raise TypeError(f"no JSON form is defined for {data_type.simpleString()}")
+
+
+def _without_useless_names(text: Column) -> Column:
+    """Empty the names of fields that can give no value, which leaves a text as well formed as it was.
+
+    The parser refuses very long names whatever its settings, and would exhaust the stack if it had to build a
+    deeply nested value. A field without a wanted name it merely checks and skips.
+    """
+    emptied = F.regexp_replace(text, _NEXT_USELESS_NAME, '$1""')
+    return F.when(F.octet_length(text) > _HARMLESS_SIZE, emptied).otherwise(text)
