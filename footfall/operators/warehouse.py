@@ -60,8 +60,8 @@ def merge_summary(old: DataFrame, offered: DataFrame, new: DataFrame) -> DataFra
     )
 
 
-def user_days(activity: DataFrame, load: int) -> DataFrame:
-    """One row per user, service and date in the rows of one numbered load."""
+def user_days(activity: DataFrame, load: Column | int) -> DataFrame:
+    """One row per user, service and date in some log rows, given the number of the load that each came in."""
     return (
         usable(activity)
         .withColumn("event_date", day_of())
@@ -70,7 +70,7 @@ def user_days(activity: DataFrame, load: int) -> DataFrame:
             F.count("*").alias("actions"),
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
-            F.lit(load).alias("last_load"),
+            F.max(F.lit(load)).alias("last_load"),
         )
     )
 

@@ -6,9 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.defaults import REPORT_DATE
-from footfall.functions.periods import day_of, split_into_loads
+from footfall.functions.periods import split_into_loads
 from footfall.operators import warehouse
-from footfall.plans.warehouse.tables import LandedLines, UserRegistry, event_table, save_parsed, user_days_table
+from footfall.plans.warehouse.tables import LandedLines, MergedEvents, UserDays, UserRegistry, event_table, save_parsed
 from footfall.sinks.scratch import Scratch, output_folder
 from footfall.sources.activity import read_activity
 from footfall.sources.landing import landed_events
@@ -35,21 +35,15 @@ def merge_landed_events(
 ) -> DataFrame:
     """Merge newly landed events into the stored ones, and count per service and date what that added.
 
-    The events of the logs are stored first. The landed events are then offered ``deliveries`` times, as
-    after a stop; only the first offer can add any.
+    Only the first run into a folder reads the logs, to store their events. The landed events are offered
+    ``deliveries`` times, as after a stop; only the first offer can add any.
     """
-    logged = read_activity(spark, data_dir).select(*EVENT_KEY).distinct().withColumn("event_date", day_of())
-    table = event_table(output_folder(spark, output_dir) / "merged_events", logged.schema)
-    table.append_missing(logged, EVENT_KEY)
-
-    with Scratch(spark, "merge") as scratch:
-        before = scratch.save(warehouse.events_per_date(table.read()))
-        parsed = save_parsed(LANDING_LINES.read_in(spark, data_dir), scratch)
-        landed = landed_events(parsed).withColumn("event_date", day_of())
-        for _ in range(deliveries):
-            table.append_missing(landed.distinct(), EVENT_KEY)
-        offered, after = warehouse.events_per_date(landed), warehouse.events_per_date(table.read())
-        return scratch.result(scratch.save(warehouse.merge_summary(before, offered, after)))
+    lines = LANDING_LINES.read_in(spark, data_dir)
+    table = MergedEvents(output_folder(spark, output_dir) / "merged_events")
+    if not table.is_seeded():
+        table.seed(read_activity(spark, data_dir))
+    with Scratch(spark, "landing") as scratch:
+        return table.merge(landed_events(save_parsed(lines, scratch)), deliveries)
 
 
 def deduplicated_activity_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,13 +66,14 @@ def user_days_incremental(
     """Build the table of activity per user and day load by load, so that no load rereads the logs before it.
 
     The loads are offered in the order of ``deliveries``. One that comes again, as after a stop, counts once.
+    A later run into the same folder takes in whatever the logs have gained.
     """
-    loads = split_into_loads(read_activity(spark, data_dir), cuts)
-    if set(deliveries) != set(loads):
-        raise ValueError(f"deliveries must name each of the loads {list(loads)}, but are {deliveries}")
-    table = user_days_table(output_folder(spark, output_dir) / "user_days")
+    activity, ends = read_activity(spark, data_dir), dict(enumerate([*sorted(cuts), None], start=1))
+    if set(deliveries) != set(ends):
+        raise ValueError(f"deliveries must name each of the loads {list(ends)}, but are {deliveries}")
+    table = UserDays(output_folder(spark, output_dir) / "user_days")
     for load in deliveries:
-        table.apply(load, warehouse.user_days(loads[load], load))
+        table.advance(activity, cuts, before=ends[load])
     return table.read()
 
 

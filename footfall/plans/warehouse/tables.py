@@ -1,23 +1,37 @@
 """The tables of the warehouse, and how new rows get into each."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.functions.aggregates import one_if
+from footfall.functions.clock import moment
 from footfall.functions.events import FEED, MESSAGES
 from footfall.functions.json_fields import PARSER_SETTINGS
 from footfall.functions.periods import day_of
-from footfall.operators.warehouse import merge_registry_entries, merge_user_days, registry_entries
+from footfall.operators.warehouse import (
+    events_per_date,
+    merge_registry_entries,
+    merge_summary,
+    merge_user_days,
+    registry_entries,
+    user_days,
+)
 from footfall.session import all_at_once, session_settings
 from footfall.sinks.dated import DatedTable, UpsertTable
-from footfall.sinks.files import Location
+from footfall.sinks.files import Journal, Location
 from footfall.sinks.scratch import Scratch
 from footfall.sinks.snapshots import Snapshots
+from footfall.sources.arrivals import Position, arrivals_since
 from footfall.sources.landing import LOADED, is_loaded, parse_lines
-from footfall.sources.tables import EVENT_FIELDS, LANDING_LINES
+from footfall.sources.tables import EVENT_FIELDS, EVENT_KEY, LANDING_LINES
+
+_DATED_EVENTS = T.StructType([LANDING_LINES.schema["service"], *EVENT_FIELDS]).add("event_date", T.DateType())
 
 _LOADED_ROWS = T.StructType(
     [LANDING_LINES.schema["line_id"], *EVENT_FIELDS, LANDING_LINES.schema["received_at"]]
@@ -95,11 +109,94 @@ def event_table(location: Location, schema: T.StructType) -> DatedTable:
     return DatedTable(location, schema, "event_date", outer_columns=("service",))
 
 
+@dataclass(frozen=True)
+class MergedEvents:
+    """Each distinct event once, with a count for each service and date that spares a merge the other dates."""
+
+    location: Location
+
+    def is_seeded(self) -> bool:
+        """Whether the table has received the events that it starts with."""
+        return self._counts.current() is not None
+
+    def seed(self, activity: DataFrame) -> None:
+        """Store the events of the logs. It may be repeated after a stop."""
+        self._table.append_missing(activity.select(*EVENT_KEY).distinct().withColumn("event_date", day_of()), EVENT_KEY)
+        self._counts.publish({"events": events_per_date(self._table.read())})
+
+    def merge(self, events: DataFrame, deliveries: int = 1) -> DataFrame:
+        """Add the unknown events, and say for each service and date what that changed. Only their dates are read."""
+        before, unsure = self._counts.current().tables["events"], Journal(self.location / "_uncounted")
+        copies = events.groupBy(*EVENT_KEY).agg(day_of().alias("event_date"), F.count("*").alias("events"))
+        with self._table.offering(copies) as (offered, dates), Scratch(self.location.spark, "merge") as scratch:
+            # If a merge stops before it has counted its dates, the next one counts them.
+            changing = sorted({*(str(day or "") for day in dates), *unsure.last().get("dates", [])})
+            unsure.append({"dates": changing})
+            for _ in range(deliveries):
+                self._table.append_unknown(offered, dates, EVENT_KEY)
+            changed = self._table.read_dates([date.fromisoformat(day) if day else None for day in changing])
+            others = before.where(~F.concat_ws("", "event_date").isin(changing))
+            self._counts.publish({"events": others.unionByName(events_per_date(changed))})
+            unsure.append({"dates": []})
+            summary = merge_summary(before, offered.select(*before.columns), self._counts.current().tables["events"])
+            return scratch.result(scratch.save(summary))
+
+    @property
+    def _table(self) -> DatedTable:
+        return event_table(self.location, _DATED_EVENTS)
+
+    @property
+    def _counts(self) -> Snapshots:
+        return Snapshots(Location(self.location.spark, f"{self.location.path}_counts"))
+
+
 def user_days_table(location: Location) -> UpsertTable:
     """The table of activity per user, service and date, to which loads of user-days are applied."""
     return UpsertTable(DatedTable(location, T.StructType.fromDDL(_USER_DAYS), "event_date"), merge_user_days)
 
 
+@dataclass(frozen=True)
+class UserDays:
+    """The table of user-days, kept equal to one built from all rows at once while the logs grow.
+
+    Each change is recorded together with how far the logs had been read, so it takes in only what no earlier
+    one did. The newest rows are read again the next time, and what they had added is then taken back.
+    """
+
+    location: Location
+
+    def advance(self, activity: DataFrame, cuts: Sequence[date], before: date | None = None) -> None:
+        """Take in the rows received before a moment, or all. ``cuts`` are the moments at which loads 2, 3, ... start.
+
+        Cuts may be added or changed, but not among the arrivals that the table has taken in already.
+        """
+        table = user_days_table(self.location)
+        change, notes = table.last_load()
+        position = Position.from_record(notes.get("position"))
+        if _passed(cuts, position) != notes.get("cuts", []):
+            raise ValueError(f"the stored rows were cut into loads at {notes['cuts']}, and cannot be cut anew")
+        new = arrivals_since(activity, position, before)
+        if new is None:
+            return
+        load = sum((one_if(F.col("received_at") >= moment(cut)) for cut in cuts), F.lit(1))
+        newest = self._newest(change + 1).write_table(user_days(new.newest, load))
+        taken_back = self._newest(change).read_table(newest.schema).withColumn("actions", -F.col("actions"))
+        gains = merge_user_days(user_days(new.settled, load).union(newest).union(taken_back))
+        notes = {"position": new.position.to_record(), "cuts": _passed(cuts, new.position)}
+        table.apply(change + 1, gains.where(F.col("actions") != 0), **notes)
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        return user_days_table(self.location).read()
+
+    def _newest(self, change: int) -> Location:
+        return self.location / "_loads" / f"newest-{change % 2}"
+
+
+def _passed(cuts: Sequence[date], position: Position) -> list[str]:
+    return sorted(cut.isoformat() for cut in cuts if position.has_passed(cut))
+
+
 @dataclass(frozen=True)
 class UserRegistry:
     """One row per user with their first contact and latest profile. Readers never see a load half applied."""

@@ -4,14 +4,18 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.sinks.files import Location
+from footfall.sinks.files import Location, empty_table, last_in_row
 from footfall.sinks.scratch import Scratch, output_folder
 
+# How Spark writes null in the name of a folder.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def report_folder(output: Location, table: str, report_date: date) -> Location:
     """The folder of one date of a report table. Writing to it replaces that date and no other."""
@@ -40,10 +44,16 @@ class DatedTable:
         return self.location.read_table(self.schema)
 
     def read_dates(self, dates: Sequence[date | None]) -> DataFrame:
-        """The stored rows of some dates. The files of other dates are not opened."""
-        day = F.col(self.date_column)
-        wanted = day.cast("string").isin([str(value) for value in dates if value is not None])
-        return self.read().where(wanted | day.isNull() if None in dates else wanted)
+        """The stored rows of some dates. The folders of other dates are not even listed."""
+        folders = [self.location]
+        for column in self.outer_columns:
+            folders = [folder / name for folder in folders for name in folder.names() if name.startswith(f"{column}=")]
+        wanted = {f"{self.date_column}={day or _NULL_FOLDER}" for day in dates}
+        paths = [(folder / name).path for folder in folders for name in folder.names() if name in wanted]
+        if not paths:
+            return empty_table(self.location.spark, self.schema)
+        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     @contextmanager
     def offering(self, rows: DataFrame) -> Iterator[tuple[DataFrame, list[date | None]]]:
@@ -76,7 +86,11 @@ class DatedTable:
             self._append(rows)
             return
         with self.offering(rows) as (offered, dates):
-            self._append(without_stored(offered, self.read_dates(dates), key))
+            self.append_unknown(offered, dates, key)
+
+    def append_unknown(self, offered: DataFrame, dates: Sequence[date | None], key: Sequence[str]) -> None:
+        """Like :meth:`append_missing`, for rows and dates that :meth:`offering` gave."""
+        self._append(without_stored(offered, self.read_dates(dates), key))
 
     def _append(self, rows: DataFrame) -> None:
         self._writer(self._arranged(rows)).mode("append").parquet(self.location.path)
@@ -136,14 +150,24 @@ class UpsertTable:
         """Whether a load is recorded as merged."""
         return (self._applied / f"{load}.json").exists()
 
-    def apply(self, load: int, rows: DataFrame) -> bool:
+    def last_load(self) -> tuple[int, dict[str, Any]]:
+        """Of loads that are numbered in a row from 1, the last that is merged, with its notes; 0 if none is."""
+        self._install_staged()
+        load = last_in_row(self.has_applied)
+        return load, self._applied.read_record(f"{load}.json") if load else {}
+
+    def apply(self, load: int, rows: DataFrame, **notes: Any) -> bool:
         """Merge a load into the dates that it touches. Returns false if it had been applied before."""
         self._install_staged()
         if self.has_applied(load):
             return False
         with self.table.offering(rows) as (offered, dates):
+            record = {**notes, "load": load, "dates": sorted(map(str, dates))}
+            if not dates:
+                self._applied.write_record(f"{load}.json", record)
+                return True
             self._staged.write_table(self.merge(self.table.read_dates(dates).unionByName(offered)))
-        self._staged.write_record("_load.json", {"load": load, "dates": sorted(map(str, dates))})
+        self._staged.write_record("_load.json", record)
         self._install_staged()
         return True
 

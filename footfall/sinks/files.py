@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -60,7 +61,9 @@ class Location:
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that is not taken yet."""
         file_system, path = self.hadoop_path()
-        if target.exists() or not file_system.rename(path, target.hadoop_path()[1]):
+        _, target_path = target.hadoop_path()
+        file_system.mkdirs(target_path.getParent())
+        if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def write_bytes(self, content: bytes) -> None:
@@ -119,6 +122,14 @@ def write_tables(tables: Mapping[Location, DataFrame], partition_by: list[str] |
     return all_at_once(next(iter(tables)).spark, write, tables)
 
 
+def last_in_row(is_taken: Callable[[int], bool]) -> int:
+    """The last of the numbers from 1 that are taken without a gap, or 0. It asks O(log n) times and lists nothing."""
+    beyond = 1
+    while is_taken(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not is_taken(number)) - 1
+
+
 @dataclass(frozen=True)
 class Journal:
     """A folder of numbered records that is only ever added to. The last record is the current state."""
@@ -127,8 +138,7 @@ class Journal:
 
     def last_number(self) -> int:
         """The number of the last record; 0 if there is none."""
-        numbers = [name.removesuffix(".json") for name in self.folder.names()]
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+        return last_in_row(lambda number: (self.folder / self._name(number)).exists())
 
     def last(self) -> dict[str, Any]:
         """The last record; empty if there is none."""

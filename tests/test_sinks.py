@@ -13,7 +13,7 @@ from footfall.plans.retention.jobs import retention_backfill
 from footfall.plans.warehouse import jobs
 from footfall.plans.warehouse.tables import UserRegistry, user_days_table
 from footfall.sinks.dated import DatedTable
-from footfall.sinks.files import Journal, Location
+from footfall.sinks.files import Journal, Location, last_in_row
 from footfall.sinks.scratch import Scratch, new_folder, shared_folder
 from footfall.sinks.snapshots import SLOTS, Snapshots
 from footfall.sources.activity import read_activity
@@ -64,13 +64,24 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, data_dir, output, tmp
     assert rows(quarantine.select("line_id", "payload", "reason")) == [(5, NEW[:9], "bad_json")]
 
 
-def test_merging_the_same_lines_again_touches_no_file(spark, data_dir, output):
+def test_merging_the_same_lines_again_touches_no_file_and_reads_no_log_or_other_date(spark, data_dir, output):
     first = jobs.merge_landed_events(spark, data_dir, str(output), deliveries=1)
     assert_matches_definition(first, "merge_landed_events", data_dir)
-    stored = data_files(output)
+    # These files are corrupted on purpose, so that reading any of them would fail.
+    for path in [*Path(data_dir).glob("*_actions.parquet"), *output.glob("*/*/event_date=2024-01-11/*.parquet")]:
+        path.write_bytes(b"no Parquet")
+    stored = data_files(output / "merged_events")
     second = jobs.merge_landed_events(spark, data_dir, str(output), deliveries=1)
     assert rows(second.groupBy().sum("inserted", "skipped")) == [(0, 4)]
-    assert data_files(output) == stored
+    assert_same_rows(*[rows(run.select("service", "event_date", "events_after")) for run in (first, second)])
+    assert data_files(output / "merged_events") == stored
+
+
+def test_a_merge_that_stopped_before_counting_is_counted_by_the_next(spark, data_dir, output, tmp_path):
+    with stopping(DatedTable, "append_unknown", after=True):
+        jobs.merge_landed_events(spark, data_dir, str(output))
+    counts = jobs.merge_landed_events(spark, write_tables(tmp_path / "no_lines"), str(output), deliveries=1)
+    assert rows(counts.groupBy().sum("events_after")) == [(spark.read.parquet(f"{output}/merged_events").count(),)]
 
 
 def test_the_event_store_accounts_for_every_row_once_after_a_rerun(spark, data_dir, output):
@@ -157,6 +168,13 @@ def test_a_later_successful_run_replaces_only_its_own_date(spark, output, tmp_pa
     assert data_files(output / "audience_as_published" / "report_date=2024-01-12") == other_date
 
 
+@pytest.mark.parametrize("last", [0, 1, 2, 3, 8, 1_000_001])
+def test_the_end_of_a_journal_is_found_in_few_steps(last):
+    asked = []
+    assert last_in_row(lambda number: asked.append(number) or number <= last) == last
+    assert len(asked) <= 2 * last.bit_length() + 1
+
+
 def test_a_record_is_never_replaced(spark, output):
     folder = Location(spark, str(output))
     folder.write_record("note.json", {"city": "Ëlb"})
