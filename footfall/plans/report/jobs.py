@@ -1,24 +1,34 @@
 """Jobs that publish the whole daily report."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.defaults import REPORT_DATE, REPORT_HOUR
+from footfall.defaults import AGE_EDGES, CHANNELS, REPORT_DATE, REPORT_HOUR, RETENTION_DAYS, TOP_N
 from footfall.plans.report.publishing import ReportState, run_daily_report, write_report
-from footfall.plans.report.sections import ReportFacts
+from footfall.plans.report.sections import DEFAULT_SETTINGS, ReportSettings, shared_facts
 from footfall.plans.report.store import ReportStore
+from footfall.session import all_at_once
 from footfall.sinks.scratch import output_folder
 from footfall.sources.activity import read_activity
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 
 
 def daily_report(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    output_dir: str | None = None,
+    channels: Sequence[str] = CHANNELS,
+    lookback_days: int = RETENTION_DAYS,
+    top_n: int = TOP_N,
+    age_edges: Sequence[int] = AGE_EDGES,
 ) -> DataFrame:
     """Publish audience, demographics, new users, retention and engagement, and return every figure."""
     logs = FEED_ACTIONS.path_in(data_dir), MESSAGE_ACTIONS.path_in(data_dir)
-    return run_daily_report(spark, *logs, output_folder(spark, output_dir).path, report_date)
+    settings = ReportSettings(channels, lookback_days, top_n, age_edges)
+    return run_daily_report(spark, *logs, output_folder(spark, output_dir).path, report_date, settings=settings)
 
 
 def daily_report_restart(
@@ -33,15 +43,17 @@ def daily_report_restart(
     The first start publishes the report of two days earlier. The second gets through ``stop_after``
     sections of this date and stops within the next, leaving files without a record. The third resumes.
     """
-    facts = ReportFacts.of(read_activity(spark, data_dir))
-    store = ReportStore(output_folder(spark, output_dir))
+    activity, store = read_activity(spark, data_dir), ReportStore(output_folder(spark, output_dir))
     earlier_date = report_date - timedelta(days=2)
-    sections = facts.sections(report_date)
+    with shared_facts(activity, DEFAULT_SETTINGS.horizon(earlier_date)) as facts:
+        write_report(facts.sections(earlier_date), store, earlier_date)
+
+        sections, start = facts.sections(report_date), store.begin(report_date)
+        all_at_once(spark, lambda section: store.write_draft(section, start), sections[: stop_after + 1])
+        for section in sections[:stop_after]:
+            store.record(report_date, section, start)
 
-    write_report(facts.sections(earlier_date), store, earlier_date)
-    write_report(sections[:stop_after], store, report_date)
-    store.write(report_date, sections[stop_after])
-    write_report(sections, store, report_date, resume=True)
+        write_report(sections, store, report_date, resume=True)
     return store.contents(earlier_date).unionByName(store.contents(report_date))
 
 
@@ -52,16 +64,21 @@ def daily_report_incremental(
     output_dir: str | None = None,
     previous_run: datetime | None = None,
     received_before: datetime | None = None,
+    channels: Sequence[str] = CHANNELS,
+    lookback_days: int = RETENTION_DAYS,
+    top_n: int = TOP_N,
+    age_edges: Sequence[int] = AGE_EDGES,
 ) -> DataFrame:
     """Publish the daily report from saved state and the rows received since, and return every figure.
 
     State that is missing or older than ``previous_run``, by default the report's hour three days before, is
-    first brought up to that moment. While rows are still being loaded, give a moment up to which the logs
-    are complete as ``received_before``; without it, all rows are taken.
+    first brought up to that moment. Each log must grow in order of arrival. While a load is writing its files
+    in another order, give a moment up to which the logs are complete as ``received_before``.
     """
     activity = read_activity(spark, data_dir)
     output = output_folder(spark, output_dir)
-    state, store = ReportState(output / "_state"), ReportStore(output)
+    settings = ReportSettings(channels, lookback_days, top_n, age_edges)
+    state, store = ReportState(output / "_state", settings), ReportStore(output)
     previous_run = previous_run or datetime.combine(report_date - timedelta(days=3), time(REPORT_HOUR))
 
     state.advance(activity, min(previous_run.date(), report_date), previous_run)

@@ -9,17 +9,15 @@ from time import sleep
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.periods import received_between
-from footfall.operators.retention import retention_window
-from footfall.plans.report.sections import ReportFacts, Section
+from footfall.plans.report.sections import DEFAULT_SETTINGS, ReportFacts, ReportSettings, Section, shared_facts
 from footfall.plans.report.store import ReportStore
-from footfall.session import side_by_side
+from footfall.session import all_at_once, side_by_side
 from footfall.sinks.files import Location
 from footfall.sinks.scratch import Scratch
-from footfall.sinks.snapshots import Snapshots
+from footfall.sinks.snapshots import Snapshot, Snapshots
 from footfall.sources.activity import combine_activity
+from footfall.sources.arrivals import Arrivals, Position, arrivals_since
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, SHARED_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -57,28 +55,33 @@ def write_report(
 ) -> None:
     """Publish sections under their report date, in order. Other dates are never touched.
 
-    A plain run replaces whatever the date held. With ``resume``, the sections that an earlier run of the
-    date published are left as they are. The tables are computed side by side as drafts, so that one's
-    small last stages do not leave the cluster idle, and a table is replaced only once its draft is ready.
+    A plain run replaces whatever the date held, but only once all of the new report is written, so one that
+    fails to compute leaves the old report whole. With ``resume``, the sections that the date's last run
+    published are left as they are. The tables are computed side by side, so that one's small last stages do
+    not leave the cluster idle.
     """
-    start = store.begin(report_date)
-    if not resume:
-        store.withdraw(report_date)
-    published = store.published_by(report_date)
-    pending = [section for section in sections if section.position not in published]
-    tables = {section.table: section.table_rows for section in pending}
-
-    def draft(scratch: Scratch, table: str) -> DataFrame:
-        return retries.run(partial(scratch.save, tables[table]), f"computing {table} for {report_date}")
-
-    spark = store.location.spark
-    with Scratch(spark, "report") as scratch, side_by_side(spark, partial(draft, scratch), tables) as running:
+    spark, start = store.location.spark, store.begin(report_date, resume)
+    due = store.due(report_date, sections)
+    tables = {section.table: section.table_rows for section in due}
+    replaces = not store.published_by(report_date).keys().isdisjoint(section.position for section in due)
+
+    def write_drafts(table: str) -> None:
+        parts = [section for section in due if section.table == table]
+        with Scratch(spark, "report") as scratch:
+            rows = scratch.save(tables[table]) if len(parts) > 1 else tables[table]
+            all_at_once(spark, lambda part: store.write_draft(replace(part, table_rows=rows), start), parts)
+
+    def draft(table: str) -> None:
+        retries.run(partial(write_drafts, table), f"computing {table} for {report_date}")
+
+    with side_by_side(spark, draft, tables) as running:
         drafts = dict(zip(tables, running))
-        for section in pending:
-            ready = replace(section, table_rows=drafts[section.table].result())
-            retries.run(partial(store.write, report_date, ready), f"writing {section.name} for {report_date}")
-            store.record(report_date, ready, start)
+        for section in due:
+            for awaited in running if replaces else [drafts[section.table]]:
+                awaited.result()
+            retries.run(partial(store.record, report_date, section, start), f"publishing {section.name}")
             logger.info("published section %d, %s, for %s", section.position, section.name, report_date)
+    store.withdraw_others(report_date, sections)
 
 
 def run_daily_report(
@@ -89,54 +92,58 @@ def run_daily_report(
     report_date: date,
     resume: bool = False,
     retries: Retries = DEFAULT_RETRIES,
+    settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Publish the report of one date from the two logs, and return its figures as stored."""
+    """Publish the report of one date from the two logs, and return its figures as stored.
+
+    A log is a path, or ``table:`` and a name. Each is read three times: for presence, profiles and posts.
+    """
     activity = combine_activity(
         FEED_ACTIONS.narrowed(*SHARED_COLUMNS, "post_id").read(spark, feed_path),
         MESSAGE_ACTIONS.narrowed(*SHARED_COLUMNS).read(spark, messages_path),
     )
     store = ReportStore(Location(spark, output_dir))
-    write_report(ReportFacts.of(activity).sections(report_date), store, report_date, resume, retries)
+    with shared_facts(activity, settings.horizon(report_date)) as facts:
+        write_report(facts.sections(report_date, settings), store, report_date, resume, retries)
     return store.figures(report_date)
 
 
 @dataclass(frozen=True)
 class ReportState:
-    """The condensed facts of all log rows that were received before some moment.
+    """The condensed facts of the log rows up to some position, and beside them the logs' newest rows.
 
-    The facts and that moment are saved in one snapshot, so no stop or repeat can count a row twice.
+    These and the position are saved in one snapshot, so no stop or repeat can count a row twice.
     """
 
     location: Location
+    settings: ReportSettings = DEFAULT_SETTINGS
 
     def advance(self, activity: DataFrame, report_date: date, received_before: datetime | None = None) -> None:
-        """Take in the rows received since the last call, keeping what reports from ``report_date`` on need.
-
-        All rows received before ``received_before`` must be in the logs already. If it is not given, the logs
-        are taken to be complete through their latest arrival.
-        """
+        """Take in the rows received since the last call, keeping what reports from ``report_date`` on need."""
         snapshots = Snapshots(self.location)
         saved = snapshots.current()
-        read_until = datetime.fromisoformat(saved.notes["read_until"]) if saved else None
-        if received_before is None:
-            latest = received_between(activity, read_until, None).agg(F.max("received_at")).first()[0]
-            received_before = latest + timedelta(microseconds=1) if latest else datetime.min
-        if saved and received_before <= read_until:
+        new = arrivals_since(activity, Position.from_record(saved and saved.notes["position"]), received_before)
+        if new is None and saved:
             return
+        new = new or Arrivals(activity.limit(0), activity.limit(0), Position.from_record(None))
 
-        facts = ReportFacts.of(received_between(activity, read_until, received_before))
-        horizon = retention_window(report_date).first
+        facts, horizon = ReportFacts.of(new.settled), self.settings.horizon(report_date)
         if saved:
-            facts += ReportFacts(**saved.tables)
+            facts += _settled_facts(saved)
             horizon = max(horizon, date.fromisoformat(saved.notes["horizon"]))
-        snapshots.publish(vars(facts.condensed(horizon)), read_until=received_before.isoformat(), horizon=str(horizon))
-        logger.info("saved the report's state for rows received before %s", received_before)
+        tables = {**vars(facts.condensed(horizon)), "newest": new.newest}
+        snapshots.publish(tables, position=new.position.to_record(), horizon=str(horizon))
+        logger.info("saved the report's state for rows received before %s", max(new.position.read.values()))
 
     def sections(self, report_date: date) -> list[Section]:
-        """The report for one date, from the saved facts alone."""
+        """The report for one date, from what was saved alone."""
         saved = Snapshots(self.location).current()
         if saved is None:
             raise LookupError(f"no state is saved in {self.location.path}")
-        if retention_window(report_date).first < date.fromisoformat(saved.notes["horizon"]):
+        if self.settings.horizon(report_date) < date.fromisoformat(saved.notes["horizon"]):
             raise ValueError(f"the state has moved past {report_date}; run that report from the logs")
-        return ReportFacts(**saved.tables).sections(report_date)
+        return (_settled_facts(saved) + ReportFacts.of(saved.tables["newest"])).sections(report_date, self.settings)
+
+
+def _settled_facts(saved: Snapshot) -> ReportFacts:
+    return ReportFacts(**{name: rows for name, rows in saved.tables.items() if name != "newest"})

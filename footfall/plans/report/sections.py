@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.defaults import CHANNELS
+from footfall.defaults import AGE_EDGES, CHANNELS, RETENTION_DAYS, TOP_N
 from footfall.functions.clock import midnight_of
 from footfall.functions.events import has_user
 from footfall.functions.periods import day_of, monday_of
 from footfall.operators.audience import audience_overlap, audience_summary
 from footfall.operators.demographics import CELL, demographic_cells, demographic_report
-from footfall.operators.retention import cohort_retention, retention_matrix
+from footfall.operators.retention import cohort_retention, retention_matrix, retention_window
 from footfall.operators.weekly import engagement_of, post_weeks, weekly_new_users
+from footfall.sinks.scratch import cached
 from footfall.sources.activity import combine_activity
 
 
+@dataclass(frozen=True)
+class ReportSettings:
+    """The channels whose retention is shown and for how long, the length of the rankings, and the age bands."""
+
+    channels: Sequence[str] = CHANNELS
+    lookback_days: int = RETENTION_DAYS
+    top_n: int = TOP_N
+    age_edges: Sequence[int] = AGE_EDGES
+
+    def horizon(self, as_of: date) -> date:
+        """The first day of which a date's report needs every visit."""
+        return retention_window(as_of, self.lookback_days).first
+
+
+DEFAULT_SETTINGS = ReportSettings()
+
+
 @dataclass(frozen=True)
 class Section:
     """One part of the report: a table, or those of its rows that belong to one ``channel``."""
@@ -61,10 +80,11 @@ class ReportFacts:
         )
 
     def __add__(self, other: ReportFacts) -> ReportFacts:
+        both_post_weeks = self.post_weeks.unionByName(other.post_weeks)
         return ReportFacts(
             self.presence.unionByName(other.presence, allowMissingColumns=True),
             self.profiles.unionByName(other.profiles),
-            self.post_weeks.unionByName(other.post_weeks),
+            both_post_weeks.groupBy("event_week", "post_id").agg(F.sum("actions").alias("actions")),
         )
 
     def condensed(self, horizon: date) -> ReportFacts:
@@ -79,22 +99,34 @@ class ReportFacts:
             .agg(F.array_distinct(F.array(midnight_of(F.min(day)), midnight_of(F.max(day)))).alias("days"))
             .select("service", "user_id", "source", F.explode("days").alias("time"))
         )
-        actions = self.post_weeks.groupBy("event_week", "post_id").agg(F.sum("actions").alias("actions"))
-        return ReportFacts(presence, self.profiles.distinct(), actions)
+        return ReportFacts(presence, self.profiles.distinct(), self.post_weeks)
 
-    def sections(self, as_of: date, channels: Sequence[str] = CHANNELS) -> list[Section]:
+    def sections(self, as_of: date, settings: ReportSettings = DEFAULT_SETTINGS) -> list[Section]:
         """The report for one date, in order. Nothing is computed yet."""
-        matrix = retention_matrix(cohort_retention(self.presence, as_of, channels))
+        retention = cohort_retention(self.presence, as_of, settings.channels, settings.lookback_days)
+        matrix = retention_matrix(retention, settings.lookback_days)
+        cells = demographic_cells(self.profiles, settings.age_edges)
         parts = [
             ("audience_summary", audience_summary(audience_overlap(self.presence, as_of)), None),
-            ("demographic_report", demographic_report(demographic_cells(self.profiles)), None),
+            ("demographic_report", demographic_report(cells, settings.top_n), None),
             ("weekly_new_users", weekly_new_users(self.presence, as_of), None),
-            *[("retention_matrix", matrix, channel) for channel in channels],
+            *[("retention_matrix", matrix, channel) for channel in dict.fromkeys(settings.channels)],
             ("weekly_engagement", engagement_of(self.post_weeks.where(F.col("event_week") < monday_of(as_of))), None),
         ]
         return [Section(position, *part) for position, part in enumerate(parts, start=1)]
 
 
-def report_tables(feed: DataFrame, messages: DataFrame, as_of: date) -> dict[str, DataFrame]:
+@contextmanager
+def shared_facts(activity: DataFrame, horizon: date) -> Iterator[ReportFacts]:
+    """The facts in the logs, with the presence condensed once for the three sections that read it."""
+    facts = ReportFacts.of(activity)
+    with cached(facts.condensed(horizon).presence) as presence:
+        yield replace(facts, presence=presence)
+
+
+def report_tables(
+    feed: DataFrame, messages: DataFrame, as_of: date, settings: ReportSettings = DEFAULT_SETTINGS
+) -> dict[str, DataFrame]:
     """The report as lazy DataFrames by section name, in order, for callers who store it themselves."""
-    return {section.name: section.rows for section in ReportFacts.of(combine_activity(feed, messages)).sections(as_of)}
+    sections = ReportFacts.of(combine_activity(feed, messages)).sections(as_of, settings)
+    return {section.name: section.rows for section in sections}

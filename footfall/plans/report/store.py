@@ -1,10 +1,12 @@
 """The folder into which reports are published.
 
-Each section lies in ``<table>/report_date=<date>``. A journal for each date records which sections are
-complete and which start of the job published them; files that it does not vouch for are never read.
+Each section lies in ``<table>/report_date=<date>``. It is written under a hidden name, then recorded in its
+date's journal, and only then moved into place. So not even a plain Parquet reader sees a section that is
+unfinished or unrecorded. A section that gives way moves to ``_replaced``, which may be left to expire.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -15,29 +17,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.defaults import RETENTION_DAYS
 from footfall.functions.aggregates import literal_rows
 from footfall.functions.events import SEGMENTS
 from footfall.plans.report.sections import Section
 from footfall.sinks.dated import report_folder
 from footfall.sinks.files import Journal, Location
 
+Entry = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class FigureColumns:
-    """The columns of a table that hold its figures, and those that say what a row is about."""
+    """A pattern for the columns of a table that hold its figures, and the columns that say what a row is about."""
 
-    measures: Sequence[str]
+    measures: str
     series: str | None = None
     item: str | None = None
 
 
 FIGURE_COLUMNS = {
-    "audience_summary": FigureColumns([*SEGMENTS, "all_users"]),
-    "demographic_report": FigureColumns(["users"], "dimension", "category"),
-    "weekly_new_users": FigureColumns(["new_users"], "source", "reg_week"),
-    "retention_matrix": FigureColumns([f"d{n}" for n in range(RETENTION_DAYS + 1)], "source", "start_date"),
-    "weekly_engagement": FigureColumns(["actions", "posts"], item="event_week"),
+    "audience_summary": FigureColumns("|".join([*SEGMENTS, "all_users"])),
+    "demographic_report": FigureColumns("users", "dimension", "category"),
+    "weekly_new_users": FigureColumns("new_users", "source", "reg_week"),
+    "retention_matrix": FigureColumns(r"d\d+", "source", "start_date"),
+    "weekly_engagement": FigureColumns("actions|posts", item="event_week"),
 }
 
 
@@ -47,22 +50,25 @@ class ReportStore:
 
     location: Location
 
-    def begin(self, report_date: date) -> int:
-        """Record that a run starts, and return its number among all starts in this folder."""
-        return Journal(self.location / "_starts").append({"report_date": str(report_date)})
+    def begin(self, report_date: date, resume: bool = False) -> int:
+        """Record that a run starts, and return its number among all starts in this folder.
 
-    def withdraw(self, report_date: date) -> None:
-        """Mark all sections of a date as unpublished, before they are written anew."""
-        if self._entries(report_date):
-            self._journal(report_date).append({"sections": []})
+        Unless it resumes, the date's sections become due again. They stay published until they are replaced.
+        """
+        start = Journal(self.location / "_starts").append({"report_date": str(report_date)})
+        for entry in (entries := self._entries(report_date)):
+            self._install(report_date, entry)
+        if entries and not resume:
+            self._journal(report_date).append({"sections": [{**entry, "due": True} for entry in entries]})
+        return start
 
-    def write(self, report_date: date, section: Section) -> None:
-        """Replace a section's files. It stays unpublished until :meth:`record` is called."""
+    def write_draft(self, section: Section, start: int) -> None:
+        """Write a section's files where no reader looks, ready for :meth:`record`."""
         rows = section.rows if section.channel is None else section.rows.drop("source")
-        self._folder(report_date, section.table, section.channel).write_table(rows)
+        self._hidden("_drafts", start, section.position).write_table(rows)
 
     def record(self, report_date: date, section: Section, start: int) -> None:
-        """Mark a written section as published."""
+        """Publish a drafted section in place of any earlier version. It may be repeated after a failure."""
         entry = {
             "position": section.position,
             "table": section.table,
@@ -70,21 +76,39 @@ class ReportStore:
             "schema": section.table_rows.schema.jsonValue(),
             "start": start,
         }
-        self._journal(report_date).append({"sections": [*self._entries(report_date), entry]})
+        others = [other for other in self._entries(report_date) if not _is_of(other, section)]
+        self._journal(report_date).append({"sections": sorted([*others, entry], key=lambda each: each["position"])})
+        self._install(report_date, entry)
+
+    def withdraw_others(self, report_date: date, sections: Collection[Section]) -> None:
+        """Unpublish what a date holds beyond the given sections, such as a channel that is no longer reported."""
+        entries = self._entries(report_date)
+        kept = [entry for entry in entries if any(_is_of(entry, section) for section in sections)]
+        if kept != entries:
+            for entry in entries:
+                if entry not in kept:
+                    self._make_way(report_date, entry, "withdrawn")
+            self._journal(report_date).append({"sections": kept})
 
     def published_by(self, report_date: date) -> dict[int, int]:
         """For each published position of a date, the number of the start that published it."""
         return {entry["position"]: entry["start"] for entry in self._entries(report_date)}
 
+    def due(self, report_date: date, sections: Collection[Section]) -> list[Section]:
+        """Those of some sections that were not published since the date was last begun afresh."""
+        current = [entry for entry in self._entries(report_date) if not entry.get("due")]
+        return [section for section in sections if not any(_is_of(entry, section) for entry in current)]
+
     def sections(self, report_date: date) -> list[Section]:
         """The published sections of a date, as stored."""
         sections = []
         for entry in self._entries(report_date):
-            table, channel = entry["table"], entry["channel"]
-            rows = self._folder(report_date, table, channel).read_table(StructType.fromJson(entry["schema"]))
-            if channel is not None:
-                rows = rows.withColumn("source", F.lit(channel))
-            sections.append(Section(entry["position"], table, rows, channel))
+            draft = self._hidden("_drafts", entry["start"], entry["position"])
+            folder = draft if draft.exists() else self._folder(report_date, entry)
+            rows = folder.read_table(StructType.fromJson(entry["schema"]))
+            if entry["channel"] is not None:
+                rows = rows.withColumn("source", F.lit(entry["channel"]))
+            sections.append(Section(entry["position"], entry["table"], rows, entry["channel"]))
         return sections
 
     def figures(self, report_date: date) -> DataFrame:
@@ -112,15 +136,32 @@ class ReportStore:
             )
         )
 
-    def _entries(self, report_date: date) -> list[dict[str, Any]]:
+    def _install(self, report_date: date, entry: Entry) -> None:
+        """Move a recorded section into place, unless that has happened."""
+        if (draft := self._hidden("_drafts", entry["start"], entry["position"])).exists():
+            self._make_way(report_date, entry, "previous")
+            draft.move_to(self._folder(report_date, entry))
+
+    def _make_way(self, report_date: date, entry: Entry, name: str) -> None:
+        if (folder := self._folder(report_date, entry)).exists():
+            folder.move_to(self._hidden("_replaced", entry["start"], entry["position"]) / name)
+
+    def _entries(self, report_date: date) -> list[Entry]:
         return self._journal(report_date).last().get("sections", [])
 
     def _journal(self, report_date: date) -> Journal:
         return Journal(self.location / "_published" / str(report_date))
 
-    def _folder(self, report_date: date, table: str, channel: str | None) -> Location:
-        folder = report_folder(self.location, table, report_date)
-        return folder if channel is None else folder / f"source={quote(channel, safe='')}"
+    def _hidden(self, kind: str, start: int, position: int) -> Location:
+        return self.location / kind / f"start-{start}-section-{position}"
+
+    def _folder(self, report_date: date, entry: Entry) -> Location:
+        folder = report_folder(self.location, entry["table"], report_date)
+        return folder if entry["channel"] is None else folder / f"source={quote(entry['channel'], safe='')}"
+
+
+def _is_of(entry: Entry, section: Section) -> bool:
+    return (entry["table"], entry["channel"]) == (section.table, section.channel)
 
 
 def _figures_of(section: Section) -> DataFrame:
@@ -134,7 +175,7 @@ def _figures_of(section: Section) -> DataFrame:
             F.lit(section.table).alias("section"),
             text(columns.series).alias("series"),
             text(columns.item).alias("item"),
-            *columns.measures,
+            *[name for name in section.table_rows.columns if re.fullmatch(columns.measures, name)],
         )
         .unpivot(["position", "section", "series", "item"], None, "measure", "value")
         .where(F.col("value").isNotNull())

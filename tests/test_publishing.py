@@ -14,9 +14,10 @@ from footfall.plans.report.sections import Section
 from footfall.plans.report.store import ReportStore
 from footfall.sinks.files import Journal, Location
 from footfall.sources.activity import read_activity
-from footfall.sources.tables import MESSAGE_ACTIONS, MissingColumnsError
+from footfall.sources.columns import MissingColumnsError
+from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 from tests.comparing import assert_matches_definition, rows
-from tests.made_up import awkward_tables, write_tables
+from tests.made_up import awkward_tables, message, view, write_tables
 from tests.stopping import data_files, stopping
 
 TODAY, MONDAY = date(2024, 1, 31), date(2024, 1, 29)
@@ -54,6 +55,11 @@ def values(store, day):
     return [row.value for row in store.figures(day).orderBy("position").collect()]
 
 
+def seen_by_a_plain_reader(store):
+    table = store.location / "weekly_new_users"
+    return [row.new_users for row in table.spark.read.parquet(table.path).collect()]
+
+
 def test_a_rerun_replaces_only_its_own_date_even_with_nothing(store, sections_of):
     write_report(sections_of(1), store, MONDAY)
     write_report(sections_of(2), store, TODAY)
@@ -93,8 +99,49 @@ def test_a_restart_goes_on_at_the_section_that_failed(store, sections_of, tmp_pa
 def test_a_section_that_a_rerun_wrote_but_did_not_record_is_not_published(store, sections_of):
     write_report(sections_of(1), store, TODAY)
     with stopping(ReportStore, "record", when=lambda _, day, section, start: section.position == 2):
-        write_report(sections_of(2), store, TODAY)
-    assert values(store, TODAY) == [2]
+        write_report(sections_of(2), store, TODAY, retries=NO_RETRIES)
+    assert values(store, TODAY) == [2, 1, 1, 1]
+    assert seen_by_a_plain_reader(store) == [1]
+
+
+def test_a_rerun_that_fails_leaves_the_old_report_whole_until_it_is_resumed(store, sections_of):
+    write_report(sections_of(1), store, TODAY)
+    first, second, third = sections_of(2)
+    with pytest.raises(Exception, match="stopped by the test"):
+        write_report([first, second, failing(third)], store, TODAY, retries=NO_RETRIES)
+    assert (values(store, TODAY), seen_by_a_plain_reader(store)) == ([1, 1, 1, 1], [1])
+    write_report(sections_of(3), store, TODAY, resume=True)
+    assert (values(store, TODAY), seen_by_a_plain_reader(store)) == ([3, 3, 3, 3], [3])
+
+
+def test_a_recorded_section_that_was_not_moved_into_place_is_moved_by_the_next_start(store, sections_of):
+    write_report(sections_of(1), store, TODAY)
+    with stopping(Location, "move_to", when=lambda _, target: "/weekly_new_users/" in target.path):
+        write_report(sections_of(2), store, TODAY, retries=NO_RETRIES)
+    assert values(store, TODAY) == [2, 2, 1, 1]
+    write_report(sections_of(3), store, TODAY, resume=True)
+    assert (values(store, TODAY), seen_by_a_plain_reader(store)) == ([2, 2, 3, 3], [2])
+
+
+def test_a_report_with_other_settings_reads_named_tables_three_times(spark, tmp_path):
+    feed = [view(1, "2024-01-01", source="tv"), view(1, "2024-01-26", source="tv"), view(2, "2024-01-20", age=60)]
+    data_dir, output = write_tables(tmp_path, feed, [message(3, "2024-01-20", city="Y")]), str(tmp_path / "reports")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda user: reads.add(1) is None, "boolean")
+    for log in (FEED_ACTIONS, MESSAGE_ACTIONS):
+        log.read_in(spark, data_dir).where(counted("user_id")).createOrReplaceTempView(log.name)
+
+    jobs.daily_report(spark, data_dir, output_dir=output)
+    figures = jobs.daily_report(spark, "table:", TODAY, output, ["tv"], lookback_days=29, top_n=1, age_edges=[50])
+    assert sorted(row[3:] for row in rows(figures) if row[1] == 4 or row[3] in ("age", "city")) == [
+        ("age", "0-49", "users", 2),
+        ("age", "50+", "users", 1),
+        ("city", "X", "users", 2),
+        ("tv", "2024-01-01", "d0", 1),
+        ("tv", "2024-01-01", "d25", 1),
+    ]
+    assert rows(spark.read.parquet(f"{output}/retention_matrix").select("source")) == [("tv",)]
+    assert reads.value <= 3 * 4
 
 
 def test_a_failed_section_is_retried_twice_five_minutes_apart(store, sections_of, monkeypatch):
