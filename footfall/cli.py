@@ -12,11 +12,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.catalog import Job, all_jobs
+from footfall.defaults import AGE_EDGES, CHANNELS, RETENTION_DAYS, TOP_N
 from footfall.plans.report.publishing import DEFAULT_RETRIES, Retries, run_daily_report
+from footfall.plans.report.sections import ReportSettings
 from footfall.session import build_session
 from footfall.sinks.files import Location
 from footfall.streaming import ingest, monitors, report, sessions
-from footfall.streaming.replay import inbox_streams
+from footfall.streaming.replay import BATCH_BYTES, inbox_streams
 
 LIVE_TABLES = {
     "landing": ingest.LiveLanding,
@@ -72,10 +74,15 @@ def run_report(
     resume: bool = False,
     retries: int = DEFAULT_RETRIES.count,
     retry_seconds: float = DEFAULT_RETRIES.pause.total_seconds(),
+    channels: Sequence[str] = CHANNELS,
+    lookback_days: int = RETENTION_DAYS,
+    top_n: int = TOP_N,
+    age_edges: Sequence[int] = AGE_EDGES,
 ) -> DataFrame:
-    """Publish the daily report from two log locations, or resume one that stopped."""
+    """Publish the daily report from two logs, each a path or table:<name>, or resume one that stopped."""
     policy = Retries(retries, timedelta(seconds=retry_seconds))
-    return run_daily_report(spark, feed, messages, output_dir, report_date, resume, policy)
+    settings = ReportSettings(channels, lookback_days, top_n, age_edges)
+    return run_daily_report(spark, feed, messages, output_dir, report_date, resume, policy, settings)
 
 
 def run_live_table(
@@ -85,16 +92,17 @@ def run_live_table(
     output_dir: str,
     every: str | None = None,
     report_date: date | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Bring a live table up to date with the files in an inbox, or keep it so at an interval such as '1 minute'.
 
-    Only the retention table takes a report date.
+    Only the retention table takes a report date. A batch takes up to ``batch_bytes`` of each input, oldest files first.
     """
     if (table == "retention") != (report_date is not None):
         raise SystemExit("--report-date goes with --table retention, and with no other table")
     settings = {"report_date": report_date} if report_date else {}
     live = LIVE_TABLES[table](Location(spark, output_dir) / f"live_{table}", **settings)
-    streams = inbox_streams(live, Location(spark, inbox))
+    streams = inbox_streams(live, Location(spark, inbox), maxBytesPerTrigger=str(batch_bytes))
     if every:
         live.start(*streams, every=every)
         spark.streams.awaitAnyTermination()
@@ -105,8 +113,9 @@ def run_live_table(
 
 def _add_options_of(job: Job, command: argparse.ArgumentParser) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        # A scheduled command that forgot its date would otherwise publish the default date for ever.
-        required = parameter.default is parameter.empty or (parameter.name == "report_date" and bool(parameter.default))
+        # A scheduled command would otherwise publish the default date for ever, or into a folder that nobody knows.
+        is_vital = parameter.name == "output_dir" or (parameter.name == "report_date" and bool(parameter.default))
+        required = parameter.default is parameter.empty or is_vital
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,

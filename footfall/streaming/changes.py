@@ -3,18 +3,8 @@
 All of them reduce rows before the shuffle. They run in the ``update`` output mode.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from typing import Any
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Users share an entry of state with those whose ids differ only in this many low bits. That bounds an entry
-# at 256 users, and spares Python a call for each of them.
-USER_BLOCK_BITS = 8
 
 
 def this_batch() -> Column:
@@ -36,43 +26,3 @@ def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
-
-
-def fold_per_user(stream: DataFrame, keys: Sequence[str], fold: Callable[[int, int], int]) -> DataFrame:
-    """Fold the whole numbers in ``value`` for each ``user_id`` and key, and report each change of the result.
-
-    A change is a row of the keys, the new ``value`` and a ``sign`` of 1. Unless the user is new, a second row
-    takes back the old value with a sign of -1. Built-in aggregates cannot give that old value. Neither the
-    order nor repeats of values may matter to ``fold``.
-    """
-    keys = list(keys)
-    values = stream.select(*keys, "user_id", F.col("value").cast("long"))
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.Table.from_batches([batch]).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    def update(key: tuple[Any, ...], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = dict(zip(*state.get)) if state.exists else {}
-        new = dict(old)
-        for frame in frames:
-            for user, value in zip(frame["user_id"].tolist(), frame["value"].tolist()):
-                new[user] = fold(new.get(user, value), value)
-        changed = [user for user, value in new.items() if old.get(user) != value]
-        if changed:
-            state.update((list(new), list(new.values())))
-            changes = [(new[user], 1) for user in changed] + [(old[user], -1) for user in changed if user in old]
-            yield pd.DataFrame(changes, columns=["value", "sign"]).assign(**dict(zip(keys, key)))
-
-    return (
-        values.mapInArrow(distinct, values.schema.toNullable())
-        .withColumn("block", F.shiftright("user_id", USER_BLOCK_BITS))
-        .groupBy(*keys, "block")
-        .applyInPandasWithState(
-            update,
-            outputStructType=values.select(*keys, "value").schema.toNullable().add("sign", "long"),
-            stateStructType="users array<long>, folded array<long>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )

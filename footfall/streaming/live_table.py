@@ -28,8 +28,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # The slower log decides what can be forgotten, so a log that lags loses no rows.
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    # No result waits for the watermark, so expired state can just as well go with the next rows.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # When the watermark has moved, a batch without rows drops the expired state before a query stops.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
 
 

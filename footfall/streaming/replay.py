@@ -1,20 +1,26 @@
 """Playing stored tables through a live table, to give it its history or to check it against the batch jobs."""
 
-from datetime import datetime
+import math
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import one_if
-from footfall.functions.clock import moment
-from footfall.sinks.files import Location, write_tables
+from footfall.functions.clock import epoch_micros, moment
+from footfall.functions.periods import received_between
+from footfall.functions.ranges import Ranges
+from footfall.sinks.files import Journal, Location, write_tables
+from footfall.sources.tables import NAMED, InputTable
 from footfall.streaming.live_table import LiveTable
 
+# One batch takes about this much input at most. State holds one batch beyond what a table must remember.
+BATCH_BYTES = 64 * 1024**3
+
 # Unless told otherwise, a replay gives its state one partition for this much input, and at least one for each core.
 BYTES_PER_STATE_PARTITION = 1024**3
 
-_REQUEST = "replay.json"
+_ARRIVAL_FOLDER = "received_date="
 
 
 def inbox_streams(table: LiveTable, inbox: Location, **options: str) -> list[DataFrame]:
@@ -24,44 +30,91 @@ def inbox_streams(table: LiveTable, inbox: Location, **options: str) -> list[Dat
     return [log.read_stream(inbox.spark, (inbox / log.name).path, **options) for log in table.inputs]
 
 
-def replay(table: LiveTable, data_dir: str, batches: int, state_partitions: int | None = None) -> DataFrame:
+def replay(
+    table: LiveTable, data_dir: str, batches: int, state_partitions: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Deliver all stored rows to a live table in order of arrival, and return its result.
 
-    The rows are cut into ``batches`` deliveries of about equal size. The table stops after each and starts
-    again from its saved progress, as it does when a scheduler runs it. Repeating a replay makes only the
-    deliveries that are still waiting. Files that are later put into the table's ``inbox`` continue it.
+    The rows are cut into ``batches`` deliveries of about equal size, or into more if those would exceed
+    ``batch_bytes``. The table stops after each and starts again from its saved progress, as it does when a
+    scheduler runs it. Repeating a replay delivers what is still waiting, and what the tables have gained since.
+
+    Tables in ``received_date`` folders are read in place, whole days at a time. Others are first copied into
+    the table's ``inbox``, where further files continue the replay.
     """
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, but got {batches}")
-    spark, inbox, waiting = table.location.spark, table.location / "inbox", table.location / "waiting"
-    request = {"data_dir": data_dir, "batches": batches}
-    if not (waiting / _REQUEST).exists():
-        _cut_into_deliveries({waiting / log.name: log.read_in(spark, data_dir) for log in table.inputs}, batches)
-        waiting.write_record(_REQUEST, request)
-    elif waiting.read_record(_REQUEST) != request:
+    spark, request = table.location.spark, {"data_dir": data_dir, "batches": batches}
+    logs = {log: log.read_in(spark, data_dir) for log in table.inputs}
+    if not (table.location / "_replay.json").exists():
+        table.location.write_record("_replay.json", request)
+    elif table.location.read_record("_replay.json") != request:
         raise FileExistsError(f"{table.location.path} holds another replay; use a new folder")
 
-    partitions = max(spark.sparkContext.defaultParallelism, waiting.size_in_bytes() // BYTES_PER_STATE_PARTITION)
-    streams = inbox_streams(table, inbox)
-    for number in range(batches):
-        for log in table.inputs:
-            if (files := waiting / log.name / f"delivery={number}").exists():
-                files.move_to(inbox / log.name / f"replay-{number}")
-        table.catch_up(*streams, state_partitions=state_partitions or partitions)
+    folders = {} if data_dir.startswith(NAMED) else {log: Location(spark, log.path_in(data_dir)) for log in logs}
+    # A named table is taken to need eight bytes for each value.
+    size = sum(folders[log].size_in_bytes() if folders else 8 * len(log.schema) * logs[log].count() for log in logs)
+    deliveries = max(batches, math.ceil(size / batch_bytes))
+    in_place = folders and all(map(_arrival_days, folders.values()))
+    partitions = state_partitions or max(spark.sparkContext.defaultParallelism, size // BYTES_PER_STATE_PARTITION)
+    for streams in _by_folders(folders, size / deliveries) if in_place else _by_copies(table, logs, deliveries):
+        table.catch_up(*streams, state_partitions=partitions)
     return table.read()
 
 
-def _cut_into_deliveries(tables: dict[Location, DataFrame], batches: int) -> None:
-    """Copy each table into one folder per delivery, cutting all of them at the same moments."""
-    cuts = _arrival_cuts(list(tables.values()), batches)
-    delivery = sum((one_if(F.col("received_at") > moment(cut)) for cut in cuts), F.lit(0))
-    write_tables({folder: rows.withColumn("delivery", delivery) for folder, rows in tables.items()}, ["delivery"])
+def _arrival_days(folder: Location) -> list[str]:
+    return [name for name in folder.names() if name.startswith(_ARRIVAL_FOLDER)]
+
+
+def _by_folders(folders: dict[InputTable, Location], size: float) -> Iterator[list[DataFrame]]:
+    """For each run of days of about the given size, streams of those folders. They skip the files seen before."""
+    days = sorted({day for folder in folders.values() for day in _arrival_days(folder)})
+    taken, filled = [], 0
+    for day in days:
+        taken.append(day)
+        filled += sum((folder / day).size_in_bytes() for folder in folders.values() if (folder / day).exists())
+        if filled >= size or day == days[-1]:
+            pattern = "{" + ",".join(taken) + "}"
+            # Days may have been written in any order, so no file is too old to be taken or remembered.
+            yield [log.read_stream(at.spark, (at / pattern).path, maxFileAge="36500d") for log, at in folders.items()]
+            taken, filled = [], 0
+
+
+def _by_copies(table: LiveTable, logs: dict[InputTable, DataFrame], deliveries: int) -> Iterator[list[DataFrame]]:
+    """The streams of the inbox, after each move of a delivery into it: first those left waiting, then new ones."""
+    inbox, waiting = table.location / "inbox", table.location / "waiting"
+    streams, copies = inbox_streams(table, inbox), Journal(waiting / "_copies")
+
+    def deliver(copy: int, count: int) -> Iterator[list[DataFrame]]:
+        for number in range(count):
+            ready = {log: waiting / str(copy) / log.name / f"delivery={number}" for log in logs}
+            if ready := {log: files for log, files in ready.items() if files.exists()}:
+                for log, files in ready.items():
+                    files.move_to(inbox / log.name / f"replay-{copy}-{number}")
+                yield streams
+
+    if last := copies.last_number():
+        # A delivery may have been moved, but not taken in.
+        yield streams
+        yield from deliver(last, copies.last()["deliveries"])
+        whole = sum(rows.count() for rows in logs.values())
+        logs = {log: _undelivered(rows, log, inbox / log.name) for log, rows in logs.items()}
+        deliveries = math.ceil(deliveries * sum(rows.count() for rows in logs.values()) / max(whole, 1))
+    if deliveries:
+        arrival = epoch_micros(F.col("received_at"))
+        arrivals = reduce(DataFrame.union, [rows.select("received_at") for rows in logs.values()])
+        delivery = Ranges.of_keys(arrivals, arrival, deliveries).number(arrival)
+        cut = {waiting / str(last + 1) / log.name: rows.withColumn("delivery", delivery) for log, rows in logs.items()}
+        write_tables(cut, ["delivery"])
+        yield from deliver(copies.append({"deliveries": deliveries}), deliveries)
 
 
-def _arrival_cuts(tables: list[DataFrame], batches: int) -> list[datetime]:
-    """The moments that cut the rows of all tables into so many parts of about equal size."""
-    if batches < 2:
-        return []
-    arrivals = reduce(DataFrame.union, [rows.select("received_at") for rows in tables])
-    ranks = [part / batches for part in range(1, batches)]
-    return arrivals.agg(F.approx_percentile("received_at", ranks, 100 * batches)).first()[0] or []
+def _undelivered(rows: DataFrame, log: InputTable, inbox: Location) -> DataFrame:
+    """The rows that arrived after all in an inbox, and those of its latest moment that it does not have."""
+    delivered = inbox.spark.read.schema(log.schema).parquet(inbox.path, recursiveFileLookup=True)
+    latest = delivered.agg(F.max("received_at")).first()[0]
+    if latest is None:
+        return rows
+    recent = received_between(rows, latest, None).select(*log.schema.names)
+    is_tied = F.col("received_at") == moment(latest)
+    return recent.where(~is_tied).union(recent.where(is_tied).exceptAll(delivered.where(is_tied)))

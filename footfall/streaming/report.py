@@ -1,21 +1,22 @@
 """The sections of the daily report, kept current. Every row counts here, however late it arrives."""
 
-import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.defaults import CHANNELS, REPORT_DATE, RETENTION_DAYS
-from footfall.functions.aggregates import one_if
-from footfall.functions.bitsets import WORD_BITS, single_bit
+from footfall.functions.aggregates import one_if, rows_of
 from footfall.functions.events import SEGMENTS, SERVICES, has_user, is_account, service_segment
 from footfall.functions.periods import week_of
-from footfall.operators.retention import cohort_visits, retention_window, visit_days, visits, with_rates
+from footfall.operators.retention import cohort_visits, retention_window, visits, with_rates
+from footfall.sinks.dated import DatedTable, UpsertTable
 from footfall.sinks.files import Location
+from footfall.sinks.scratch import Scratch
 from footfall.sources.activity import combine_activity
-from footfall.streaming.changes import first_sightings, fold_per_user, this_batch
+from footfall.streaming.changes import first_sightings, this_batch
 from footfall.streaming.live_table import logs_with
 from footfall.streaming.totals import SnapshotTotals, WeeklyTotals
 
@@ -54,16 +55,53 @@ class LiveAudienceOverlap(SnapshotTotals):
 
 
 class LiveWeeklyNewUsers(WeeklyTotals):
-    """New users per week and channel. A late row of an earlier week moves its user back to that week."""
+    """New users per week and channel. A late row of an earlier week moves its user back to that week.
+
+    The state holds two weeks for each user: the earliest, and the one in which they were first counted. The
+    few users who have moved are also listed in a table, which says where to take them from if they move again.
+    """
 
     inputs = logs_with("source")
     keys = {"reg_week": "date", "source": "string"}
     counts = ("new_users",)
 
     def changes(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
-        weeks = _timed_activity(feed, messages).where(has_user()).withColumn("value", F.unix_date(week_of()))
-        return fold_per_user(weeks, ["source"], min).select(
-            F.date_from_unix_date("value").alias("reg_week"), "source", F.col("sign").alias("new_users")
+        return (
+            _timed_activity(feed, messages)
+            .where(has_user())
+            .withColumns({"week": week_of(), "batch": this_batch()})
+            .groupBy("user_id", "source")
+            .agg(F.min(F.struct("week", "batch")).alias("earliest"), F.min(F.struct("batch", "week")).alias("first"))
+            .withColumn("batch", this_batch())
+            .where(F.col("earliest.batch") == F.col("batch"))
+            .select("user_id", "source", F.col("first.week").alias("first_week"), F.col("earliest.week").alias("week"))
+        )
+
+    def batch_totals(self, changes: DataFrame) -> DataFrame:
+        return changes
+
+    def add(self, batch: int, changes: DataFrame) -> bool:
+        has_moved = F.col("week") < F.col("first_week")
+        with Scratch(self.location.spark, "new-users") as scratch:
+            users, seen = scratch.save_and_measure(changes, weeks=F.collect_set(F.when(has_moved, F.col("first_week"))))
+            moved = users.where(has_moved)
+            stays = moved.withColumns({"week": F.col("first_week"), "moves_now": F.lit(True)})
+            left = (
+                stays.unionByName(self._moved.table.read_dates(seen["weeks"]), allowMissingColumns=True)
+                .groupBy("user_id", "source")
+                .agg(F.min("week").alias("reg_week"), (-F.count("moves_now")).alias("new_users"))
+            )
+            entered = users.select("user_id", "source", F.col("week").alias("reg_week"), F.lit(1).alias("new_users"))
+            # The totals need the moves as they were before this batch, so they are stored first.
+            super().add(batch, self.summed(entered.unionByName(left)))
+            return self._moved.apply(batch, moved)
+
+    @property
+    def _moved(self) -> UpsertTable:
+        schema = StructType.fromDDL("user_id bigint, source string, first_week date, week date")
+        return UpsertTable(
+            DatedTable(self.location / "moved_users", schema, "first_week"),
+            lambda moves: moves.groupBy("user_id", "source", "first_week").agg(F.min("week").alias("week")),
         )
 
 
@@ -102,14 +140,26 @@ class LiveCohortRetention(SnapshotTotals):
         # The state numbers its days from the start of the window, so each report date needs its own.
         super().__init__(location / str(report_date))
         self.window, self.channels = retention_window(report_date, lookback_days), channels
-        if 2 * len(self.window) > WORD_BITS:
-            raise ValueError(f"a live triangle can look back {WORD_BITS // 2 - 1} days at most")
 
     def changes(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
-        rows = visits(combine_activity(feed, messages), self.window, self.channels)
-        users = fold_per_user(rows.withColumn("value", single_bit(F.col("visit"))), ["source"], operator.or_)
-        days = visit_days(F.array("value"), self.window)
-        return cohort_visits(users.select("source", days.alias("days"), F.col("sign").alias("users")), self.window)
+        """The state holds the batch in which each of a user's visits was first seen, which tells old from new."""
+
+        def days(counts: Callable[[Column], Column]) -> Column:
+            return F.array_compact(F.transform("seen", lambda at, visit: F.when(counts(at), F.shiftright(visit, 1))))
+
+        batch = F.col("batch")
+        seen = [F.min(F.when(F.col("visit") == visit, batch)) for visit in range(2 * len(self.window))]
+        now, before = days(lambda at: at.isNotNull()), days(lambda at: at != batch)
+        users = (
+            visits(combine_activity(feed, messages), self.window, self.channels)
+            .withColumn("batch", this_batch())
+            .groupBy("source", "user_id")
+            .agg(F.array(*seen).alias("seen"))
+            .withColumn("batch", this_batch())
+            .where(F.array_contains("seen", batch))
+            .select("source", rows_of({"days": now, "users": 1}, {"days": before, "users": -1}))
+        )
+        return cohort_visits(users.where(F.size("days") > 0), self.window)
 
     def read(self) -> DataFrame:
         return with_rates(super().read()).drop("first_cohort")

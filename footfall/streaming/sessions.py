@@ -1,5 +1,7 @@
 """Sessions across both services, built from the live logs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,51 +9,90 @@ from pyspark.sql.types import StructType
 
 from footfall.defaults import SESSION_GAP_MINUTES
 from footfall.functions.aggregates import one_if
-from footfall.functions.events import in_feed, in_messages
+from footfall.functions.clock import MICROS_PER_SECOND, epoch_micros, to_instant
+from footfall.functions.events import SERVICES, in_feed, in_messages
+from footfall.sinks.scratch import Scratch
+from footfall.sinks.snapshots import Snapshots
 from footfall.sources.activity import combine_activity
-from footfall.streaming.event_time import on_time
+from footfall.streaming.event_time import ALLOWED_DELAY, exclusion_reason
 from footfall.streaming.live_table import BatchFolders, LiveTable, logs_with
 
 _SESSIONS = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, feed_rows bigint, message_rows bigint"
 )
 
+# For this many microseconds after a session's end, a row can arrive that counts and belongs to it.
+_OPEN_MICROS = (ALLOWED_DELAY + timedelta(minutes=SESSION_GAP_MINUTES)) // timedelta(microseconds=1)
+
 
 class LiveSessions(LiveTable):
     """The sessions of the rows that arrive within a day. A delayed row that bridges two sessions joins them.
 
-    A session is written once, and forgotten, when no row that counts can reach it any more. Until then it
-    lies in the query's saved state, from where :meth:`read` takes it.
+    A session is appended to ``closed_sessions`` once, and forgotten, when no row that counts can reach it any
+    more in either log. Until then it lies in the table of open sessions, which is all the state there is and
+    which each batch publishes anew.
     """
 
     inputs = logs_with()
 
     def writers(self, feed: DataFrame, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        sessions = (
-            combine_activity(on_time(feed), on_time(messages))
-            .groupBy("user_id", F.session_window("event_time", f"{SESSION_GAP_MINUTES} minutes"))
-            .agg(
-                F.min("time").alias("session_start"),
-                F.max("time").alias("session_end"),
-                F.count_if(in_feed()).alias("feed_rows"),
-                F.sum(one_if(in_messages())).alias("message_rows"),
-            )
-            .drop("session_window")
-        )
-        return {"sessions": sessions.writeStream.outputMode("append").foreachBatch(self._closed.write)}
+        rows = combine_activity(feed, messages).where(exclusion_reason(ALLOWED_DELAY).isNull())
+        return {"sessions": rows.writeStream.foreachBatch(self._add)}
 
     def read(self) -> DataFrame:
         """The closed and the open sessions, both as of the last complete batch."""
-        batch = self.last_batch("sessions")
-        closed = self._closed.read(through=batch)
-        return closed if batch < 0 else closed.unionByName(self._open_sessions(batch))
+        current = self._open.current()
+        closed = self._closed.read(through=current.notes["batch"] if current else -1)
+        return closed.unionByName(current.tables["sessions"]) if current else closed
 
-    def _open_sessions(self, batch: int) -> DataFrame:
-        reader = self.location.spark.read.format("statestore").option("batchId", batch)
-        # The state names each value after its aggregate function, so the query uses no function twice.
-        state = reader.load(self.progress("sessions").path).select("value.*")
-        return state.select("user_id", "min", "max", "count", "sum").toDF(*self._closed.schema.names)
+    def read_open(self) -> DataFrame:
+        """The sessions that can still change."""
+        current = self._open.current()
+        return current.tables["sessions"] if current else self.read()
+
+    def _add(self, rows: DataFrame, batch: int) -> None:
+        current = self._open.current()
+        if current and current.notes["batch"] >= batch:
+            return
+        reached = current.notes["reached"] if current else {}
+        arrivals = {log: F.greatest(F.max(log), F.lit(reached.get(log)).cast("long")) for log in SERVICES}
+        with Scratch(self.location.spark, "sessions") as scratch:
+            sessions, reached = scratch.save_and_measure(_joined(rows, self.read_open()), **arrivals)
+            is_closed = F.lit(False)
+            if None not in reached.values():
+                is_closed = epoch_micros(F.col("session_end")) < min(reached.values()) - _OPEN_MICROS
+            self._closed.write(sessions.where(is_closed), batch)
+            self._open.publish({"sessions": sessions.where(~is_closed).drop(*SERVICES)}, batch=batch, reached=reached)
 
     @property
     def _closed(self) -> BatchFolders:
         return BatchFolders(self.location / "closed_sessions", StructType.fromDDL(_SESSIONS))
+
+    @property
+    def _open(self) -> Snapshots:
+        return Snapshots(self.location / "open_sessions")
+
+
+def _joined(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions that new rows and earlier sessions form, each with the latest new arrival from either log."""
+    pieces = rows.select(
+        "user_id",
+        F.col("time").alias("session_start"),
+        F.col("time").alias("session_end"),
+        one_if(in_feed()).alias("feed_rows"),
+        one_if(in_messages()).alias("message_rows"),
+        *[F.when(F.col("service") == log, F.col("received_at")).alias(log) for log in SERVICES],
+    ).unionByName(sessions, allowMissingColumns=True)
+    micros = (epoch_micros(F.col("session_end")) - epoch_micros(F.col("session_start"))).cast("decimal(18,0)")
+    reach = F.make_interval(mins=F.lit(SESSION_GAP_MINUTES), secs=micros / MICROS_PER_SECOND)
+    return (
+        pieces.groupBy("user_id", F.session_window(to_instant(F.col("session_start")), reach))
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("feed_rows").alias("feed_rows"),
+            F.sum("message_rows").alias("message_rows"),
+            *[epoch_micros(F.max(log)).alias(log) for log in SERVICES],
+        )
+        .drop("session_window")
+    )

@@ -20,15 +20,17 @@ def data_dir(tmp_path):
 def test_every_job_is_a_command_with_help():
     parser = build_parser()
     for name, job in all_jobs().items():
-        dated = ["--report-date", "2024-03-05"] if "report_date" in inspect.signature(job).parameters else []
-        assert parser.parse_args([name, "--data-dir", "somewhere", *dated]).run is job
+        parameters = inspect.signature(job).parameters
+        dated = ["--report-date", "2024-03-05"] if "report_date" in parameters else []
+        writing = ["--output-dir", "elsewhere"] if "output_dir" in parameters else []
+        assert parser.parse_args([name, "--data-dir", "somewhere", *dated, *writing]).run is job
         assert name in parser.format_help()
 
 
-def test_a_command_never_falls_back_on_the_default_date(capsys):
+def test_a_command_never_falls_back_on_the_default_date_or_an_unnamed_folder(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["daily_report", "--data-dir", "somewhere"])
-    assert "required: --report-date" in capsys.readouterr().err
+    assert "required: --report-date, --output-dir" in capsys.readouterr().err
 
 
 def test_options_reach_the_job(spark, data_dir, tmp_path):

@@ -5,18 +5,33 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.plans.warehouse.jobs import load_landing_lines
+from footfall.plans.warehouse.jobs import load_landing_lines, merge_landed_events
+from footfall.sinks.files import Location
 from footfall.sources.activity import combine_activity
+from footfall.sources.columns import FEW_FILES, MissingColumnsError
 from footfall.sources.landing import landed_events, parse_lines
-from footfall.sources.tables import EVENT_FIELDS, FEED_ACTIONS, LANDING_LINES, MESSAGE_ACTIONS, MissingColumnsError
+from footfall.sources.tables import EVENT_FIELDS, FEED_ACTIONS, LANDING_LINES, MESSAGE_ACTIONS
 from footfall.streaming.jobs import stream_load_landing_lines
+from footfall.streaming.replay import inbox_streams
+from footfall.streaming.report import LiveWeeklyNewUsers
 from tests.comparing import assert_same_rows, rows
-from tests.made_up import line, view, write_tables
+from tests.made_up import line, view, write_rows, write_tables
 
 # These payloads are made up for the test, and most of them are corrupted on purpose.
 WHEN = '"time":"2024-01-31 13:05:09"'
 GOOD = f'"user_id":7,{WHEN}'
+DEEP, DIGITS, NAME = "[" * 50_000 + "]" * 50_000, "1" * 1100, '"' + '\\"é:{' * 60_000 + '"'
+OVERSIZED = {
+    "{" + GOOD + ',"extra":' + DEEP + "}": "loaded",
+    '{"city" : ' + DEEP + "," + GOOD + "}": "loaded",
+    "{" + GOOD + ',"age":' + DIGITS + "}": "loaded",
+    "{" + NAME + ":{" + NAME + " :" + NAME + "}," + GOOD + "}": "loaded",
+    '{"user_id":' + DIGITS + "," + WHEN + "}": "bad_user",
+    "{" + GOOD + ',"extra":' + DEEP[:-1] + "}": "bad_json",
+    "{" + GOOD + "," + NAME[:-1] + '\\x":1}': "bad_json",
+}
 STATUSES = {
+    **OVERSIZED,
     "{" + GOOD + "}": "loaded",
     ' \n{ "time" : "2024-02-29 00:00:00" ,\t"user_id" : -9223372036854775808 }\r\n': "loaded",
     '{"\\u0075ser_id":0,' + WHEN + "}": "loaded",
@@ -80,6 +95,12 @@ def test_each_payload_gets_its_status(spark, tmp_path, load):
     assert all(value is None for row in stored if row.status != "loaded" for value in row[3:])
 
 
+def test_oversized_payloads_are_merged_like_any_other(spark, tmp_path):
+    payloads = [*OVERSIZED, "{" + GOOD + ',"city":"' + "x" * 5000 + '","trace":"' + "x" * 21_000_000 + '"}']
+    merged = merge_landed_events(spark, write_tables(tmp_path, lines=[line(*each) for each in enumerate(payloads)]))
+    assert rows(merged.select("inserted", "skipped")) == [(2, 3)]
+
+
 def test_an_unknown_service_is_reported_first(parse):
     parsed = parse([line(1, None, service=None), line(2, "{" + GOOD + "}", service="Feed")])
     assert rows(parsed.select("status", "user_id")) == [("bad_service", None)] * 2
@@ -121,6 +142,30 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         FEED_ACTIONS.read(spark, path)
 
 
+def write_feed_files(folder, count, lacking, column):
+    for number in range(count):
+        write_rows(path := folder / f"part {number:02}.parquet", FEED_ACTIONS, [view(number, "2024-01-10", os=None)])
+        if number == lacking:
+            pq.write_table(pq.read_table(path).drop_columns([column]), path)
+
+
+@pytest.mark.parametrize(("count", "lacking"), [(2, 0), (2, 1), (FEW_FILES + 1, 40)])
+def test_a_column_that_any_one_file_lacks_is_an_error(spark, tmp_path, count, lacking):
+    write_feed_files(tmp_path, count, lacking, "source")
+    with pytest.raises(MissingColumnsError, match=f"{lacking:02}.parquet lacks required columns: source"):
+        FEED_ACTIONS.read(spark, str(tmp_path))
+    assert FEED_ACTIONS.narrowed("user_id", "os").read(spark, str(tmp_path)).count() == count
+
+
+@pytest.mark.parametrize("column", ["source", "time", "user_id"])
+def test_a_file_that_lacks_a_column_stops_a_stream_before_its_batch_is_stored(spark, tmp_path, column):
+    write_feed_files(tmp_path / "inbox" / FEED_ACTIONS.name, 2, 1, column)
+    table = LiveWeeklyNewUsers(Location(spark, str(tmp_path / "table")))
+    with pytest.raises(Exception, match=f"01.parquet lacks required columns: {column}"):
+        table.catch_up(*inbox_streams(table, Location(spark, str(tmp_path / "inbox"))), state_partitions=1)
+    assert not rows(table.read())
+
+
 @pytest.mark.parametrize("column", ["source", "received_at"])
 def test_a_shared_column_that_only_one_log_has_is_an_error(spark, tmp_path, column):
     feed, messages = (log.read_in(spark, write_tables(tmp_path)) for log in (FEED_ACTIONS, MESSAGE_ACTIONS))

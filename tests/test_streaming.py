@@ -1,18 +1,22 @@
 """Live tables batch by batch: corrections, forgetting, and restarts after a stop in mid-batch."""
 
+import re
 from datetime import date, datetime
 from functools import partial
 from itertools import count
 
 import pytest
 
+from footfall.functions.periods import day_of
+from footfall.operators.retention import cohort_retention
 from footfall.sinks.files import Location
+from footfall.sources.activity import read_activity
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 from footfall.streaming import jobs
 from footfall.streaming.ingest import LiveDistinctEvents
 from footfall.streaming.live_table import STREAM_SETTINGS, BatchFolders
 from footfall.streaming.monitors import LiveActiveUsers, LiveViewConversion
-from footfall.streaming.replay import inbox_streams
+from footfall.streaming.replay import inbox_streams, replay
 from footfall.streaming.report import (
     LiveAudienceOverlap,
     LiveCohortRetention,
@@ -21,7 +25,7 @@ from footfall.streaming.report import (
 )
 from footfall.streaming.sessions import LiveSessions
 from footfall.streaming.totals import SnapshotTotals, WeeklyTotals
-from tests.comparing import assert_matches_definition, rows
+from tests.comparing import assert_matches_definition, assert_same_rows, rows
 from tests.made_up import awkward_tables, like, message, view, write_rows, write_tables
 from tests.stopping import data_files, stopping
 
@@ -100,6 +104,15 @@ def test_a_late_row_moves_a_new_user_and_empties_their_week(feeder, tmp_path):
     assert untouched and data_files(other_week) == untouched
 
 
+def test_a_user_who_moves_again_is_taken_from_where_they_moved_to(feeder):
+    live = feeder(LiveWeeklyNewUsers)
+    live.deliver([view(user, "2024-01-23", source=None) for user in (1, 2, 3)])
+    live.deliver([view(user, "2024-01-16", source=None) for user in (1, 2)])
+    assert live.deliver([view(1, "2024-01-02", source=None), view(1, "2024-01-09", source=None)]) == [
+        (january(week), None, 1) for week in (1, 15, 22)
+    ]
+
+
 def test_a_batch_that_stopped_before_it_was_stored_is_not_lost(feeder):
     live = feeder(LiveWeeklyEngagement)
     with stopping(WeeklyTotals, "add"):
@@ -147,7 +160,7 @@ def test_a_delayed_row_joins_two_sessions_which_are_then_written_once(spark, fee
     assert sorted(rows(live.table.read())) == [joined, (2, january(20, 0, 0), january(20, 0, 0), 1, 1)]
     assert live.deliver() == [joined, (2, january(20, 0, 0), january(20, 0, 10), 2, 1)]
     assert rows(spark.read.parquet(str(tmp_path / "table" / "closed_sessions")).drop("batch")) == [joined]
-    assert live.state_size("sessions") == 1
+    assert live.table.read_open().count() == 1
 
 
 def test_likes_convert_views_in_either_order_of_arrival_and_are_then_forgotten(feeder):
@@ -182,3 +195,40 @@ def test_a_replay_in_more_batches_that_is_stopped_and_repeated_gives_the_same_re
     assert_matches_definition(replay(batches=6), "stream_user_sessions", data_dir)
     with pytest.raises(FileExistsError):
         replay(batches=2)
+
+
+def test_a_live_triangle_of_sixty_days_equals_the_batch_one_and_needs_no_python(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **awkward_tables(seed=6))
+    table = LiveCohortRetention(Location(spark, str(tmp_path / "table")), lookback_days=60)
+    expected = cohort_retention(read_activity(spark, data_dir), january(31), lookback_days=60).drop("first_cohort")
+    assert_same_rows(rows(replay(table, data_dir, 3, state_partitions=2)), rows(expected))
+    for live in (table, LiveWeeklyNewUsers(table.location)):
+        plan = live.changes(*inbox_streams(live, table.location / "inbox"))._jdf.queryExecution().analyzed().toString()
+        assert not re.search("Python|Pandas|Arrow", plan)
+
+
+@pytest.fixture
+def month_of_logs(tmp_path):
+    days = [january(day, 12) for day in range(1, 31)]
+    return write_tables(tmp_path / "data", [view(1, day) for day in days], [message(2, day) for day in days])
+
+
+def test_a_replay_bounds_its_batches_and_ends_with_state_for_the_allowed_delay_only(spark, tmp_path, month_of_logs):
+    size = sum(path.stat().st_size for path in (tmp_path / "data").glob("*_actions.parquet"))
+    table = LiveActiveUsers(Location(spark, str(tmp_path / "table")))
+    result = replay(table, month_of_logs, batches=1, state_partitions=2, batch_bytes=size // 2 + 1)
+    assert_matches_definition(result, "stream_active_users", month_of_logs)
+    assert len((table.location / "inbox" / FEED_ACTIONS.name).names()) == 2
+    assert spark.read.format("statestore").load(table.progress("totals").path).count() == 2 * 2 * 4
+
+
+def test_arrival_folders_are_replayed_in_place_and_closed_sessions_reach_their_table(spark, tmp_path, month_of_logs):
+    for log in (FEED_ACTIONS, MESSAGE_ACTIONS):
+        dated = log.read_in(spark, month_of_logs).withColumn("received_date", day_of("received_at"))
+        dated.write.partitionBy("received_date").parquet(log.path_in(str(tmp_path / "dated")))
+    table = LiveSessions(Location(spark, str(tmp_path / "table")))
+    for _ in range(2):
+        assert_matches_definition(replay(table, str(tmp_path / "dated"), 3), "stream_user_sessions", month_of_logs)
+    assert table.last_batch("sessions") == 2 and not (tmp_path / "table" / "inbox").exists()
+    assert sorted(row.session_start.day for row in table.read_open().collect()) == [29, 29, 30, 30]
+    assert spark.read.parquet(str(tmp_path / "table" / "closed_sessions")).count() == 2 * 28
