@@ -3,11 +3,13 @@
 import json
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from footfall.defaults import CHANNELS
 from footfall.functions.aggregates import total
@@ -18,15 +20,16 @@ from footfall.sinks.scratch import Scratch
 
 PROFILE = ("age", "gender", "os", "country", "city")
 
-# Categories are hashed into this many features, so the model's size does not grow with free-typed cities.
-HASHED_FEATURES = 2**14
-
-# Users are counted by their propensity to this many decimals.
-PROPENSITY_DECIMALS = 3
+# Cities are hashed into this many features, so the model's size does not grow with free-typed ones.
+CITY_SLOTS = 2**16
 
 
 def channel_effect_adjusted(
-    activity: DataFrame, as_of: date, channels: tuple[str, str] = CHANNELS, days: Sequence[int] = MILESTONE_DAYS
+    activity: DataFrame,
+    as_of: date,
+    channels: tuple[str, str] = CHANNELS,
+    days: Sequence[int] = MILESTONE_DAYS,
+    city_slots: int = CITY_SLOTS,
 ) -> DataFrame:
     """Per day N: the first channel's retention less the second's, as seen and after adjustment.
 
@@ -36,26 +39,47 @@ def channel_effect_adjusted(
     these traits, and unlike inverse propensities, no weight exceeds 1. The interval takes the weights as
     given. Traits that the logs do not record are not adjusted for.
     """
+    traits, features = _trait_slots(city_slots)
     users = (
         user_timelines(activity, as_of, origin=("source", *PROFILE))
         .where(F.col("source").isin(*channels))
         .withColumns(profile_categories())
-        .select(
-            "reg_date",
-            "dates",
-            (F.col("source") == channels[0]).alias("treated"),
-            F.array(*[F.xxhash64(F.lit(name), name) for name in (*PROFILE, "reg_date")]).alias("traits"),
-        )
+        .select("reg_date", "dates", (F.col("source") == channels[0]).alias("treated"), traits.alias("traits"))
     )
     with Scratch(activity.sparkSession, "channel-effect") as scratch:
         users = scratch.save(users)
-        weighed = users.withColumn("propensity", _fit_propensity(users, scratch))
-        counts = scratch.save(day_n_counts(weighed, as_of, days, ["treated", "propensity"]))
-        return _retention_gaps(scratch.result(counts), channels)
+        weighed = users.withColumn("propensity", _fit_propensity(users, features, scratch))
+        counts = day_n_counts(weighed, as_of, days, ["treated", "propensity"])
+        return scratch.result(scratch.save(_retention_gaps(counts, channels)))
+
 
+def _trait_slots(city_slots: int) -> tuple[Column, int]:
+    """The ascending numbers of the features that a user has, and how many features there are.
 
-def _fit_propensity(users: DataFrame, scratch: Scratch) -> Column:
-    """The propensity to be ``treated``, as an expression of the hashed ``traits``."""
+    Each trait has a range of its own. Age bands, genders and the days of eleven years have a slot each.
+    """
+    ranges = [
+        (F.regexp_extract("age", r"\d+", 0).cast("int"), 128),
+        ((F.col("gender") == "male").cast("int"), 2),
+        (F.unix_date("reg_date"), 4096),
+        (F.xxhash64("os"), 1024),
+        (F.xxhash64("country"), 16384),
+        (F.xxhash64("city"), city_slots),
+    ]
+    starts = [0, *accumulate(size for _, size in ranges)]
+    slots = [(start + F.pmod(number, size)).cast("int") for start, (number, size) in zip(starts, ranges)]
+    return F.array(*slots), starts[-1]
+
+
+def _one_hot(slots: Column, size: int) -> Column:
+    """A sparse vector with ones in the given slots, read from its JSON form so that no Python is needed."""
+    ones = F.array_repeat(F.lit(1.0), F.size(slots))
+    sparse = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), slots.alias("indices"), ones.alias("values"))
+    return F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))[0]
+
+
+def _fit_propensity(users: DataFrame, features: int, scratch: Scratch) -> Column:
+    """The propensity to be ``treated``, as an expression of the ``traits``."""
     label = F.col("treated").cast("double").alias("label")
     cells, counts = scratch.save_and_measure(
         users.groupBy("traits", label).agg(F.count("*").alias("users")),
@@ -64,22 +88,17 @@ def _fit_propensity(users: DataFrame, scratch: Scratch) -> Column:
     )
     if counts["treated"] in (0, counts["everyone"]):
         return F.lit(0.5)
-    examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES).transform(cells)
+    examples = cells.withColumn("features", _one_hot(F.col("traits"), features))
     # The penalty is a normal prior on each weight; it reins in only the rare categories.
     model = LogisticRegression(
         weightCol="users", regParam=1 / counts["everyone"], standardization=False, maxIter=100, tol=1e-4
     ).fit(examples)
 
-    # HashingTF places a number by the same hash as Spark SQL, so the model applies as a plain expression.
     # The weights go to Spark as one text, which is much quicker than thousands of literals.
     weights = json.dumps(model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist())
     weight_at = F.from_json(F.lit(weights), "array<double>")
-    score = F.aggregate(
-        "traits",
-        F.lit(round(model.intercept, WEIGHT_DECIMALS)),
-        lambda so_far, trait: so_far + weight_at[F.pmod(F.hash(trait), HASHED_FEATURES)],
-    )
-    return logistic(score).cast(f"decimal(9,{PROPENSITY_DECIMALS})")
+    intercept = F.lit(round(model.intercept, WEIGHT_DECIMALS))
+    return logistic(F.aggregate("traits", intercept, lambda so_far, slot: so_far + weight_at[slot]))
 
 
 def _retention_gaps(counts: DataFrame, channels: tuple[str, str]) -> DataFrame:

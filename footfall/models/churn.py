@@ -15,8 +15,8 @@ from footfall.sinks.scratch import Scratch
 
 CHURN_DAYS = 14
 
-# A longer history says nothing more about a user, and would let a wrong clock pass for loyalty.
-MAX_TENURE_DAYS = 60
+# A row that arrives more than this many days after its time has a wrong clock, and is no sign of a long history.
+WRONG_CLOCK_DAYS = 365
 
 
 def churn_prediction(
@@ -31,8 +31,8 @@ def churn_prediction(
     with Scratch(activity.sparkSession, "churn") as scratch:
         examples = scratch.save(churn_examples(activity.where(before(as_of)), [held_out, *cutoffs], days))
         probability = fit_probability(examples.where(F.col("cutoff") < held_out), "churned", _features())
-        tested = scratch.result(examples).where(F.col("cutoff") == held_out)
-        return tested.select("user_id", "idle_days", "churned", probability.alias("churn_probability"))
+        tested = examples.where(F.col("cutoff") == held_out).withColumn("churn_probability", probability)
+        return scratch.result(scratch.save(tested.select("user_id", "idle_days", "churned", "churn_probability")))
 
 
 def churn_examples(activity: DataFrame, cutoffs: Sequence[date], days: int) -> DataFrame:
@@ -44,25 +44,28 @@ def churn_examples(activity: DataFrame, cutoffs: Sequence[date], days: int) -> D
             F.count("*").alias("actions"),
             F.bool_or(in_messages()).alias("wrote"),
             F.bool_or(F.col("source") == CHANNELS[0]).alias("paid"),
+            F.bool_or(F.datediff(day_of("received_at"), day_of()) <= WRONG_CLOCK_DAYS).alias("credible"),
         )
     )
-    age = F.datediff("cutoff", "day")
-    past = age >= 1
-    return (
-        user_days.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .groupBy("user_id", "cutoff")
-        .agg(
+
+    def example(cutoff: date) -> Column:
+        age = F.datediff(F.lit(cutoff), "day")
+        past, recent = age >= 1, age.between(1, days)
+        history = recent | (past & F.col("credible"))
+        return F.struct(
+            F.lit(cutoff).alias("cutoff"),
             F.min(F.when(past, age)).cast("long").alias("idle_days"),
-            F.least(F.max(age), F.lit(MAX_TENURE_DAYS)).alias("tenure"),
-            F.count_if(age.between(1, MAX_TENURE_DAYS)).alias("active_days"),
-            F.count_if(age.between(1, days)).alias("recent_days"),
-            total("actions", where=age.between(1, days)).alias("recent_actions"),
-            (F.count_if(past & F.col("wrote")) > 0).alias("wrote"),
+            F.max(F.when(history, age)).alias("tenure"),
+            F.count_if(history).alias("active_days"),
+            F.count_if(recent).alias("recent_days"),
+            total("actions", where=recent).alias("recent_actions"),
+            F.bool_or(past & F.col("wrote")).alias("wrote"),
             (F.count_if(past & F.col("paid")) > 0).alias("paid"),
             (F.count_if(age.between(1 - days, 0)) == 0).alias("churned"),
         )
-        .where(F.col("idle_days") <= days)
-    )
+
+    users = user_days.groupBy("user_id").agg(F.array(*map(example, cutoffs)).alias("examples"))
+    return users.select("user_id", F.inline("examples")).where(F.col("idle_days") <= days)
 
 
 def _features() -> dict[str, Column]:

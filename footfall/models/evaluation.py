@@ -1,36 +1,33 @@
 """How good predictions were on held-out rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.aggregates import rows_of, total
+from footfall.operators.hot_keys import Running, with_preceding
 
-# Scores that agree to this many decimals count as tied, which bounds the rows that are ranked.
-SCORE_DECIMALS = 4
+# Scores are ranked exactly, in this many stretches for each unit of their range.
+_STRETCHES = 10_000
 
 
 def ranking_quality(predictions: DataFrame, outcome: str, *scores: str) -> DataFrame:
     """One row per score column: its area under the ROC curve and its mean, beside the outcome's true rate."""
-    positives, negatives = F.col("positives"), F.col("negatives")
+    value, positives, negatives = F.col("value"), F.col("positives"), F.col("negatives")
     levels = (
         predictions.select(outcome, rows_of(*[{"score": name, "value": F.col(name).cast("double")} for name in scores]))
-        .groupBy("score", F.floor(F.col("value") * 10**SCORE_DECIMALS).alias("level"))
-        .agg(
-            F.count_if(outcome).alias("positives"),
-            F.count_if(~F.col(outcome)).alias("negatives"),
-            F.sum("value").alias("value"),
-        )
+        .groupBy("score", "value")
+        .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
     )
-    outranked = F.sum(negatives).over(Window.partitionBy("score").orderBy("level")) - negatives / 2
+    outranked = F.col("lower") + negatives / 2
     examples = F.sum(positives + negatives)
     pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return (
-        levels.withColumn("outranked", outranked)
+        with_preceding(levels, ["score"], value, F.floor(value * _STRETCHES), {"lower": Running.sum(negatives)})
         .groupBy("score")
         .agg(
             examples.alias("examples"),
-            F.try_divide(F.sum(positives * F.col("outranked")), pairs).alias("area_under_roc"),
-            (F.sum("value") / examples).alias("mean_score"),
+            F.try_divide(F.sum(positives * outranked), pairs).alias("area_under_roc"),
+            (F.sum(value * (positives + negatives)) / examples).alias("mean_score"),
             (F.sum(positives) / examples).alias("outcome_rate"),
         )
     )

@@ -61,9 +61,11 @@ def user_behaviour_clusters(
     return users
 
 
-def channel_effect_adjusted(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def channel_effect_adjusted(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, city_slots: int = channel_effect.CITY_SLOTS
+) -> DataFrame:
     """Estimate the retention gap between paid and organic users who are alike in profile and sign-up date."""
-    return channel_effect.channel_effect_adjusted(read_activity(spark, data_dir), report_date)
+    return channel_effect.channel_effect_adjusted(read_activity(spark, data_dir), report_date, city_slots=city_slots)
 
 
 def _report(quality: DataFrame, output_dir: str, table: str, report_date: date) -> None:

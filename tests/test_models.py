@@ -1,13 +1,15 @@
 """The models: their accuracy on held-out days, and that those days never reach a prediction."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
+from footfall.models.churn import churn_examples
 from footfall.plans.predictions import jobs
 from footfall.session import all_at_once
+from footfall.sources.activity import read_activity
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows, sql_rows
 from tests.made_up import at, population, view, write_tables
@@ -65,7 +67,13 @@ def test_churn_model_beats_idle_days_without_seeing_the_future(spark, run_thrice
         assert area > brute_force.area_under_roc(churned, idle_days) + least_gain
         assert abs(np.mean(probabilities) - np.mean(churned)) < 0.1
         reported = stored(spark, output / "churn_quality", "score")["churn_probability"]
-        assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
+        assert reported.area_under_roc == pytest.approx(area, abs=1e-9)
+
+
+def test_churn_features_cover_all_history_but_not_a_wrong_clock(spark, tmp_path):
+    feed = [view(1, "1970-01-01", received_at="2024-01-02"), view(1, "2023-01-17"), view(1, "2024-01-16")]
+    examples = churn_examples(read_activity(spark, write_tables(tmp_path, feed)), [date(2024, 1, 17)], 14)
+    assert rows(examples.select("idle_days", "tenure", "active_days")) == [(1, 365, 2)]
 
 
 def test_like_model_ranks_and_is_calibrated_without_seeing_the_future(spark, run_thrice):
@@ -81,7 +89,7 @@ def test_like_model_ranks_and_is_calibrated_without_seeing_the_future(spark, run
         assert area >= 0.57
         assert abs(np.mean(probabilities) - np.mean(liked)) < 0.05
         reported = stored(spark, output / "like_quality", "score")["like_probability"]
-        assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
+        assert reported.area_under_roc == pytest.approx(area, abs=1e-9)
 
 
 def test_forecast_beats_last_week_without_seeing_the_future(spark, run_thrice):
