@@ -155,7 +155,7 @@ def _pooled_between_starts(changes: DataFrame, runs: DataFrame) -> DataFrame:
     known_by = F.coalesce(next_start_that_day, midnight_of(F.date_add("known_on", 1)))
     return (
         changes.withColumn("known_on", day_of("known_at"))
-        .join(F.broadcast(starts), "known_on", "left")  # There is at most one start per report date.
+        .join(starts, "known_on", "left")
         .groupBy("reach", "day", known_by.alias("known_by"))
         .agg(F.sum("users").alias("users"))
     )

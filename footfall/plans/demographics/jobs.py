@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.defaults import REPORT_DATE, TOP_N
+from footfall.functions.labels import count_label, percent_label
 from footfall.operators import demographics
 from footfall.sinks.dated import write_dated
 from footfall.sources.activity import read_activity
@@ -25,27 +26,27 @@ def demographic_report(
 
 def users_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the users and their share by gender."""
-    return demographics.breakdown(demographic_cells(spark, data_dir), "gender")
+    return _labelled(demographics.breakdown(demographic_cells(spark, data_dir), "gender"))
 
 
 def users_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the users and their share by age band."""
-    return demographics.breakdown(demographic_cells(spark, data_dir), "age")
+    return _labelled(demographics.breakdown(demographic_cells(spark, data_dir), "age"))
 
 
 def users_by_os(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the users and their share by operating system."""
-    return demographics.breakdown(demographic_cells(spark, data_dir), "os")
+    return _labelled(demographics.breakdown(demographic_cells(spark, data_dir), "os"))
 
 
 def top_countries(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """List the countries with the most users."""
-    return demographics.top_values(demographic_cells(spark, data_dir), "country", n)
+    return _labelled(demographics.top_values(demographic_cells(spark, data_dir), "country", n))
 
 
 def top_cities(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """List the city names with the most users, whatever their country."""
-    return demographics.top_values(demographic_cells(spark, data_dir), "city", n)
+    return _labelled(demographics.top_values(demographic_cells(spark, data_dir), "city", n))
 
 
 def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +57,9 @@ def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_cities_per_country(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """List the largest cities within each country, keeping cities of the same name apart."""
     return demographics.top_cities_per_country(read_activity(spark, data_dir), n)
+
+
+def _labelled(counts: DataFrame) -> DataFrame:
+    """Add the figures as a chart shows them: the grouped count and, where there is a share, its percentage."""
+    counts = counts.withColumn("users_label", count_label(counts["users"]))
+    return counts.withColumn("share_label", percent_label(counts["share"])) if "share" in counts.columns else counts

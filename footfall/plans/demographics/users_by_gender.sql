@@ -1,2 +1,4 @@
 -- The cells summed by gender.
-SELECT category AS gender, users, share FROM {{demographic_report}} WHERE dimension = 'gender'
+SELECT category AS gender, users, share, replace(format('{:,}', users), ',', ' ') AS users_label,
+    printf('%.0f%%', share * 100) AS share_label
+FROM {{demographic_report}} WHERE dimension = 'gender'
