@@ -3,6 +3,7 @@
 These metrics count accounts, so a null id and the placeholder 0 are no user here.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -123,8 +124,8 @@ def audience_as_published(activity: DataFrame, runs: DataFrame) -> DataFrame:
     """The overlap that each of some :func:`publishing_runs` saw: only the rows received before it started.
 
     The logs are read once for all runs. They are reduced to changes in the audience by day and by moment of
-    arrival, with all arrivals between two starts taken as one. The calendar bounds those changes as it
-    bounds the runs, and only they are matched with the runs.
+    arrival, with all arrivals between two starts taken as one; the calendar bounds those changes. A run gets
+    those of earlier days as a running total, and is matched only with those from its report date to its start.
     """
     activity = activity.where(F.col("time").isNotNull())
     feed_days = (
@@ -137,12 +138,31 @@ def audience_as_published(activity: DataFrame, runs: DataFrame) -> DataFrame:
     def sees_change(run: Column) -> Column:
         return (F.col("day") < run["report_date"]) & (F.col("known_by") <= run["started_at"])
 
-    schedule = runs.agg(F.collect_list(F.struct(*runs.columns))).scalar()
-    seen = changes.withColumn("schedule", schedule).select(
-        "reach", "day", "users", F.inline(F.filter("schedule", sees_change))
+    first_day, last_day = (end("report_date", day_of("started_at")) for end in (F.least, F.greatest))
+    runs_by_day = (
+        runs.withColumn("settled_on", F.explode(F.sequence(first_day, last_day)))
+        .groupBy("settled_on")
+        .agg(F.collect_list(F.struct(*runs.columns)).alias("runs"))
     )
+    # Each change is listed once without a run, for the running totals, and once for each matched run that saw it.
+    viewers = F.array_append(F.coalesce(F.filter("runs", sees_change), F.array()), F.get("runs", -1))
+    seen = (
+        changes.withColumn("settled_on", F.greatest("day", day_of("known_by")))
+        .join(runs_by_day, "settled_on", "left")
+        .select("reach", "day", "users", "settled_on", F.inline(viewers))
+    )
+    reaches = F.explode(F.lit([*_earliest_by_reach(), "feed_day"])).alias("reach")
+    eves = runs.select("*", reaches, F.date_sub(first_day, 1).alias("settled_on"))
+
+    def own_or_so_far(aggregate: Callable[[Column], Column], name: str) -> Column:
+        by_day = Window.partitionBy("reach").orderBy("settled_on")
+        so_far = aggregate(F.when(F.isnull("run_id"), F.col(name))).over(by_day)
+        return F.when(F.isnull("day"), so_far).otherwise(F.col(name)).alias(name)
+
     return (
-        seen.unionByName(runs, allowMissingColumns=True)
+        seen.unionByName(eves, allowMissingColumns=True)
+        .select("report_date", "run_id", "reach", own_or_so_far(F.sum, "users"), own_or_so_far(F.max, "day"))
+        .where(F.col("run_id").isNotNull())
         .groupBy("report_date", "run_id")
         .agg(*_segment_sizes(), F.max(F.when(F.col("reach") == "feed_day", F.col("day"))).alias("max_date"))
     )

@@ -65,14 +65,16 @@ def registration_cohort_retention(activity: DataFrame, as_of: date, horizon: int
 
 def retention_by_segment(activity: DataFrame, as_of: date, days: Sequence[int] = MILESTONE_DAYS) -> DataFrame:
     """Day-N retention by age band, gender, system and country. A user is in every category of their first day."""
-    profiles = (
+    # Both the profiles and the timelines read this one shuffle.
+    visits = (
         activity.where(has_user() & before(as_of))
         .withColumns(profile_categories())
-        .groupBy("user_id", *SEGMENT_DIMENSIONS)
-        .agg(day_of(F.min("time")).alias("reg_date"))
+        .groupBy("user_id", *SEGMENT_DIMENSIONS, day_of())
+        .agg(F.min("time").alias("time"))
     )
+    profiles = visits.groupBy("user_id", *SEGMENT_DIMENSIONS).agg(day_of(F.min("time")).alias("reg_date"))
     members = (
-        profiles.join(user_timelines(activity, as_of, origin=()), ["user_id", "reg_date"])
+        profiles.join(user_timelines(visits, as_of, origin=()), ["user_id", "reg_date"])
         .select("user_id", "reg_date", "dates", categories_of(*SEGMENT_DIMENSIONS))
         .distinct()
     )

@@ -89,17 +89,19 @@ def demographic_cube(activity: DataFrame, dimensions: Sequence[str] = CUBE_DIMEN
 
 def top_cities_per_country(activity: DataFrame, n: int = TOP_N) -> DataFrame:
     """The largest cities of each country, with their share of the country's distinct users."""
-    residents = activity.where(has_user())
-    cities = residents.groupBy("country", "city").agg(F.count_distinct("user_id").alias("users"))
-    countries = residents.groupBy(F.col("country").alias("whole_country")).agg(
-        F.count_distinct("user_id").alias("country_users")
-    )
-    ranking = Window.partitionBy("country").orderBy(F.desc("users"), F.asc_nulls_last("city"))
+    # The country as a whole is counted like one more city, and ranked before all of them at position 0.
+    places = rows_of({"is_city": True, "city": F.col("city")}, {"is_city": False, "city": F.lit(None).cast("string")})
+    ranking = Window.partitionBy("country").orderBy("is_city", F.desc("users"), F.asc_nulls_last("city"))
     return (
-        cities.withColumn("position", F.row_number().over(ranking))
-        .where(F.col("position") <= n)
-        .join(countries, F.col("country").eqNullSafe(F.col("whole_country")))
-        .select("country", "city", "users", (F.col("users") / F.col("country_users")).alias("share"), "position")
+        activity.where(has_user())
+        .select("user_id", "country", places)
+        .groupBy("country", "is_city", "city")
+        .agg(F.count_distinct("user_id").alias("users"))
+        .withColumn("rank", F.row_number().over(ranking))
+        .where(F.col("rank") <= n + 1)
+        .withColumn("share", F.col("users") / F.first("users").over(ranking))
+        .where("is_city")
+        .select("country", "city", "users", "share", (F.col("rank") - 1).alias("position"))
     )
 
 

@@ -95,14 +95,12 @@ def automated_accounts(
     A user's rows are taken one clock hour at a time. The last minute of each hour is lent to the next, so
     that every span of 60 seconds lies whole in one of them.
     """
-    rows = activity.where(has_user() & before(as_of))
+    counted = activity.where(has_user() & before(as_of)).groupBy("user_id", "time").agg(F.count("*").alias("rows"))
     micros = F.col("micros")
     hour = F.floor((micros - F.pmod(micros, _HOUR)) / _HOUR)
     in_last_minute = F.pmod(micros, _HOUR) > _HOUR - _MINUTE
     moments = (
-        rows.groupBy("user_id", "time")
-        .agg(F.count("*").alias("rows"))
-        .select("user_id", "rows", epoch_micros(F.col("time")).alias("micros"))
+        counted.select("user_id", "rows", epoch_micros(F.col("time")).alias("micros"))
         .select(
             "*", rows_of({"hour": hour, "own": True}, {"hour": F.when(in_last_minute, hour + 1), "own": False})
         )
@@ -127,7 +125,7 @@ def automated_accounts(
         )
     )
     suspect = (F.col("peak_minute_rows") >= minute_rows) | (F.col("peak_day_hours") >= day_hours)
-    return users.where(suspect).withColumn("share", F.col("actions") / rows.agg(F.count("*")).scalar())
+    return users.where(suspect).withColumn("share", F.col("actions") / counted.agg(F.sum("rows")).scalar())
 
 
 def weekly_action_inflation(activity: DataFrame, as_of: date) -> DataFrame:

@@ -77,6 +77,11 @@ def weekly_audiences(activity: DataFrame, as_of: date) -> DataFrame:
     return summarise(rows, ["event_week", "service"], {"audience": _set_of("user_id")})
 
 
+def merged_audiences(audiences: DataFrame) -> DataFrame:
+    """One sketch for each group of sketches that agree in all other columns. Repeats change nothing."""
+    return audiences.groupBy(*audiences.drop("audience").columns).agg(_union_of("audience").alias("audience"))
+
+
 def audience_overlaps(audiences: DataFrame) -> DataFrame:
     """The estimated users in either and in both of any two :func:`weekly_audiences`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import REPORT_HOUR
-from footfall.functions.aggregates import categories_of, one_if, rows_of, total
+from footfall.functions.aggregates import categories_of, rows_of, total
 from footfall.functions.clock import midnight_of, span
 from footfall.functions.events import has_user, in_feed, in_messages, is_like, is_view
 from footfall.functions.labels import millions_label
@@ -182,41 +182,34 @@ def weekly_restatements(activity: DataFrame, as_of: date, report_hour: int = REP
     def reported(arrival: Column) -> Column:
         return arrival <= midnight_of(F.col("event_week")) + span(days=7, hours=report_hour)
 
-    engagement = (
-        rows.groupBy("event_week", "post_id")
+    # Each row counts towards its post and towards its user, in one pass over the logs.
+    post = {"is_user": False, "key": F.col("post_id"), "source": F.lit(None).cast("string")}
+    user = {"is_user": True, "key": F.col("user_id"), "source": F.col("source")}
+    earlier_weeks = Window.partitionBy(*post).orderBy("event_week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = (
+        rows.select("event_week", "user_id", "received_at", rows_of(post, user))
+        .groupBy("event_week", *post)
         .agg(
             F.count("user_id").alias("final_actions"),
             F.count_if(has_user() & reported(F.col("received_at"))).alias("reported_actions"),
             F.min("received_at").alias("arrival"),
         )
-        .withColumn("final_posts", one_if(F.col("post_id").isNotNull()))
-        .withColumn("reported_posts", one_if(F.col("post_id").isNotNull() & reported(F.col("arrival"))))
-    )
-
-    # A user looked new in a week if that week's rows had arrived and none of an earlier week had.
-    earlier_weeks = (
-        Window.partitionBy("user_id", "source").orderBy("event_week").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_new = F.col("earlier_arrival").isNull()
-    looked_new = reported(F.col("arrival")) & (is_new | ~reported(F.col("earlier_arrival")))
-    newcomers = (
-        rows.where(has_user())
-        .groupBy("user_id", "source", "event_week")
-        .agg(F.min("received_at").alias("arrival"))
         .withColumn("earlier_arrival", F.min("arrival").over(earlier_weeks))
-        .withColumns({"final_new_users": one_if(is_new), "reported_new_users": one_if(looked_new)})
     )
 
-    metrics = ("actions", "posts", "new_users")
-    counts = [f"{version}_{metric}" for metric in metrics for version in ("reported", "final")]
-    figures = [
-        {"metric": metric, "reported_value": F.col(f"reported_{metric}"), "final_value": F.col(f"final_{metric}")}
-        for metric in metrics
-    ]
+    # A user looked new in a week if that week's rows had arrived and none of an earlier week had.
+    is_user, is_post = (kind & F.col("key").isNotNull() for kind in (F.col("is_user"), ~F.col("is_user")))
+    is_new, had_arrived = F.col("earlier_arrival").isNull(), reported(F.col("arrival"))
+    looked_new = had_arrived & (is_new | ~reported(F.col("earlier_arrival")))
+    values = {
+        "actions": (total("reported_actions", where=is_user), total("final_actions", where=is_user)),
+        "posts": (F.count_if(is_post & had_arrived), F.count_if(is_post)),
+        "new_users": (F.count_if(is_user & looked_new), F.count_if(is_user & is_new)),
+    }
+    figures = [{"metric": name, "reported_value": F.col(name)[0], "final_value": F.col(name)[1]} for name in values]
     return (
-        engagement.unionByName(newcomers, allowMissingColumns=True)
-        .groupBy("event_week")
-        .agg(*[total(name).alias(name) for name in counts])
+        weeks.groupBy("event_week")
+        .agg(*[F.array(*versions).alias(name) for name, versions in values.items()])
         .select("event_week", rows_of(*figures))
         .withColumn("revision", F.col("final_value") - F.col("reported_value"))
     )

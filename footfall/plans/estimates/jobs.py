@@ -1,14 +1,19 @@
 """Jobs that trade a small, known error for a much lower cost."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.defaults import REPORT_DATE
+from footfall.functions.periods import monday_of
 from footfall.operators import sampling, sketches
 from footfall.sinks.files import Location, write_tables
 from footfall.sinks.scratch import output_folder
+from footfall.sinks.snapshots import Snapshots
 from footfall.sources.activity import combine_activity, read_activity
+from footfall.sources.arrivals import Position, arrivals_since
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 
 
@@ -21,16 +26,18 @@ def approx_rolling_active_users(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of each channel's daily audience, and estimate longer periods from those alone."""
-    audiences = sketches.daily_audiences(read_activity(spark, data_dir), report_date)
-    return sketches.rolling_audiences((output_folder(spark, output_dir) / "daily_audiences").write_table(audiences))
+    folder = output_folder(spark, output_dir) / "daily_audiences"
+    audiences = _kept_current(folder, sketches.daily_audiences, read_activity(spark, data_dir))
+    return sketches.rolling_audiences(audiences.where(F.col("event_date") < report_date))
 
 
 def approx_audience_overlap(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch of each service's weekly audience, and estimate from those what any two share."""
-    audiences = sketches.weekly_audiences(read_activity(spark, data_dir), report_date)
-    return sketches.audience_overlaps((output_folder(spark, output_dir) / "weekly_audiences").write_table(audiences))
+    folder = output_folder(spark, output_dir) / "weekly_audiences"
+    audiences = _kept_current(folder, sketches.weekly_audiences, read_activity(spark, data_dir))
+    return sketches.audience_overlaps(audiences.where(F.col("event_week") < monday_of(report_date)))
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +70,16 @@ def user_panel_sample(
 def like_rate_bootstrap(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Give each channel's weekly like rate a 95% interval that treats a user's actions as dependent."""
     return sampling.like_rate_bootstrap(FEED_ACTIONS.read_in(spark, data_dir), report_date)
+
+
+def _kept_current(folder: Location, sketch: Callable[[DataFrame, date], DataFrame], activity: DataFrame) -> DataFrame:
+    """The stored audiences of all dates, after the rows that arrived since the last run were added to them."""
+    snapshots = Snapshots(folder)
+    saved = snapshots.current()
+    new = arrivals_since(activity, Position.from_record(saved and saved.notes["position"]))
+    if new.has_rows or not saved:
+        audiences = sketch(new.rows, date.max)
+        if saved:
+            audiences = sketches.merged_audiences(audiences.unionByName(saved.tables["audiences"]))
+        snapshots.publish({"audiences": audiences}, position=new.position.to_record())
+    return snapshots.current().tables["audiences"]

@@ -17,7 +17,7 @@ from footfall.sinks.files import Location
 from footfall.sinks.scratch import Scratch
 from footfall.sinks.snapshots import Snapshot, Snapshots
 from footfall.sources.activity import combine_activity
-from footfall.sources.arrivals import Arrivals, Position, arrivals_since
+from footfall.sources.arrivals import Position, arrivals_since
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, SHARED_COLUMNS
 
 logger = logging.getLogger(__name__)
@@ -123,16 +123,19 @@ class ReportState:
         snapshots = Snapshots(self.location)
         saved = snapshots.current()
         new = arrivals_since(activity, Position.from_record(saved and saved.notes["position"]), received_before)
-        if new is None and saved:
+        if saved and not new.has_rows:
             return
-        new = new or Arrivals(activity.limit(0), activity.limit(0), Position.from_record(None))
-
-        facts, horizon = ReportFacts.of(new.settled), self.settings.horizon(report_date)
-        if saved:
-            facts += _settled_facts(saved)
-            horizon = max(horizon, date.fromisoformat(saved.notes["horizon"]))
-        tables = {**vars(facts.condensed(horizon)), "newest": new.newest}
-        snapshots.publish(tables, position=new.position.to_record(), horizon=str(horizon))
+
+        horizon = self.settings.horizon(report_date)
+        with Scratch(self.location.spark, "arrivals") as scratch:
+            if saved:
+                # Logs without date folders are read whole to find the new rows, so that is done only once.
+                facts = ReportFacts.of(scratch.save(new.settled)) + _settled_facts(saved)
+                horizon = max(horizon, date.fromisoformat(saved.notes["horizon"]))
+            else:
+                facts = ReportFacts.of(new.settled)
+            tables = {**vars(facts.condensed(horizon)), "newest": new.newest}
+            snapshots.publish(tables, position=new.position.to_record(), horizon=str(horizon))
         logger.info("saved the report's state for rows received before %s", max(new.position.read.values()))
 
     def sections(self, report_date: date) -> list[Section]:

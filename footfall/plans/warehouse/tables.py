@@ -176,7 +176,7 @@ class UserDays:
         if _passed(cuts, position) != notes.get("cuts", []):
             raise ValueError(f"the stored rows were cut into loads at {notes['cuts']}, and cannot be cut anew")
         new = arrivals_since(activity, position, before)
-        if new is None:
+        if not new.has_rows:
             return
         load = sum((one_if(F.col("received_at") >= moment(cut)) for cut in cuts), F.lit(1))
         newest = self._newest(change + 1).write_table(user_days(new.newest, load))

@@ -43,15 +43,35 @@ class Position:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The rows that are now ``settled``, the ``newest`` that replace those of the last time, and the next position."""
+    """The rows of the logs from an ``earlier`` position to the next."""
 
-    settled: DataFrame
-    newest: DataFrame
+    activity: DataFrame
+    earlier: Position
     position: Position
 
+    @property
+    def has_rows(self) -> bool:
+        """Whether anything can have changed."""
+        return self.position.read != self.earlier.settled
 
-def arrivals_since(activity: DataFrame, position: Position, before: date | None = None) -> Arrivals | None:
-    """What the logs hold beyond a position, up to a moment if one is given; none if nothing can have changed.
+    @property
+    def settled(self) -> DataFrame:
+        """The rows that will not be read again."""
+        return _between(self.activity, self.earlier.settled, self.position.settled)
+
+    @property
+    def newest(self) -> DataFrame:
+        """The rows that take the place of the earlier position's newest."""
+        return _between(self.activity, self.position.settled, self.position.read)
+
+    @property
+    def rows(self) -> DataFrame:
+        """Both kinds, for a reader to whom repeats do not matter."""
+        return _between(self.activity, self.earlier.settled, self.position.read)
+
+
+def arrivals_since(activity: DataFrame, position: Position, before: date | None = None) -> Arrivals:
+    """What the logs hold beyond a position, up to a moment if one is given.
 
     The position never moves past a log's latest arrival, however late ``before`` is, and never moves back.
     """
@@ -61,10 +81,7 @@ def arrivals_since(activity: DataFrame, position: Position, before: date | None
     for log, latest in unsettled.groupBy("service").agg(F.max("received_at")).collect():
         settled[log] = max(settled[log], min(latest, end))
         read[log] = max(read[log], min(latest + timedelta(microseconds=1), end))
-    if read == position.settled:
-        return None
-    newest = _between(activity, settled, read)
-    return Arrivals(_between(activity, position.settled, settled), newest, Position(settled, read))
+    return Arrivals(activity, position, Position(settled, read))
 
 
 def _between(activity: DataFrame, starts: Moments, ends: dict[str, datetime | None]) -> DataFrame:

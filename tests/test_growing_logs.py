@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from footfall.definitions import sql_definition
+from footfall.plans.estimates.jobs import approx_rolling_active_users
 from footfall.plans.report.jobs import daily_report_incremental
 from footfall.plans.warehouse.jobs import LOAD_CUTS, user_days_incremental
 from footfall.sinks.dated import DatedTable
@@ -49,6 +50,12 @@ def test_each_run_equals_a_build_from_all_rows(spark, tmp_path, grow, job, setti
         assert_matches_definition(result, job.__name__, data_dir)
 
 
+def test_stored_sketches_that_take_in_new_rows_equal_those_built_at_once(spark, tmp_path, grow):
+    for run, day in enumerate((12, 24, 31)):
+        estimates = approx_rolling_active_users(spark, grow(run), date(2024, 1, day), str(tmp_path / "output"))
+    assert_same_rows(rows(estimates), rows(approx_rolling_active_users(spark, grow(2))))
+
+
 def test_user_days_stay_exact_through_ties_a_stop_and_an_added_cut(spark, tmp_path, grow):
     output = tmp_path / "output"
     data_dir = grow(0)

@@ -1,6 +1,6 @@
 """One key that holds a large part of the rows: results stay whole, and its work is split."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -11,8 +11,9 @@ from footfall.operators.sessions import user_sessions
 from footfall.plans.content import jobs
 from footfall.session import session_settings
 from footfall.sources.activity import read_activity
+from footfall.sources.tables import FEED_ACTIONS
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
-from tests.made_up import at, awkward_tables, view, write_tables
+from tests.made_up import at, awkward_tables, view, write_rows, write_tables
 
 # Sizes scaled down so that a few thousand rows are treated as a cluster would treat billions.
 AS_IF_LARGE = {
@@ -50,14 +51,20 @@ def test_a_look_up_splits_the_hot_key(spark):
         assert splits_a_partition(sized)
 
 
-def test_the_readers_of_a_pinned_post_are_split(spark, tmp_path):
-    feed = [view(user * 7919, "2024-01-10", 1 if user % 2 else user % 500) for user in range(20_000)]
+@pytest.mark.parametrize("job", [jobs.author_reach, jobs.post_attention_decay])
+def test_the_readers_of_a_pinned_post_are_split(spark, tmp_path, job):
+    times = [at("2024-01-10") + timedelta(seconds=user * 7919 % 86_400) for user in range(20_000)]
+    feed = [view(user * 7919, time, 1 if user % 2 else user % 500) for user, time in enumerate(times)]
     posts = [{"post_id": post, "author_id": post % 7, "published_at": at("2024-01-01")} for post in range(500)]
-    data_dir = write_tables(tmp_path, feed, posts=posts)
+    data_dir = write_tables(tmp_path, posts=posts)
+    # A partition can be split only between the outputs of different tasks, so the log has several files.
+    (folder := tmp_path / "feed_actions.parquet").unlink()
+    for part in range(5):
+        write_rows(folder / f"{part}.parquet", FEED_ACTIONS, feed[part::5])
     with session_settings(spark, AS_IF_LARGE):
-        reach = jobs.author_reach(spark, data_dir)
-        assert_matches_definition(reach, "author_reach", data_dir)
-        assert splits_a_partition(reach)
+        result = job(spark, data_dir)
+        assert_matches_definition(result, job.__name__, data_dir)
+        assert splits_a_partition(result)
 
 
 def test_sharded_sessions_count_each_post_once(spark, tmp_path):

@@ -76,7 +76,15 @@ def test_a_metric_reads_each_log_once_narrowly_and_filtered(spark, data_dir, met
 
 @pytest.mark.parametrize(
     ("name", "scans"),
-    [("like_attribution", 1), ("message_reply_times", 1), ("session_step_flows", 2), ("user_sessions", 3)],
+    [
+        ("like_attribution", 1),
+        ("message_reply_times", 1),
+        ("retention_by_segment", 2),
+        ("session_step_flows", 2),
+        ("top_cities_per_country", 2),
+        ("user_sessions", 3),
+        ("weekly_restatements", 2),
+    ],
 )
 def test_branches_of_a_plan_share_their_scans(spark, data_dir, name, scans):
     result = JOBS[name](spark, data_dir)
@@ -84,6 +92,12 @@ def test_branches_of_a_plan_share_their_scans(spark, data_dir, name, scans):
     assert plan_of(result).split("== Initial Plan ==")[0].count("FileScan") == scans
 
 
+def test_automated_accounts_take_their_total_from_the_same_shuffle(spark, data_dir):
+    result = JOBS["automated_accounts"](spark, data_dir)
+    result.collect()
+    assert re.search(r"ReusedExchange .*hashpartitioning\(user_id#\w+, time#", plan_of(result))
+
+
 def test_cities_are_cut_to_the_largest_before_they_meet(spark, data_dir):
     cells = demographics.demographic_cells(read_activity(spark, data_dir))
     assert re.search(r"WindowGroupLimit .* 15, Partial", plan_of(demographics.demographic_report(cells)))
