@@ -23,10 +23,11 @@ from footfall.llm.arrays import let, quotient
 from footfall.llm.corpus import document_key, unused_names, whole_text
 from footfall.llm.ordering import shuffle_partitions, with_total_before
 
-# Weights are rounded to this many parts, and none but 0 to less than one.
+# Weights are rounded to this many parts, or so many for each source if that is more, and none but 0 to less than one.
 WEIGHT_PARTS = 10_000
+PARTS_PER_SOURCE = 20
 
-# With the above, this bounds the cycle, and so the plan that is broadcast, at 110,000 slots.
+# This bounds the cycle at 2.1 million slots, and so the plan that is broadcast at about 20 MB.
 MAX_SOURCES = 100_000
 
 Source = str | None
@@ -46,7 +47,7 @@ def pfair_cycle(shares: Sequence[int]) -> list[list[int]]:
     for slot in range(length):
         while by_release and by_release[0][0] <= slot:
             _, source = heapq.heappop(by_release)
-            deadline = math.ceil(Fraction((len(slots[source]) + 1) * length, shares[source]))
+            deadline = ((len(slots[source]) + 1) * length + shares[source] - 1) // shares[source]
             heapq.heappush(by_deadline, (deadline, source))
         _, source = heapq.heappop(by_deadline)
         slots[source].append(slot)
@@ -114,8 +115,10 @@ def _plans(spark: SparkSession, sizes: Mapping[Source, int], weights: Mapping[So
     sources = sorted((source for source in sizes if weights.get(source, 0) > 0), key=repr)
     exact = [Fraction(weights[source]) for source in sources]
     total = sum(exact)
-    # Small whole-number weights, such as 1:1:1, are kept as they are.
-    parts = total if total <= WEIGHT_PARTS and all(weight.denominator == 1 for weight in exact) else WEIGHT_PARTS
+    parts = max(WEIGHT_PARTS, PARTS_PER_SOURCE * len(sources))
+    if all(weight.denominator == 1 for weight in exact):
+        # Small whole-number weights, such as 1:1:1, need no rounding.
+        parts = min(parts, total)
     shares = [max(round(weight / total * parts), 1) for weight in exact]
     reach = min((sizes[source] / weight for source, weight in zip(sources, exact, strict=True)), default=0)
     columns = {
