@@ -84,12 +84,17 @@ class LanguageModel:
         candidates = np.flatnonzero(self.scripts[:, np.unique(words.scripts)].any(axis=1))
         possible = self.scripts[candidates].take(words.scripts, axis=1)
         sums = np.zeros(possible.shape, np.int64)
-        for row, weights in zip(sums, self.weights[candidates], strict=True):
-            row[:] = np.add.reduceat(sum(map(weights.take, words.slots)), words.starts, dtype=np.int64)
-        behind = sums - sums.max(axis=0, where=possible, initial=-(2**62))
-        scores = np.where(possible, np.maximum(behind, -_WORD_LIMIT * _SCALE), _RULED_OUT)
-        undetermined = possible.any(axis=0) * _RULED_OUT
-        return np.r_[candidates, len(self.languages)], np.vstack([scores, undetermined]).astype(np.int32)
+        for begin, slots in words.gram_slots():
+            first, stop = np.searchsorted(words.starts, [begin + 1, begin + slots.shape[1]])
+            reached = slice(max(first - 1, 0), stop)
+            starts = np.maximum(words.starts[reached] - begin, 0)
+            for row, language in zip(sums, candidates, strict=True):
+                row[reached] += np.add.reduceat(sum(map(self.weights[language].take, slots)), starts, dtype=np.int64)
+        sums -= sums.max(axis=0, where=possible, initial=-(2**62))
+        scores = np.full((len(candidates) + 1, len(words.starts)), _RULED_OUT, np.int32)
+        np.maximum(sums, -_WORD_LIMIT * _SCALE, out=scores[:-1], where=possible)
+        scores[-1, ~possible.any(axis=0)] = 0
+        return np.r_[candidates, len(self.languages)], scores
 
 
 def fit_language_model(docs: DataFrame, examples_per_language: int = 10_000) -> LanguageModel:
@@ -112,7 +117,9 @@ def fit_language_model(docs: DataFrame, examples_per_language: int = 10_000) ->
         for batch in batches:
             words = Words.of(batch["text"])
             row = pc.index_in(batch["lang"], pa.array(languages)).to_numpy() * width
-            np.add.at(counts, (np.repeat(row, np.diff(words.text_starts)) + words.slots).ravel(), 1)
+            row_at = np.repeat(row, np.diff(words.text_starts))
+            for begin, slots in words.gram_slots():
+                np.add.at(counts, (row_at[begin : begin + slots.shape[1]] + slots).ravel(), 1)
             np.add.at(counts, np.repeat(row, np.diff(words.offsets)) + SLOTS + words.scripts, 1)
         return counts
 

@@ -1,6 +1,7 @@
 """Cutting texts into words of one script each, with the hashed character n-grams of every word."""
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -40,6 +41,9 @@ LONGEST_GRAM = 4
 SLOT_BITS = 17
 SLOTS = 2**SLOT_BITS
 
+# The n-grams of this many positions are held at a time.
+_STRETCH = 2**16
+
 _LAST_LETTER_PLANE_END = 0x40000
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -52,8 +56,8 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     scripts: np.ndarray
-    # For each n-gram length, the hash slot of the n-gram that ends at each position; 0 outside words.
-    slots: np.ndarray
+    # The code point at each position in lower case; 0 outside words.
+    letters: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
@@ -65,17 +69,24 @@ class Words:
         runs = np.flatnonzero(np.r_[True, scripts[1:] != scripts[:-1]])
         is_word = np.logical_or.reduceat(is_letter.take(points, mode="clip"), runs)
         starts, ends = runs[is_word], np.r_[runs[1:], len(points)][is_word]
-        slots = _gram_slots(lower_case.take(points, mode="clip"), scripts > 0)
-        return cls(offsets_of(pc.utf8_length(texts).to_numpy() + 1), starts, ends, scripts[starts], slots)
+        letters = lower_case.take(points, mode="clip")
+        return cls(offsets_of(pc.utf8_length(texts).to_numpy() + 1), starts, ends, scripts[starts], letters)
 
     @property
     def offsets(self) -> np.ndarray:
         """The number of each text's first word, followed by the number of words."""
         return np.searchsorted(self.starts, self.text_starts)
 
+    def gram_slots(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Stretch by stretch: its first position, and for each length the slots of the n-grams that end in it."""
+        for begin in range(0, len(self.letters), _STRETCH):
+            context = min(begin, LONGEST_GRAM)
+            yield begin, _gram_slots(self.letters[begin - context : begin + _STRETCH])[:, context:]
+
 
-def _gram_slots(letters: np.ndarray, in_word: np.ndarray) -> np.ndarray:
-    """An n-gram may take in the boundary before and after its word, but never reaches into another."""
+def _gram_slots(letters: np.ndarray) -> np.ndarray:
+    """An n-gram may take in the boundaries of its word, but never reaches into another. Slot 0 stands for none."""
+    in_word = letters > 0
     continues = np.r_[False, in_word[:-1]]
     counted = in_word | continues
     slots = np.empty((LONGEST_GRAM, len(letters)), np.intp)

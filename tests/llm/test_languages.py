@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,11 @@ def test_mixed_text_gets_spans_but_one_foreign_word_does_not(spark, model):
     assert (plain.lang, plain.score, len(plain.spans)) == ("bb", 1, 1)
 
 
+def test_a_text_gets_the_same_spans_wherever_it_lies_in_a_long_batch(model):
+    text = " ".join(prose(seed, 1 + seed % 7, ["aa", "bb"][seed % 2]) for seed in range(300))
+    assert model.label(pa.array([text] * 40), 320).to_pylist() == model.label(pa.array([text]), 320).to_pylist() * 40
+
+
 def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     *blank, unknown = identified(spark, model, None, "", "12 + 3", "́", "日本語")
     assert blank == [("und", 0, [])] * 4
