@@ -33,8 +33,8 @@ def like_prediction(
     features = {name: F.col(name) for name in FEATURES}
     with Scratch(feed.sparkSession, "likes") as scratch:
         pairs = scratch.save(viewed_pairs(feed, as_of))
-        probability = fit_probability(_examples(pairs, posts, training, held_out), "liked", features)
-        tested = _examples(pairs, posts, held_out, as_of).withColumn("like_probability", probability)
+        probability = fit_probability(like_examples(pairs, posts, training, held_out), "liked", features)
+        tested = like_examples(pairs, posts, held_out, as_of).withColumn("like_probability", probability)
         return scratch.result(scratch.save(tested.drop(*FEATURES)))
 
 
@@ -51,7 +51,7 @@ def viewed_pairs(feed: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _examples(pairs: DataFrame, posts: DataFrame, start: date, end: date) -> DataFrame:
+def like_examples(pairs: DataFrame, posts: DataFrame, start: date, end: date) -> DataFrame:
     """The pairs first viewed from ``start`` to before ``end``, with how each group's earlier rate lifts the odds."""
     viewed_at, liked_at = F.col("viewed_at"), F.col("liked_at")
     is_known = viewed_at < moment(start)

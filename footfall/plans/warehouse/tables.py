@@ -13,7 +13,7 @@ from footfall.functions.aggregates import one_if
 from footfall.functions.clock import moment
 from footfall.functions.events import FEED, MESSAGES
 from footfall.functions.json_fields import PARSER_SETTINGS
-from footfall.functions.periods import day_of
+from footfall.functions.periods import day_of, received_between
 from footfall.operators.warehouse import (
     events_per_date,
     merge_registry_entries,
@@ -59,28 +59,21 @@ class LandedLines:
 
     location: Location
 
-    def routes(self, parsed: DataFrame) -> dict[str, tuple[DatedTable, DataFrame]]:
-        """By name, each table and its share of some parsed lines, which may be a stream."""
-        loaded = parsed.where(is_loaded()).withColumn("event_date", day_of())
-        rejected = parsed.where(~is_loaded()).withColumns(
-            {"reason": F.col("status"), "received_date": day_of("received_at")}
-        )
-        routes = {
-            service: (table, loaded.where(F.col("service") == service).select(*_LOADED_ROWS.names))
-            for service, table in self._logs.items()
-        }
-        return {**routes, "quarantine": (self._quarantine, rejected.select(*_REJECTED_LINES.names))}
+    def load(self, lines: DataFrame, all_new: bool = False) -> None:
+        """Parse lines and append each to its table, unless its ``line_id`` is there already.
 
-    def load(self, lines: DataFrame) -> None:
-        """Parse lines and append each to its table, unless its ``line_id`` is there already."""
+        A caller who knows that the lines are ``all_new`` spares the look at the stored ones.
+        """
 
         def append(route: tuple[DatedTable, DataFrame]) -> None:
             table, rows = route
-            table.append_missing(rows, key=["line_id"])
+            if all_new:
+                table.append(rows)
+            else:
+                table.append_missing(rows, key=["line_id"])
 
         with Scratch(self.location.spark, "landing") as scratch:
-            routes = self.routes(save_parsed(lines, scratch))
-            all_at_once(self.location.spark, append, routes.values())
+            all_at_once(self.location.spark, append, self._routes(save_parsed(lines, scratch)))
 
     def read(self) -> DataFrame:
         """Every stored line with its service and status, and its event fields if it was loaded."""
@@ -92,6 +85,15 @@ class LandedLines:
         lines = reduce(DataFrame.unionByName, parts).unionByName(rejected, allowMissingColumns=True)
         return lines.select("line_id", "service", "status", *EVENT_FIELDS.names)
 
+    def _routes(self, parsed: DataFrame) -> list[tuple[DatedTable, DataFrame]]:
+        """Each table and its share of some parsed lines."""
+        loaded = parsed.where(is_loaded()).withColumn("event_date", day_of())
+        rejected = parsed.where(~is_loaded()).withColumns(
+            {"reason": F.col("status"), "received_date": day_of("received_at")}
+        )
+        routes = [(table, loaded.where(F.col("service") == service)) for service, table in self._logs.items()]
+        return [*routes, (self._quarantine, rejected)]
+
     @property
     def _logs(self) -> dict[str, DatedTable]:
         return {
@@ -104,6 +106,17 @@ class LandedLines:
         return DatedTable(self.location / "rejected_lines", _REJECTED_LINES, "received_date")
 
 
+def store_by_arrival(log: DataFrame, location: Location, since: date | None = None) -> DataFrame:
+    """Store a log in ``received_date`` folders, replacing those from a date on, and return all that is stored.
+
+    Incremental jobs and replays then read only the days that they have not seen.
+    """
+    dated = received_between(log, since, None).withColumn("received_date", day_of("received_at")).drop("event_date")
+    table = DatedTable(location, dated.schema, "received_date")
+    table.overwrite_dates(dated)
+    return table.read()
+
+
 def event_table(location: Location, schema: T.StructType) -> DatedTable:
     """A table of events in folders by service and event date."""
     return DatedTable(location, schema, "event_date", outer_columns=("service",))

@@ -83,16 +83,17 @@ class DatedTable:
         A key must always come with the same date. Nulls in it equal each other. No stored file is changed.
         """
         if not self.location.exists():
-            self._append(rows)
+            self.append(rows)
             return
         with self.offering(rows) as (offered, dates):
             self.append_unknown(offered, dates, key)
 
     def append_unknown(self, offered: DataFrame, dates: Sequence[date | None], key: Sequence[str]) -> None:
         """Like :meth:`append_missing`, for rows and dates that :meth:`offering` gave."""
-        self._append(without_stored(offered, self.read_dates(dates), key))
+        self.append(without_stored(offered, self.read_dates(dates), key))
 
-    def _append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at the stored ones."""
         self._writer(self._arranged(rows)).mode("append").parquet(self.location.path)
 
     def _overwrite(self, rows: DataFrame) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.plans.warehouse.tables import LandedLines
+from footfall.sinks.files import Journal
 from footfall.sources.activity import combine_activity
-from footfall.sources.landing import parse_lines
 from footfall.sources.tables import EVENT_FIELDS, EVENT_KEY, LANDING_LINES
 from footfall.streaming.changes import first_sightings
 from footfall.streaming.event_time import exclusion_reason, on_time
@@ -28,14 +28,19 @@ class LiveLanding(LiveTable):
     inputs = (LANDING_LINES,)
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            name: rows.writeStream.format("parquet").partitionBy(table.date_column).option("path", table.location.path)
-            for name, (table, rows) in LandedLines(self.location).routes(parse_lines(lines)).items()
-        }
+        return {"lines": lines.writeStream.foreachBatch(self._load)}
 
     def read(self) -> DataFrame:
         return LandedLines(self.location).read()
 
+    def _load(self, lines: DataFrame, batch: int) -> None:
+        """Parse a batch once for all three tables. Only one that was begun before can have lines in them."""
+        begun = Journal(self.location / "_begun")
+        is_first_try = begun.last().get("batch") != batch
+        if is_first_try:
+            begun.append({"batch": batch})
+        LandedLines(self.location).load(lines, all_new=is_first_try)
+
 
 class LiveDistinctEvents(LiveTable):
     """Each event of both logs once, passed on in the batch in which it first arrives.

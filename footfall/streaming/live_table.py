@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from footfall.functions.json_fields import PARSER_SETTINGS
 from footfall.session import session_settings
 from footfall.sinks.files import Location
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, InputTable
 
 STREAM_SETTINGS = {
-    **PARSER_SETTINGS,
     # State grows with the audience, so it lives on the executors' disks and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

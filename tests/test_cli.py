@@ -7,8 +7,9 @@ import pytest
 
 from footfall.catalog import all_jobs
 from footfall.cli import build_parser, main
+from footfall.plans.warehouse.jobs import combined_activity
 from footfall.sources.tables import FEED_ACTIONS
-from tests.comparing import rows
+from tests.comparing import assert_matches_definition, rows
 from tests.made_up import message, view, write_rows, write_tables
 
 
@@ -51,3 +52,10 @@ def test_the_live_command_takes_in_what_lies_in_the_inbox(spark, tmp_path):
     folders = ["--inbox", str(tmp_path / "inbox"), "--output-dir", str(tmp_path / "live")]
     main(["live", "--table", "audience", *folders, "--save-to", str(tmp_path / "saved")])
     assert rows(spark.read.parquet(str(tmp_path / "saved"))) == [(0, 1, 0, 1)]
+
+
+def test_logs_are_laid_out_by_arrival_and_stay_the_same_logs(spark, data_dir, tmp_path):
+    for since in ([], ["--since", "2024-03-02"]):
+        main(["lay_out", "--data-dir", data_dir, "--output-dir", str(tmp_path / "dated"), *since])
+    assert (tmp_path / "dated" / "feed_actions.parquet" / "received_date=2024-03-01").is_dir()
+    assert_matches_definition(combined_activity(spark, str(tmp_path / "dated")), "combined_activity", data_dir)

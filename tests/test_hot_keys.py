@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import moment
+from footfall.models.likes import like_examples
 from footfall.operators.hot_keys import Running, look_up, with_preceding
 from footfall.operators.sessions import user_sessions
 from footfall.plans.content import jobs
 from footfall.session import session_settings
+from footfall.sinks.scratch import Scratch
 from footfall.sources.activity import read_activity
 from footfall.sources.tables import FEED_ACTIONS
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
@@ -67,6 +70,18 @@ def test_the_readers_of_a_pinned_post_are_split(spark, tmp_path, job):
         assert splits_a_partition(result)
 
 
+def test_the_posts_of_a_prolific_author_and_of_a_common_topic_are_split(spark):
+    numbers = spark.range(0, 20_000, numPartitions=5).selectExpr("id", "xxhash64(id) AS post_id")
+    posts = numbers.selectExpr("post_id", "IF(id % 2 = 0, 0, id) AS author_id", "string(least(id % 99, 7)) AS topic")
+    viewed_at = moment(date(2024, 1, 25)).alias("viewed_at")
+    pairs = numbers.select(F.col("id").alias("user_id"), "post_id", viewed_at, viewed_at.alias("liked_at"))
+    with Scratch(spark, "skewed") as scratch, session_settings(spark, AS_IF_LARGE):
+        examples = like_examples(scratch.save(pairs), scratch.save(posts), date(2024, 1, 24), date(2024, 1, 31))
+        assert len(examples.collect()) == 20_000
+        plan = examples._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true) [author_id" in plan and "skew=true) [topic" in plan
+
+
 def test_sharded_sessions_count_each_post_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, **awkward_tables(seed=4))
     sessions = user_sessions(read_activity(spark, data_dir), date(2024, 1, 31), rows_per_shard=2)

@@ -9,6 +9,7 @@ import pytest
 
 from footfall.functions.periods import day_of
 from footfall.operators.retention import cohort_retention
+from footfall.sinks.dated import DatedTable
 from footfall.sinks.files import Location
 from footfall.sources.activity import read_activity
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -197,6 +198,14 @@ def test_a_replay_in_more_batches_that_is_stopped_and_repeated_gives_the_same_re
         replay(batches=2)
 
 
+def test_lines_of_a_batch_that_stopped_between_two_tables_are_stored_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **awkward_tables(seed=3))
+    load = partial(jobs.stream_load_landing_lines, spark, data_dir, str(tmp_path / "output"))
+    with stopping(DatedTable, "append", when=lambda table, _: table.date_column == "received_date"):
+        load()
+    assert_matches_definition(load(), "stream_load_landing_lines", data_dir)
+
+
 def test_a_live_triangle_of_sixty_days_equals_the_batch_one_and_needs_no_python(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **awkward_tables(seed=6))
     table = LiveCohortRetention(Location(spark, str(tmp_path / "table")), lookback_days=60)
