@@ -4,17 +4,19 @@ Every two texts that share a bucket end in one class if they are similar enough,
 are never listed:
 
 1. Identical texts are one node, so a group of exact copies costs no more than one document.
-2. Each member of a bucket is compared with the bucket's leader. This joins most of a group of near copies
-   at a cost in proportion to its size.
-3. Where the other members still fall into several classes, those outside the largest class are compared
-   with all, block against block. A pair of blocks returns only enough links to span what it found.
+2. Each member of a bucket is compared with its leader, the most central member. This joins most of a group
+   of near copies at a cost in proportion to its size.
+3. A bucket whose other members still fall into several classes loses those that have too many shingles of
+   their own to be near any other. This clears it of texts that merely share a passage.
+4. Of the members that remain, those outside the largest class are compared with all, block against block.
+   A pair of blocks returns only enough links to span what it found.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.graph.contraction import relabel
@@ -24,13 +26,15 @@ from footfall.llm.corpus import Steps, document_key, whole_text
 from footfall.llm.darts import dart_minhash
 from footfall.llm.ragged import lists_of
 from footfall.llm.shingles import SHINGLE_WORDS, counted_shingles, draw
-from footfall.llm.similarity import pair_similarities, similar_pairs
+from footfall.llm.similarity import occurrence_hashes, pair_similarities, similar_pairs
 from footfall.llm.workers import computed
 from footfall.operators.hot_keys import look_up
 
 # In a block, a text takes one place for each of these that it begins.
 _PLACE_BYTES = 4096
 
+_FOLLOWER = ("bucket", "node", "class", "places")
+
 
 @dataclass(frozen=True)
 class NearCopies:
@@ -63,12 +67,15 @@ class NearCopies:
             signed = steps.save(texts.select("document", "content", self.buckets("text").alias("buckets")))
             distinct = signed.select("content", "buckets").dropDuplicates(["content"])
             nodes = steps.save(distinct.withColumn("node", F.monotonically_increasing_id()))
-            members = steps.save(_shared_buckets(nodes))
+            members = steps.save(_with_leaders(steps.save(_shared_buckets(nodes))))
             suspects = steps.save(_texts_of(nodes.join(members, "node", "left_semi"), texts))
 
             led = steps.save(self._links_to_leaders(members, suspects))
-            unsettled = steps.save(_unsettled(members, suspects, linked_classes(led, steps, self.task_links)))
-            remaining = steps.save(self._links_in_blocks(unsettled, suspects))
+            followers = _followers(members, suspects, linked_classes(led, steps, self.task_links))
+            unsettled = steps.save(_unsettled(followers))
+            sizes = steps.save(self._shareable(suspects.join(unsettled, "node", "left_semi")))
+            hopeful = steps.save(self._hopeful(unsettled.join(sizes, "node")))
+            remaining = steps.save(self._links_in_blocks(_unsettled(hopeful), suspects))
             classes = linked_classes(led.union(remaining), steps, self.task_links)
 
             documents = signed.groupBy("document", "content").agg(F.count("*").alias("rows"))
@@ -95,6 +102,36 @@ class NearCopies:
             .select("node", F.col("leader").alias("neighbour"))
         )
 
+    def _shareable(self, texts: DataFrame) -> DataFrame:
+        """For each ``node``, the ``size`` of its text in shingles, and how many are ``shareable`` with another's."""
+
+        def hashes(batch: pa.Array) -> pa.Array:
+            return occurrence_hashes(batch, self.shingle_words).to_lists()
+
+        # One more element of its own gives every node a row.
+        elements = F.explode(F.array_append("hashes", F.xxhash64("node"))).alias("element")
+        return (
+            texts.withColumn("hashes", computed(hashes, F.col("text"), "array<long>"))
+            .withColumn("size", F.size("hashes"))
+            .select("node", "size", elements)
+            .groupBy("element")
+            .agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("holders"))
+            .where(F.col("holders") == 1)
+            .groupBy("node", "size")
+            .agg((F.col("size") + 1 - F.count("*")).alias("shareable"))
+        )
+
+    def _hopeful(self, followers: DataFrame) -> DataFrame:
+        """The followers that have enough shareable shingles for a near copy in their bucket.
+
+        Sets of sizes a and b at a similarity of t share t * (a + b) / (1 + t) elements. Here b is at least t * a,
+        and at least the size of the bucket's smallest.
+        """
+        size = F.col("size")
+        needed = self.threshold * (size + F.greatest("smallest", self.threshold * size)) / (1 + self.threshold)
+        bounded = look_up(followers, followers.groupBy("bucket").agg(F.min(size).alias("smallest")), "bucket")
+        return bounded.where(F.col("shareable") >= F.floor(needed)).select(*_FOLLOWER)
+
     def _links_in_blocks(self, unsettled: DataFrame, suspects: DataFrame) -> DataFrame:
         """Deal each bucket into blocks, first those of its loose members, and pair each of these with every block."""
         loose_blocks, settled_blocks = (F.ceil(F.col(side) / self.block_places) for side in ("loose", "settled"))
@@ -119,10 +156,17 @@ class NearCopies:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, leader`` for the buckets of more than one node. The lowest node leads."""
+    """``bucket, node`` for the buckets of more than one node, with the number of their ``nodes``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-    return look_up(members, buckets.where(F.col("nodes") > 1).drop("nodes"), "bucket")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("nodes"))
+    return look_up(members, buckets.where(F.col("nodes") > 1), "bucket")
+
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """``bucket, node, leader``. The member whose buckets are fullest leads, as it is likeliest to be near the rest."""
+    company = members.withColumn("company", F.sum("nodes").over(Window.partitionBy("node")))
+    leaders = company.groupBy("bucket").agg(F.max(F.struct("company", "node")).node.alias("leader"))
+    return look_up(members.drop("nodes"), leaders, "bucket")
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -132,14 +176,18 @@ def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return distinct.join(nodes.select("content", "node"), "content").select("node", "text", places.alias("places"))
 
 
-def _unsettled(members: DataFrame, suspects: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members, but for the leader, of the buckets in which they fall into several classes.
+def _followers(members: DataFrame, suspects: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of each bucket but for its leader, with their ``class`` so far and their ``places``."""
+    classed = relabel(suspects.select("node", "places", F.col("node").alias("class")), "class", classes)
+    return members.where(F.col("node") != F.col("leader")).join(classed, "node").select(*_FOLLOWER)
 
-    A member ``is_loose`` if it is outside the bucket's largest class. ``loose`` and ``settled`` are the places
-    that either kind takes in the bucket.
+
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The followers of the buckets in which they fall into several classes.
+
+    One ``is_loose`` if it is outside the bucket's largest class. ``loose`` and ``settled`` are the places that
+    either kind takes in the bucket.
     """
-    classed = relabel(suspects.select("node", "places", F.col("node").alias("class")), "class", classes)
-    followers = members.where(F.col("node") != F.col("leader")).join(classed, "node")
     by_class = followers.groupBy("bucket", "class").agg(F.sum("places").alias("places"))
     buckets = by_class.groupBy("bucket").agg(
         F.max(F.struct("places", "class"))["class"].alias("largest"),
@@ -147,5 +195,5 @@ def _unsettled(members: DataFrame, suspects: DataFrame, classes: DataFrame) -> D
         (F.sum("places") - F.max("places")).alias("loose"),
     )
     return look_up(followers, buckets.where(F.col("loose") > 0), "bucket").select(
-        "bucket", "node", (F.col("class") != F.col("largest")).alias("is_loose"), "loose", "settled"
+        *_FOLLOWER, (F.col("class") != F.col("largest")).alias("is_loose"), "loose", "settled"
     )

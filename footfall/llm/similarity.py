@@ -20,16 +20,21 @@ def pair_similarities(left: pa.Array, right: pa.Array, width: int) -> np.ndarray
     return shared / (total - shared)
 
 
-def similar_pairs(texts: pa.Array, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all pairs that reach a similarity, in a block of up to a thousand or so texts."""
+def occurrence_hashes(texts: pa.Array, width: int) -> Ragged:
+    """Each text as a plain set of the same similarities, in which every occurrence of a shingle is an element."""
     shingles, counts = counted_shingles(texts, width)
-    # With each occurrence of a shingle as an element of its own, weighted sets become plain ones.
     occurrences = Ragged.counting(counts)
-    text, element = occurrences.spread(shingles.rows), draw(occurrences.spread(shingles.values), occurrences.values)
-    sizes = np.bincount(text)
+    hashes = draw(occurrences.spread(shingles.values), occurrences.values)
+    return Ragged(hashes.view(np.int64), occurrences.offsets[shingles.offsets])
+
+
+def similar_pairs(texts: pa.Array, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs that reach a similarity, in a block of up to a thousand or so texts."""
+    sets = occurrence_hashes(texts, width)
+    text, sizes = sets.rows, sets.lengths
 
     # Only elements that two texts have can count, and only for texts that have enough of those.
-    _, element, holders = np.unique(element, return_inverse=True, return_counts=True)
+    _, element, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     counted = holders[element] > 1
     counted &= (np.bincount(text, counted) / sizes >= threshold)[text]
     hopeful, row = np.unique(text[counted], return_inverse=True)

@@ -55,6 +55,21 @@ def test_classes_equal_those_of_all_pairs(corpus, texts, true_links, search):
     assert sorted(found.collect()) == list(enumerate(expected))
 
 
+def test_a_hot_family_and_a_hot_passage_need_no_comparing_of_blocks(corpus, monkeypatch):
+    family = [prose(0, 150), *(edited(prose(0, 150), seed, 3) for seed in range(600))]
+    docs = corpus(enumerate([*family, *(f"{prose(1, 130)} {prose(seed, 20)}" for seed in range(100, 700))]))
+    compare, left_over = NearCopies._links_in_blocks, []
+
+    def counting(search, unsettled, suspects):
+        left_over.append(unsettled.count())
+        return compare(search, unsettled, suspects)
+
+    monkeypatch.setattr(NearCopies, "_links_in_blocks", counting)
+    groups = NearCopies().groups(docs)
+    assert groups.select("keeper.doc_id", "size").distinct().collect() == [(600, 601)]
+    assert left_over == [0]
+
+
 def test_odd_rows(odd_docs):
     kept = drop_copies(odd_docs, NearCopies().groups(odd_docs))
     assert kept.columns == odd_docs.columns
