@@ -77,12 +77,14 @@ def with_mix(
     sizes = dict(docs.groupBy(source).agg(F.sum(size)).take(MAX_SOURCES + 1))
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"cannot mix more than {MAX_SOURCES} sources")
-    offset_name, plan_name = unused_names(docs, "offset", "plan")
-    offset, plan = F.col(offset_name), F.col(plan_name)
     plans = _plans(docs.sparkSession, sizes, damped_weights(sizes) if weights is None else weights)
 
-    lot = F.xxhash64(F.lit(seed), document_key())
-    stretch = let(lot, Ranges.of_hashes(shuffle_partitions(docs.sparkSession)).number)
+    names = place_name, offset_name, plan_name = unused_names(docs, "place", "offset", "plan")
+    place, offset, plan = map(F.col, names)
+    # All that is needed of a text is taken before the shuffle, which then moves it only if the caller keeps it.
+    lot = F.xxhash64(F.lit(seed), document_key()).alias("lot")
+    placed = docs.withColumn(place_name, F.struct(lot, document_key().alias("document"), size.alias("size")))
+    stretch = let(place.lot, Ranges.of_hashes(shuffle_partitions(docs.sparkSession)).number)
     block = quotient(offset, block_chars)
     mix = F.struct(
         F.zeroifnull(plan.share / plan.cycle).alias("weight"),
@@ -94,10 +96,10 @@ def with_mix(
         (offset < F.zeroifnull(plan.quota)).alias("chosen"),
     )
     return (
-        with_total_before(docs, offset_name, size, stretch, [lot, document_key()], group=source)
+        with_total_before(placed, offset_name, place.size, stretch, [place], group=source)
         .join(F.broadcast(plans.select(F.struct("*").alias(plan_name))), source.eqNullSafe(plan.source), "left")
         .withColumn(into, mix)
-        .drop(offset_name, plan_name)
+        .drop(*names)
     )
 
 

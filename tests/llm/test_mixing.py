@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -38,6 +39,12 @@ def test_shares_count_characters(corpus):
     assert sizes["s0"] == 1000 and 201 * sizes["s1"] == pytest.approx(3 * 21 * 1000, abs=201)
 
 
+def test_texts_are_not_shuffled_for_a_caller_who_drops_them(odd_docs, capsys):
+    with_mix(odd_docs).select("doc_id", "mix").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_damping_spares_small_sources():
     assert damped_weights({"hot": 2500, "b": 1, "c": 99, "d": 300, "e": 225}) == dict(hot=1250, b=1, c=99, d=300, e=225)
 
