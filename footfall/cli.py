@@ -15,11 +15,8 @@ from footfall.catalog import Job, all_jobs
 from footfall.defaults import AGE_EDGES, CHANNELS, RETENTION_DAYS, TOP_N
 from footfall.plans.report.publishing import DEFAULT_RETRIES, Retries, run_daily_report
 from footfall.plans.report.sections import ReportSettings
-from footfall.plans.warehouse.tables import store_by_arrival
 from footfall.session import build_session
 from footfall.sinks.files import Location
-from footfall.sources.activity import combine_activity
-from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 from footfall.streaming import ingest, monitors, report, sessions
 from footfall.streaming.replay import BATCH_BYTES, inbox_streams
 
@@ -56,7 +53,7 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     """The parser of some jobs, by default all that read the logs. A job's options are its keyword arguments."""
     parser = argparse.ArgumentParser(prog="footfall", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    jobs = jobs or {"report": run_report, "live": run_live_table, "lay_out": lay_out_logs, **all_jobs()}
+    jobs = jobs or {"report": run_report, "live": run_live_table, **all_jobs()}
     for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
@@ -115,15 +112,6 @@ def run_live_table(
     return live.read()
 
 
-def lay_out_logs(spark: SparkSession, data_dir: str, output_dir: str, since: date | None = None) -> DataFrame:
-    """Copy both logs into a data folder by date of arrival, all of them or from a date on, and count each day."""
-    stored = [
-        store_by_arrival(log.read_in(spark, data_dir), Location(spark, log.path_in(output_dir)), since)
-        for log in (FEED_ACTIONS, MESSAGE_ACTIONS)
-    ]
-    return combine_activity(*stored).groupBy("service", "received_date").count()
-
-
 def _add_options_of(job: Job, command: argparse.ArgumentParser) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         # A scheduled command would otherwise publish the default date for ever, or into a folder that nobody knows.

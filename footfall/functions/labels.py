@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_label(count: Column) -> Column:
-    """A whole number with its thousands set off by spaces: ``1 234 567``."""
-    return _number(count, decimals=0, separator=" ")
+def count_label(count: Column, separator: str = " ") -> Column:
+    """A whole number with its thousands set off, by default by spaces: ``1 234 567``."""
+    return _number(count, decimals=0, separator=separator)
 
 
 def percent_label(share: Column, decimals: int = 0) -> Column:

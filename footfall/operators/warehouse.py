@@ -60,6 +60,17 @@ def merge_summary(old: DataFrame, offered: DataFrame, new: DataFrame) -> DataFra
     )
 
 
+def stored_days(activity: DataFrame) -> DataFrame:
+    """What a store of the logs holds for each service, date of arrival and event date, and which runs added it."""
+    return activity.groupBy("service", "received_date", "event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.max("received_at").alias("last_received_at"),
+        F.min("run").alias("first_run"),
+        F.max("run").alias("last_run"),
+    )
+
+
 def user_days(activity: DataFrame, load: Column | int) -> DataFrame:
     """One row per user, service and date in some log rows, given the number of the load that each came in."""
     return (

@@ -10,6 +10,7 @@ from footfall.plans.report.publishing import ReportState, run_daily_report, writ
 from footfall.plans.report.sections import DEFAULT_SETTINGS, ReportSettings, shared_facts
 from footfall.plans.report.store import ReportStore
 from footfall.session import all_at_once
+from footfall.sinks.dated import write_dated
 from footfall.sinks.scratch import output_folder
 from footfall.sources.activity import read_activity
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
@@ -31,6 +32,34 @@ def daily_report(
     return run_daily_report(spark, *logs, output_folder(spark, output_dir).path, report_date, settings=settings)
 
 
+def configured_report(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    output_dir: str | None = None,
+    channels: Sequence[str] = ("organic", "referral", "ads"),
+    lookback_days: int = 60,
+    top_n: int = 25,
+    age_edges: Sequence[int] = (18, 25, 35, 50),
+) -> DataFrame:
+    """Publish a longer view of the report, with referrals and two months of retention, from the logs by name.
+
+    The logs of a data folder are first given names as temporary views.
+    """
+    settings = ReportSettings(channels, lookback_days, top_n, age_edges)
+    with FEED_ACTIONS.named(spark, data_dir) as feed, MESSAGE_ACTIONS.named(spark, data_dir) as messages:
+        output = output_folder(spark, output_dir).path
+        return run_daily_report(spark, feed, messages, output, report_date, settings=settings)
+
+
+def report_chart_labels(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Write every point of the report's charts with the label printed on it, ready for any drawing tool."""
+    with shared_facts(read_activity(spark, data_dir), DEFAULT_SETTINGS.horizon(report_date)) as facts:
+        return write_dated(facts.charts(report_date), output_dir, "report_chart_labels", report_date)
+
+
 def daily_report_restart(
     spark: SparkSession,
     data_dir: str,

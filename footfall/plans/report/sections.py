@@ -15,6 +15,7 @@ from footfall.functions.clock import midnight_of
 from footfall.functions.events import has_user
 from footfall.functions.periods import day_of, monday_of
 from footfall.operators.audience import audience_overlap, audience_summary
+from footfall.operators.charts import chart_points
 from footfall.operators.demographics import CELL, demographic_cells, demographic_report
 from footfall.operators.retention import cohort_retention, retention_matrix, retention_window
 from footfall.operators.weekly import engagement_of, post_weeks, weekly_new_users
@@ -115,6 +116,13 @@ class ReportFacts:
         ]
         return [Section(position, *part) for position, part in enumerate(parts, start=1)]
 
+    def charts(self, as_of: date, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+        """The labelled points of the same report's charts."""
+        tables = {section.table: section.table_rows for section in self.sections(as_of, settings)}
+        retention = cohort_retention(self.presence, as_of, settings.channels, settings.lookback_days)
+        series = tables["weekly_new_users"], retention, tables["weekly_engagement"]
+        return chart_points(tables["demographic_report"], *series)
+
 
 @contextmanager
 def shared_facts(activity: DataFrame, horizon: date) -> Iterator[ReportFacts]:

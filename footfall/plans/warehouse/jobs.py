@@ -1,21 +1,24 @@
 """Jobs that load events and keep the derived tables current. Each can be repeated without doubling a row."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.defaults import REPORT_DATE
+from footfall.defaults import REPORT_DATE, REPORT_HOUR
 from footfall.functions.periods import split_into_loads
 from footfall.operators import warehouse
+from footfall.plans.warehouse.erasure import LAYOUTS, ErasableStore
+from footfall.plans.warehouse.log_store import LogStore
 from footfall.plans.warehouse.tables import LandedLines, MergedEvents, UserDays, UserRegistry, event_table, save_parsed
 from footfall.sinks.scratch import Scratch, output_folder
 from footfall.sources.activity import read_activity
 from footfall.sources.landing import landed_events
-from footfall.sources.tables import EVENT_KEY, LANDING_LINES
+from footfall.sources.tables import EVENT_KEY, FEED_ACTIONS, LANDING_LINES, MESSAGE_ACTIONS
 
 # Stored history is taken in three loads by arrival: up to two weeks ago, the week after, and the rest.
 LOAD_CUTS = (REPORT_DATE - timedelta(weeks=2), REPORT_DATE - timedelta(weeks=1))
+EARLIER_RUNS = tuple(datetime.combine(day, time(REPORT_HOUR)) for day in LOAD_CUTS)
 
 
 def combined_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,42 @@ def deduplicated_activity_store(spark: SparkSession, data_dir: str, output_dir:
     return table.read()
 
 
+def dated_log_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    earlier_runs: Sequence[datetime] = EARLIER_RUNS,
+    repeats: int = 1,
+) -> DataFrame:
+    """Keep both raw logs in folders by date of arrival and of the event, so that daily jobs can skip old days.
+
+    One run is made up to each of ``earlier_runs``, and then one over all rows, which is repeated as after a stop.
+    Each adds only what is not stored yet. ``logs`` in the output folder can serve any job as its data folder.
+    """
+    logs = {log: log.read_in(spark, data_dir) for log in (FEED_ACTIONS, MESSAGE_ACTIONS)}
+    store = LogStore(output_folder(spark, output_dir) / "logs")
+    for before in [*sorted(earlier_runs), *[None] * (1 + repeats)]:
+        store.take_in(logs, before)
+    return warehouse.stored_days(store.read())
+
+
+def dormant_user_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    output_dir: str | None = None,
+    idle_days: int = 60,
+) -> DataFrame:
+    """Erase long-gone users from a stored copy of the logs and posts, and account for what was removed.
+
+    Only the first run into a folder reads the input tables, and none ever changes them.
+    """
+    store = ErasableStore(output_folder(spark, output_dir) / "erasable")
+    if not store.is_seeded():
+        store.seed({table: table.read_in(spark, data_dir) for table in LAYOUTS})
+    return store.erase_dormant(report_date - timedelta(days=idle_days))
+
+
 def user_days_incremental(
     spark: SparkSession,
     data_dir: str,

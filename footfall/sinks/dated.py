@@ -16,6 +16,9 @@ from footfall.sinks.scratch import Scratch, output_folder
 # How Spark writes null in the name of a folder.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Under these settings, a write of few rows into very many folders still keeps all cores busy.
+SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def report_folder(output: Location, table: str, report_date: date) -> Location:
     """The folder of one date of a report table. Writing to it replaces that date and no other."""
@@ -43,6 +46,12 @@ class DatedTable:
         """All stored rows."""
         return self.location.read_table(self.schema)
 
+    def dates(self) -> list[date | None]:
+        """The dates that have a folder, in a table without outer columns."""
+        prefix = f"{self.date_column}="
+        days = [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+        return [None if day == _NULL_FOLDER else date.fromisoformat(day) for day in days]
+
     def read_dates(self, dates: Sequence[date | None]) -> DataFrame:
         """The stored rows of some dates. The folders of other dates are not even listed."""
         folders = [self.location]
@@ -66,15 +75,15 @@ class DatedTable:
         """Replace the folders for which there are rows, and leave all others as they are."""
         self._overwrite(self._arranged(rows))
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date | None]) -> None:
         """Replace the given dates. One for which there are no rows any more is emptied."""
         if self.outer_columns:
             raise ValueError("only a table that is partitioned by date alone can have dates emptied")
         stored = set(self.location.names())
         written = Observation()
-        self._overwrite(self._arranged(rows).observe(written, F.collect_set(self.date_column).alias("dates")))
-        for day in set(dates) - set(written.get["dates"]):
-            if (name := f"{self.date_column}={day}") in stored:
+        self._overwrite(self._arranged(rows).observe(written, F.collect_set(F.struct(self.date_column)).alias("dates")))
+        for day in set(dates) - {day for (day,) in written.get["dates"]}:
+            if (name := f"{self.date_column}={day or _NULL_FOLDER}") in stored:
                 (self.location / name).write_table(rows.drop(self.date_column).limit(0))
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import moment
 from footfall.functions.events import SERVICES
 from footfall.functions.periods import received_between
 
@@ -36,9 +37,9 @@ class Position:
         """The position in a form that JSON can hold."""
         return {name: {log: at[log].isoformat() for log in SERVICES} for name, at in vars(self).items()}
 
-    def has_passed(self, moment: date) -> bool:
+    def has_passed(self, cut: date) -> bool:
         """Whether either log was read beyond a moment."""
-        return max(self.read.values()) > _as_moment(moment)
+        return max(self.read.values()) > _as_moment(cut)
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,15 @@ def arrivals_since(activity: DataFrame, position: Position, before: date | None
     return Arrivals(activity, position, Position(settled, read))
 
 
+def not_yet_in(log: DataFrame, copy: DataFrame, latest: datetime | None) -> DataFrame:
+    """What a copy lacks of a log, given its ``latest`` arrival: all later rows, and maybe some of that moment."""
+    recent = received_between(log, latest, None).select(*copy.columns)
+    if latest is None:
+        return recent
+    is_tied = F.col("received_at") == moment(latest)
+    return recent.where(~is_tied).union(recent.where(is_tied).exceptAll(copy.where(is_tied)))
+
+
 def _between(activity: DataFrame, starts: Moments, ends: dict[str, datetime | None]) -> DataFrame:
     logs = [received_between(activity.where(F.col("service") == log), starts[log], ends[log]) for log in SERVICES]
     return reduce(DataFrame.union, logs)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.sinks.files import Location
+
 # The footers of more files than this are read in tasks.
 FEW_FILES = 64
 
@@ -39,7 +41,8 @@ def require_columns(present: Sequence[str], required: Sequence[str], description
 def require_columns_in_files(scan: DataFrame, path: str, required: Sequence[str]) -> None:
     """Fail unless each Parquet file of a scan has each required column, in its footer or as a folder's name."""
     spark, files = scan.sparkSession, scan._jdf.inputFiles()
-    if not len(files):
+    # A table in date folders has no file if it has no rows, but then it has the mark of a finished write.
+    if not len(files) and not (Location(spark, path) / "_SUCCESS").exists():
         raise FileNotFoundError(f"{path} holds no Parquet file")
     for file in files if len(files) <= FEW_FILES else _doubtful_files(spark, path, required):
         folders = [name for name in required if f"/{name}=" in unquote(file)]

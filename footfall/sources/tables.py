@@ -1,5 +1,8 @@
 """The input tables and their declared schemas."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +56,16 @@ class InputTable:
         """Read the table from a folder that holds all inputs."""
         return self.read(spark, self.path_in(data_dir))
 
+    @contextmanager
+    def named(self, spark: SparkSession, data_dir: str) -> Iterator[str]:
+        """Give a block what :meth:`read` takes for a temporary view of the table in a data folder."""
+        view = f"{self.name}_{uuid.uuid4().hex}"
+        self.read_in(spark, data_dir).createTempView(view)
+        try:
+            yield NAMED + view
+        finally:
+            spark.catalog.dropTempView(view)
+
     def read_stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
         """Read the files that appear anywhere below a folder as a stream, with options of the file source.
 

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import epoch_micros, moment
-from footfall.functions.periods import received_between
+from footfall.functions.clock import epoch_micros
 from footfall.functions.ranges import Ranges
 from footfall.sinks.files import Journal, Location, write_tables
+from footfall.sources.arrivals import not_yet_in
 from footfall.sources.tables import NAMED, InputTable
 from footfall.streaming.live_table import LiveTable
 
@@ -112,9 +112,4 @@ def _by_copies(table: LiveTable, logs: dict[InputTable, DataFrame], deliveries:
 def _undelivered(rows: DataFrame, log: InputTable, inbox: Location) -> DataFrame:
     """The rows that arrived after all in an inbox, and those of its latest moment that it does not have."""
     delivered = inbox.spark.read.schema(log.schema).parquet(inbox.path, recursiveFileLookup=True)
-    latest = delivered.agg(F.max("received_at")).first()[0]
-    if latest is None:
-        return rows
-    recent = received_between(rows, latest, None).select(*log.schema.names)
-    is_tied = F.col("received_at") == moment(latest)
-    return recent.where(~is_tied).union(recent.where(is_tied).exceptAll(delivered.where(is_tied)))
+    return not_yet_in(rows, delivered, delivered.agg(F.max("received_at")).first()[0])

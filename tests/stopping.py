@@ -29,4 +29,4 @@ def stopping(owner, method, when=lambda *arguments: True, after=False):
 
 def data_files(folder):
     """The Parquet files below a folder, with the times at which they were written."""
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet") if path.is_file()}

@@ -7,7 +7,7 @@ import pytest
 from footfall.definitions import sql_definition
 from footfall.plans.estimates.jobs import approx_rolling_active_users
 from footfall.plans.report.jobs import daily_report_incremental
-from footfall.plans.warehouse.jobs import LOAD_CUTS, user_days_incremental
+from footfall.plans.warehouse.jobs import LOAD_CUTS, combined_activity, dated_log_store, user_days_incremental
 from footfall.sinks.dated import DatedTable
 from footfall.streaming.jobs import stream_weekly_engagement
 from tests.comparing import assert_matches_definition, assert_same_rows, rows, sql_rows
@@ -75,3 +75,17 @@ def test_user_days_stay_exact_through_ties_a_stop_and_an_added_cut(spark, tmp_pa
     stored = [data_files(folder) for folder in sorted(output.glob("user_days/event_date=*"))]
     with_cut(26)
     assert [data_files(folder) for folder in sorted(output.glob("user_days/event_date=*"))] == stored
+
+
+def test_the_log_store_holds_every_row_once_through_ties_and_a_stop_and_only_gains_files(spark, tmp_path, grow):
+    def run(stage):
+        dated_log_store(spark, data_dir := grow(stage), str(tmp_path), earlier_runs=(), repeats=0)
+        return data_dir
+
+    run(0)
+    first_files = data_files(tmp_path / "logs")
+    with stopping(DatedTable, "append", when=lambda table, _: "post_id" in table.schema.names):
+        run(1)
+    data_dir = run(2)
+    assert_matches_definition(combined_activity(spark, str(tmp_path / "logs")), "combined_activity", data_dir)
+    assert first_files.items() < data_files(tmp_path / "logs").items()

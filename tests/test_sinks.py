@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.functions.periods import split_into_loads
@@ -128,6 +129,22 @@ def test_the_registry_stays_readable_after_a_stop_and_takes_loads_in_any_order(s
     assert_matches_definition(registry.read(), "user_registry_upsert", data_dir)
 
 
+def test_a_stopped_erasure_is_finished_and_leaves_the_id_in_no_file_and_other_dates_alone(spark, output, tmp_path):
+    gone = "2023-12-01 23:59:59"
+    feed = [view(77, gone), view(77, None, received_at=gone), view(0, gone), view(1, "2023-12-02")]
+    messages = [message(77, gone, 1), message(1, "2024-01-05", 77)]
+    data_dir = write_tables(tmp_path / "tables", feed, messages, [{"post_id": 1, "author_id": 77}])
+    with stopping(DatedTable, "replace_dates", when=lambda table, *_: "author_id" in table.schema.names):
+        jobs.dormant_user_erasure(spark, data_dir, output_dir=str(output))
+    untouched = data_files(other_date := output / "erasable" / "feed_actions.parquet" / "event_date=2023-12-02")
+
+    again = jobs.dormant_user_erasure(spark, data_dir, output_dir=str(output))
+    assert rows(again.groupBy().sum("deleted_rows", "blanked_rows", "rows_after")) == [(0, 0, 4)]
+    stored = [row for path in data_files(output) for row in pq.ParquetFile(path).read().to_pylist()]
+    assert len(stored) == 4 and not any(77 in row.values() for row in stored)
+    assert untouched and data_files(other_date) == untouched
+
+
 def test_snapshots_reuse_their_folders(spark, output):
     snapshots = Snapshots(Location(spark, str(output)))
     assert snapshots.current() is None
