@@ -72,9 +72,7 @@ class PrefixCounter:
         apart = np.ones((256, 256), bool)
         apart[:, 0x80:0xC0] = False
         apart[tuple(zip(*{pair for piece in self._ids for pair in pairwise(piece.encode())}, strict=True))] = False
-        self._fragments = Fragments(
-            lambda content: apart[np.roll(content, 1), content], lambda fragments: list(map(self._steps, fragments))
-        )
+        self._fragments = Fragments(lambda content: apart[np.roll(content, 1), content], self._steps)
         expected = [len(library.encode(_PROBE[:end])) for end in range(len(_PROBE) + 1)]
         if self.count(pa.array([_PROBE])).values.tolist() != expected:
             raise ValueError("prefix counts need a BPE model with byte fallback that does not normalise its input")

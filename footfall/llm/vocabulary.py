@@ -5,8 +5,11 @@ tokenised once by the tokenizer's own library, and a worker remembers the result
 """
 
 import hashlib
+import itertools
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -29,18 +32,22 @@ _MEMORY_BYTES = 96 * 2**20
 _ENTRY_BYTES = 130
 
 # The steps before the model, in the two kinds of tokenizer that are known to split at all word cuts: byte-level
-# ones, which keep white space, and those that mark word ends and drop it.
+# ones, which keep case and white space, and those that drop both and mark word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}],
-    [
-        {"type": "NFC"},
-        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-        {"type": "Lowercase"},
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-        {"type": "ByteLevel", "add_prefix_space": False},
-    ],
-)
+_KEEPING = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_FOLDING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False},
+]
+
+# Both kinds hand such a word of Latin-1 letters to their model in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# Their models write each invisible byte as the next free character from U+0100 on, and every other as itself.
+_BYTE_NAMES = dict(enumerate(range(256))) | dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], itertools.count(0x100)))
 
 
 @dataclass(frozen=True)
@@ -63,7 +70,7 @@ class Vocabulary:
 class Fragments:
     """Applies a function to the fragments of texts, remembering its results for the frequent ones."""
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[list[str]], list[bytes]]) -> None:
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[str], bytes]) -> None:
         self._cuts, self._compute = cuts, compute
         self._known: dict[bytes, bytes] = {}
         self._offered = 0
@@ -84,9 +91,9 @@ class Fragments:
         if self._offered > 8 * _MEMORY_BYTES:
             self._known, self._offered = {}, 0
         results = list(map(self._known.get, fragments))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._compute([fragments[index].decode() for index in missing]), strict=True):
-            results[index], fragment = result, fragments[index]
+        for index in [index for index, result in enumerate(results) if result is None]:
+            fragment = fragments[index]
+            results[index] = result = self._compute(fragment.decode())
             if len(fragment) <= _LONGEST_REMEMBERED:
                 self._offered += _ENTRY_BYTES + len(fragment) + len(result)
                 if self._offered <= _MEMORY_BYTES:
@@ -103,7 +110,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self.size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 2**16 else "<u4")
-        cuts = _word_cuts if _splits_words(json.loads(definition)) else lambda content: np.zeros(len(content), bool)
+        self._model, self._kind = self._tokenizer.model, _kind_of(json.loads(definition))
+        cuts = _word_cuts if self._kind else lambda content: np.zeros(len(content), bool)
         self._fragments = Fragments(cuts, self._encode)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -111,9 +119,14 @@ class Encoder:
         ids = self._fragments.apply(texts, self.dtype)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
-    def _encode(self, fragments: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
+    def _encode(self, fragment: str) -> bytes:
+        if self._kind and _PLAIN_WORD.fullmatch(fragment):
+            # For one word, the library's steps before the model cost more than the model itself.
+            word = fragment.lstrip().lower() if self._kind is _FOLDING else fragment
+            ids = [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES))]
+        else:
+            ids = self._tokenizer.encode_batch_fast([fragment], add_special_tokens=False)[0].ids
+        return array(self.dtype.char, ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -144,17 +157,18 @@ def _word_cuts(content: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _splits_words(definition: dict) -> bool:
-    """Whether a tokenizer is known to give the same ids word by word. Any other gets its texts uncut."""
+def _kind_of(definition: dict) -> list[dict] | None:
+    """The known kind of a tokenizer that gives the same ids word by word. Any other gets its texts uncut."""
+    if definition["model"].get("dropout") or not all(map(_is_marker, definition["added_tokens"])):
+        return None
     steps = []
     for stage, parts in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if definition.get(stage):
             steps += definition[stage].get(parts, [definition[stage]])
-    is_known = any(
-        len(known) == len(steps) and all(part.items() <= step.items() for part, step in zip(known, steps, strict=True))
-        for known in _WORD_SPLITTERS
-    )
-    return is_known and not definition["model"].get("dropout") and all(map(_is_marker, definition["added_tokens"]))
+    for kind in (_KEEPING, _FOLDING):
+        if len(kind) == len(steps) and all(known.items() <= step.items() for known, step in zip(kind, steps)):
+            return kind
+    return None
 
 
 def _is_marker(token: dict) -> bool:

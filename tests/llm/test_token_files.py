@@ -26,6 +26,7 @@ def test_encoding_by_fragments_equals_the_library(tokenizer_path, name, change):
     definition = json.dumps(json.loads(Path(tokenizer_path(name)).read_bytes()) | change)
     chance = random.Random(6)
     texts = ["".join(chance.choices(AWKWARD, k=chance.randint(0, 30))) for _ in range(5000)]
+    texts += [f"{character}a x{character} {character}" for character in map(chr, range(0x180))]
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     found = Encoder(definition).encode(pa.array(["cut off", *texts])[1:], 2)
     assert found.to_lists().to_pylist() == [[*encoding.ids, 2] for encoding in expected]
