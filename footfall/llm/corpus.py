@@ -30,7 +30,8 @@ def doc_id() -> Column:
 
 def document_key() -> Column:
     """A short key that is never null, equal only for repeats of one document, and ordered by ``doc_id``."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    # With the very type that it has when stored, a join on the key can reuse an earlier shuffle by it.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id long, text_hash long>")
 
 
 def unused_names(rows: DataFrame, *wanted: str) -> list[str]:

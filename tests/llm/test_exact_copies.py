@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.copy_groups import drop_copies, label_copies
 from footfall.llm.exact_copies import content_chunks, exact_copy_groups
+from footfall.session import session_settings
 from tests.llm.made_up import ODD_ROWS, in_any_order, prose
 
 
@@ -24,6 +27,13 @@ def test_only_equal_texts_are_grouped(corpus, digest_bits):
     assert sorted(dropped.collect()) == [(0, 1, 2), (8, 9, 2)]
 
 
+def test_dropping_copies_shuffles_the_texts_once_even_without_a_broadcast(spark, corpus, capsys):
+    docs = corpus([(1, "a"), (2, "A")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_copies(docs, exact_copy_groups(docs)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .* text#", capsys.readouterr().out)) == 1
+
+
 def test_odd_rows(odd_docs):
     groups = exact_copy_groups(odd_docs)
     labelled = label_copies(odd_docs, groups).select("doc_id", "keep_id", "group_size", "kept").collect()
