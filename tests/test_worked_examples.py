@@ -193,3 +193,145 @@ def test_tied_top_posts_go_by_id_and_deleted_ones_stay(run):
     top = run("weekly_top_posts", feed, [], [{"post_id": 17, "author_id": 5, "topic": "pets"}])
     others = [(january(8), post, post + 1, 1, 0, None, None) for post in range(1, 15)]
     assert_same_rows(top, [(january(8), 17, 1, 2, 1, 5, "pets"), *others])
+
+
+def test_a_cohort_keeps_its_first_source_and_skips_weeks_without_rows(run):
+    feed = [*visits(1, 1, 1), *visits(2, 7), *visits(2, 21, source="organic"), *visits(3, 29)]
+    assert_same_rows(
+        run("weekly_cohort_value", feed, [message(0, january(29, 0) - TICK)]),
+        [
+            ("ads", january(1), 0, 2, 2, 1.0, 3, 1.5),
+            ("ads", january(1), 2, 2, 1, 0.5, 1, 2.0),
+            ("ads", january(22), 0, 1, 1, 1.0, 1, 1.0),
+        ],
+    )
+
+
+def test_active_days_span_28_dates_and_count_once_in_the_whole_app(run):
+    messages = [message(1, "2024-01-03"), message(1, "2024-01-04")]
+    bars = run("active_days_histogram", [*visits(1, 2, 3, 3, 30, 31), *visits(0, 10)], messages)
+    assert len(bars) == 84
+    assert_same_rows(
+        [bar for bar in bars if bar[3]],
+        [
+            *[("feed", 1, 1, 2, 0.5), ("feed", 2, 1, 1, 0.5)],
+            *[("messages", 1, 0, 1, 0.0), ("messages", 2, 1, 1, 1.0)],
+            *[("app", 1, 1, 2, 0.5), ("app", 2, 0, 1, 0.0), ("app", 3, 1, 1, 0.5)],
+        ],
+    )
+
+
+def test_odd_actions_are_other_and_a_week_without_views_has_no_like_rate(run):
+    feed = [*visits(1, 1, 1), *visits(1, 2, action="View"), *visits(1, 2, action=None), *visits(None, 1)]
+    feed += [like(0, january(8, 0) - TICK), like(1, january(8, 0))]
+    messages = [message(1, "2024-01-02", 0), message(1, "2024-01-02", None), message(2, "2024-01-29")]
+    assert_same_rows(
+        run("weekly_action_mix", feed, messages),
+        [(january(1), 2, 1, 2, 2, 1, 1, 0.5), (january(8), 0, 1, 0, 0, 0, 0, None)],
+    )
+
+
+def test_a_post_is_acted_on_in_its_week_even_before_it_was_published(run):
+    published = [(1, 5, january(10, 12)), (2, 5, january(14, 23)), (3, None, january(8, 0)), (4, 6, january(29, 0))]
+    posts = [{"post_id": post, "author_id": author, "published_at": time} for post, author, time in published]
+    feed = [view(None, "2024-01-08", 1), view(1, "2024-01-15", 2), view(1, "2024-01-31", 3)]
+    assert_same_rows(run("weekly_publications", feed, [], posts), [(january(8), 3, 1, 1, 1)])
+
+
+def test_readers_must_have_viewed_and_are_never_the_author(run):
+    noon = january(10, 12)
+    posts = [{"post_id": post, "author_id": author} for post, author in [(1, 5), (2, 5), (3, 6), (4, None)]]
+    feed = [view(user, noon, post) for user, post in [(1, 1), (1, 2), (1, 4), (0, 1), (0, 1), (5, 1)]]
+    feed += [like(2, noon, 1), view(1, "2024-01-31", 3)]
+    messages = [message(0, "2024-01-01", 5), message(2, noon, 5), message(5, noon, 1)]
+    assert_same_rows(run("author_reach", feed, messages, posts), [(5, 2, 4, 1, 2, 1, 1), (6, 1, 0, 0, 0, 0, 0)])
+
+
+def test_the_smaller_id_opens_a_conversation_that_both_began_at_once(run):
+    noon, midnight = january(10, 12), january(11, 0)
+    messages = [
+        *[message(2, noon, 1), message(1, noon, 2), message(2, midnight, 1)],
+        *[message(4, noon, 3), message(4, noon, 3), message(3, "2024-01-31", 4)],
+        *[message(5, noon, 5), message(5, noon, 0)],
+    ]
+    assert_same_rows(
+        run("conversation_pairs", [], messages),
+        [(1, 2, 1, 2, True, noon, midnight, 2, 1), (3, 4, 0, 2, False, noon, noon, 1, 4)],
+    )
+
+
+def test_a_session_outlasts_midnight_and_a_pause_of_exactly_30_minutes(run):
+    start, end, later = january(10, 23, 45), january(11, 0, 15), january(11, 0, 45) + TICK
+    feed = [view(0, start, 7), view(0, start, 7), view(0, start, None), view(0, later, 7)]
+    assert_same_rows(
+        run("user_sessions", feed, [message(0, end)]), [(0, start, end, 1, 3, 1, 1), (0, later, later, 2, 1, 0, 1)]
+    )
+
+
+def test_tied_steps_go_from_view_over_like_and_other_to_message(run):
+    noon, half_past = january(10, 12), january(10, 12, 30)
+    feed = [like(1, noon), view(1, noon), view(1, noon, 2), view(1, half_past, action="share")]
+    assert_same_rows(
+        run("session_step_flows", feed, [message(1, half_past), message(1, january(10, 13) + TICK)]),
+        [
+            *[("start", "view", 1, 0.5), ("start", "message", 1, 0.5), ("view", "like", 1, 1.0)],
+            *[("like", "other", 1, 1.0), ("other", "message", 1, 1.0), ("message", "end", 2, 1.0)],
+        ],
+    )
+
+
+def test_percentile_ranks_and_the_top_percent_are_rounded_up(run):
+    feed = [*(view(user, "2024-01-10") for user in range(99)), *visits(99, 8, 8), *visits(100, 8, 9, 14)]
+    assert_same_rows(
+        run("weekly_activity_distribution", feed, [message(100, "2024-01-08")]),
+        [(january(8), 101, 105, 1, 1, 2, 4, 6 / 105, 398 / (101 * 105))],
+    )
+
+
+def test_spellings_fold_over_case_spaces_and_unicode_form_but_not_tabs(run):
+    alike = ["\u00c9", "E\u0301", " \u00e9"]
+    feed = [view(user, "2024-01-10", city=city) for user, city in enumerate([*alike, "\u00e9\t"])]
+    assert_same_rows(
+        run("category_spelling_audit", [*feed, feed[0]], [message(9, None, os="IOS")]),
+        [
+            *[("city", spelling, "\u00e9", 1, " \u00e9") for spelling in alike],
+            *[("os", "iOS", "ios", 4, "iOS"), ("os", "IOS", "ios", 1, "iOS")],
+        ],
+    )
+
+
+def test_tied_cities_go_by_code_point_and_a_null_city_falls_off_the_list_first(run):
+    tied = "Zbcdefghijklmn"
+    feed = [view(1, "2024-01-10", city=city) for city in [None, *tied, "o"]]
+    messages = [message(2, None, city="o"), message(3, "2024-02-02", country=None, city="o")]
+    others = [("A", city, 1, 0.5, position) for position, city in enumerate(tied, 2)]
+    assert_same_rows(
+        run("top_cities_per_country", feed, messages), [("A", "o", 2, 1.0, 1), *others, (None, "o", 1, 1.0, 1)]
+    )
+
+
+def test_the_last_row_of_a_date_decides_and_moving_back_makes_a_new_version(run):
+    feed = [*visits(1, 1, 2, 5, 9), *visits(1, 2, city="Y"), *visits(1, 9, city=None), *visits(1, 31, city="Z")]
+    versions = [("X", january(1), january(2)), ("Y", january(2), january(5)), ("X", january(5), None)]
+    assert_same_rows(
+        run("user_attribute_history", feed),
+        [(1, number, "ads", "iOS", "A", *version) for number, version in enumerate(versions, 1)],
+    )
+
+
+def test_channels_are_not_compared_on_a_day_without_users_or_without_returns(run):
+    feed = [*visits(1, 28, 29), *visits(2, 28, 29, 31), *visits(5, 28, 29, source="Ads")]
+    feed += [*visits(3, 28, source="organic"), *visits(4, 28, source="organic")]
+    unseen = [(day, 0, 0, 0, 0, None, False) for day in range(3, 21)]
+    assert_same_rows(
+        run("channel_retention_test", feed), [(1, 2, 2, 2, 0, 2.0, True), (2, 2, 0, 2, 0, None, False), *unseen]
+    )
+
+
+def test_the_first_days_of_a_series_are_compared_with_days_before_it(run):
+    feed = [*[view(1, "2023-10-25")] * 2, *[view(1, "2023-10-31")] * 4, view(0, "2023-11-01")]
+    days = {row[:2]: row[2:] for row in run("daily_metric_changes", feed)}
+    assert len(days) == 455
+    assert days[date(2023, 11, 1), "views"] == (1, 4, 2, -0.75, -0.5)
+    assert days[date(2023, 11, 2), "views"] == (0, 1, 0, -1.0, None)
+    assert days[date(2023, 11, 1), "active_users"] == (1, 1, 1, 0.0, 0.0)
