@@ -9,7 +9,7 @@ are never listed:
 3. A bucket whose other members still fall into several classes loses those that have too many shingles of
    their own to be near any other. This clears it of texts that merely share a passage.
 4. Of the members that remain, those outside the largest class are compared with all, block against block.
-   A pair of blocks returns only enough links to span what it found.
+   A pair of blocks returns only enough links to span what it found, and only those between different classes.
 """
 
 from dataclasses import dataclass
@@ -70,16 +70,15 @@ class NearCopies:
             members = steps.save(_with_leaders(steps.save(_shared_buckets(nodes))))
             suspects = steps.save(_texts_of(nodes.join(members, "node", "left_semi"), texts))
 
-            led = steps.save(self._links_to_leaders(members, suspects))
-            followers = _followers(members, suspects, linked_classes(led, steps, self.task_links))
-            unsettled = steps.save(_unsettled(followers))
+            by_leaders = linked_classes(self._links_to_leaders(members, suspects), steps, self.task_links)
+            unsettled = steps.save(_unsettled(_followers(members, suspects, by_leaders)))
             sizes = steps.save(self._shareable(suspects.join(unsettled, "node", "left_semi")))
             hopeful = steps.save(self._hopeful(unsettled.join(sizes, "node")))
-            remaining = steps.save(self._links_in_blocks(_unsettled(hopeful), suspects))
-            classes = linked_classes(led.union(remaining), steps, self.task_links)
+            by_blocks = linked_classes(self._links_in_blocks(_unsettled(hopeful), suspects), steps, self.task_links)
 
+            classes = relabel(relabel(nodes.select("content", "node"), "node", by_leaders), "node", by_blocks)
             documents = signed.groupBy("document", "content").agg(F.count("*").alias("rows"))
-            classed = look_up(documents, relabel(nodes.select("content", "node"), "node", classes), "content")
+            classed = look_up(documents, classes, "content")
             return steps.result(steps.save(groups_by(steps.save(classed.drop("content")), "node")))
 
     def _buckets(self, texts: pa.Array) -> pa.Array:
@@ -133,22 +132,25 @@ class NearCopies:
         return bounded.where(F.col("shareable") >= F.floor(needed)).select(*_FOLLOWER)
 
     def _links_in_blocks(self, unsettled: DataFrame, suspects: DataFrame) -> DataFrame:
-        """Deal each bucket into blocks, first those of its loose members, and pair each of these with every block."""
+        """Links between the classes of which two members in one bucket are near copies.
+
+        Each bucket is dealt into blocks, first those of its loose members, and each of these meets every block.
+        """
         loose_blocks, settled_blocks = (F.ceil(F.col(side) / self.block_places) for side in ("loose", "settled"))
         lot, is_loose = F.xxhash64("bucket", "node"), F.col("is_loose")
         block = F.when(is_loose, F.pmod(lot, loose_blocks)).otherwise(loose_blocks + F.pmod(lot, settled_blocks))
         partners = loose_blocks + F.when(is_loose, settled_blocks).otherwise(0)
 
         def spanning_links(blocks: pa.Table) -> pa.Table:
-            nodes = blocks["node"].to_numpy()
+            classes = blocks["class"].to_numpy()
             pairs = similar_pairs(blocks["text"].combine_chunks(), self.shingle_words, self.threshold)
-            roots = nodes[lowest_linked(len(nodes), *pairs)]
-            return pa.table({"node": nodes[roots != nodes], "neighbour": roots[roots != nodes]})
+            roots = classes[lowest_linked(len(classes), *pairs)]
+            return pa.table({"node": classes[roots != classes], "neighbour": roots[roots != classes]})
 
         return (
             unsettled.join(suspects, "node")
             .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .select("bucket", F.sort_array(F.array(block, "partner")).alias("blocks"), "node", "text")
+            .select("bucket", F.sort_array(F.array(block, "partner")).alias("blocks"), "class", "text")
             .groupBy("bucket", "blocks")
             .applyInArrow(spanning_links, "node long, neighbour long")
             .distinct()

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from footfall.llm.classes import linked_classes
 from footfall.llm.copy_groups import drop_copies, label_copies
 from footfall.llm.darts import dart_minhash
 from footfall.llm.near_copies import NearCopies
@@ -70,6 +71,26 @@ def test_a_hot_family_and_a_hot_passage_need_no_comparing_of_blocks(corpus, monk
     assert left_over == [0]
 
 
+def test_blocks_link_only_the_classes_that_the_leaders_left_apart(corpus, monkeypatch):
+    # Each pair is alike, but too far from the central text that leads nearly all of its buckets.
+    centre = prose(0, 400)
+    variants = [edited(centre, seed, 12) for seed in range(60)]
+    docs = corpus(enumerate([centre, *variants, *(f"{text} end" for text in variants)]))
+    passes = []
+
+    def recording(links, *settings):
+        merger = linked_classes(links, *settings)
+        passes.append(dict(merger.collect()))
+        return merger
+
+    monkeypatch.setattr("footfall.llm.near_copies.linked_classes", recording)
+    groups = NearCopies(threshold=0.95, bands=2, band_rows=1).groups(docs)
+    found = label_copies(docs, groups).select("doc_id", "keep_id")
+    assert sorted(found.collect()) == list(enumerate([0, *range(61, 121), *range(61, 121)]))
+    by_leaders, by_blocks = passes
+    assert by_leaders and by_blocks and by_blocks.keys().isdisjoint(by_leaders)
+
+
 def test_odd_rows(odd_docs):
     kept = drop_copies(odd_docs, NearCopies().groups(odd_docs))
     assert kept.columns == odd_docs.columns
