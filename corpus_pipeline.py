@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return rows of their input, unchanged. Odd rows are treated as ``footfall.llm`` describes.
+last return rows of their input, unchanged, with any further columns whatever their names. No stage relies on
+the cleaning of an earlier one. Each reads texts whole, however long, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +22,47 @@ END_ID = 1
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts without letters or a main language."""
+    """Learn the languages from the labelled documents, and drop the texts without letters or a main language.
+
+    Null and empty texts go. A row with a null ``lang`` teaches nothing but is judged like any other, and no other
+    null matters. Repeated rows stay or go together. A tie between languages goes to the more common one.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are the same but for the case of A to Z, keep one row with the largest id."""
+    """Of texts that are the same but for the case of A to Z, keep one row with the largest id.
+
+    Null and empty texts are one group, and a null id is the smallest. Of rows that tie in id and text one stays,
+    chosen by its other columns.
+    """
     return drop_copies(docs, exact_copy_groups(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep one row with the largest id."""
+    """Of each group of near copies, keep one row with the largest id.
+
+    Null, empty and blank texts are one group, and a text of under five words matches only the same words. A null
+    id is the smallest. Of rows that tie in id and text one stays, chosen by its other columns.
+    """
     return drop_copies(docs, NearCopies().groups(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, null being one of them, and drop what the large ones have beyond their weight."""
+    """Interleave the sources, null being one of them, and drop what the large ones have beyond their weight.
+
+    Every source keeps at least one row. A null or empty text weighs one character, a null id is an id like any
+    other, and repeated rows each count and follow one another.
+    """
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack each stretch of the mix on its own, so that its sequences have the sources in their target shares."""
+    """Pack each stretch of the mix on its own, so that its sequences have the sources in their target shares.
+
+    A null or empty text is its end id alone, and a long one is cut into pieces. Rows with a null or repeated id
+    are all packed. Of sequences that tie in cost, the first takes a piece. Only id and text are read.
+    """
     packer = Packer()
     pieces = packer.pack(docs, Vocabulary.load(spark, TOKENIZER), END_ID, batch=packer.in_stored_order())
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
