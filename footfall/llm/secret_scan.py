@@ -13,7 +13,7 @@ from footfall.llm.corpus import whole_text
 
 @dataclass(frozen=True)
 class Shape:
-    """A known form of secret: a ``group`` that ends each match of a pattern, if it has ``shortest`` characters."""
+    """A known form of secret: each whole match of a pattern whose ``group`` has ``shortest`` characters or more."""
 
     kind: str
     pattern: str
@@ -101,12 +101,12 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _shaped_spans(text: Column, shape: Shape) -> Column:
-    def span_of(match: Column) -> Column:
+    def is_long_enough(match: Column) -> Column:
         secret = F.regexp_extract(match.value, shape.pattern, shape.group) if shape.group else match.value
-        return _struct(start=match.end - F.length(secret), end=match.end)
+        return F.length(secret) >= shape.shortest
 
-    spans = F.transform(_matches(text, shape.pattern), span_of)
-    return F.filter(spans, lambda span: span.end - span.start >= shape.shortest)
+    matches = F.filter(_matches(text, shape.pattern), is_long_enough)
+    return F.transform(matches, lambda match: _struct(start=match.end - F.length(match.value), end=match.end))
 
 
 def _random_spans(text: Column, characters: CharacterClass, allowed: Sequence[str]) -> Column:

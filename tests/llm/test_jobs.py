@@ -61,7 +61,7 @@ def test_job_matches_its_definition(spark, data_dirs, name, tables):
 def test_secrets_are_listed_by_start_then_kind_without_python_or_a_shuffle(spark, store, corpus):
     # This token is made up for the test.
     found = jobs.document_secrets(spark, store(corpus([(1, "é token=" + "a1" * 12)])))
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     assert found.collect() == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
     assert not re.search("Python|Arrow|Exchange", found._jdf.queryExecution().executedPlan().toString())
 

@@ -23,7 +23,7 @@ def entropy(window):
 
 def brute_force(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in KNOWN
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -70,7 +70,12 @@ def test_entropy_finds_keys_without_a_label_and_spares_harmless_strings(spark):
 
 
 def test_the_allow_list_never_hides_a_known_shape(spark):
-    assert scanned(spark, [f"secret={KEY}"], allowed=[KEY]) == [[("assign", 7, 31)]]
+    assert scanned(spark, [f"secret={KEY}"], allowed=[KEY]) == [[("assign", 0, 31)]]
+
+
+def test_an_assignment_spans_its_name_too_but_only_its_value_counts_as_length(spark):
+    texts = ["é 'Api_Key' : 'abcdef'", "password = abcde"]
+    assert scanned(spark, texts) == [[("assign", 3, 21)], []]
 
 
 def test_odd_rows(odd_docs):
