@@ -1,5 +1,6 @@
 """Starting a Spark session, changing its settings for a while, and running several actions in it at once."""
 
+import math
 import threading
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -22,6 +23,15 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A task that holds its rows in memory takes this many stored bytes. In hash tables they grow up to thirtyfold.
+TASK_BYTES = 8 * 1024**2
+
+# An input that would need more tasks than this gets larger ones, which spill to disk if they must.
+MOST_TASKS = 50_000
+
+# Log rows take about this many times their stored size in a shuffle.
+_SHUFFLE_GROWTH = 4
+
 _SETTINGS_LOCK = threading.RLock()
 
 Item = TypeVar("Item")
@@ -51,6 +61,29 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(name, value)
 
 
+def task_count(spark: SparkSession, size: int) -> int:
+    """How many small tasks share ``size`` stored bytes: equally many for each core, and at least one."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(min(size / TASK_BYTES, MOST_TASKS) / cores))
+
+
+def small_tasks(spark: SparkSession, size: int = 0) -> dict[str, str]:
+    """Settings under which an input of ``size`` stored bytes gets more tasks as it grows, and not larger ones.
+
+    Where the session asks for smaller tasks already, that holds.
+    """
+    task_bytes = max(TASK_BYTES, size // MOST_TASKS)
+    in_bytes = getattr(spark.sparkContext._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    settings = {
+        name: min(task_bytes, in_bytes(spark.conf.get(name)))
+        for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    }
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"):
+        if partitions := spark.conf.get(name):
+            settings[name] = max(int(partitions), min(MOST_TASKS, math.ceil(_SHUFFLE_GROWTH * size / task_bytes)))
+    return {name: str(value) for name, value in settings.items()}
+
+
 @contextmanager
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]

@@ -25,3 +25,8 @@ def combine_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity table of the two logs in a folder."""
     return combine_activity(FEED_ACTIONS.read_in(spark, data_dir), MESSAGE_ACTIONS.read_in(spark, data_dir))
+
+
+def activity_size(spark: SparkSession, data_dir: str) -> int:
+    """The stored bytes of the two logs in a folder."""
+    return FEED_ACTIONS.size_in(spark, data_dir) + MESSAGE_ACTIONS.size_in(spark, data_dir)

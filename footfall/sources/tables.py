@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.sinks.files import Location
 from footfall.sources.columns import failing_on_absence, marking_absence, require_columns, require_columns_in_files
 
 # A large input should lie in folders by the date of ``time``, of ``received_at`` or both, under these names.
@@ -56,6 +57,12 @@ class InputTable:
         """Read the table from a folder that holds all inputs."""
         return self.read(spark, self.path_in(data_dir))
 
+    def size_in(self, spark: SparkSession, data_dir: str) -> int:
+        """The table's stored bytes. A named table is taken to need eight for each value."""
+        if data_dir.startswith(NAMED):
+            return 8 * len(self.schema) * self.read_in(spark, data_dir).count()
+        return Location(spark, self.path_in(data_dir)).size_in_bytes()
+
     @contextmanager
     def named(self, spark: SparkSession, data_dir: str) -> Iterator[str]:
         """Give a block what :meth:`read` takes for a temporary view of the table in a data folder."""

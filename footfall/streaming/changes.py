@@ -3,6 +3,8 @@
 All of them reduce rows before the shuffle. They run in the ``update`` output mode.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,24 @@ def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+def first_sightings_within(stream: DataFrame, groups: Sequence[Column | str], keys: Sequence[str]) -> DataFrame:
+    """Like :func:`first_sightings` for keys that seldom repeat, with one entry of state for each group of them.
+
+    A key must always come in the same group. An entry holds each key with the batches in which it occurred, so in
+    sorted order a new key is of this batch and equals neither of its neighbours.
+    """
+
+    def is_new(sighting: Column, index: Column) -> Column:
+        before, after = (sighting["key"].eqNullSafe(F.get("seen", index + step)["key"]) for step in (-1, 1))
+        return (sighting["batch"] == F.col("batch")) & ~before & ~after
+
+    return (
+        stream.withColumn("batch", this_batch())
+        .groupBy(*groups)
+        .agg(F.collect_set(F.struct(F.struct(*keys).alias("key"), "batch")).alias("seen"))
+        .withColumns({"seen": F.sort_array("seen"), "batch": this_batch()})
+        .select("*", F.inline(F.filter("seen", is_new)["key"]))
+        .drop("seen", "batch")
+    )

@@ -11,9 +11,9 @@ from footfall.plans.warehouse.tables import LandedLines
 from footfall.sinks.files import Journal
 from footfall.sources.activity import combine_activity
 from footfall.sources.tables import EVENT_FIELDS, EVENT_KEY, LANDING_LINES
-from footfall.streaming.changes import first_sightings
+from footfall.streaming.changes import first_sightings_within
 from footfall.streaming.event_time import exclusion_reason, on_time
-from footfall.streaming.live_table import BatchFolders, LiveTable
+from footfall.streaming.live_table import BatchFolders, LiveTable, ShardedTable
 
 # For how long after an event its client may send it again.
 RESEND_PERIOD = timedelta(days=14)
@@ -42,7 +42,7 @@ class LiveLanding(LiveTable):
         LandedLines(self.location).load(lines, all_new=is_first_try)
 
 
-class LiveDistinctEvents(LiveTable):
+class LiveDistinctEvents(ShardedTable):
     """Each event of both logs once, passed on in the batch in which it first arrives.
 
     An event is remembered for the ``RESEND_PERIOD``. Rows that come later than that, from the future, or
@@ -51,7 +51,8 @@ class LiveDistinctEvents(LiveTable):
 
     def writers(self, feed: DataFrame, messages: DataFrame) -> dict[str, DataStreamWriter]:
         counted = combine_activity(on_time(feed, RESEND_PERIOD), on_time(messages, RESEND_PERIOD))
-        events = first_sightings(counted, "event_time", *EVENT_KEY)
+        entry = ["service", F.window("event_time", "30 minutes"), self.shard_of(*EVENT_KEY).alias("shard")]
+        events = first_sightings_within(counted, entry, EVENT_FIELDS.names)
         others = (
             combine_activity(feed, messages)
             .withColumn("reason", exclusion_reason(RESEND_PERIOD))

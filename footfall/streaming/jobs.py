@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.defaults import REPORT_DATE
 from footfall.sinks.scratch import output_folder
+from footfall.sources.activity import activity_size
 from footfall.streaming.ingest import LiveDistinctEvents, LiveLanding
+from footfall.streaming.live_table import SHARDS
 from footfall.streaming.monitors import LiveActiveUsers, LiveViewConversion
 from footfall.streaming.replay import replay
 from footfall.streaming.report import (
@@ -19,6 +21,9 @@ from footfall.streaming.sessions import LiveSessions
 
 BATCHES = 3
 
+# Large logs get one shard for this many stored bytes, so that their entries of state stay small.
+BYTES_PER_SHARD = 64 * 1024**2
+
 
 def stream_load_landing_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
@@ -32,7 +37,8 @@ def stream_deduplicate_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Pass each event of the live logs on once, although clients resend events for days."""
-    table = LiveDistinctEvents(output_folder(spark, output_dir) / "live_events")
+    shards = max(SHARDS, activity_size(spark, data_dir) // BYTES_PER_SHARD)
+    table = LiveDistinctEvents(output_folder(spark, output_dir) / "live_events", shards)
     return replay(table, data_dir, batches)
 
 

@@ -5,21 +5,22 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from footfall.session import session_settings
+from footfall.session import session_settings, small_tasks
 from footfall.sinks.files import Location
 from footfall.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS, InputTable
 
 STREAM_SETTINGS = {
-    # State grows with the audience, so it lives on the executors' disks and only its changes are uploaded.
+    # State grows with the audience, so it lives on the executors' disks.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All partitions of the state on an executor share one allowance of memory, however many they are.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Counting the rows of the state would cost one more read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A user's rows are merged into sessions within each task before they are shuffled.
@@ -30,6 +31,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
 
+# The entries of state that the rows of one slot of the clock share. This many suit a million rows an hour.
+SHARDS = 128
+
 
 def logs_with(*columns: str) -> tuple[InputTable, ...]:
     """Both logs, narrowed to a row's user, time and arrival, and to those of the given columns that each has."""
@@ -65,7 +69,10 @@ class LiveTable(ABC):
 
         ``state_partitions`` counts only at the first start, and defaults to the session's shuffle partitions.
         """
-        settings = dict(STREAM_SETTINGS)
+        settings = STREAM_SETTINGS | small_tasks(self.location.spark)
+        # A query that keeps running uploads only the changes to its state. One that ends uploads the state's new
+        # files instead, since the next start would have to make all those changes again.
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true" if every else "false"
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -96,6 +103,25 @@ class LiveTable(ABC):
         return max((int(entry) for entry in (self.progress(name) / "commits").names() if entry.isdigit()), default=-1)
 
 
+class ShardedTable(LiveTable):
+    """A live table that remembers rows. An entry of state costs far more than a row in it, so rows share entries.
+
+    ``shards`` counts only at the first start. Choose it so that an entry has some thousands of rows at most.
+    """
+
+    def __init__(self, location: Location, shards: int = SHARDS) -> None:
+        if shards < 1:
+            raise ValueError(f"the state needs at least one shard, but got {shards}")
+        super().__init__(location)
+        self.shards = shards
+
+    def shard_of(self, *keys: str) -> Column:
+        """The shard of a row, by the hash of its keys. A restart finds it where the first start put it."""
+        if not (self.location / "_shards.json").exists():
+            self.location.write_record("_shards.json", {"shards": self.shards})
+        return F.pmod(F.xxhash64(*keys), F.lit(self.location.read_record("_shards.json")["shards"]))
+
+
 @dataclass(frozen=True)
 class BatchFolders:
     """A table to which each batch appends a folder. A batch that is repeated replaces its own folder."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import epoch_micros
 from footfall.functions.ranges import Ranges
+from footfall.session import session_settings, small_tasks, task_count
 from footfall.sinks.files import Journal, Location, write_tables
 from footfall.sources.arrivals import not_yet_in
 from footfall.sources.tables import NAMED, InputTable
@@ -17,9 +18,6 @@ from footfall.streaming.live_table import LiveTable
 # One batch takes about this much input at most. State holds one batch beyond what a table must remember.
 BATCH_BYTES = 64 * 1024**3
 
-# Unless told otherwise, a replay gives its state one partition for this much input, and at least one for each core.
-BYTES_PER_STATE_PARTITION = 1024**3
-
 _ARRIVAL_FOLDER = "received_date="
 
 
@@ -41,6 +39,8 @@ def replay(
 
     Tables in ``received_date`` folders are read in place, whole days at a time. Others are first copied into
     the table's ``inbox``, where further files continue the replay.
+
+    A task holds its share of a batch's keys in memory, so by default ``state_partitions`` grows with the batches.
     """
     if batches < 1:
         raise ValueError(f"a replay needs at least one batch, but got {batches}")
@@ -52,12 +52,11 @@ def replay(
         raise FileExistsError(f"{table.location.path} holds another replay; use a new folder")
 
     folders = {} if data_dir.startswith(NAMED) else {log: Location(spark, log.path_in(data_dir)) for log in logs}
-    # A named table is taken to need eight bytes for each value.
-    size = sum(folders[log].size_in_bytes() if folders else 8 * len(log.schema) * logs[log].count() for log in logs)
+    size = sum(log.size_in(spark, data_dir) for log in logs)
     deliveries = max(batches, math.ceil(size / batch_bytes))
     in_place = folders and all(map(_arrival_days, folders.values()))
-    partitions = state_partitions or max(spark.sparkContext.defaultParallelism, size // BYTES_PER_STATE_PARTITION)
-    for streams in _by_folders(folders, size / deliveries) if in_place else _by_copies(table, logs, deliveries):
+    partitions = state_partitions or task_count(spark, size // deliveries)
+    for streams in _by_folders(folders, size / deliveries) if in_place else _by_copies(table, logs, size, deliveries):
         table.catch_up(*streams, state_partitions=partitions)
     return table.read()
 
@@ -80,7 +79,9 @@ def _by_folders(folders: dict[InputTable, Location], size: float) -> Iterator[li
             taken, filled = [], 0
 
 
-def _by_copies(table: LiveTable, logs: dict[InputTable, DataFrame], deliveries: int) -> Iterator[list[DataFrame]]:
+def _by_copies(
+    table: LiveTable, logs: dict[InputTable, DataFrame], size: int, deliveries: int
+) -> Iterator[list[DataFrame]]:
     """The streams of the inbox, after each move of a delivery into it: first those left waiting, then new ones."""
     inbox, waiting = table.location / "inbox", table.location / "waiting"
     streams, copies = inbox_streams(table, inbox), Journal(waiting / "_copies")
@@ -105,7 +106,8 @@ def _by_copies(table: LiveTable, logs: dict[InputTable, DataFrame], deliveries:
         arrivals = reduce(DataFrame.union, [rows.select("received_at") for rows in logs.values()])
         delivery = Ranges.of_keys(arrivals, arrival, deliveries).number(arrival)
         cut = {waiting / str(last + 1) / log.name: rows.withColumn("delivery", delivery) for log, rows in logs.items()}
-        write_tables(cut, ["delivery"])
+        with session_settings(inbox.spark, small_tasks(inbox.spark, size)):
+            write_tables(cut, ["delivery"])
         yield from deliver(copies.append({"deliveries": deliveries}), deliveries)
 
 

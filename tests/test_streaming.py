@@ -9,6 +9,7 @@ import pytest
 
 from footfall.functions.periods import day_of
 from footfall.operators.retention import cohort_retention
+from footfall.session import session_settings, small_tasks
 from footfall.sinks.dated import DatedTable
 from footfall.sinks.files import Location
 from footfall.sources.activity import read_activity
@@ -241,3 +242,22 @@ def test_arrival_folders_are_replayed_in_place_and_closed_sessions_reach_their_t
     assert table.last_batch("sessions") == 2 and not (tmp_path / "table" / "inbox").exists()
     assert sorted(row.session_start.day for row in table.read_open().collect()) == [29, 29, 30, 30]
     assert spark.read.parquet(str(tmp_path / "table" / "closed_sessions")).count() == 2 * 28
+
+
+def test_a_replay_splits_its_state_by_the_size_of_a_batch_and_restarts_from_files(
+    spark, tmp_path, month_of_logs, monkeypatch
+):
+    size = sum(path.stat().st_size for path in (tmp_path / "data").glob("*_actions.parquet"))
+    partitions = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("footfall.session.TASK_BYTES", size // partitions + 1)
+    table = LiveDistinctEvents(Location(spark, str(tmp_path / "table")))
+    assert_matches_definition(replay(table, month_of_logs, batches=1), "stream_deduplicate_activity", month_of_logs)
+    assert sum(name.isdigit() for name in (table.progress("events") / "state" / "0").names()) == partitions
+    assert not list((tmp_path / "table").rglob("*.changelog"))
+
+
+def test_a_larger_input_gets_more_tasks_and_smaller_ones_of_the_session_stay(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        small, large = small_tasks(spark, 2**30), small_tasks(spark, 6 * 2**30)
+    assert int(large.pop("spark.sql.shuffle.partitions")) == 6 * int(small.pop("spark.sql.shuffle.partitions"))
+    assert small == large and small["spark.sql.files.maxPartitionBytes"] == str(2**20)
