@@ -98,5 +98,6 @@ def stream_view_conversion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Match live views with the likes that follow them, and report each hour's conversion."""
-    table = LiveViewConversion(output_folder(spark, output_dir) / "live_conversion")
+    shards = max(SHARDS, sum(log.size_in(spark, data_dir) for log in LiveViewConversion.inputs) // BYTES_PER_SHARD)
+    table = LiveViewConversion(output_folder(spark, output_dir) / "live_conversion", shards)
     return replay(table, data_dir, batches)

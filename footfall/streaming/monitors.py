@@ -3,12 +3,10 @@
 A window's figures are published as soon as it has any, and are corrected while rows still arrive for it.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.aggregates import total
+from footfall.functions.aggregates import one_if, total
 from footfall.functions.clock import MICROS_PER_SECOND, slot_start, to_wall_clock
 from footfall.functions.events import is_like, is_view
 from footfall.functions.periods import week_of
@@ -16,7 +14,7 @@ from footfall.sources.activity import combine_activity
 from footfall.sources.tables import FEED_ACTIONS
 from footfall.streaming.changes import first_sightings, this_batch
 from footfall.streaming.event_time import on_time
-from footfall.streaming.live_table import logs_with
+from footfall.streaming.live_table import ShardedTable, logs_with
 from footfall.streaming.totals import WeeklyTotals
 
 # A like converts the views of its user and post up to this many minutes before it. It divides an hour.
@@ -52,12 +50,12 @@ class LiveActiveUsers(WeeklyTotals):
         return super().read().drop("event_week")
 
 
-class LiveViewConversion(WeeklyTotals):
+class LiveViewConversion(ShardedTable, WeeklyTotals):
     """Each hour's distinct views, and those that a like of the same user and post followed in time.
 
-    State is kept per user, post and slot of ``CONVERSION_MINUTES``: the distinct times of the slot's views,
-    and of the likes in this slot and the next. So the ticks of the devices' clocks bound an entry, even for
-    a bot on a pinned post. Views and likes are never paired, and may arrive in either order.
+    State is kept per slot of ``CONVERSION_MINUTES`` and shard of the pairs of user and post: the slot's distinct
+    views, and the likes in this slot and the next. So the ticks of the devices' clocks bound what a pair adds to an
+    entry, even for a bot on a pinned post. Views and likes are never paired, and may arrive in either order.
     """
 
     inputs = (FEED_ACTIONS.narrowed("user_id", "time", "post_id", "action", "received_at"),)
@@ -70,19 +68,18 @@ class LiveViewConversion(WeeklyTotals):
         slots = (
             on_time(feed.where(F.col("post_id").isNotNull() & (is_view() | is_like())))
             .select("user_id", "post_id", "event_time", is_like().alias("is_like"), two_slots)
-            .withColumns({"offset": offset, "batch": this_batch()})
+            .withColumns({"offset": offset, "batch": this_batch(), "shard": self.shard_of("user_id", "post_id")})
             .where(F.col("is_like") | (F.col("offset") < _CONVERSION_MICROS))
-            .groupBy("user_id", "post_id", "window")
-            .agg(F.collect_set(F.struct("is_like", "offset", "batch")).alias("now"))
-            .withColumn("batch", this_batch())
+            .groupBy("shard", "window")
+            .agg(F.collect_set(F.struct("user_id", "post_id", "offset", "is_like", "batch")).alias("now"))
+            .withColumns({"now": F.sort_array("now", asc=False), "batch": this_batch()})
             .withColumn("before", F.filter("now", lambda action: action["batch"] != F.col("batch")))
         )
-        now, before = _conversion_counts(F.col("now")), _conversion_counts(F.col("before"))
+        # Within a generator, each fold runs once however many of its counts are used.
+        folds = F.struct(*[_conversion_counts(F.col(name)).alias(name) for name in ("now", "before")])
         return (
-            slots.select(
-                to_wall_clock(F.col("window.start")).alias("slot"),
-                *[(now[name] - before[name]).alias(name) for name in self.counts],
-            )
+            slots.select(to_wall_clock(F.col("window.start")).alias("slot"), F.inline(F.array(folds)))
+            .select("slot", *[(F.col("now")[name] - F.col("before")[name]).alias(name) for name in self.counts])
             .withColumn("hour_start", slot_start(60, "slot"))
             .withColumn("event_week", week_of("slot"))
         )
@@ -92,21 +89,29 @@ class LiveViewConversion(WeeklyTotals):
         return counts.withColumn("conversion", F.col("converted_views") / F.col("views"))
 
 
-def _conversion_counts(actions: Column) -> dict[str, Column]:
-    """The views and converted views among one slot's actions.
+def _conversion_counts(actions: Column) -> Column:
+    """The ``views`` and ``converted_views`` among one entry's actions, which are sorted in descending order.
 
-    A view is converted if the slot's last like is not before it, or the next slot's first like is in time.
+    The fold thus goes back in time within each user and post. It meets a like before the views of the same
+    moment, and the repeats of a view one after the other. The last like that it met is the first after a view.
     """
 
-    def offsets(wanted: Callable[[Column], Column]) -> Column:
-        return F.filter(actions, wanted)["offset"]
-
-    views = F.array_distinct(offsets(lambda action: ~action["is_like"]))
-    last_like = F.array_max(offsets(lambda action: action["is_like"] & (action["offset"] < _CONVERSION_MICROS)))
-    next_like = F.array_min(offsets(lambda action: action["offset"] >= _CONVERSION_MICROS))
-    # Passing the two bounds to a lambda keeps Spark from finding them anew for each view.
-    converted = F.transform(
-        F.array(F.struct(last_like.alias("until"), (next_like - _CONVERSION_MICROS).alias("since"))),
-        lambda bounds: F.filter(views, lambda view: (view <= bounds["until"]) | (view >= bounds["since"])),
-    )[0]
-    return {"views": F.size(views), "converted_views": F.size(converted)}
+    def tally(like: Column, view: Column, views: Column, converted: Column) -> Column:
+        return F.struct(
+            like.alias("like"), view.alias("view"), views.alias("views"), converted.alias("converted_views")
+        )
+
+    def step(met: Column, action: Column) -> Column:
+        def is_followed_by(later: Column, micros: int) -> Column:
+            same_pair = (later["user_id"] == action["user_id"]) & (later["post_id"] == action["post_id"])
+            return same_pair & (later["offset"] <= action["offset"] + micros)
+
+        like, view, views, converted = met["like"], met["view"], met["views"], met["converted_views"]
+        return (
+            F.when(action["is_like"], tally(action, view, views, converted))
+            .when(is_followed_by(view, 0), met)
+            .otherwise(tally(like, action, views + 1, converted + one_if(is_followed_by(like, _CONVERSION_MICROS))))
+        )
+
+    no_action = F.get(actions, -1)
+    return F.aggregate(actions, tally(no_action, no_action, F.lit(0), F.lit(0)), step)

@@ -261,3 +261,13 @@ def test_a_larger_input_gets_more_tasks_and_smaller_ones_of_the_session_stay(spa
         small, large = small_tasks(spark, 2**30), small_tasks(spark, 6 * 2**30)
     assert int(large.pop("spark.sql.shuffle.partitions")) == 6 * int(small.pop("spark.sql.shuffle.partitions"))
     assert small == large and small["spark.sql.files.maxPartitionBytes"] == str(2**20)
+
+
+def test_users_and_posts_share_entries_of_state_but_no_likes_and_keep_their_first_shards(feeder):
+    live = feeder(partial(LiveViewConversion, shards=1))
+    views = [view(user, "2024-01-10 10:20", post) for user in range(10) for post in range(10)]
+    assert live.deliver(views) == [(january(10, 10), 100, 0, 0.0)]
+    assert live.state_size("totals") == 1
+    live.kind = partial(LiveViewConversion, shards=7)
+    likes = [like(3, "2024-01-10 10:20", 0), like(5, "2024-01-10 10:50", 5), like(7, "2024-01-10 10:50:01", 7)]
+    assert live.deliver([*views, *likes, like(10, "2024-01-10 10:25", 9)]) == [(january(10, 10), 100, 2, 0.02)]
