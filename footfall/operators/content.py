@@ -6,14 +6,14 @@ hint: Spark broadcasts the posts while their measured size allows it, and splits
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import TOP_N
 from footfall.functions.aggregates import one_if, total
 from footfall.functions.clock import moment, slot_start, whole_seconds
 from footfall.functions.events import has_user, is_like, is_view
-from footfall.functions.periods import before, monday_of, week_of
+from footfall.functions.periods import before, day_of, monday_of, week_of
 from footfall.operators.hot_keys import Running, with_preceding
 
 SECONDS_PER_DAY = 24 * 60 * 60
@@ -82,30 +82,39 @@ def post_attention_decay(feed: DataFrame, posts: DataFrame, as_of: date) -> Data
     )
 
 
-def author_reach(posts: DataFrame, feed: DataFrame, messages: DataFrame, as_of: date) -> DataFrame:
-    """Per author: their posts, the views and likes by others, and their readers, loyal and writing ones apart."""
+def author_reach(
+    posts: DataFrame, feed: DataFrame, messages: DataFrame, as_of: date, partitions: int | None = None
+) -> DataFrame:
+    """Per author: their posts, the views and likes by others, and their readers, loyal and writing ones apart.
+
+    There are nearly as many pairs of a reader and a post as log rows, and tasks hold them in memory. So they are
+    grouped only once they are dealt out to ``partitions`` tasks, or to as many as Spark chooses. Grouping them by
+    day first spreads the rows of a bot on one post or addressee.
+    """
+
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        return (rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)).groupBy(*keys)
+
     read = (
-        reactions(feed, as_of)
-        .groupBy("post_id", "user_id")
+        grouped(reactions(feed, as_of).withColumn("day", day_of()), "post_id", "user_id", "day")
         .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
         .join(posts.select("post_id", "author_id"), "post_id")
         .where(F.col("author_id") != F.col("user_id"))
     )
-    written = messages.where(has_user() & before(as_of)).select(
-        F.col("receiver_id").alias("author_id"), "user_id", F.lit(True).alias("wrote")
-    )
+    sent = messages.where(has_user() & before(as_of)).withColumns({"author_id": F.col("receiver_id"), "day": day_of()})
+    written = grouped(sent, "author_id", "user_id", "day").agg(F.lit(True).alias("wrote"))
+    viewed_post = F.when(F.col("views") > 0, F.col("post_id"))
     contacts = (
-        read.unionByName(written, allowMissingColumns=True)
-        .groupBy("author_id", "user_id")
+        grouped(read.unionByName(written, allowMissingColumns=True), "author_id", "user_id")
         .agg(
             F.sum("views").alias("views"),
             F.sum("likes").alias("likes"),
-            F.count_if(F.col("views") > 0).alias("posts_viewed"),
+            (F.min(viewed_post) < F.max(viewed_post)).alias("is_loyal"),
             F.bool_or("wrote").alias("wrote"),
         )
     )
     authored = posts.where(F.col("author_id").isNotNull()).select("author_id", "post_id")
-    is_reader = F.col("posts_viewed") >= 1
+    is_reader = F.col("views") > 0
     return (
         contacts.unionByName(authored, allowMissingColumns=True)
         .groupBy("author_id")
@@ -114,7 +123,7 @@ def author_reach(posts: DataFrame, feed: DataFrame, messages: DataFrame, as_of:
             total("views").alias("views"),
             total("likes").alias("likes"),
             F.count_if(is_reader).alias("readers"),
-            F.count_if(F.col("posts_viewed") >= 2).alias("loyal_readers"),
+            F.count_if("is_loyal").alias("loyal_readers"),
             F.count_if(is_reader & F.col("wrote")).alias("messaging_readers"),
         )
         .where(F.col("posts") > 0)

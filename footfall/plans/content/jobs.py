@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.defaults import REPORT_DATE
 from footfall.operators import content
+from footfall.session import task_count
+from footfall.sources.activity import activity_size
 from footfall.sources.tables import FEED_ACTIONS, FEED_POSTS, MESSAGE_ACTIONS
 
 
@@ -30,7 +32,8 @@ def post_attention_decay(spark: SparkSession, data_dir: str, report_date: date =
 def author_reach(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Measure each author's audience in the feed, and how much of it also writes to them."""
     posts, feed = FEED_POSTS.read_in(spark, data_dir), FEED_ACTIONS.read_in(spark, data_dir)
-    return content.author_reach(posts, feed, MESSAGE_ACTIONS.read_in(spark, data_dir), report_date)
+    partitions = task_count(spark, activity_size(spark, data_dir))
+    return content.author_reach(posts, feed, MESSAGE_ACTIONS.read_in(spark, data_dir), report_date, partitions)
 
 
 def like_attribution(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -8,12 +8,13 @@ import pytest
 
 from footfall.catalog import all_jobs
 from footfall.functions.periods import day_of, received_between
-from footfall.operators import audience, demographics, retention, weekly
+from footfall.operators import audience, content, demographics, retention, weekly
 from footfall.session import session_settings
 from footfall.sources.activity import read_activity
-from footfall.sources.tables import FEED_ACTIONS
+from footfall.sources.tables import FEED_ACTIONS, FEED_POSTS, MESSAGE_ACTIONS
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
 from tests.made_up import awkward_tables, write_tables
+from tests.tasks import most_tasks
 
 TODAY = date(2024, 1, 31)
 JOBS = all_jobs()
@@ -119,3 +120,17 @@ def test_arrival_folders_do_not_change_a_load(spark, data_dir, end):
     feed, start = FEED_ACTIONS.read_in(spark, data_dir), datetime(2024, 1, 17, 11)
     in_folders = received_between(feed.withColumn("received_date", day_of("received_at")), start, end)
     assert_same_rows(rows(in_folders.drop("received_date")), rows(received_between(feed, start, end)))
+
+
+def test_authors_are_counted_by_as_many_tasks_as_the_logs_need(spark, data_dir, monkeypatch):
+    def count_authors():
+        assert_matches_definition(JOBS["author_reach"](spark, data_dir), "author_reach", data_dir)
+
+    monkeypatch.setattr("footfall.session.TASK_BYTES", FEED_ACTIONS.size_in(spark, data_dir) // 30)
+    assert most_tasks(spark, count_authors) >= 30
+
+
+def test_counting_authors_pairs_no_rows_gathers_none_in_one_task_and_calls_no_python(spark, data_dir):
+    tables = [table.read_in(spark, data_dir) for table in (FEED_POSTS, FEED_ACTIONS, MESSAGE_ACTIONS)]
+    plan = plan_of(content.author_reach(*tables, TODAY))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Exchange SinglePartition", plan)
