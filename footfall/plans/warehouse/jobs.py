@@ -11,8 +11,9 @@ from footfall.operators import warehouse
 from footfall.plans.warehouse.erasure import LAYOUTS, ErasableStore
 from footfall.plans.warehouse.log_store import LogStore
 from footfall.plans.warehouse.tables import LandedLines, MergedEvents, UserDays, UserRegistry, event_table, save_parsed
+from footfall.session import session_settings, small_tasks
 from footfall.sinks.scratch import Scratch, output_folder
-from footfall.sources.activity import read_activity
+from footfall.sources.activity import activity_size, read_activity
 from footfall.sources.landing import landed_events
 from footfall.sources.tables import EVENT_KEY, FEED_ACTIONS, LANDING_LINES, MESSAGE_ACTIONS
 
@@ -44,8 +45,11 @@ def merge_landed_events(
     lines = LANDING_LINES.read_in(spark, data_dir)
     table = MergedEvents(output_folder(spark, output_dir) / "merged_events")
     if not table.is_seeded():
-        table.seed(read_activity(spark, data_dir))
-    with Scratch(spark, "landing") as scratch:
+        activity = read_activity(spark, data_dir)
+        with session_settings(spark, small_tasks(spark, activity_size(spark, data_dir))):
+            table.seed(activity)
+    size = table.location.size_in_bytes() + LANDING_LINES.size_in(spark, data_dir)
+    with session_settings(spark, small_tasks(spark, size)), Scratch(spark, "landing") as scratch:
         return table.merge(landed_events(save_parsed(lines, scratch)), deliveries)
 
 
@@ -54,7 +58,8 @@ def deduplicated_activity_store(spark: SparkSession, data_dir: str, output_dir:
     activity, output = read_activity(spark, data_dir), output_folder(spark, output_dir)
     events = warehouse.distinct_events(warehouse.usable(activity))
     table = event_table(output / "events", events.schema)
-    table.overwrite_dates(events)
+    with session_settings(spark, small_tasks(spark, activity_size(spark, data_dir))):
+        table.overwrite_dates(events)
     (output / "rejected_rows").write_table(warehouse.unusable(activity))
     return table.read()
 

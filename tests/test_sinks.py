@@ -21,6 +21,7 @@ from footfall.sources.activity import read_activity
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
 from tests.made_up import at, line, message, view, write_tables
 from tests.stopping import data_files, stopping
+from tests.tasks import most_tasks
 
 # Payloads made up for the test: an event that the feed log has already, and a new one.
 KNOWN = (
@@ -215,3 +216,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+@pytest.mark.parametrize("job", [jobs.merge_landed_events, jobs.deduplicated_activity_store])
+def test_events_are_stored_by_as_many_tasks_as_their_size_needs(spark, tmp_path, monkeypatch, job):
+    folder = write_tables(tmp_path / "logs", [view(user, "2024-01-10") for user in range(2000)])
+    monkeypatch.setattr("footfall.session.TASK_BYTES", Path(folder, "feed_actions.parquet").stat().st_size // 30)
+    assert most_tasks(spark, lambda: assert_matches_definition(job(spark, folder), job.__name__, folder)) >= 30
