merge_landed_events: shuffle the logs once when seeding the table

Symptom: A first merge over 0.11 GB wrote and read 793 MB of shuffle, 7.32 times its input.
Evidence: Seeding shuffled every event twice: 283 MB to drop copies, then 274 MB to gather them by date.
Fix: Count the rows per date, deal them to equal tasks in one shuffle, and drop copies in the sort that the write needs; floods of one event are still collapsed first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2050 -> 2024 s, shuffle 8.54 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 147 -> 106 MB; at 6 GB of input CPU 8794 -> 9007 s, shuffle 55.95 -> 35.32 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 15.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2049 -> 2085 s, shuffle 8.50 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 147 -> 106 MB.

@@ -22,6 +22,7 @@ from footfall.operators.warehouse import (
     registry_entries,
     user_days,
 )
+from footfall.plans.warehouse.seeding import distinct_by_date
 from footfall.session import all_at_once, session_settings
 from footfall.sinks.dated import DatedTable, UpsertTable
 from footfall.sinks.files import Journal, Location
@@ -123,7 +124,8 @@ class MergedEvents:
 
     def seed(self, activity: DataFrame) -> None:
         """Store the events of the logs. It may be repeated after a stop."""
-        self._table.append_missing(activity.select(*EVENT_KEY).distinct().withColumn("event_date", day_of()), EVENT_KEY)
+        events = distinct_by_date(activity.select(*EVENT_KEY).withColumn("event_date", day_of()))
+        self._table.append_missing(events, EVENT_KEY, gathered=True)
         self._counts.publish({"events": events_per_date(self._table.read())})
 
     def merge(self, events: DataFrame, deliveries: int = 1) -> DataFrame:

@@ -86,13 +86,13 @@ class DatedTable:
             if (name := f"{self.date_column}={day or _NULL_FOLDER}") in stored:
                 (self.location / name).write_table(rows.drop(self.date_column).limit(0))
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_missing(self, rows: DataFrame, key: Sequence[str], gathered: bool = False) -> None:
         """Add the rows whose key is not stored yet, so that offering rows again changes nothing.
 
         A key must always come with the same date. Nulls in it equal each other. No stored file is changed.
         """
         if not self.location.exists():
-            self.append(rows)
+            self.append(rows, gathered=gathered)
             return
         with self.offering(rows) as (offered, dates):
             self.append_unknown(offered, dates, key)
@@ -101,9 +101,10 @@ class DatedTable:
         """Like :meth:`append_missing`, for rows and dates that :meth:`offering` gave."""
         self.append(without_stored(offered, self.read_dates(dates), key))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
-        self._writer(self._arranged(rows)).mode("append").parquet(self.location.path)
+    def append(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Add rows without looking at the stored ones. Rows that come ``gathered`` by date are not shuffled again."""
+        arranged = rows.select(*self.schema.names) if gathered else self._arranged(rows)
+        self._writer(arranged).mode("append").parquet(self.location.path)
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,7 +1,12 @@
-"""Seeing into how many tasks a job is cut."""
+"""Seeing into how many tasks a job is cut, and by which plans it writes."""
 
 import uuid
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from footfall.session import session_settings
+
 
 def most_tasks(spark, action):
     """The greatest number of tasks that ran in one stage of an action."""
@@ -16,3 +21,17 @@ def most_tasks(spark, action):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     return max(stage.numCompletedTasks for stage in stages if stage)
+
+
+def written_plans(spark, action):
+    """The physical plan of each Parquet table that an action writes, in order."""
+    plans, original = [], DataFrameWriter.parquet
+
+    def write(writer, *arguments, **keywords):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        original(writer, *arguments, **keywords)
+
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        patch.setattr(DataFrameWriter, "parquet", write)
+        action()
+    return plans

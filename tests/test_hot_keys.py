@@ -7,14 +7,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import moment
+from footfall.functions.periods import day_of
 from footfall.models.likes import like_examples
 from footfall.operators.hot_keys import Running, look_up, with_preceding
 from footfall.operators.sessions import user_sessions
 from footfall.plans.content import jobs
+from footfall.plans.warehouse.seeding import distinct_by_date
 from footfall.session import session_settings
 from footfall.sinks.scratch import Scratch
 from footfall.sources.activity import read_activity
-from footfall.sources.tables import FEED_ACTIONS
+from footfall.sources.tables import EVENT_KEY, FEED_ACTIONS
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
 from tests.made_up import at, awkward_tables, view, write_rows, write_tables
 
@@ -86,3 +88,20 @@ def test_sharded_sessions_count_each_post_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, **awkward_tables(seed=4))
     sessions = user_sessions(read_activity(spark, data_dir), date(2024, 1, 31), rows_per_shard=2)
     assert_matches_definition(sessions, "user_sessions", data_dir)
+
+
+def test_a_busy_date_a_busy_user_and_a_flood_of_copies_overfill_no_task(spark, tmp_path, monkeypatch):
+    quiet = [view(user, f"2024-01-{11 + user % 10}") for user in range(2000)]
+    busy = [view(1, "2024-01-10", post) for post in range(6000)]
+    activity = read_activity(spark, write_tables(tmp_path, [*quiet, *busy, *busy[:1] * 4000]))
+    events = activity.select(*EVENT_KEY).withColumn("event_date", day_of())
+    loads, original = [], type(events).repartitionById
+
+    def deal(placed, tasks, column):
+        loads.extend(row["count"] * tasks / 12_000 for row in placed.groupBy(column).count().collect())
+        return original(placed, tasks, column)
+
+    monkeypatch.setattr("footfall.session.TASK_BYTES", 50_000)
+    monkeypatch.setattr(type(events), "repartitionById", deal)
+    assert_same_rows(rows(distinct_by_date(events)), rows(events.distinct()))
+    assert len(loads) >= 20 and max(loads) < 2

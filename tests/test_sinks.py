@@ -18,10 +18,11 @@ from footfall.sinks.files import Journal, Location, last_in_row
 from footfall.sinks.scratch import Scratch, new_folder, shared_folder
 from footfall.sinks.snapshots import SLOTS, Snapshots
 from footfall.sources.activity import read_activity
+from footfall.sources.tables import EVENT_KEY
 from tests.comparing import assert_matches_definition, assert_same_rows, rows
-from tests.made_up import at, line, message, view, write_tables
+from tests.made_up import PROFILE, at, line, message, view, write_tables
 from tests.stopping import data_files, stopping
-from tests.tasks import most_tasks
+from tests.tasks import most_tasks, written_plans
 
 # Payloads made up for the test: an event that the feed log has already, and a new one.
 KNOWN = (
@@ -223,3 +224,24 @@ def test_events_are_stored_by_as_many_tasks_as_their_size_needs(spark, tmp_path,
     folder = write_tables(tmp_path / "logs", [view(user, "2024-01-10") for user in range(2000)])
     monkeypatch.setattr("footfall.session.TASK_BYTES", Path(folder, "feed_actions.parquet").stat().st_size // 30)
     assert most_tasks(spark, lambda: assert_matches_definition(job(spark, folder), job.__name__, folder)) >= 30
+
+
+def test_the_first_merge_shuffles_the_logs_once(spark, tmp_path):
+    folder = write_tables(tmp_path / "logs", [view(row % 19_000, "2024-01-10") for row in range(20_000)])
+    plans = written_plans(spark, lambda: jobs.merge_landed_events(spark, folder))
+    (seeding,) = [plan for plan in plans if "feed_actions.parquet" in plan]
+    assert seeding.count("- Exchange ") == 1
+
+
+@pytest.mark.parametrize("copies", [0, 2, 40])
+def test_seeding_stores_each_odd_event_once_also_after_a_stop(spark, tmp_path, output, copies):
+    blank = view(None, None, None, action=None, **dict.fromkeys(PROFILE))
+    # Spark's hashes skip nulls, so they are equal for these two events.
+    alike = [view(1, "2024-01-10", country="A", city=None), view(1, "2024-01-10", country=None, city="A")]
+    feed = [blank, *alike, view(1, "2024-01-10", city=""), view(1, None), view(None, "1969-12-31 23:59:59")]
+    folder = write_tables(tmp_path / "logs", feed * copies + [blank] * copies**2, [message(1, None, None)] * copies)
+    with stopping(Snapshots, "publish"):
+        jobs.merge_landed_events(spark, folder, str(output))
+    assert_matches_definition(jobs.merge_landed_events(spark, folder, str(output)), "merge_landed_events", folder)
+    events = read_activity(spark, folder).select(*EVENT_KEY).distinct()
+    assert_same_rows(rows(Location(spark, f"{output}/merged_events").read_table(events.schema)), rows(events))
