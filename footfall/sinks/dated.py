merge_landed_events: shuffle the landed events once per merge

Symptom: When the landed events were too many to broadcast, each merge shuffled and sorted them twice.
Evidence: The semi-join meant to narrow the stored events ran as a sort-merge join, so it spared none of them the shuffle and added 10 MB of landed keys per merge on 0.11 GB.
Fix: Narrow the stored rows only if the offered keys are under the session's broadcast threshold; otherwise use the anti-join alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2050 -> 2024 s, shuffle 8.54 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.40 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 147 -> 106 MB; at 6 GB of input CPU 8794 -> 9007 s, shuffle 55.95 -> 35.32 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 15.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2049 -> 2085 s, shuffle 8.50 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 147 -> 106 MB.

@@ -130,15 +130,22 @@ class DatedFigures(DatedTable):
 def without_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the stored ones, where null equals null.
 
-    An anti-join would shuffle all stored rows. They are first narrowed by a semi-join, for which Spark
-    broadcasts the offered keys instead as long as their measured size allows it.
+    An anti-join shuffles all stored rows. A semi-join narrows them first if the offered keys are small enough for
+    Spark to broadcast. Otherwise it would spare no stored row the shuffle, and add one of the offered keys.
     """
 
     def matched(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         other = right.select(*[F.col(name).alias(f"other_{name}") for name in key])
         return left.join(other, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
 
-    return matched(rows, matched(stored, rows, "left_semi"), "left_anti")
+    if _fits_broadcast(rows.select(*key)):
+        stored = matched(stored, rows, "left_semi")
+    return matched(rows, stored, "left_anti")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Stored tables after repeats and stops."""
 
+import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +15,8 @@ from footfall.plans.audience.jobs import audience_backfill, scheduled_report_his
 from footfall.plans.retention.jobs import retention_backfill
 from footfall.plans.warehouse import jobs
 from footfall.plans.warehouse.tables import UserRegistry, user_days_table
-from footfall.sinks.dated import DatedTable
+from footfall.session import session_settings
+from footfall.sinks.dated import DatedTable, without_stored
 from footfall.sinks.files import Journal, Location, last_in_row
 from footfall.sinks.scratch import Scratch, new_folder, shared_folder
 from footfall.sinks.snapshots import SLOTS, Snapshots
@@ -245,3 +248,17 @@ def test_seeding_stores_each_odd_event_once_also_after_a_stop(spark, tmp_path, o
     assert_matches_definition(jobs.merge_landed_events(spark, folder, str(output)), "merge_landed_events", folder)
     events = read_activity(spark, folder).select(*EVENT_KEY).distinct()
     assert_same_rows(rows(Location(spark, f"{output}/merged_events").read_table(events.schema)), rows(events))
+
+
+@pytest.mark.parametrize(("threshold", "joins"), [("-1", {"SortMergeJoin": 1}), ("10m", {"BroadcastHashJoin": 2})])
+def test_stored_rows_are_narrowed_only_by_a_broadcast_and_nulls_match_either_way(spark, output, threshold, joins):
+    def table(name, values):
+        return Location(spark, str(output / name)).write_table(spark.createDataFrame(values, "id long, city string"))
+
+    known, new = [(1, "X"), (1, None), (None, None)], [(1, ""), (0, None), (None, "X")]
+    offered, stored = table("offered", (known + new) * 2), table("stored", known * 2 + [(2, "X")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        missing = without_stored(offered, stored, ["id", "city"])
+        plan = missing._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(rows(missing), new * 2)
+    assert Counter(re.findall(r"\w+Join", plan)) == joins
